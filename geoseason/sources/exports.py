@@ -10,7 +10,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, a glob or a folder tree as one row per line.
 
     Columns: path, file_id (a hash of the path), line_no (from 1 in each file), received_at (when
-    the file was last written) and line.
+    the file was last written) and line. A byte order mark that opens a file is dropped.
 
     Large files are read in splits by many tasks. A first scan counts the lines of every split,
     which tells each split the number it starts at, so no file is ever sorted or held by one task.
