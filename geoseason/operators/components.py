@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoseason import limits
@@ -34,11 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if tasks <= 1:
         return local
 
-    # A node has at most one row per task, so this window is small.
-    least = F.min("component").over(Window.partitionBy("node"))
-    seen = materialise(local.withColumn("least", least))
-    is_bridge = F.col("component") != F.col("least")
-    bridges = seen.where(is_bridge).select("least", "component").distinct().toDF("a", "b")
+    # A node has at most one label per task, so these sets are small.
+    labels = F.min("component").alias("least"), F.collect_set("component").alias("labels")
+    seen = materialise(local.groupBy("node").agg(*labels))
+    bridges = seen.select("least", F.explode("labels")).toDF("a", "b").where("a <> b").distinct()
     merged = connected_components(bridges).toDF("least", "merged")
-    labels = lookup_join(seen.where(~is_bridge), merged, ["least"], "left")
-    return materialise(labels.select("node", F.coalesce("merged", "least").alias("component")))
+    joined = lookup_join(seen.drop("labels"), merged, ["least"], "left")
+    return materialise(joined.select("node", F.coalesce("merged", "least").alias("component")))

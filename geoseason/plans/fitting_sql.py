@@ -104,7 +104,7 @@ ON_GLOBE = Geometry(
     _great_circle,
     {
         "latitude": f"degrees(atan2({_Z}, sqrt(pow({_X}, 2) + pow({_Y}, 2))))",
-        "longitude": f"degrees(atan2({_Y}, {_X}))",
+        "longitude": f"coalesce(nullif(degrees(atan2({_Y}, {_X})), -180), 180)",
     },
     20,
 )

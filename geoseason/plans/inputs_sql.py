@@ -4,7 +4,11 @@ The SQL follows each definition in the plainest way, comparing every point with
 meant for checking results on small data.
 """
 
-VALID_PLACE = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND latitude <> 0 AND longitude <> 0"
+# NaN is named apart, as DuckDB skips a range check that a file's statistics, which omit NaN, pass.
+VALID_PLACE = """
+    NOT isnan(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    AND latitude <> 0 AND longitude <> 0
+"""
 
 PHOTOS = f"SELECT * FROM photos WHERE {VALID_PLACE}"
 DATED_PHOTOS = f"{PHOTOS} AND taken_at IS NOT NULL"
