@@ -46,14 +46,19 @@ def lenient_time(written: Column) -> Column:
     """The wall-clock time that a `written_time` stands for.
 
     Hour 24 is hour 0 of the same day. Every other excess rolls over, so 30 February is a day in
-    March. Year 0, and a result outside the years 1 to 9999, give null.
+    March. Year 0 gives null.
     """
     new_year = F.make_date(written["year"], F.lit(1), F.lit(1))
     month_start = F.add_months(new_year, written["month"] - 1).cast("timestamp_ntz")
     hour = F.when(written["hour"] == 24, 0).otherwise(written["hour"])
     seconds = (((written["day"] - 1) * 24 + hour) * 60 + written["minute"]) * 60 + written["second"]
-    time = F.timestamp_add("SECOND", seconds, month_start)
-    return F.when((written["year"] > 0) & F.year(time).between(1, 9999), time)
+    return F.when(written["year"] > 0, F.timestamp_add("SECOND", seconds, month_start))
+
+
+def within_calendar(time: Column) -> Column:
+    """The time if it lies in the years 1 to 9999, else null."""
+    first, last = F.lit("0001-01-01 00:00:00"), F.lit("9999-12-31 23:59:59")
+    return F.when(time.between(first.cast("timestamp_ntz"), last.cast("timestamp_ntz")), time)
 
 
 def impossible_field(written: Column) -> Column:

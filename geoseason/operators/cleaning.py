@@ -77,6 +77,7 @@ def parse_timestamps(rows: DataFrame) -> DataFrame:
         rows.withColumn("pieces", parsing.capture_time_pieces(F.col("time_text")))
         .withColumn("written", parsing.written_time(F.col("pieces")))
         .withColumn("taken_at", parsing.lenient_time(F.col("written")))
+        .withColumn("taken_at", parsing.within_calendar(F.col("taken_at")))
         .drop("pieces")
     )
 

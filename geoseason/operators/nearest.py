@@ -1,8 +1,9 @@
 """Give each point the nearest of a few centres, in generated code and without a shuffle."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoseason import limits
@@ -13,9 +14,11 @@ from geoseason.operators.nearest_many import nearest_of_many
 from geoseason.operators.packing import Packing
 from geoseason.operators.scaling import SCALED
 from geoseason.operators.spaces import FLAT_MAP, SEASONAL, Centres, Space
-from geoseason.sources.tables import collect_at_most, small_table
+from geoseason.sources.tables import TooManyRows, collect_at_most, small_table
 
 CENTRE_SCALED = ("centre_lat_s", "centre_lon_s", "centre_season")
+# The JVM interprets a method of over 8000 bytes, 100 times slower. This many slots stay under it.
+SLOTS_PER_METHOD = 20
 
 
 def collect_centres(table: DataFrame, space: Space) -> Centres:
@@ -35,9 +38,16 @@ def collect_centre_sets(table: DataFrame, key: str, space: Space) -> dict[int, C
 
 
 def with_point_terms(points: DataFrame, space: Space) -> DataFrame:
-    """Add the columns that the space compares points by, unless they are there."""
-    missing = [f"{sql} AS {name}" for name, sql in space.point_terms if name not in points.columns]
-    return points.selectExpr("*", *missing) if missing else points
+    """Add the columns that the space compares points by, unless they are there.
+
+    They hold NaN in place of null, which rids the generated code of its null checks.
+    """
+    ready = {field.name for field in points.schema if not field.nullable}
+    terms = [*zip(space.axes, space.axes, strict=True), *space.point_terms]
+    missing = {
+        name: F.expr(f"coalesce({sql}, double('NaN'))") for name, sql in terms if name not in ready
+    }
+    return points.withColumns(missing) if missing else points
 
 
 class CentreSets:
@@ -78,15 +88,46 @@ class CentreSets:
     def matched_terms(self) -> list[str]:
         """SQL for the terms of the centre that a point was matched with."""
         by_term = zip(*self._packing.records(), strict=True)
-        return [f"array({', '.join(term)})[slot]" for term in by_term]
+        cases = (" ".join(f"WHEN {slot} THEN {x}" for slot, x in enumerate(term)) for term in by_term)
+        return [f"CASE slot {branches} END" for branches in cases]
 
     def _match(self, points: DataFrame) -> DataFrame:
-        # A gap that is mentioned twice is computed once, in a method of its own. That keeps the
-        # generated methods under the size beyond which the JVM stops compiling them.
-        gaps = ", ".join(self.space.squared_gap(*centre) for centre in self._packing.records())
-        return points.selectExpr(
-            "*", f"array({gaps}) AS gaps", f"array_min(array({gaps}, NULL)) AS squared_gap"
-        ).selectExpr("* EXCEPT (gaps)", "int(array_position(gaps, squared_gap)) - 1 AS slot")
+        for columns in _comparison(self.space, self._packing):
+            points = points.select("*", *columns)
+        return points
+
+
+@cache
+def _comparison(space: Space, packing: Packing) -> list[list[Column]]:
+    """Projections, each building on the last, that end with `squared_gap` and `slot`."""
+    offsets = [space.offsets(*centre) for centre in packing.records()]
+    stages = _in_one_method(offsets) if len(offsets) <= SLOTS_PER_METHOD else _in_many_methods(offsets)
+    return [[F.expr(sql) for sql in stage] for stage in stages]
+
+
+def _in_one_method(offsets: list[Sequence[str]]) -> list[list[str]]:
+    """The fastest form: plain arithmetic on local variables."""
+    named = [
+        {f"offset_{slot}_{axis}": sql for axis, sql in enumerate(parts)}
+        for slot, parts in enumerate(offsets)
+    ]
+    gaps = {f"gap_{slot}": " + ".join(f"{x} * {x}" for x in parts) for slot, parts in enumerate(named)}
+    first_best = " ".join(f"WHEN {gap} THEN {slot}" for slot, gap in enumerate(gaps))
+    return [
+        [f"{sql} AS {name}" for parts in named for name, sql in parts.items()],
+        [f"{sql} AS {name}" for name, sql in gaps.items()],
+        [f"least(gap_0, {', '.join(gaps)}) AS squared_gap"],
+        [f"CASE squared_gap {first_best} ELSE 0 END AS slot"],
+    ]
+
+
+def _in_many_methods(offsets: list[Sequence[str]]) -> list[list[str]]:
+    """The form for any size. A gap that is mentioned twice is computed once, in its own method."""
+    gaps = ", ".join(" + ".join(f"pow({sql}, 2D)" for sql in parts) for parts in offsets)
+    return [
+        [f"array({gaps}) AS gaps", f"least({gaps}) AS squared_gap"],
+        ["int(array_position(gaps, squared_gap)) - 1 AS slot"],
+    ]
 
 
 def assign(points: DataFrame, centres: Centres, space: Space) -> DataFrame:
@@ -112,10 +153,10 @@ def assign(points: DataFrame, centres: Centres, space: Space) -> DataFrame:
 
 def nearest_by_place(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the nearest centre and `distance_m` to it, for a table of centres of any size."""
-    if centres.limit(limits.INLINE_CENTRES + 1).count() > limits.INLINE_CENTRES:
-        members = nearest_of_many(points, centres)
-    else:
+    try:
         members = assign(points, collect_centres(centres, FLAT_MAP), FLAT_MAP)
+    except TooManyRows:
+        members = nearest_of_many(points, centres)
     return members.withColumn("distance_m", metres_between(PLACE, CENTRE_PLACE))
 
 

@@ -27,17 +27,17 @@ class Space(ABC):
     threshold: float
     """The default for how far a settled centre may still move."""
     unit: float = 1.0
-    """The length that a `squared_gap` of 1 stands for."""
+    """The length that an offset of 1 stands for."""
     point_terms: tuple[tuple[str, str], ...] = ()
-    """Names and SQL of the columns that `squared_gap` needs besides the axes."""
+    """Names and SQL of the columns that `offsets` needs besides the axes."""
 
     def centre_terms(self, position: Position) -> Position:
-        """The numbers that `squared_gap` needs of a centre."""
+        """The numbers that `offsets` needs of a centre."""
         return position
 
     @abstractmethod
-    def squared_gap(self, *centre: str) -> str:
-        """SQL for the squared distance from the row's point to a centre, given its terms."""
+    def offsets(self, *centre: str) -> Sequence[str]:
+        """SQL for values whose squares sum to the squared distance to a centre, given its terms."""
 
     def averaged(self, *centre: str) -> Sequence[str]:
         """SQL for the values to average over members, given the terms of their centre."""
@@ -67,10 +67,10 @@ class FlatMap(Space):
         half = math.radians(position[0]) / 2
         return (*position, math.cos(half), math.sin(half))
 
-    def squared_gap(self, *centre: str) -> str:
+    def offsets(self, *centre: str) -> Sequence[str]:
         latitude, longitude, half_cos, half_sin = centre
         mean_cos = f"(half_cos * {half_cos} - half_sin * {half_sin})"
-        return f"pow(latitude - {latitude}, 2) + pow((longitude - {longitude}) * {mean_cos}, 2)"
+        return f"latitude - {latitude}", f"(longitude - {longitude}) * {mean_cos}"
 
     def shift(self, old: Position, new: Position) -> float:
         return float(metres_apart(*old, *new))
@@ -82,10 +82,10 @@ class Seasonal(Space):
     axes = SCALED
     threshold = 1.0
 
-    def squared_gap(self, *centre: str) -> str:
+    def offsets(self, *centre: str) -> Sequence[str]:
         lat_s, lon_s, season = centre
-        season_gap = f"least(abs(season - {season}), {FULL_TURN}D - abs(season - {season}))"
-        return f"pow(lat_s - {lat_s}, 2) + pow(lon_s - {lon_s}, 2) + pow({season_gap}, 2)"
+        season_gap = f"{HALF_TURN}D - abs({HALF_TURN}D - abs(season - {season}))"
+        return f"lat_s - {lat_s}", f"lon_s - {lon_s}", season_gap
 
     def averaged(self, *centre: str) -> Sequence[str]:
         offset = f"pmod(season - {centre[2]} + {HALF_TURN}D, {FULL_TURN}D) - {HALF_TURN}D"
@@ -120,9 +120,9 @@ class Globe(Space):
         ring = math.cos(latitude)
         return ring * math.cos(longitude), ring * math.sin(longitude), math.sin(latitude)
 
-    def squared_gap(self, *centre: str) -> str:
+    def offsets(self, *centre: str) -> Sequence[str]:
         x, y, z = centre
-        return f"pow(x - {x}, 2) + pow(y - {y}, 2) + pow(z - {z}, 2)"
+        return f"x - {x}", f"y - {y}", f"z - {z}"
 
     def averaged(self, *centre: str) -> Sequence[str]:
         return "x", "y", "z"
@@ -145,8 +145,8 @@ class LatitudeBands(Space):
     axes = (*PLACE, "season")
     threshold = 0.0
 
-    def squared_gap(self, *centre: str) -> str:
-        return f"pow(latitude - {centre[0]}, 2)"
+    def offsets(self, *centre: str) -> Sequence[str]:
+        return [f"latitude - {centre[0]}"]
 
     def shift(self, old: Position, new: Position) -> float:
         return abs(new[0] - old[0])

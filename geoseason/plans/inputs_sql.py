@@ -6,7 +6,7 @@ meant for checking results on small data.
 
 # NaN is named apart, as DuckDB skips a range check that a file's statistics, which omit NaN, pass.
 VALID_PLACE = """
-    NOT isnan(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    isfinite(latitude) AND isfinite(longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
     AND latitude <> 0 AND longitude <> 0
 """
 

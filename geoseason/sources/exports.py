@@ -5,41 +5,31 @@ from pyspark.sql import functions as F
 
 from geoseason.sources.scratch import materialise
 
+SPLIT = ["file_id", "split_start"]
+
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, a glob or a folder tree as one row per line.
+    """Read a text file, a glob or a folder of text files as one row per line.
 
-    Columns: path, file_id (a hash of the path), line_no (from 1 in each file), received_at (when
-    the file was last written) and line. A byte order mark that opens a file is dropped.
+    Columns: `line`, any `name=value` folders, `path`, `file_id` (a hash of the path),
+    `received_at` (when the file was last written) and `line_no` (from 1 in each file). A byte
+    order mark that opens a file is dropped.
 
     Large files are read in splits by many tasks. A first scan counts the lines of every split,
     which tells each split the number it starts at, so no file is ever sorted or held by one task.
     """
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(str(path))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            F.col("value").alias("line"),
-            # Straight after a file scan the same line always gets the same number.
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    splits = lines.groupBy("file_id", "split_start").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    lines = spark.read.schema("line string").text(str(path)).select(
+        "*",
+        F.col("_metadata.file_path").alias("path"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        # Straight after a file scan, the same line always gets the same number.
+        F.monotonically_increasing_id().alias("serial"),
     )
+    splits = lines.groupBy(SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    offsets = splits.select(
-        "file_id", "split_start", (last_line_no - F.col("last_serial")).alias("offset")
-    )
     # Written out, the offsets have a known size, and Spark broadcasts them if that is small.
-    return lines.join(materialise(offsets), ["file_id", "split_start"]).select(
-        "path",
-        "file_id",
-        (F.col("serial") + F.col("offset")).alias("line_no"),
-        "received_at",
-        "line",
-    )
+    offsets = materialise(splits.select(*SPLIT, (last_line_no - F.col("last")).alias("offset")))
+    numbered = lines.join(offsets, SPLIT).withColumn("line_no", F.col("serial") + F.col("offset"))
+    return numbered.drop("split_start", "serial", "offset")

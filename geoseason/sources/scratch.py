@@ -4,7 +4,6 @@ A cache keeps its lineage and is rebuilt when an executor is lost. A written tab
 and lies in the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
-import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from geoseason.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CACHED_ROWS_PER_TASK = 2_000_000
+# A task over fewer cached rows than the first spends its time starting; the second is a full task.
+FEWEST_ROWS_PER_TASK, ROWS_PER_TASK = 30_000, 2_000_000
 
 _session_workspace = lru_cache(maxsize=16)(TemporaryFolder)
 _scoped_workspace: ContextVar[TemporaryFolder | None] = ContextVar("workspace", default=None)
@@ -74,7 +74,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for a loop, and scan it with no more tasks than its size calls for."""
     frame.persist()
     try:
-        tasks = math.ceil(frame.count() / CACHED_ROWS_PER_TASK)
-        yield frame.coalesce(max(tasks, frame.sparkSession.sparkContext.defaultParallelism))
+        rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
+        yield frame.coalesce(max(1, min(cores, rows // FEWEST_ROWS_PER_TASK), rows // ROWS_PER_TASK))
     finally:
         frame.unpersist()

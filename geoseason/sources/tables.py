@@ -28,6 +28,10 @@ SCHEMAS = {
 }
 
 
+class TooManyRows(ValueError):
+    """A table is too large to be fetched."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -44,5 +48,5 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch every row of a frame that should be small, and refuse one that is not."""
     rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit} {what}.")
+        raise TooManyRows(f"Expected at most {limit} {what}.")
     return rows

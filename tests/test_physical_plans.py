@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoseason.operators import cleaning
-from geoseason.operators.nearest import CentreSets
+from geoseason.operators.nearest import SLOTS_PER_METHOD, CentreSets
 from geoseason.operators.scaling import scale_features
 from geoseason.operators.spaces import FLAT_MAP, SEASONAL
 from geoseason.plans.catalogue import JOBS
@@ -50,7 +50,7 @@ def test_ranking_within_hotspots_is_cut_down_before_the_shuffle(spark, small_dir
 
 
 @pytest.mark.parametrize("space", [FLAT_MAP, SEASONAL])
-@pytest.mark.parametrize("k", [16, 22, 30, 64])
+@pytest.mark.parametrize("k", [SLOTS_PER_METHOD, 22, 30, 64])
 def test_matching_stays_in_methods_that_the_jvm_compiles(spark, small_dir, plan_of, space, k):
     points = scale_features(Inputs(spark, small_dir).dated_photos()).select(*space.axes)
     layout = CentreSets(space, [{number: (float(number),) * len(space.axes) for number in range(k)}])
