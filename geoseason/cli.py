@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_fit_options(export, output="the folder of the export")
     export.set_defaults(command=_export, mode="2d")
 
-    resume = commands.add_parser("resume", help="run or continue a seasonal fit that saves its steps")
+    resume = commands.add_parser("resume", help="run or continue a seasonal fit, saving each step")
     resume.add_argument("input", help="a text file, a glob or a folder of text files")
     resume.add_argument("output", help="the file of centres to overwrite")
     resume.add_argument("--centres", required=True, help="a Parquet table of scaled start centres")
@@ -81,6 +82,7 @@ def _add_fit_options(parser: argparse.ArgumentParser, output: str) -> None:
     parser.add_argument("--max-steps", type=int, default=Settings.max_steps)
     parser.add_argument("--seed", type=int, default=Settings.seed)
     parser.add_argument("--compat", action="store_true", help="reproduce legacy results")
+    parser.add_argument("--no-header", action="store_false", dest="header", help="read line 1 too")
     parser.add_argument("--centres", help="a Parquet table of start centres, instead of a draw")
 
 
@@ -92,9 +94,7 @@ def _fit_arguments(
     options: argparse.Namespace,
 ) -> tuple[SparkSession, str, str, Settings, DataFrame | None]:
     spark = _session()
-    settings = Settings(
-        options.mode, options.k, options.threshold, options.max_steps, options.seed, options.compat
-    )
+    settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
     starts = spark.read.parquet(options.centres) if options.centres else None
     return spark, options.input, options.output, settings, starts
 
@@ -121,8 +121,10 @@ def _stream(options: argparse.Namespace) -> None:
     if needs_centres and not options.centres:
         raise SystemExit(f"{options.name} needs --centres.")
     spark = _session()
-    centres = [collect_centres(spark.read.parquet(options.centres), FLAT_MAP)] if needs_centres else []
-    job, stream = job_type(spark, options.folder, *centres), read_stream(spark, options.landing, table)
+    arguments = [spark, options.folder]
+    if needs_centres:
+        arguments.append(collect_centres(spark.read.parquet(options.centres), FLAT_MAP))
+    job, stream = job_type(*arguments), read_stream(spark, options.landing, table)
     if options.every:
         job.start(stream, processingTime=options.every).awaitTermination()
     else:

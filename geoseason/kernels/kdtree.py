@@ -71,8 +71,8 @@ class KdTree:
         """(points, leaves), in order of point, for the leaves that may hold a nearest place."""
         home = self.home_leaf(latitude, longitude)
         _, gap = self.nearest(latitude, longitude)
-        others = self._other_leaves(latitude, longitude, home, gap)
-        points, leaves = map(np.concatenate, zip((np.arange(len(home)), home), *others, strict=True))
+        visits = [(np.arange(len(home)), home), *self._other_leaves(latitude, longitude, home, gap)]
+        points, leaves = np.hstack(visits)
         order = np.argsort(points, kind="stable")
         return points[order], leaves[order]
 
@@ -87,7 +87,8 @@ class KdTree:
             if len(points) > MAX_FRONTIER:
                 pending += zip(np.array_split(points, 2), np.array_split(nodes, 2), strict=True)
                 continue
-            near = self._box_gap(nodes, latitude[points], longitude[points]) <= bound[points] * SLACK
+            least_gap = self._box_gap(nodes, latitude[points], longitude[points])
+            near = least_gap <= bound[points] * SLACK
             points, nodes = points[near], nodes[near]
             is_leaf = nodes >= self.leaves
             yield points[is_leaf], nodes[is_leaf] - self.leaves

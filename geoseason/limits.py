@@ -1,4 +1,4 @@
-"""Sizes at which an operator changes its strategy. None of them changes a result."""
+"""Sizes at which an operator changes its strategy or refuses. None of them changes a result."""
 
 from dataclasses import dataclass
 
@@ -22,13 +22,20 @@ BROADCAST_ROWS = Limit("spark.geoseason.broadcastRows", 1_000_000)
 # About how many rows of one hot key go to one task.
 ROWS_PER_SHARD = Limit("spark.geoseason.rowsPerShard", 50_000)
 # About how many graph edges one task holds in memory.
-EDGES_PER_TASK = Limit("spark.geoseason.edgesPerTask", 500_000)
+EDGES_PER_TASK = Limit("spark.geoseason.edgesPerTask", 100_000)
 
-# The most keys that are split into shards. Any other key has less than this share of the rows.
+# The most keys that are split into shards, so any other key has under a millionth of the rows.
 HOT_KEYS = 1_000_000
+# The most shards of one key in a join; more would only copy the other side more often.
+JOIN_SHARDS = 10_000
+# The most file splits whose first line numbers are broadcast; at 128 MB each, over a petabyte.
+BROADCAST_SPLITS = 10_000_000
+
 # The most centres that are compared one by one in generated code.
 INLINE_CENTRES = 256
 # The most fits that advance together.
 JOINT_FITS = 1024
+# The most cells that a silhouette is estimated on; enough for some hundreds of clusters.
+SILHOUETTE_CELLS = 1_000_000
 # The most centres that are written to a single file.
 RESULT_LINES = 100_000

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoseason.functions.chance import DEFAULT_SEED
@@ -13,7 +13,8 @@ from geoseason.functions.distance import metres_between
 from geoseason.kernels.geometry import distance_matrix
 from geoseason.kernels.weighted import WeightedPoints
 from geoseason.operators.kmeans import DEFAULT_K, MAX_STEPS
-from geoseason.operators.places import count_places
+from geoseason.operators.nearest import with_point_terms
+from geoseason.operators.spaces import FLAT_MAP
 from geoseason.operators.summary import SUMMARY_SIZE, summarise
 from geoseason.sources.tables import small_table
 
@@ -44,7 +45,7 @@ def bisect(photos: DataFrame, leaves: int = DEFAULT_K, seed: int = DEFAULT_SEED)
     if not len(sample):
         return small_table(spark, [], TREE_DDL)
     centres, split_nodes = _grow(sample, leaves, np.random.default_rng(abs(seed)))
-    totals = sorted(_walk_down(count_places(photos), centres, split_nodes).collect())
+    totals = sorted(_walk_down(photos, centres, split_nodes).collect())
     parents = [None, *(node for node in split_nodes for _ in range(2))]
     rows = [
         (node, parents[node], node not in split_nodes, *centres[node], n, cost, totals[0].n)
@@ -84,31 +85,22 @@ def _best_split(points: WeightedPoints, chance: np.random.Generator) -> Split:
     return Split(centres, (points[side == 0], points[side == 1]), gain)
 
 
-def _walk_down(places: DataFrame, centres: list[np.ndarray], split_nodes: list[int]) -> DataFrame:
+def _walk_down(photos: DataFrame, centres: list[np.ndarray], split_nodes: list[int]) -> DataFrame:
     """Total the photos that reach each node, and their squared distances to its centre."""
-    by_axis = [F.expr(f"array({double_literals(axis)})") for axis in np.transpose(centres)]
-    paths = [[0]]
-    for node in split_nodes:
-        paths += [[*paths[node], len(paths)], [*paths[node], len(paths) + 1]]
-
-    def distance_to(node: Column) -> Column:
-        return metres_between(PLACE, tuple(F.get(axis, node) for axis in by_axis))
-
-    def step_down(node: Column, split: Column) -> Column:
-        left, right = 2 * split["number"] - 1, 2 * split["number"]
-        child = F.when(distance_to(left) <= distance_to(right), left).otherwise(right)
-        return F.when(node == split["node"], child).otherwise(node)
-
-    splits = F.transform(
-        F.lit(split_nodes).cast("array<int>"),
-        lambda node, index: F.struct(node.alias("node"), (index + 1).alias("number")),
-    )
-    return (
-        places.withColumn("leaf", F.aggregate(splits, F.lit(0), step_down))
-        .withColumn("node_id", F.explode(F.get(F.lit(paths), "leaf")))
-        .groupBy("node_id")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.col("n") * F.pow(distance_to(F.col("node_id")), 2)).alias("cost"),
-        )
-    )
+
+    def squared_gap(node: int) -> str:
+        terms = (double_literals([term]) for term in FLAT_MAP.centre_terms(centres[node]))
+        return " + ".join(f"({offset}) * ({offset})" for offset in FLAT_MAP.offsets(*terms))
+
+    def rest_of(*path: int) -> str:
+        """SQL for the whole path of a photo that has come this far."""
+        if path[-1] not in split_nodes:
+            return f"array({', '.join(map(str, path))})"
+        left = 2 * split_nodes.index(path[-1]) + 1
+        goes_left = f"{squared_gap(left)} <= {squared_gap(left + 1)}"
+        return f"if({goes_left}, {rest_of(*path, left)}, {rest_of(*path, left + 1)})"
+
+    visits = with_point_terms(photos, FLAT_MAP).selectExpr(*PLACE, f"explode({rest_of(0)}) AS node")
+    by_axis = map(double_literals, np.transpose(centres))
+    metres = metres_between(PLACE, tuple(F.expr(f"array({axis})[node]") for axis in by_axis))
+    return visits.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.pow(metres, 2)))

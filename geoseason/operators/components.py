@@ -11,26 +11,26 @@ from pyspark.sql import functions as F
 from geoseason import limits
 from geoseason.kernels.graph import least_connected
 from geoseason.operators.joins import lookup_join
-from geoseason.sources.scratch import materialise, materialise_measured
+from geoseason.sources.scratch import materialise, materialise_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges `a`-`b` with its `component`, the least node connected to it.
 
-    Tasks take a bounded range of the edges each, and contract what is connected within it. A node
+    Tasks take a bounded range of the edges each, and label what is connected within it. A node
     seen by two tasks bridges their labels, and the far smaller graph of bridges is solved in the
     same way. The length of a chain does not matter.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             ends = map(np.asarray, pa.Table.from_batches(held).columns)
             yield pa.record_batch(list(least_connected(*ends)), ["node", "component"])
 
-    edges, size = materialise_measured(edges.select("a", "b"), edges=F.count("*"))
-    tasks = math.ceil(size["edges"] / limits.EDGES_PER_TASK.of(edges.sparkSession))
+    edges, count = materialise_counted(edges.select("a", "b"))
+    tasks = math.ceil(count / limits.EDGES_PER_TASK.of(edges.sparkSession))
     ranges = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
-    local = materialise(ranges.mapInArrow(contract, "node bigint, component bigint"))
+    local = materialise(ranges.mapInArrow(label_range, "node bigint, component bigint"))
     if tasks <= 1:
         return local
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoseason.functions.columns import weighted_mean
 from geoseason.functions.coordinates import CENTRE_PLACE, PLACE
 from geoseason.functions.seasons import wall_clock_micros
-from geoseason.functions.columns import weighted_mean
-from geoseason.operators.joins import lookup_join
+from geoseason.operators.joins import lookup_derived
 from geoseason.operators.linking import Reach, connect_cells
 from geoseason.operators.neighbours import RadiusSearch
 from geoseason.operators.places import count_places
@@ -20,7 +20,7 @@ def density_hotspots(photos: DataFrame, radius_m: float = 200.0, min_photos: int
     other share a hotspot. A 'border' place joins its nearest core place; the rest are 'noise'. A
     hotspot is named by its southernmost core place, `hotspot_latitude` and `hotspot_longitude`.
     """
-    reach, search = Reach(radius_m), RadiusSearch(radius_m)
+    reach, search = Reach(radius_m), RadiusSearch(radius_m, cell_radii=3)
     places = count_places(photos).withColumn("time", F.lit(0)).withColumn("cell", reach.cell())
     places = _mark_core(materialise(places), search, min_photos)
     core = places.where("core")
@@ -35,13 +35,13 @@ def density_hotspots(photos: DataFrame, radius_m: float = 200.0, min_photos: int
         .withColumn("role", F.when(F.isnull("cell"), "noise").otherwise("border"))
     )
     roles = core.select(*PLACE, "n", "cell", F.lit("core").alias("role")).union(attached)
-    return lookup_join(roles, _hotspot_names(core, reach), ["cell"], "left").drop("cell")
+    return lookup_derived(roles, _hotspot_names(core, reach), ["cell"], "left").drop("cell")
 
 
 def _mark_core(places: DataFrame, search: RadiusSearch, min_photos: int) -> DataFrame:
     """Add `core`. In a cell with enough photos all places are; only the others need a count."""
     full_cells = places.groupBy("cell").agg((F.sum("n") >= min_photos).alias("core")).where("core")
-    marked = materialise(lookup_join(places, materialise(full_cells), ["cell"], "left"))
+    marked = materialise(lookup_derived(places, full_cells, ["cell"], "left"))
     doubtful = marked.where(F.isnull("core")).select(*PLACE, "n", "time", "cell")
     askers = doubtful.toDF(*CENTRE_PLACE, "own", "time", "cell")
     counted = (
@@ -60,8 +60,7 @@ def _hotspot_names(core: DataFrame, reach: Reach) -> DataFrame:
     names = cells.groupBy("component").agg(
         *(F.min("first")[axis].alias(f"hotspot_{axis}") for axis in PLACE)
     )
-    named = lookup_join(cells.drop("first"), materialise(names), ["component"])
-    return materialise(named.drop("component"))
+    return lookup_derived(cells.drop("first"), names, ["component"]).drop("component")
 
 
 def photo_events(

@@ -18,8 +18,8 @@ from geoseason.operators.kmeans import KMeans
 from geoseason.operators.nearest import nearest_by_place
 from geoseason.operators.rings import ANCHOR, cluster_middles, ring_cells
 from geoseason.operators.spaces import Centres
-from geoseason.sources.scratch import materialise
-from geoseason.sources.tables import collect_at_most, small_table
+from geoseason.sources.scratch import materialise_counted
+from geoseason.sources.tables import SCHEMAS, TooManyRows, collect_at_most, small_table
 
 # With these, a cluster has at most 3,000 cells, and a silhouette is off by under 0.01 in practice.
 SILHOUETTE_SECTORS = 28
@@ -27,7 +27,7 @@ SILHOUETTE_GRAIN_M = 0.01
 # The most distances that a task holds at once.
 DISTANCES_AT_ONCE = 2_000_000
 
-COST_DDL = "cluster_id bigint, latitude double, longitude double, n bigint, cost double, total bigint"
+COST_DDL = f"{SCHEMAS['centres_2d']}, n bigint, cost double, total bigint"
 SEPARATION_DDL = "cluster_id bigint, n bigint, scatter_m double, rival_id bigint, overlap double"
 
 
@@ -73,9 +73,11 @@ def silhouette(members: DataFrame) -> DataFrame:
 
     Every cluster is summed up in rings around its middle, and cells are scored against cells.
     """
-    middles = cluster_middles(members)
-    collect_at_most(middles, limits.INLINE_CENTRES, "clusters")
-    cells = materialise(ring_cells(members, middles, SILHOUETTE_SECTORS, SILHOUETTE_GRAIN_M))
+    cells, count = materialise_counted(
+        ring_cells(members, cluster_middles(members), SILHOUETTE_SECTORS, SILHOUETTE_GRAIN_M)
+    )
+    if count > limits.SILHOUETTE_CELLS:
+        raise TooManyRows("There are too many clusters to score against each other.")
     order = [(name, "ascending") for name in ("cluster_id", "ring", "sector")]
     everywhere = cells.toArrow().sort_by(order)
     ids, groups = np.unique(everywhere["cluster_id"], return_inverse=True)
@@ -85,10 +87,10 @@ def silhouette(members: DataFrame) -> DataFrame:
     @F.arrow_udf("double")
     def score(cluster_id: pa.Array, latitude: pa.Array, longitude: pa.Array) -> pa.Array:
         own, points = np.searchsorted(ids, cluster_id), np.column_stack([latitude, longitude])
-        pieces = np.array_split(np.arange(len(own)), len(own) * len(weights) // DISTANCES_AT_ONCE + 1)
+        pieces = len(own) * len(weights) // DISTANCES_AT_ONCE + 1
         scores = [
             silhouettes(distance_matrix(points[piece], positions), own[piece], groups, weights)
-            for piece in pieces
+            for piece in np.array_split(np.arange(len(own)), pieces)
         ]
         return pa.array(np.concatenate(scores))
 

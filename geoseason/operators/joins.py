@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoseason import limits
-from geoseason.sources.scratch import cached, materialise
+from geoseason.sources.scratch import cached, materialise, materialise_counted
 
 
 class Shards:
-    """Splits the hot keys of some rows into shards of about `limits.ROWS_PER_SHARD` rows."""
+    """Splits the hot keys of some rows into shards of about `limits.ROWS_PER_SHARD` rows.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
+    With `most`, no key gets more shards than that, and its shards are larger instead.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], most: int | None = None):
         self.keys = list(keys)
-        needed = F.ceil(F.count("*") / limits.ROWS_PER_SHARD.of(spark))
+        rows_per_shard = limits.ROWS_PER_SHARD.of(rows.sparkSession)
+        needed = F.least(F.ceil(F.count("*") / rows_per_shard), F.lit(most))
         hot = rows.groupBy(*keys).agg(needed.alias("shards")).where(F.col("shards") > 1)
         # Only the hottest keys are listed, which bounds the broadcast. Others keep one shard.
         hottest = hot.orderBy(F.desc("shards")).limit(limits.HOT_KEYS)
@@ -57,10 +60,18 @@ def lookup_join(
         table_rows = table.count()
     if table_rows <= limits.BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    shards = Shards(rows, keys)
+    shards = Shards(rows, keys, limits.JOIN_SHARDS)
     return shards.deal(rows).join(shards.copy(table), [*keys, "shard"], how).drop("shard")
 
 
+def lookup_derived(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` to a table that is costly to compute; it is written out while counted."""
+    table, count = materialise_counted(table)
+    return lookup_join(rows, table, keys, how, count)
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str], table_rows: int
@@ -73,7 +84,7 @@ def repeated_lookup(
         with cached(rows) as kept:
             yield lambda table: kept.join(F.broadcast(table), list(keys))
         return
-    shards = Shards(rows, keys)
+    shards = Shards(rows, keys, limits.JOIN_SHARDS)
     sharded_keys = [*keys, "shard"]
     kept = shards.deal(rows).repartition(*sharded_keys).sortWithinPartitions(*sharded_keys)
     kept.persist()

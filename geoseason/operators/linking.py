@@ -5,13 +5,15 @@ remains is to find which neighbouring cells have at least one link. The boxes ar
 settle most cases. If they do not, and one box holds few points, the points are compared. If both
 are crowded, they are halved on every axis and the question is put to the halves.
 
-A box has a `_low` and a `_high` edge on each axis. In a pair, the columns start with `a_` and `b_`.
+A box surrounds a `part` of a cell, at first the whole cell, and has a `_low` and a `_high` edge on
+each axis. In a pair of boxes, the columns start with `a_` and `b_`.
 """
 
 import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +24,41 @@ from geoseason.functions.distance import METRES_PER_DEGREE, metres_between
 from geoseason.functions.grid import SAFETY, Grid
 from geoseason.operators.components import connected_components
 from geoseason.operators.joins import lookup_join
-from geoseason.sources.scratch import materialise, materialise_measured
+from geoseason.sources.scratch import materialise, materialise_counted, materialise_measured
 
 AXES = (*PLACE, "time")
+CELLS = ["a_cell", "b_cell"]
 EDGES = tuple(f"{axis}_{edge}" for axis in AXES for edge in ("low", "high"))
 # Points are compared only with boxes of at most this many, so the work stays linear.
 FEW_POINTS = 256
 # Boxes find their neighbours in blocks of this many reaches a side.
 BLOCK_REACHES = 4
 
-Box = dict[str, tuple[Column, Column]]
+
+class Extent(NamedTuple):
+    """Where a box begins and ends on one axis."""
+
+    low: Column
+    high: Column
+
+    def gap_to(self, other: "Extent") -> Column:
+        """The least difference between a value in this extent and one in the other."""
+        return F.greatest(self.low - other.high, other.low - self.high, F.lit(0))
+
+    def span_to(self, other: "Extent") -> Column:
+        """The greatest such difference."""
+        return F.greatest(self.high - other.low, other.high - self.low)
+
+    def end_to_end(self, other: "Extent") -> Column:
+        """The least difference between an end of this extent and an end of the other."""
+        return F.least(*(F.abs(own - theirs) for own in self for theirs in other))
+
+    def midway_to(self, other: "Extent") -> "Extent":
+        """Where the mean of a value in this extent and one in the other can lie."""
+        return Extent((self.low + other.low) / 2, (self.high + other.high) / 2)
+
+
+Box = dict[str, Extent]
 
 
 @dataclass(frozen=True)
@@ -48,11 +75,8 @@ class Reach:
 
     def may_link(self, a: Box, b: Box) -> Column:
         """The boxes come within reach of each other."""
-        gaps = {
-            axis: F.greatest(a[axis][0] - b[axis][1], b[axis][0] - a[axis][1], F.lit(0))
-            for axis in AXES
-        }
-        south, north = _mean_latitudes(a, b)
+        gaps = {axis: a[axis].gap_to(b[axis]) for axis in AXES}
+        south, north = a["latitude"].midway_to(b["latitude"])
         return self._covers(gaps, F.greatest(-south, north), SAFETY)
 
     def must_link(self, a: Box, b: Box) -> Column:
@@ -60,14 +84,11 @@ class Reach:
 
         Every face of a box holds a point, so it is enough that two faces are wholly within reach.
         """
-        spans = {axis: F.greatest(a[axis][1] - b[axis][0], b[axis][1] - a[axis][0]) for axis in AXES}
-        south, north = _mean_latitudes(a, b)
+        spans = {axis: a[axis].span_to(b[axis]) for axis in AXES}
+        faces = (spans | {axis: a[axis].end_to_end(b[axis])} for axis in AXES)
+        south, north = a["latitude"].midway_to(b["latitude"])
         widest = F.greatest(south, -north, F.lit(0.0))
-        cases = []
-        for axis in AXES:
-            faces = F.least(*(F.abs(one - other) for one in a[axis] for other in b[axis]))
-            cases.append(self._covers(spans | {axis: faces}, widest, 1 / SAFETY))
-        return reduce(operator.or_, cases)
+        return reduce(operator.or_, (self._covers(gaps, widest, 1 / SAFETY) for gaps in faces))
 
     def _covers(self, gaps: dict[str, Column], latitude: Column, allowance: float) -> Column:
         east = gaps["longitude"] * F.cos(F.radians(latitude))
@@ -82,45 +103,43 @@ def connect_cells(points: DataFrame, reach: Reach) -> DataFrame:
     `points` is a written table of distinct `latitude`, `longitude` and whole-number `time`, with
     their `Reach.cell` as `cell`. A cell that is not in the result is a component of its own.
     """
-    points = points.select("cell", F.col("cell").alias("part"), *AXES)
-    pairs = _neighbouring(materialise(_boxes(points)), reach)
+    edges = _linked_cells(points, reach).toDF("a", "b")
+    return connected_components(edges).withColumnRenamed("node", "cell")
+
+
+def _linked_cells(points: DataFrame, reach: Reach) -> DataFrame:
     a, b = _box("a_"), _box("b_")
     verdict = (
         F.when(reach.must_link(a, b), "linked")
         .when(F.least("a_size", "b_size") <= FEW_POINTS, "compare")
         .otherwise("halve")
     )
-    is_ = {case: F.col("verdict") == case for case in ("linked", "compare", "halve")}
-    links = []
+    linked, compare, halve = (F.col("verdict") == case for case in ("linked", "compare", "halve"))
+
+    points = points.select("cell", F.col("cell").alias("part"), *AXES)
+    pairs = _neighbouring(materialise(_boxes(points)), reach)
+    links = pairs.select(CELLS).limit(0)
     while True:
-        pairs, counts = materialise_measured(
-            pairs.where(reach.may_link(a, b)).withColumn("verdict", verdict),
-            compare=F.count_if(is_["compare"]),
-            halve=F.count_if(is_["halve"]),
+        judged = pairs.where(reach.may_link(a, b)).withColumn("verdict", verdict)
+        pairs, left = materialise_measured(
+            judged, compare=F.count_if(compare), halve=F.count_if(halve)
         )
-        links.append(pairs.where(is_["linked"]).select("a_cell", "b_cell"))
-        if counts["compare"]:
-            links.append(_compare_points(pairs.where(is_["compare"]), counts["compare"], points, reach))
-        if not counts["halve"]:
-            break
-        links = [materialise(reduce(DataFrame.union, links).distinct())]
-        undecided = pairs.where(is_["halve"]).join(links[0], ["a_cell", "b_cell"], "left_anti")
-        undecided = materialise(undecided)
-        if undecided.isEmpty():
-            break
+        links = links.union(pairs.where(linked).select(CELLS))
+        if left["compare"]:
+            links = links.union(_compare(pairs.where(compare), left["compare"], points, reach))
+        if not left["halve"]:
+            return links
+        links = materialise(links.distinct())
+        undecided, count = materialise_counted(pairs.where(halve).join(links, CELLS, "left_anti"))
+        if not count:
+            return links
         points, pairs = _halve(undecided, points)
-    edges = reduce(DataFrame.union, links).toDF("a", "b")
-    return connected_components(edges).withColumnRenamed("node", "cell")
 
 
 def _box(prefix: str) -> Box:
-    return {axis: (F.col(f"{prefix}{axis}_low"), F.col(f"{prefix}{axis}_high")) for axis in AXES}
-
-
-def _mean_latitudes(a: Box, b: Box) -> tuple[Column, Column]:
-    """The least and greatest mean latitude of a point in one box and a point in the other."""
-    (a_low, a_high), (b_low, b_high) = a["latitude"], b["latitude"]
-    return (a_low + b_low) / 2, (a_high + b_high) / 2
+    return {
+        axis: Extent(F.col(f"{prefix}{axis}_low"), F.col(f"{prefix}{axis}_high")) for axis in AXES
+    }
 
 
 def _prefixed(frame: DataFrame, prefix: str) -> DataFrame:
@@ -151,55 +170,45 @@ def _neighbouring(boxes: DataFrame, reach: Reach) -> DataFrame:
     return a.join(b, meet).drop("a_block", "b_block", "a_period", "b_period")
 
 
-def _compare_points(pairs: DataFrame, count: int, points: DataFrame, reach: Reach) -> DataFrame:
+def _compare(pairs: DataFrame, count: int, points: DataFrame, reach: Reach) -> DataFrame:
     """The cells of the pairs that have a link. The smaller box's points visit the larger box."""
 
-    def of_smaller(name: str, smaller: bool = True) -> Column:
-        a_fits = (F.col("a_size") <= F.col("b_size")) == smaller
-        return F.when(a_fits, F.col(f"a_{name}")).otherwise(F.col(f"b_{name}"))
-
-    trips = pairs.select(
-        "a_cell",
-        "b_cell",
-        of_smaller("part").alias("part"),
-        *(of_smaller(name, False).alias(f"host_{name}") for name in ("part", *EDGES)),
-    ).distinct()
-    point = {axis: (F.col(axis), F.col(axis)) for axis in AXES}
-    visitors, size = materialise_measured(
+    def of_side(is_a: Column, name: str) -> Column:
+        return F.when(is_a, F.col(f"a_{name}")).otherwise(F.col(f"b_{name}"))
+
+    a_visits = F.col("a_size") <= F.col("b_size")
+    host = [of_side(~a_visits, name).alias(f"host_{name}") for name in ("part", *EDGES)]
+    trips = pairs.select(*CELLS, of_side(a_visits, "part").alias("part"), *host).distinct()
+    point = {axis: Extent(F.col(axis), F.col(axis)) for axis in AXES}
+    visitors, visits = materialise_counted(
         lookup_join(points, trips, ["part"], table_rows=count)
         .where(reach.may_link(point, _box("host_")))
-        .select(
-            "a_cell",
-            "b_cell",
-            F.col("host_part").alias("part"),
-            *(F.col(axis).alias(f"visitor_{axis}") for axis in AXES),
-        ),
-        rows=F.count("*"),
+        .select(*CELLS, "host_part", *AXES)
+        .toDF(*CELLS, "part", *(f"visitor_{axis}" for axis in AXES))
     )
     return (
-        lookup_join(points, visitors, ["part"], table_rows=size["rows"])
+        lookup_join(points, visitors, ["part"], table_rows=visits)
         .where(F.abs(F.col("time") - F.col("visitor_time")) <= reach.ticks)
         .where(metres_between(PLACE, ("visitor_latitude", "visitor_longitude")) <= reach.metres)
-        .select("a_cell", "b_cell")
+        .select(CELLS)
         .distinct()
     )
 
 
 def _halve(pairs: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut the pairs' boxes through the middle; return their points and the pairs of pieces."""
-    sides = (pairs.select(*(F.col(side + name).alias(name) for name in ("part", *EDGES))) for side in ("a_", "b_"))
-    boxes = materialise(reduce(DataFrame.union, sides).distinct())
-    upper = (F.col(axis) - low > high - F.col(axis) for axis, (low, high) in _box("").items())
+    a, b = (pairs.select([side + name for name in ("part", *EDGES)]) for side in ("a_", "b_"))
+    boxes, count = materialise_counted(a.union(b).toDF("part", *EDGES).distinct())
+    in_upper_half = (
+        F.col(axis) - extent.low > extent.high - F.col(axis) for axis, extent in _box("").items()
+    )
+    piece = F.xxhash64("part", *in_upper_half)
+    boxed = lookup_join(points, boxes, ["part"], table_rows=count)
     points = materialise(
-        lookup_join(points, boxes, ["part"]).select(
-            "cell", F.xxhash64("part", *upper).alias("part"), F.col("part").alias("whole"), *AXES
-        )
+        boxed.select("cell", piece.alias("part"), F.col("part").alias("whole"), *AXES)
     )
     pieces = _boxes(points, "whole")
-    pairs = (
-        pairs.select(F.col("a_part").alias("a_whole"), F.col("b_part").alias("b_whole"))
-        .distinct()
-        .join(_prefixed(pieces, "a_"), "a_whole")
-        .join(_prefixed(pieces, "b_"), "b_whole")
-    )
-    return points.drop("whole"), pairs.drop("a_whole", "b_whole")
+    wholes = pairs.select("a_part", "b_part").distinct().toDF("a_whole", "b_whole")
+    for side in ("a_", "b_"):
+        wholes = wholes.join(_prefixed(pieces, side), f"{side}whole").drop(f"{side}whole")
+    return points.drop("whole"), wholes

@@ -91,6 +91,7 @@ class SoftHotspots:
         """The sums of features of the best trial on rows of coordinates, weight and wait."""
         points, weights = sample[:TRIAL_POINTS, :-2], sample[:TRIAL_POINTS, -2]
         if len(sample) > TRIAL_POINTS:
+            # Divide by each row's chance to be quicker than the first row that was left out.
             weights = weights / -np.expm1(-weights * sample[-1, -1])
         rows, chance = features(points), np.random.default_rng(abs(self.seed))
         trials = []
@@ -127,8 +128,9 @@ def _scan(points: DataFrame, mixture: Mixture) -> tuple[np.ndarray, np.ndarray,
     def total_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(names), len(coefficients)))
         for batch in batches:
-            rows = np.column_stack(batch.columns)
-            sums, sizes, log_density = expectation(coefficients, features(rows[:, :-1]), rows[:, -1])
+            *coordinates, weights = map(np.asarray, batch.columns)
+            rows = features(np.column_stack(coordinates))
+            sums, sizes, log_density = expectation(coefficients, rows, weights)
             totals += np.vstack([sizes, log_density, sums.T])
         yield pa.record_batch([np.arange(len(coefficients)), *totals], ["component", *names])
 
@@ -138,7 +140,9 @@ def _scan(points: DataFrame, mixture: Mixture) -> tuple[np.ndarray, np.ndarray,
     return np.transpose(sums), sizes.astype(int), log_density.sum() / sizes.sum()
 
 
-def _table(spark: SparkSession, mixture: Mixture, sizes: np.ndarray, log_density: float) -> DataFrame:
+def _table(
+    spark: SparkSession, mixture: Mixture, sizes: np.ndarray, log_density: float
+) -> DataFrame:
     columns = (
         range(len(sizes)),
         mixture.weight,

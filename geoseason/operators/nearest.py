@@ -1,6 +1,6 @@
 """Give each point the nearest of a few centres, in generated code and without a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +23,15 @@ SLOTS_PER_METHOD = 20
 
 def collect_centres(table: DataFrame, space: Space) -> Centres:
     """Fetch a small table of centres as positions by `cluster_id`."""
-    rows = collect_at_most(table.select("cluster_id", *space.axes), limits.INLINE_CENTRES, "centres")
+    centres = table.select("cluster_id", *space.axes)
+    rows = collect_at_most(centres, limits.INLINE_CENTRES, "centres")
     return {cluster_id: tuple(position) for cluster_id, *position in sorted(rows)}
 
 
 def collect_centre_sets(table: DataFrame, key: str, space: Space) -> dict[int, Centres]:
     """Fetch several small sets of centres, told apart by column `key`."""
-    most = limits.JOINT_FITS * limits.INLINE_CENTRES
-    rows = collect_at_most(table.select(key, "cluster_id", *space.axes), most, "centres in all sets")
+    centres = table.select(key, "cluster_id", *space.axes)
+    rows = collect_at_most(centres, limits.JOINT_FITS * limits.INLINE_CENTRES, "centres in all")
     sets: dict[int, Centres] = {}
     for set_id, cluster_id, *position in sorted(rows):
         sets.setdefault(set_id, {})[cluster_id] = tuple(position)
@@ -88,8 +89,7 @@ class CentreSets:
     def matched_terms(self) -> list[str]:
         """SQL for the terms of the centre that a point was matched with."""
         by_term = zip(*self._packing.records(), strict=True)
-        cases = (" ".join(f"WHEN {slot} THEN {x}" for slot, x in enumerate(term)) for term in by_term)
-        return [f"CASE slot {branches} END" for branches in cases]
+        return [_case("slot", dict(enumerate(term))) for term in by_term]
 
     def _match(self, points: DataFrame) -> DataFrame:
         for columns in _comparison(self.space, self._packing):
@@ -101,24 +101,27 @@ class CentreSets:
 def _comparison(space: Space, packing: Packing) -> list[list[Column]]:
     """Projections, each building on the last, that end with `squared_gap` and `slot`."""
     offsets = [space.offsets(*centre) for centre in packing.records()]
-    stages = _in_one_method(offsets) if len(offsets) <= SLOTS_PER_METHOD else _in_many_methods(offsets)
-    return [[F.expr(sql) for sql in stage] for stage in stages]
+    form = _in_one_method if packing.slots <= SLOTS_PER_METHOD else _in_many_methods
+    return [[F.expr(sql) for sql in projection] for projection in form(offsets)]
+
+
+def _case(value: str, outcomes: Mapping) -> str:
+    """SQL for the outcome of the first key that equals the value."""
+    branches = " ".join(f"WHEN {key} THEN {outcome}" for key, outcome in outcomes.items())
+    return f"CASE {value} {branches} ELSE 0 END"
 
 
 def _in_one_method(offsets: list[Sequence[str]]) -> list[list[str]]:
     """The fastest form: plain arithmetic on local variables."""
-    named = [
-        {f"offset_{slot}_{axis}": sql for axis, sql in enumerate(parts)}
-        for slot, parts in enumerate(offsets)
-    ]
-    gaps = {f"gap_{slot}": " + ".join(f"{x} * {x}" for x in parts) for slot, parts in enumerate(named)}
-    first_best = " ".join(f"WHEN {gap} THEN {slot}" for slot, gap in enumerate(gaps))
-    return [
-        [f"{sql} AS {name}" for parts in named for name, sql in parts.items()],
-        [f"{sql} AS {name}" for name, sql in gaps.items()],
-        [f"least(gap_0, {', '.join(gaps)}) AS squared_gap"],
-        [f"CASE squared_gap {first_best} ELSE 0 END AS slot"],
-    ]
+    named_offsets, gaps, slots = [], [], {}
+    for slot, parts in enumerate(offsets):
+        names = [f"offset_{slot}_{axis}" for axis in range(len(parts))]
+        named_offsets += [f"{sql} AS {name}" for sql, name in zip(parts, names, strict=True)]
+        gaps.append(" + ".join(f"{name} * {name}" for name in names) + f" AS gap_{slot}")
+        slots[f"gap_{slot}"] = slot
+    # `least` takes no fewer than two values, so the first is named twice.
+    least = f"least(gap_0, {', '.join(slots)}) AS squared_gap"
+    return [named_offsets, gaps, [least], [f"{_case('squared_gap', slots)} AS slot"]]
 
 
 def _in_many_methods(offsets: list[Sequence[str]]) -> list[list[str]]:

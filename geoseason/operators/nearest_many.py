@@ -38,7 +38,8 @@ def nearest_of_many(
     """
     count = centres.count() if count is None else count
     if count == 0:
-        return points.limit(0).select("*", F.inline(F.lit(None).cast(f"array<struct<{MATCH_DDL}>>")))
+        no_matches = F.array().cast(f"array<struct<{MATCH_DDL}>>")
+        return points.limit(0).select("*", F.inline(no_matches))
     centres = centres.select(F.col("cluster_id").cast("long"), *PLACE).toDF(*MATCH)
     if count <= limits.BROADCAST_ROWS.of(points.sparkSession):
         return _search_whole(points, centres)
@@ -99,7 +100,8 @@ def _cut_into_tiles(centres: DataFrame, count: int) -> tuple[KdTree, DataFrame]:
     Returns the tree, each leaf widened to its tile's centres, and the centres with their `tile`.
     """
     spark = centres.sparkSession
-    centres = materialise(centres.groupBy(*CENTRE_PLACE).agg(F.min("cluster_id").alias("cluster_id")))
+    lowest_id = F.min("cluster_id").alias("cluster_id")
+    centres = materialise(centres.groupBy(*CENTRE_PLACE).agg(lowest_id))
     tiles = math.ceil(count * TILES_PER_SHARD / limits.ROWS_PER_SHARD.of(spark))
     sample_size = max(1, min(tiles * LEAF_SIZE, limits.BROADCAST_ROWS.of(spark)))
     sample = centres.orderBy(F.xxhash64(*CENTRE_PLACE)).limit(sample_size).toArrow()

@@ -24,11 +24,15 @@ MOST_CELLS_IN_REACH = 48
 
 
 class RadiusSearch:
-    """Keys both sides of a join by `block`, and keeps the joined rows that are in reach."""
+    """Keys both sides of a join by `block`, and keeps the joined rows that are in reach.
 
-    def __init__(self, radius_m: float):
+    Cells are `cell_radii` radii wide. Wider cells copy each centre less often but compare it with
+    more places, which pays when there are about as many centres as places.
+    """
+
+    def __init__(self, radius_m: float, cell_radii: int = 1):
         self.radius_m = radius_m
-        self._grid = Grid(radius_m)
+        self._grid = Grid(radius_m * cell_radii)
 
     def keyed_places(self, places: DataFrame) -> DataFrame:
         """Each place under its own cell."""

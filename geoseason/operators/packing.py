@@ -44,4 +44,5 @@ class Packing:
     def attach(self, rows: DataFrame, *models: Sequence[Sequence[float]]) -> DataFrame:
         """Repeat each row once per model, with the struct and the model's index, `<name>_no`."""
         structs = ", ".join(f"struct({double_literals(self.values(model))})" for model in models)
-        return rows.selectExpr("*", f"posexplode(array({structs})) AS ({self.name}_no, {self.name})")
+        each_model = f"posexplode(array({structs})) AS ({self.name}_no, {self.name})"
+        return rows.selectExpr("*", each_model)

@@ -1,7 +1,5 @@
 """Predict a label or a time of year from position."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from geoseason.functions.chance import DEFAULT_SEED, uniform
 from geoseason.functions.coordinates import PLACE
 from geoseason.functions.grid import Grid
 from geoseason.functions.seasons import season_angle, season_of, season_towards
-from geoseason.operators.joins import lookup_join
+from geoseason.operators.joins import lookup_derived, lookup_join
 from geoseason.operators.nearest_many import nearest_of_many
-from geoseason.sources.scratch import materialise, materialise_measured
+from geoseason.sources.scratch import materialise, materialise_counted
 
 HOLD_OUT_BUCKETS = 4096
 # Cells per degree, from a region down to a street corner. Each level divides the next.
@@ -31,10 +29,11 @@ def hold_out(points: DataFrame, share: float = 0.2, seed: int = DEFAULT_SEED) ->
     """
     bucket = F.floor(uniform(seed, "point_id") * HOLD_OUT_BUCKETS)
     counts = sorted(points.where(F.isnotnull("cluster_id")).groupBy(bucket).count().collect())
-    wanted = share * sum(count for _, count in counts)
-    below = accumulate((count for _, count in counts), initial=0)
-    misses = ((abs(held - wanted), number) for (number, _), held in zip(counts, below, strict=False))
-    _, cutoff = min(misses, default=(0, 0))
+    missing, cutoff = share * sum(count for _, count in counts), 0
+    for number, count in counts:
+        if missing <= count / 2:
+            break
+        missing, cutoff = missing - count, number + 1
     role = F.when(F.isnull("cluster_id"), "unlabelled").when(bucket < cutoff, "test")
     return points.withColumn("role", role.otherwise("train"))
 
@@ -53,11 +52,11 @@ def learn_labels(examples: DataFrame, cell_m: float = 1500.0) -> DataFrame:
 
 def predict_labels(points: DataFrame, prototypes: DataFrame) -> DataFrame:
     """Add `predicted_id`, the label of the nearest prototype; null if there is none."""
-    prototypes, size = materialise_measured(prototypes, rows=F.count("*"))
-    if not size["rows"]:
+    prototypes, count = materialise_counted(prototypes)
+    if not count:
         return points.withColumn("predicted_id", F.lit(None).cast("long"))
     packed = points.select(F.struct("*").alias("point"), *PLACE)
-    matched = nearest_of_many(packed, prototypes, count=size["rows"])
+    matched = nearest_of_many(packed, prototypes, count=count)
     return matched.select("point.*", F.col("cluster_id").alias("predicted_id"))
 
 
@@ -68,21 +67,8 @@ def predict_seasons(photos: DataFrame) -> DataFrame:
     from all votes and is corrected by ever smaller cells around the place, more strongly the more
     votes they hold. The place's own vote is taken out at every level.
     """
-    angle = season_angle(season_of("taken_at"))
-    places = materialise(
-        photos.groupBy(*PLACE).agg(
-            F.count("taken_at").alias("n_dated"),
-            F.count_if(F.isnull("taken_at")).alias("n_undated"),
-            F.least(F.count("taken_at"), F.lit(1)).alias("voters"),
-            *(
-                F.coalesce(F.avg((part(angle) * VECTOR_UNIT).cast("long")), F.lit(0)).cast("long").alias(name)
-                for name, part in (("cosine", F.cos), ("sine", F.sin))
-            ),
-        )
-    )
-    finest = max(SEASON_LEVELS)
-    keyed = places.withColumn("cell", _cell(finest))
-    voted = lookup_join(keyed, _votes_around(keyed), ["cell"])
+    places = materialise(_place_votes(photos)).withColumn("cell", _cell(SEASON_LEVELS[-1]))
+    voted = lookup_derived(places, _votes_around(places), ["cell"])
 
     def of_others(level: int, name: str) -> Column:
         return F.col(f"{name}_{level}") - F.col(name)
@@ -98,6 +84,22 @@ def predict_seasons(photos: DataFrame) -> DataFrame:
     return voted.select(*PLACE, "n_dated", "n_undated", season.alias("predicted_season"))
 
 
+def _place_votes(photos: DataFrame) -> DataFrame:
+    """Per place: its photos with and without a time, and its `VOTE`, all 0 if it has no times."""
+    angle = season_angle(season_of("taken_at"))
+
+    def whole_mean(part: Column) -> Column:
+        return F.coalesce(F.floor(F.avg(F.floor(part * VECTOR_UNIT))), F.lit(0))
+
+    return photos.groupBy(*PLACE).agg(
+        F.count("taken_at").alias("n_dated"),
+        F.count_if(F.isnull("taken_at")).alias("n_undated"),
+        F.least(F.count("taken_at"), F.lit(1)).alias("voters"),
+        whole_mean(F.cos(angle)).alias("cosine"),
+        whole_mean(F.sin(angle)).alias("sine"),
+    )
+
+
 def _cell(per_degree: float) -> Column:
     row, column = (F.floor(F.col(axis) * per_degree) for axis in PLACE)
     return row * 2**32 + column
@@ -105,14 +107,17 @@ def _cell(per_degree: float) -> Column:
 
 def _votes_around(places: DataFrame) -> DataFrame:
     """Per finest cell, the summed votes of the world (level 0) and of each cell that holds it."""
+
+    def at_level(totals: DataFrame, level: int) -> DataFrame:
+        return totals.withColumnsRenamed({name: f"{name}_{level}" for name in VOTE})
+
     sums = [F.sum(name).alias(name) for name in VOTE]
-    cells = materialise(places.groupBy("cell").agg(*sums, *(F.min(axis).alias(axis) for axis in PLACE)))
-    world = cells.agg(F.count("*").alias("cells"), *sums).first()
+    corner = [F.min(axis).alias(axis) for axis in PLACE]
+    cells = materialise(places.groupBy("cell").agg(*sums, *corner))
+    world = cells.agg(*sums).first()
     around = cells.withColumns({f"{name}_0": F.lit(world[name]).cast("long") for name in VOTE})
     for level, per_degree in enumerate(SEASON_LEVELS[:-1], start=1):
         totals = cells.groupBy(_cell(per_degree).alias("enclosing")).agg(*sums)
-        totals = totals.withColumnsRenamed({name: f"{name}_{level}" for name in VOTE})
         keyed = around.withColumn("enclosing", _cell(per_degree))
-        around = lookup_join(keyed, totals, ["enclosing"]).drop("enclosing")
-    own = {name: f"{name}_{len(SEASON_LEVELS)}" for name in VOTE}
-    return materialise(around.withColumnsRenamed(own).drop(*PLACE))
+        around = lookup_join(keyed, at_level(totals, level), ["enclosing"]).drop("enclosing")
+    return at_level(around, len(SEASON_LEVELS)).drop(*PLACE)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from geoseason.functions.columns import weighted_mean
 from geoseason.functions.coordinates import PLACE
 from geoseason.functions.seasons import season_offset
-from geoseason.operators.joins import lookup_join
+from geoseason.operators.joins import lookup_derived
 from geoseason.operators.scaling import QUANTILE_ACCURACY
-from geoseason.sources.scratch import materialise
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -75,7 +74,7 @@ def outliers(members: DataFrame, deviations: float = 3.0) -> DataFrame:
     limits = members.groupBy("cluster_id").agg(
         F.greatest(limit, F.min("distance_m")).alias("limit_m")
     )
-    limited = lookup_join(members, materialise(limits), ["cluster_id"])
+    limited = lookup_derived(members, limits, ["cluster_id"])
     return limited.where(F.col("distance_m") > F.col("limit_m"))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from geoseason.functions.coordinates import PLACE, non_zero_place, on_the_map, valid_place
 from geoseason.functions.parsing import impossible_field
 from geoseason.operators import cleaning
-from geoseason.operators.joins import lookup_join
-from geoseason.sources.scratch import materialise
+from geoseason.operators.joins import lookup_derived
 
 TIME_REASONS = ("no_time", "bad_time")
 
@@ -67,7 +66,7 @@ def repeated_ids(photos: DataFrame) -> DataFrame:
     """Per id with several rows: how many rows, versions and valid places it has."""
     repeated = photos.groupBy("photo_id").count().where(F.col("count") > 1).select("photo_id")
     # Most ids occur once, so only ids are shuffled in full and the distinct counts see few rows.
-    repeats = lookup_join(photos, materialise(repeated), ["photo_id"], "left_semi")
+    repeats = lookup_derived(photos, repeated, ["photo_id"], "left_semi")
     return repeats.groupBy("photo_id").agg(
         F.count("*").alias("n"),
         F.count_distinct(F.struct(*PLACE, "taken_at")).alias("versions"),

@@ -79,9 +79,10 @@ def place_and_season(photos: DataFrame) -> DataFrame:
     return photos.select(*PLACE, season_of("taken_at").alias("season"))
 
 
-def scale_features(photos: DataFrame) -> DataFrame:
-    """Encode dated photos by their own bounds."""
-    return Bounds.of(photos).encode(photos)
+def scale_features(photos: DataFrame, *, compat: bool = False) -> DataFrame:
+    """Encode dated photos by their own bounds; with `compat`, on the legacy scale."""
+    bounds = Bounds.of(photos)
+    return (bounds.flipped() if compat else bounds).encode(photos)
 
 
 def coordinate_bounds(photos: DataFrame) -> DataFrame:

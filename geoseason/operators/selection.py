@@ -18,7 +18,9 @@ from geoseason.sources.tables import small_table
 
 # Costs this close, relative to their size, differ only by the order of summing.
 EQUAL_COST = 1e-9
-CURVE_DDL = "set_id bigint, k bigint, centres bigint, iterations int, converged boolean, cost double"
+CURVE_DDL = (
+    "set_id bigint, k bigint, centres bigint, iterations int, converged boolean, cost double"
+)
 
 
 def cost_curve(kmeans: KMeans, points: DataFrame, starts: Mapping[int, Centres]) -> DataFrame:
@@ -82,7 +84,7 @@ def agreement(photos: DataFrame, fits: Mapping[int, Centres]) -> DataFrame:
 
 
 def _adjusted_rand() -> Column:
-    """The index over rows of overlaps. Pairs are counted in doubles, since they outgrow a bigint."""
+    """The index over rows of overlaps. Pairs are counted in doubles, as they outgrow a bigint."""
     n = F.col("n").cast("double")
     in_both, in_a, in_b = (F.sum(n * (F.col(size) - 1)) for size in ("n", "size_a", "size_b"))
     expected = in_a * F.try_divide(in_b, F.sum(n) * (F.sum(n) - 1))
@@ -108,7 +110,8 @@ def choose_start(
         return float(np.average(scores, weights=points.weights))
 
     seeds = points.spread_out(max_k)
-    fits = (points.settle(seeds[: k + 1], FLAT_MAP.threshold, MAX_STEPS)[1] for k in range(len(seeds)))
+    starts = (seeds[:k] for k in range(1, len(seeds) + 1))
+    fits = (points.settle(start, FLAT_MAP.threshold, MAX_STEPS)[1] for start in starts)
     best = max(fits, key=mean_silhouette)
     return dict(enumerate(map(tuple, best.tolist()))), mean_silhouette(best)
 
@@ -123,4 +126,5 @@ def fit_on_sample(photos: DataFrame, start: Centres, seed: int = DEFAULT_SEED) -
         return {}
     ids, positions = zip(*sorted(start.items()), strict=True)
     survivors, centres = sample.settle(np.array(positions), FLAT_MAP.threshold, MAX_STEPS)
-    return {ids[index]: tuple(centre) for index, centre in zip(survivors, centres.tolist(), strict=True)}
+    surviving_ids = (ids[index] for index in survivors)
+    return dict(zip(surviving_ids, map(tuple, centres.tolist()), strict=True))

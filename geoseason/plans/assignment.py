@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from geoseason.functions import distance
 from geoseason.functions.coordinates import CENTRE_PLACE, PLACE
 from geoseason.operators import cleaning, evaluation, places
-from geoseason.operators.joins import lookup_join
+from geoseason.operators.joins import lookup_derived, lookup_join
 from geoseason.operators.nearest import CENTRE_SCALED, nearest_by_place, nearest_by_season
 from geoseason.operators.scaling import SCALED, scale_features
 from geoseason.plans.inputs import Inputs
-from geoseason.sources.scratch import materialise
 from geoseason.sources.tables import PHOTO
 
 
@@ -27,7 +26,7 @@ def seasonal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     points = scale_features(cleaning.dated(Inputs(spark, data_dir).filed_points()))
     means = places.seasonal_group_means(points)
     centres = means.select("cluster_id", "lat_s", "lon_s", "circular_season").dropna()
-    filed = lookup_join(points, materialise(centres.toDF("cluster_id", *CENTRE_SCALED)), ["cluster_id"])
+    filed = lookup_derived(points, centres.toDF("cluster_id", *CENTRE_SCALED), ["cluster_id"])
     apart = distance.seasonal_distance(SCALED, CENTRE_SCALED)
     return filed.select("point_id", "cluster_id", apart.alias("distance"))
 

@@ -131,8 +131,8 @@ def sub_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     busiest_first = Window.partitionBy("parent_id").orderBy(F.desc("n"), *PLACE)
     with BY_PLACE.prepared(members, "parent_id") as places:
         # Filtered on the bare rank, the window keeps only each task's best few before it shuffles.
-        busiest = places.withColumn("rank", F.row_number().over(busiest_first))
-        busiest = busiest.where(F.col("rank") <= SUB_HOTSPOTS).withColumn("cluster_id", F.col("rank") - 1)
+        ranked, rank = places.withColumn("rank", F.row_number().over(busiest_first)), F.col("rank")
+        busiest = ranked.where(rank <= SUB_HOTSPOTS).withColumn("cluster_id", rank - 1)
         starts = collect_centre_sets(busiest, "parent_id", FLAT_MAP)
         fits = BY_PLACE.fit_groups(places, "parent_id", starts)
     sub_id = F.col("cluster_id").cast("int").alias("sub_id")
@@ -143,9 +143,12 @@ def sub_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the hotspots of the new export lines differ from the archive's, from the same start."""
     data = Inputs(spark, data_dir)
-    start = data.centres_2d()
-    old = _fit_places(data.photos(), start)
-    new = _fit_places(cleaning.photos_2d(data.lines()), start)
+    archive = data.photos().select(*PLACE, F.lit(False).alias("is_new"))
+    delivered = cleaning.photos_2d(data.lines()).select(*PLACE, F.lit(True))
+    starts = dict.fromkeys((False, True), data.centres_2d())
+    with BY_PLACE.prepared(count_places(archive.union(delivered), "is_new"), "is_new") as places:
+        fits = BY_PLACE.fit_groups(places, "is_new", starts)
+    old, new = (BY_PLACE.table(spark, fits[is_new]) for is_new in (False, True))
     return convergence.compare_centres(old, new)
 
 

@@ -90,7 +90,7 @@ _Y = _mean("cos(radians(m.latitude)) * sin(radians(m.longitude))")
 _Z = _mean("sin(radians(m.latitude))")
 _OFFSET = _mean("fmod(m.season - c.season + 50, 100) - 50")
 
-BY_PLACE = Geometry(metres, {"latitude": _mean("m.latitude"), "longitude": _mean("m.longitude")}, 20)
+BY_PLACE = Geometry(metres, {axis: _mean(f"m.{axis}") for axis in ("latitude", "longitude")}, 20)
 BY_SEASON = Geometry(
     scaled_units,
     {

@@ -83,7 +83,9 @@ def hotspots_3d_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     job = (data.lines(), data.centres_3d(), f"{folder}/state", f"{folder}/hotspots.csv")
     fit_resumably(*job, stop_after=2)
     centres = fit_resumably(*job).centres(spark)
-    return centres.select("cluster_id", *PLACE, "season", "season_label", "n", "iterations", "converged")
+    return centres.select(
+        "cluster_id", *PLACE, "season", "season_label", "n", "iterations", "converged"
+    )
 
 
 def score_new_files_3d(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def sample_per_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_centroids_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 random start centres at distinct photo places, and the number of `places` there are."""
     with cached(Inputs(spark, data_dir).places()) as places:
-        return seeding.random_starts(places).withColumn("places", F.lit(places.count()).cast("long"))
+        starts, count = seeding.random_starts(places), places.count()
+    return starts.withColumn("places", F.lit(count).cast("long"))
 
 
 def seed_centroids_3d(spark: SparkSession, data_dir: str) -> DataFrame:

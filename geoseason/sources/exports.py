@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoseason.sources.scratch import materialise
+from geoseason import limits
+from geoseason.sources.scratch import materialise_counted
 
 SPLIT = ["file_id", "split_start"]
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, *, header: bool = True) -> DataFrame:
     """Read a text file, a glob or a folder of text files as one row per line.
 
     Columns: `line`, any `name=value` folders, `path`, `file_id` (a hash of the path),
     `received_at` (when the file was last written) and `line_no` (from 1 in each file). A byte
-    order mark that opens a file is dropped.
+    order mark that opens a file is dropped. Line 1 is taken for a header when lines are cleaned,
+    so files without a `header` are numbered from 2.
 
     Large files are read in splits by many tasks. A first scan counts the lines of every split,
     which tells each split the number it starts at, so no file is ever sorted or held by one task.
     """
-    lines = spark.read.schema("line string").text(str(path)).select(
+    text = spark.read.schema("line string").text(str(path))
+    lines = text.select(
         "*",
         F.col("_metadata.file_path").alias("path"),
         F.xxhash64("_metadata.file_path").alias("file_id"),
@@ -27,9 +30,17 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         # Straight after a file scan, the same line always gets the same number.
         F.monotonically_increasing_id().alias("serial"),
     )
+    return (
+        lines.join(_offsets(lines), SPLIT)
+        .withColumn("line_no", F.col("serial") + F.col("offset") + (0 if header else 1))
+        .drop("split_start", "serial", "offset")
+    )
+
+
+def _offsets(lines: DataFrame) -> DataFrame:
+    """Per split, the `offset` that turns its lines' serial numbers into line numbers."""
     splits = lines.groupBy(SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    # Written out, the offsets have a known size, and Spark broadcasts them if that is small.
-    offsets = materialise(splits.select(*SPLIT, (last_line_no - F.col("last")).alias("offset")))
-    numbered = lines.join(offsets, SPLIT).withColumn("line_no", F.col("serial") + F.col("offset"))
-    return numbered.drop("split_start", "serial", "offset")
+    offset = (last_line_no - F.col("last")).alias("offset")
+    offsets, count = materialise_counted(splits.select(*SPLIT, offset))
+    return F.broadcast(offsets) if count <= limits.BROADCAST_SPLITS else offsets

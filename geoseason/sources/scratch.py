@@ -12,12 +12,14 @@ from contextvars import ContextVar
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from geoseason.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# A task over fewer cached rows than the first spends its time starting; the second is a full task.
-FEWEST_ROWS_PER_TASK, ROWS_PER_TASK = 30_000, 2_000_000
+# The cached rows that make a full task, and the fewest that are worth starting one for.
+ROWS_PER_TASK = 2_000_000
+FEWEST_ROWS_PER_TASK = 30_000
 
 _session_workspace = lru_cache(maxsize=16)(TemporaryFolder)
 _scoped_workspace: ContextVar[TemporaryFolder | None] = ContextVar("workspace", default=None)
@@ -69,12 +71,19 @@ def materialise_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return materialise(frame.observe(observation, *named)), observation.get
 
 
+def materialise_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`materialise`, and count the rows as they are written."""
+    table, measures = materialise_measured(frame, rows=F.count("*"))
+    return table, measures["rows"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for a loop, and scan it with no more tasks than its size calls for."""
     frame.persist()
     try:
         rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
-        yield frame.coalesce(max(1, min(cores, rows // FEWEST_ROWS_PER_TASK), rows // ROWS_PER_TASK))
+        busy_cores = min(cores, rows // FEWEST_ROWS_PER_TASK)
+        yield frame.coalesce(max(1, busy_cores, rows // ROWS_PER_TASK))
     finally:
         frame.unpersist()

@@ -1,6 +1,8 @@
 """What all streaming jobs share: their source, their saved progress and how they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,12 +11,13 @@ from geoseason.sources.scratch import scratch_scope
 from geoseason.sources.tables import SCHEMAS
 
 # State is kept for good, since a photo may arrive any time after it was taken. That calls for a
-# store that spills to disk and saves only its changes.
+# store that spills to disk, saves only its changes and does not read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,6 +32,9 @@ def read_stream(
 class StreamJob(ABC):
     """A stream's result and progress, both kept under one folder on shared storage."""
 
+    state_partitions: int | None = None
+    """How many parts any state is kept in, fixed at the first start; the session's if unset."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
 
@@ -43,20 +49,32 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or continue from saved progress. `trigger` is passed to the stream writer."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        conf = stream.sparkSession.conf
-        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, STATE_SETTINGS[name])
+        with self._state_settings():
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    @contextmanager
+    def _state_settings(self) -> Iterator[None]:
+        """Change the session only while a query starts, which is when it copies the settings."""
+        conf = self.spark.conf
+        wanted = {name: conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        before = {name: conf.get(name, None) for name in wanted}
+        try:
+            for name, value in wanted.items():
+                conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
+
 
 class BatchwiseJob(StreamJob):
     """A job that applies each batch to stored tables.

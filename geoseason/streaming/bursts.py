@@ -45,8 +45,8 @@ class PlaceBursts(BatchwiseJob):
         )
         fresh = materialise(slots.drop("slot"))
         known = self.runs.read(number, matching=fresh.select(*PLACE)).where(F.col("n") > 0)
-        pieces = fresh.withColumn("fresh", F.lit(True)).union(known.withColumn("fresh", F.lit(False)))
-        self.runs.upsert(self._changed_runs(pieces), number)
+        fresh, known = fresh.selectExpr("*", "true AS fresh"), known.selectExpr("*", "false")
+        self.runs.upsert(self._changed_runs(fresh.union(known)), number)
 
     def result(self) -> DataFrame:
         return self.runs.read().where(F.col("n") >= self.min_photos)

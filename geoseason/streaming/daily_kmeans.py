@@ -55,18 +55,11 @@ class DailyKMeans(BatchwiseJob):
         return cleaning.photos_2d(stream).select(day, *PLACE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        kmeans, history = KMeans(), self._last_days(number)
-        with kmeans.prepared(batch, "day") as photos:
+        history = self._last_days(number)
+        with KMeans().prepared(batch, "day") as photos:
             days = sorted(row.day for row in photos.select("day").distinct().collect())
             for day in days:
-                if day < max(history):
-                    raise ValueError(f"Lines received on {day} arrived after {max(history)}.")
-                opening = history[max(earlier for earlier in history if earlier < day)]
-                places = {key: (centre.latitude, centre.longitude) for key, centre in opening.items()}
-                centres = history.setdefault(day, dict(opening))
-                for total in kmeans.tally_sets(photos, {day: places}, "day")[day]:
-                    key = total["cluster_id"]
-                    centres[key] = centres[key].joined_by(total["weight"], total["sums"])
+                history[day] = _after_photos(history, day, photos)
         rows = [
             (day, key, centre.latitude, centre.longitude, centre.weight)
             for day in days
@@ -84,3 +77,16 @@ class DailyKMeans(BatchwiseJob):
         for day, cluster_id, *centre in recent.collect():
             history.setdefault(day, {})[cluster_id] = WeightedCentre(*centre)
         return history
+
+
+def _after_photos(history: History, day: date, photos: DataFrame) -> dict[int, WeightedCentre]:
+    """A day's centres once its photos in a batch have joined them."""
+    if day < max(history):
+        raise ValueError(f"Lines received on {day} arrived after those of {max(history)}.")
+    opening = history[max(earlier for earlier in history if earlier < day)]
+    places = {key: (centre.latitude, centre.longitude) for key, centre in opening.items()}
+    centres = dict(history.get(day, opening))
+    for total in KMeans().tally_sets(photos, {day: places}, "day")[day]:
+        key = total["cluster_id"]
+        centres[key] = centres[key].joined_by(total["weight"], total["sums"])
+    return centres

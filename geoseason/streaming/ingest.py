@@ -37,8 +37,9 @@ class DistinctPhotos(BatchwiseJob):
     row to one task. A photo is new if the first and last batch that held it are the same.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions
         self.photos = StoredTable(spark, f"{folder}/photos", PHOTO_DDL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

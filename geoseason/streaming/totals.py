@@ -26,6 +26,8 @@ class DailyCounts(BatchwiseJob):
     There is no watermark: state is one row per hotspot and day, so every late photo can count.
     """
 
+    state_partitions = 4
+
     def __init__(self, spark: SparkSession, folder: str, centres: Centres):
         super().__init__(spark, folder)
         self.centres = centres
@@ -80,8 +82,8 @@ class CurrentCentres(BatchwiseJob):
 
     def _signed_members(self, changes: DataFrame) -> DataFrame:
         """What the changes add to the totals: +1 of each new version and -1 of each old one."""
-        signed = changes.select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("n", "v"))
-        versions = signed.where(F.isnotnull("v")).select("n", "v.latitude", "v.longitude")
+        signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (n, version)")
+        versions = signed.where(F.isnotnull("version")).select("n", "version.*")
         return assign(versions, self.centres, FLAT_MAP).select(
             "cluster_id",
             "n",

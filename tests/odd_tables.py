@@ -36,8 +36,8 @@ AWKWARD_PHOTOS = [
     ("", 10.0, 10.0, None),
     ("", 10.0, 10.0, datetime(2020, 1, 1)),
     (" padded ", 10.0, 11.0, datetime(2037, 6, 11)),
-    ("é", 10.0, 11.0, None),
-    ("é", 10.0, 11.0, None),
+    ("\u00e9", 10.0, 11.0, None),
+    ("e\u0301", 10.0, 11.0, None),
 ]
 
 AWKWARD_LINES = [
@@ -45,7 +45,7 @@ AWKWARD_LINES = [
     " ",
     ",,,",
     ", , , ",
-    "﻿ID, LAT, LON, TAKEN",
+    "\ufeffID, LAT, LON, TAKEN",
     "only an id",
     "a,1,2",
     "b,1,2,,,,",
@@ -58,7 +58,7 @@ AWKWARD_LINES = [
     "i,NaN,1,2019:01:01 00:00:00",
     "j,1d,0x1p3,2019:01:01 00:00:00",
     "k,\xa01,2,2019:01:01 00:00:00",
-    "l,1,2 ,2019:01:01 00:00:00",
+    "l,1,2\u2028,2019:01:01 00:00:00",
     "m,-0.0,2,2019:01:01 00:00:00",
     "n,1e-999,2,2019:01:01 00:00:00",
     "o,1e999,2,2019:01:01 00:00:00",
@@ -69,7 +69,7 @@ AWKWARD_LINES = [
     "t,1,2,0001:00:01 00:00:00",
     "u,1,2,2019:01:01 00:00:001",
     "v,1,2,2019:12:31 23:60:61+02:00",
-    "w,1,2,２019:01:01 00:00:00",
+    "w,1,2,\uff12019:01:01 00:00:00",
     "x,1,2,1582:10:10 12:00:00",
     '"y","1","2","2019:01:01 00:00:00"',
     ",10,10",
@@ -104,6 +104,14 @@ def rows() -> dict[str, list[tuple]]:
     def centre() -> tuple[float, float]:
         return near(chance.choice([*TOWNS, PIN]), 0.009)
 
+    def scaled_centre() -> list[float]:
+        return [chance.uniform(0, 100) for _ in range(3)]
+
+    def label(latitude: float | None) -> int | None:
+        """Mostly by latitude; sometimes missing, or of a centre that does not exist."""
+        usual = 10 if latitude and latitude > 30 else 11
+        return chance.choice([None, 99] + [usual] * 18)
+
     photos = outings(30) + AWKWARD_PHOTOS
     files = [
         ["id,lat,lon,time", *AWKWARD_LINES],
@@ -113,10 +121,9 @@ def rows() -> dict[str, list[tuple]]:
     ]
     start_sizes = {3: 2, 5: 16, 8: 16, 9: 16, 11: 5}
     return {
-        "photos": [(*photo, RECEIVED - timedelta(days=chance.randrange(2))) for photo in photos * 2],
+        "photos": [(*photo, RECEIVED - timedelta(chance.randrange(2))) for photo in photos * 2],
         "labelled_points": [
-            (number, chance.choice([None, 99] + [int(abs(photo[2] or 0) % 7 > 3) + 10] * 18), *photo[1:])
-            for number, photo in enumerate(photos)
+            (number, label(photo[1]), *photo[1:]) for number, photo in enumerate(photos)
         ],
         "photo_lines": [
             (file_id, line_no, RECEIVED + timedelta(hours=15 * file_id), text)
@@ -131,7 +138,7 @@ def rows() -> dict[str, list[tuple]]:
             (2**40, 50.0, -1.0),
             (20, -60.0, 90.0),
         ],
-        "centres_3d": [(9 - number, *(chance.uniform(0, 100) for _ in range(3))) for number in range(9)]
+        "centres_3d": [(9 - number, *scaled_centre()) for number in range(9)]
         + [(30, 80.0, 50.0, 100.0), (31, 0.0, 100.0, 0.0)],
         "start_sets": [
             (set_id, number, *centre(), chance.uniform(0, 100))

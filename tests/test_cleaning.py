@@ -42,7 +42,7 @@ def test_times_are_read_leniently(lines):
 
 def test_only_plain_decimals_are_numbers(lines):
     readings = {"5.": 5.0, ".5": 0.5, " +1e1\t": 10.0, "-2.5E-1": -0.25}
-    rejected = ["", ".", "1e", "NaN", "Infinity", "1d", "0x1p3", "1_0", "\xa01", "１", "1 2"]
+    rejected = ["", ".", "1e", "NaN", "Infinity", "1d", "0x1p3", "1_0", "\xa01", "\uff11", "1 2"]
     parsed = cleaning.parse_lines(lines(*(f"id,{text},2" for text in [*readings, *rejected])))
     found = {row.latitude_text: row.latitude for row in cleaning.skip_header(parsed).collect()}
     assert found == readings | dict.fromkeys(rejected)
@@ -76,4 +76,4 @@ def test_without_the_range_check_any_finite_coordinate_but_zero_passes(lines):
     texts = ["0", "-0.0", "NaN", "Infinity", "1e999", "999"]
     source = lines(*(f"id,{text},2,{GOOD_TIME}" for text in texts))
     assert cleaning.photos_3d(source).isEmpty()
-    assert [row.latitude for row in cleaning.photos_3d(source, check_range=False).collect()] == [999]
+    assert cleaning.photos_3d(source, check_range=False).select("latitude").collect() == [(999,)]

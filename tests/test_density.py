@@ -70,7 +70,7 @@ def test_events_match_brute_force(table):
 
 
 @pytest.mark.parametrize(("extra_microseconds", "events"), [(0, 1), (1, 0)])
-def test_photos_exactly_an_hour_apart_on_the_wall_clock_are_linked(table, extra_microseconds, events):
+def test_photos_just_an_hour_apart_on_the_wall_clock_are_linked(table, extra_microseconds, events):
     gap = timedelta(hours=1, microseconds=extra_microseconds)
     photos = table([(40.0, -74.0, MIDNIGHT + number * gap) for number in range(10)], DATED)
     assert photo_events(photos).count() == events

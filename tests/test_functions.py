@@ -11,7 +11,7 @@ from geoseason.functions.coordinates import PLACE
 from geoseason.functions.distance import metres_between, seasonal_distance
 from geoseason.functions.grid import Grid
 from geoseason.operators.neighbours import MOST_CELLS_IN_REACH
-from geoseason.operators.scaling import Bounds
+from geoseason.operators.scaling import Bounds, scale_features
 from tests import brute_force
 
 
@@ -81,6 +81,12 @@ def test_scaling_runs_from_the_south_west_and_can_be_undone(table):
         assert np.allclose(scale.unscale(scaled).select(*PLACE).collect(), photos.collect())
 
 
+def test_the_legacy_scale_flips_the_place_but_not_the_season(table):
+    photos = table([(1.0, 1.0), (2.0, 2.0)]).withColumn("taken_at", F.expr("TIMESTAMP_NTZ '2020'"))
+    scaled = scale_features(photos, compat=True).select("lat_s", "lon_s", "season")
+    assert scaled.collect() == [(100, 100, 0), (0, 0, 0)]
+
+
 def test_an_axis_without_extent_scales_to_zero(table):
     photos = table([(60.0, 20.0), (60.0, 30.0)])
     scaled = Bounds.of(photos).scale(photos).select("lat_s", "lon_s")

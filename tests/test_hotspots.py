@@ -39,7 +39,8 @@ def fields_of(path: Path) -> list[list[str]]:
 def test_hotspots_by_place_follow_from_their_starts(spark, exports, places, tmp_path):
     report = sorted(find_hotspots(spark, exports, tmp_path / "out", Settings(mode="2d")).collect())
     start = {row.cluster_id: (row.start_latitude, row.start_longitude) for row in report}
-    assert list(start) == list(range(16)) and len(set(start.values()) & set(map(tuple, places))) == 16
+    assert list(start) == list(range(16))
+    assert len(set(start.values()) & set(map(tuple, places))) == 16
     centres, sizes, steps = brute_force.kmeans(places, start)
     expected = [
         (key, *start[key], *centres.get(key, (None, None)), sizes.get(key, 0), steps, len(places))
@@ -86,7 +87,13 @@ def test_a_file_without_photos_gives_no_hotspots(spark, tmp_path, settings):
     assert fields_of(tmp_path / "out") == []
 
 
-def test_a_rerun_replaces_the_exported_points_and_centres_together(spark, exports, places, tmp_path):
+def test_a_file_without_a_header_can_keep_its_first_line(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,1,2,2017:03:07 04:05:09\n")
+    cli.main(["hotspots", str(tmp_path / "in.csv"), str(tmp_path / "out"), "--no-header"])
+    assert fields_of(tmp_path / "out") == [["1.0", "2.0", "7 March 04:05:09"]]
+
+
+def test_a_rerun_replaces_exported_points_and_centres_together(spark, exports, places, tmp_path):
     for k in (5, 2):
         export = export_assignments(spark, exports, tmp_path, Settings(mode="2d", k=k))
     points, centres = np.array(export.points().collect()), np.array(export.centres().collect())

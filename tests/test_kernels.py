@@ -17,6 +17,7 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 places = st.tuples(st.floats(-90, 90), st.floats(-180, 180)) | st.tuples(
     st.sampled_from([-90, -1, 0, 1, 2, 89, 90]), st.sampled_from([-180, -1, 0, 1, 180])
 )
+lattice_points = st.tuples(st.integers(-4, 4), st.integers(-2, 2))
 
 
 def arrays_of(rows, dtype=float, max_size=120):
@@ -44,7 +45,7 @@ def test_the_tree_stays_exact_when_a_search_is_cut_into_pieces(monkeypatch):
 
 
 @repeatable
-@given(arrays_of(st.tuples(st.integers(-4, 4), st.integers(-2, 2)), int), st.sampled_from([1, 45_000_000]))
+@given(arrays_of(lattice_points, int), st.sampled_from([1, 45_000_000]))
 def test_a_hull_turns_left_at_every_corner_and_holds_every_point(points, scale):
     brute_force.assert_is_hull(convex_hull(points * scale), points * scale)
 

@@ -43,7 +43,8 @@ def test_seasonal_centres_advance_from_step_to_step(table):
 def test_seasons_are_averaged_across_new_year(table):
     points = table([(5.0, 5.0, 98.0), (5.0, 5.0, 4.0)], SCALED)
     start = {0: (5.0, 5.0, 99.0)}
-    assert KMeans(SEASONAL, max_steps=1).fit(points, start) == Fit({0: (5, 5, 1)}, {0: 2}, {0: 2}, 1)
+    fit = KMeans(SEASONAL, max_steps=1).fit(points, start)
+    assert fit == Fit({0: (5, 5, 1)}, sizes={0: 2}, shifts={0: 2}, iterations=1)
     legacy = KMeans(LATITUDE_BANDS).fit(points.toDF(*LATITUDE_BANDS.axes), start)
     assert legacy.centres == {0: (5, 5, 51)}
 

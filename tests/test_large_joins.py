@@ -37,7 +37,8 @@ def test_exact_copies_of_a_hot_row_are_spread_over_shards(skewed):
 @pytest.mark.usefixtures("either_strategy")
 def test_every_point_finds_its_nearest_of_many_centres_however_far(table):
     chance = np.random.default_rng(3)
-    centres = np.vstack([chance.normal((60, 25), 0.5, (300, 2)), [(60.0, 25.0)] * 150, [(89.9, 170)]])
+    town = chance.normal((60, 25), 0.5, (300, 2))
+    centres = np.vstack([town, [(60.0, 25.0)] * 150, [(89.9, 170.0)]])
     strays = chance.uniform((-90, -180), (90, 180), (100, 2))
     points = np.vstack([chance.normal((60, 25), 0.7, (300, 2)), strays, [(60.0, 25.0)] * 200])
     numbered = [(number, *centre) for number, centre in enumerate(centres.tolist())]

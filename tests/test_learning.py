@@ -21,33 +21,53 @@ def log_weighted_densities(photos, components):
     for weight, mean, covariance in components:
         offsets = photos - mean
         spread = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
-        columns.append(np.log(weight / (2 * np.pi * np.sqrt(np.linalg.det(covariance)))) - spread / 2)
+        peak = weight / (2 * np.pi * np.sqrt(np.linalg.det(covariance)))
+        columns.append(np.log(peak) - spread / 2)
     return np.column_stack(columns)
 
 
+def normal_components(rows):
+    return [
+        (row.weight, row[2:4], [[row.var_lat, row.cov], [row.cov, row.var_lon]]) for row in rows
+    ]
+
+
+def mean_log_density(scores):
+    return np.logaddexp.reduce(scores, axis=1).mean()
+
+
 def season_error(a, b):
     return np.minimum(abs(a - b), 100 - abs(a - b))
 
 
 def test_a_mixture_reports_its_own_density_and_beats_the_supplied_centres(data, members):
-    photos, rows = places_of(members), learning.gaussian_hotspots(data.spark, data.data_dir).collect()
-    fitted = [
-        (row.weight, row[2:4], [[row.var_lat, row.cov], [row.cov, row.var_lon]]) for row in rows
-    ]
+    rows = learning.gaussian_hotspots(data.spark, data.data_dir).collect()
+    photos, fitted = places_of(members), normal_components(rows)
     assert [row.component for row in rows] == list(range(16))
     assert sum(row.weight for row in rows) == pytest.approx(1)
     assert min(np.linalg.eigvalsh(covariance).min() for *_, covariance in fitted) >= 1e-4
     scores = log_weighted_densities(photos, fitted)
     assert [row.n for row in rows] == list(np.bincount(scores.argmax(axis=1), minlength=16))
-    assert rows[0].log_density == pytest.approx(np.logaddexp.reduce(scores, axis=1).mean(), abs=1e-6)
+    assert rows[0].log_density == pytest.approx(mean_log_density(scores), abs=1e-6)
 
     groups = [places_of(group) for _, group in members.groupby("cluster_id")]
     plain = [
         (len(group) / len(photos), group.mean(axis=0), np.cov(group.T, ddof=0) + 1e-4 * np.eye(2))
         for group in groups
     ]
-    baseline = np.logaddexp.reduce(log_weighted_densities(photos, plain), axis=1).mean()
-    assert rows[0].log_density > baseline
+    assert rows[0].log_density > mean_log_density(log_weighted_densities(photos, plain))
+
+
+def test_a_seasonal_mixture_reports_its_own_density_and_beats_even_seasons(data):
+    rows = learning.seasonal_mixture_3d(data.spark, data.data_dir).collect()
+    photos = features.scale_features(data.spark, data.data_dir).toArrow().to_pandas()
+    by_place = log_weighted_densities(places_of(photos), normal_components(rows))
+    kappa, peak = np.array([(row.kappa, row.season) for row in rows]).T
+    turns = (photos.season.to_numpy()[:, None] - peak) / 100
+    scores = by_place + kappa * np.cos(2 * np.pi * turns) - np.log(2 * np.pi * np.i0(kappa))
+    assert [row.n for row in rows] == list(np.bincount(scores.argmax(axis=1), minlength=16))
+    assert rows[0].log_density == pytest.approx(mean_log_density(scores), abs=1e-6)
+    assert rows[0].log_density > mean_log_density(by_place - np.log(2 * np.pi))
 
 
 def test_a_single_place_gives_a_valid_mixture(table):
@@ -75,14 +95,15 @@ def test_a_seasonal_mixture_recovers_seasons_even_across_new_year(table):
 def test_held_out_labels_are_predicted_as_well_as_by_the_nearest_point(data):
     predicted = learning.predict_point_labels(data.spark, data.data_dir)
     points = predicted.join(data.table("labelled_points").drop("cluster_id"), "point_id").toPandas()
-    train, test = (points[points.role == role].sort_values("point_id") for role in ("train", "test"))
+    points = points.sort_values("point_id")
+    train, test = points[points.role == "train"], points[points.role == "test"]
     assert ((points.role == "unlabelled") == points.cluster_id.isna()).all()
     assert len(test) / (len(train) + len(test)) == pytest.approx(0.2, abs=0.01)
     assert set(points.predicted_id) <= set(train.cluster_id)
     assert points.groupby(["latitude", "longitude"]).predicted_id.nunique().max() == 1
     nearest = brute_force.metres(places_of(test), places_of(train)).argmin(axis=1)
-    copied = train.cluster_id.to_numpy()[nearest]
-    assert (test.predicted_id == test.cluster_id).mean() >= (copied == test.cluster_id).mean() - 0.02
+    by_copying = (train.cluster_id.to_numpy()[nearest] == test.cluster_id).mean()
+    assert (test.predicted_id == test.cluster_id).mean() >= by_copying - 0.02
 
 
 def test_nothing_is_predicted_without_labels(table):
@@ -96,7 +117,8 @@ def test_nothing_is_predicted_without_labels(table):
 def test_predicted_seasons_beat_the_best_constant(spark, medium_dir):
     predicted = learning.predict_place_season(spark, medium_dir)
     photos = features.scale_features(spark, medium_dir).join(predicted, ["latitude", "longitude"])
-    season, guess, n_dated = np.array(photos.select("season", "predicted_season", "n_dated").collect()).T
+    rows = photos.select("season", "predicted_season", "n_dated").collect()
+    season, guess, n_dated = np.transpose(rows)
 
     def mean_error(guesses):
         return np.average(season_error(season, guesses), weights=1 / n_dated)
@@ -112,7 +134,8 @@ def test_a_place_s_own_times_never_affect_its_prediction(table):
         photos = table([*others, *((60.0, 25.0, time) for time in times)], DATED)
         return prediction.predict_seasons(photos).where(F.col("latitude") == 60).first()
 
-    dated, undated = predicted_with(datetime(2020, 1, 5), datetime(2021, 12, 1)), predicted_with(None)
+    dated = predicted_with(datetime(2020, 1, 5), datetime(2021, 12, 1))
+    undated = predicted_with(None)
     assert dated.predicted_season == undated.predicted_season == pytest.approx(25, abs=2)
     assert (dated.n_dated, dated.n_undated, undated.n_dated, undated.n_undated) == (2, 0, 0, 1)
 

@@ -55,6 +55,7 @@ def test_every_line_is_either_a_photo_or_in_quarantine(spark, small, tmp_path):
     intake = Intake(spark, tmp_path)
     intake.sort(small.lines())
     photos, rejected = intake.photos.read(), intake.quarantine.read()
-    assert_same_rows(photos.collect(), cleaning.photos_3d(small.lines()).select(photos.columns).collect())
+    accepted = cleaning.photos_3d(small.lines()).select(photos.columns)
+    assert_same_rows(photos.collect(), accepted.collect())
     keys = [row[:2] for row in (*photos.collect(), *rejected.collect())]
     assert sorted(keys) == sorted(row[:2] for row in small.lines().collect())

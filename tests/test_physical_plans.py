@@ -53,7 +53,8 @@ def test_ranking_within_hotspots_is_cut_down_before_the_shuffle(spark, small_dir
 @pytest.mark.parametrize("k", [SLOTS_PER_METHOD, 22, 30, 64])
 def test_matching_stays_in_methods_that_the_jvm_compiles(spark, small_dir, plan_of, space, k):
     points = scale_features(Inputs(spark, small_dir).dated_photos()).select(*space.axes)
-    layout = CentreSets(space, [{number: (float(number),) * len(space.axes) for number in range(k)}])
+    centres = {number: (float(number),) * len(space.axes) for number in range(k)}
+    layout = CentreSets(space, [centres])
     means = (F.avg(F.expr(sql)) for sql in space.averaged(*layout.matched_terms()))
     step = layout.match_all(points).groupBy("slot").agg(*means)
     step.collect()

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,7 +47,8 @@ def test_each_copy_of_a_repeated_row_has_the_chance_of_any_row(spark):
 def test_each_hotspot_gives_a_hundred_weighted_draws(data, members):
     sample = sampling.sample_per_hotspot(data.spark, data.data_dir).toPandas()
     columns = ["cluster_id", "photo_id", "latitude", "longitude"]
-    assert Counter(map(tuple, sample[columns].values)) <= Counter(map(tuple, members[columns].values))
+    drawn, available = (Counter(map(tuple, rows[columns].values)) for rows in (sample, members))
+    assert drawn <= available
     for cluster_id, size in members.cluster_id.value_counts().items():
         draws = sample[sample.cluster_id == cluster_id]
         assert sorted(draws.draw) == list(range(min(size, 100)))

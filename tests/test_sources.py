@@ -30,7 +30,7 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
         rows = read_export_lines(spark, tmp_path).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert sorted((Path(row.path).name, row.line_no, row.line) for row in rows) == expected
     assert len({row.file_id for row in rows}) == 2
 

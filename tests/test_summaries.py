@@ -35,7 +35,8 @@ def test_a_summary_costs_what_the_photos_do_for_any_centres(data, members):
     assert summary.weight.min() > 0 and summary.weight.sum() == len(photos)
     start = data.centres_2d()
     trials = [places_of(rows) for _, rows in data.table("start_sets").toPandas().groupby("set_id")]
-    for centres in (*trials, list(start.values()), list(brute_force.kmeans(photos, start)[0].values())):
+    fitted, _, _ = brute_force.kmeans(photos, start)
+    for centres in (*trials, list(start.values()), list(fitted.values())):
         estimate = brute_force.cost(points, centres, summary.weight.to_numpy())
         assert estimate == pytest.approx(brute_force.cost(photos, centres), rel=0.01)
 
@@ -85,8 +86,8 @@ def test_a_tree_has_a_leaf_per_place_when_there_are_few(table, places):
 def test_the_number_of_well_separated_towns_is_recovered(table, towns):
     chance = np.random.default_rng(towns)
     middles = [(10.0 * (number % 4), 12.0 * (number // 4)) for number in range(towns)]
-    photos = np.vstack([chance.normal(middle, 0.4, (chance.integers(80, 400), 2)) for middle in middles])
-    start, silhouette = choose_start(table(photos.tolist()))
+    photos = [chance.normal(middle, 0.4, (chance.integers(80, 400), 2)) for middle in middles]
+    start, silhouette = choose_start(table(np.vstack(photos).tolist()))
     assert len(start) == towns and silhouette > 0.8
 
 
@@ -96,4 +97,5 @@ def test_the_chosen_fit_reports_its_true_silhouette(data, members):
     assert set(fit.k) == {len(fit)} and fit.n.sum() == len(photos)
     labels = brute_force.metres(photos, places_of(fit)).argmin(axis=1)
     scores = brute_force.silhouettes(photos, labels)
-    assert fit.silhouette[0] == pytest.approx(np.mean([scores[label] for label in labels]), abs=0.02)
+    exact = np.mean([scores[label] for label in labels])
+    assert fit.silhouette[0] == pytest.approx(exact, abs=0.02)
