@@ -1,7 +1,7 @@
 """The command line."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from geoseason.streaming.daily_kmeans import DailyKMeans
 from geoseason.streaming.ingest import CleanAndAssign, DistinctPhotos
 from geoseason.streaming.totals import CurrentCentres, DailyCounts
 
+EXPORTS = "export files: a text file, a glob or a folder"
+CENTRES_FILE = "the file of centres to overwrite"
 # Each stream's job, the table whose rows it follows, and whether it needs centres.
 STREAMS = {
     "clean_and_assign": (CleanAndAssign, "photo_lines", True),
@@ -40,47 +42,55 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="geoseason", description="Find photo hotspots.")
     commands = parser.add_subparsers(required=True)
 
-    find = commands.add_parser("hotspots", help="cluster export files and write the centres")
-    _add_fit_options(find, output="the file of centres to overwrite")
+    def add_command(name: str, command: Callable, **arguments: str) -> argparse.ArgumentParser:
+        """Add a command, described by its docstring, with positional arguments and their help."""
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        for argument, text in arguments.items():
+            added.add_argument(argument, help=text)
+        return added
+
+    find = add_command("hotspots", _find_hotspots, exports=EXPORTS, output=CENTRES_FILE)
     find.add_argument("--mode", choices=MODES, default=Settings.mode)
-    find.set_defaults(command=_find_hotspots)
+    _add_fit_options(find)
 
-    export = commands.add_parser("export", help="cluster by place and export every photo's cluster")
-    _add_fit_options(export, output="the folder of the export")
-    export.set_defaults(command=_export, mode="2d")
+    export = add_command("export", _export, exports=EXPORTS, output="the folder of the export")
+    export.set_defaults(mode="2d")
+    _add_fit_options(export)
 
-    resume = commands.add_parser("resume", help="run or continue a seasonal fit, saving each step")
-    resume.add_argument("input", help="a text file, a glob or a folder of text files")
-    resume.add_argument("output", help="the file of centres to overwrite")
+    resume = add_command("resume", _resume, exports=EXPORTS, output=CENTRES_FILE)
     resume.add_argument("--centres", required=True, help="a Parquet table of scaled start centres")
-    resume.add_argument("--state", required=True, help="the folder that the steps are saved in")
-    resume.set_defaults(command=_resume)
+    resume.add_argument("--state", required=True, help="the folder that the model is saved in")
+
+    score = add_command("score", _score, exports=EXPORTS, output="a new Parquet folder")
+    score.add_argument("--model", required=True, help="a saved model, such as a state of 'resume'")
+
+    add_command("intake", _intake, exports=EXPORTS, folder="the folder of the two stored tables")
 
-    stream = commands.add_parser("stream", help="keep a stored table current as files land")
+    merge = add_command("merge", _merge, exports=EXPORTS, folder="the folder of the archive")
+    merge.add_argument("--photos", help="a Parquet table of photos to start a new archive from")
+
+    stream = add_command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing", help="the folder that Parquet files land in")
     stream.add_argument("folder", help="the folder of the job's result and progress")
     stream.add_argument("--centres", help="a Parquet table of centres by place")
     stream.add_argument("--every", help="keep running, such as '1 minute'; else catch up and stop")
-    stream.set_defaults(command=_stream)
 
-    run = commands.add_parser("run", help="run a job on a data folder")
+    run = add_command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'list' shows")
     run.add_argument("data_dir", help="the folder of Parquet tables")
     run.add_argument("--output", help="a new Parquet folder for the result; else show some rows")
-    run.set_defaults(command=_run)
 
-    commands.add_parser("list", help="list the jobs for 'run'").set_defaults(command=_list)
+    add_command("list", _list)
     return parser
 
 
-def _add_fit_options(parser: argparse.ArgumentParser, output: str) -> None:
-    parser.add_argument("input", help="a text file, a glob or a folder of text files")
-    parser.add_argument("output", help=output)
+def _add_fit_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--k", type=int, default=Settings.k, help="the number of start centres")
     parser.add_argument("--threshold", type=float, help="metres in 2d, scaled units in 3d")
-    parser.add_argument("--max-steps", type=int, default=Settings.max_steps)
-    parser.add_argument("--seed", type=int, default=Settings.seed)
+    parser.add_argument("--max-steps", type=int, default=Settings.max_steps, help="the step limit")
+    parser.add_argument("--seed", type=int, default=Settings.seed, help="fixes the random starts")
     parser.add_argument("--compat", action="store_true", help="reproduce legacy results")
     parser.add_argument("--no-header", action="store_false", dest="header", help="read line 1 too")
     parser.add_argument("--centres", help="a Parquet table of start centres, instead of a draw")
@@ -96,27 +106,55 @@ def _fit_arguments(
     spark = _session()
     settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
     starts = spark.read.parquet(options.centres) if options.centres else None
-    return spark, options.input, options.output, settings, starts
+    return spark, options.exports, options.output, settings, starts
 
 
 def _find_hotspots(options: argparse.Namespace) -> None:
+    """Cluster export files and write the centres."""
     report = hotspots.find_hotspots(*_fit_arguments(options))
     report.orderBy("cluster_id").show(limits.INLINE_CENTRES, truncate=False)
 
 
 def _export(options: argparse.Namespace) -> None:
+    """Cluster export files by place, and export every photo with its cluster."""
     print(hotspots.export_assignments(*_fit_arguments(options)).current_folder())
 
 
 def _resume(options: argparse.Namespace) -> None:
+    """Run or continue a seasonal fit that saves its model after every step."""
     spark = _session()
-    lines = read_export_lines(spark, options.input)
+    lines = read_export_lines(spark, options.exports)
     start = collect_centres(spark.read.parquet(options.centres), SEASONAL)
     model = maintenance.fit_resumably(lines, start, options.state, options.output)
     model.centres(spark).show(limits.INLINE_CENTRES, truncate=False)
 
 
+def _score(options: argparse.Namespace) -> None:
+    """Classify export files by a saved seasonal model."""
+    lines = read_export_lines(_session(), options.exports)
+    maintenance.score_lines(lines, options.model, ("path", "line_no")).write.parquet(options.output)
+
+
+def _intake(options: argparse.Namespace) -> None:
+    """Sort export lines into typed photos and a quarantine."""
+    spark = _session()
+    intake = maintenance.Intake(spark, options.folder)
+    intake.sort(read_export_lines(spark, options.exports))
+    intake.quarantine.read().groupBy("reason").count().show()
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Upsert export files into an archive with one current row per photo."""
+    spark = _session()
+    archive = maintenance.Archive(spark, options.folder)
+    if options.photos:
+        archive.create(spark.read.parquet(options.photos))
+    archive.merge(read_export_lines(spark, options.exports))
+    archive.table.read().groupBy("action").count().show()
+
+
 def _stream(options: argparse.Namespace) -> None:
+    """Keep a stored table current as files land."""
     job_type, table, needs_centres = STREAMS[options.name]
     if needs_centres and not options.centres:
         raise SystemExit(f"{options.name} needs --centres.")
@@ -133,6 +171,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
+    """Run a job on a data folder."""
     result = JOBS[options.job](_session(), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -141,5 +180,6 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the jobs for 'run'."""
     for name, job in JOBS.items():
         print(f"{name:24}{job.__doc__}")

@@ -24,16 +24,7 @@ def density_hotspots(photos: DataFrame, radius_m: float = 200.0, min_photos: int
     places = count_places(photos).withColumn("time", F.lit(0)).withColumn("cell", reach.cell())
     places = _mark_core(materialise(places), search, min_photos)
     core = places.where("core")
-
-    others = places.where(~F.col("core")).select(*PLACE, "n").toDF(*CENTRE_PLACE, "own")
-    nearest_core = F.min(F.when(F.col("core"), F.struct("distance_m", *PLACE, "cell")))
-    attached = (
-        search.join(core, others)
-        .unionByName(others, allowMissingColumns=True)
-        .groupBy(others.columns)
-        .agg(nearest_core["cell"].alias("cell"))
-        .withColumn("role", F.when(F.isnull("cell"), "noise").otherwise("border"))
-    )
+    attached = _attach_to_core(places.where(~F.col("core")), core, search)
     roles = core.select(*PLACE, "n", "cell", F.lit("core").alias("role")).union(attached)
     return lookup_derived(roles, _hotspot_names(core, reach), ["cell"], "left").drop("cell")
 
@@ -53,6 +44,21 @@ def _mark_core(places: DataFrame, search: RadiusSearch, min_photos: int) -> Data
     return marked.where("core").unionByName(materialise(counted))
 
 
+def _attach_to_core(places: DataFrame, core: DataFrame, search: RadiusSearch) -> DataFrame:
+    """Places with their `n`, the `cell` of their nearest core place in reach, and their `role`."""
+    askers = places.select(*PLACE, "n").toDF(*CENTRE_PLACE, "own")
+    candidate = F.struct("distance_m", *PLACE, "cell").alias("candidate")
+    nearest = (
+        search.join(core.select(*PLACE, "cell"), askers)
+        .select(*askers.columns, candidate)
+        .unionByName(askers, allowMissingColumns=True)
+        .groupBy(askers.columns)
+        .agg(F.min("candidate")["cell"].alias("cell"))
+    )
+    role = F.when(F.isnull("cell"), "noise").otherwise("border")
+    return materialise(nearest).withColumn("role", role)
+
+
 def _hotspot_names(core: DataFrame, reach: Reach) -> DataFrame:
     """The name of the hotspot that each cell with core places belongs to."""
     cells = core.groupBy("cell").agg(F.min(F.struct(*PLACE)).alias("first"))

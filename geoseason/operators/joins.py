@@ -6,8 +6,10 @@ to all of them. Spark's own skew handling goes by bytes read, so it misses keys
 because of the pairs they produce.
 """
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +34,14 @@ class Shards:
         self._counts = F.broadcast(materialise(hottest))
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Give each row one `shard` of its key. Exact copies spread by their partition."""
+        """Give each row one `shard` of its key.
+
+        Exact copies spread by their partition. Rows without a key match nothing, and go anywhere.
+        """
         draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return self._with_counts(rows).withColumn("shard", F.pmod(draw, "shards")).drop("shards")
+        has_key = reduce(operator.and_, map(F.isnotnull, self.keys))
+        shard = F.when(has_key, F.pmod(draw, "shards")).otherwise(draw)
+        return self._with_counts(rows).withColumn("shard", shard).drop("shards")
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every `shard` of its key."""

@@ -64,13 +64,18 @@ def rolled_times(lines: DataFrame) -> DataFrame:
 
 def repeated_ids(photos: DataFrame) -> DataFrame:
     """Per id with several rows: how many rows, versions and valid places it has."""
-    repeated = photos.groupBy("photo_id").count().where(F.col("count") > 1).select("photo_id")
-    # Most ids occur once, so only ids are shuffled in full and the distinct counts see few rows.
-    repeats = lookup_derived(photos, repeated, ["photo_id"], "left_semi")
-    return repeats.groupBy("photo_id").agg(
-        F.count("*").alias("n"),
-        F.count_distinct(F.struct(*PLACE, "taken_at")).alias("versions"),
-        F.count_distinct(F.when(valid_place(), F.struct(*PLACE))).alias("places"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
+    # Most ids occur once, so only their hashes are shuffled, and the distinct counts see few rows.
+    hashed = photos.withColumn("id_hash", F.xxhash64("photo_id"))
+    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
+    return (
+        lookup_derived(hashed, repeated, ["id_hash"], "left_semi")
+        .groupBy("photo_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct(F.struct(*PLACE, "taken_at")).alias("versions"),
+            F.count_distinct(F.when(valid_place(), F.struct(*PLACE))).alias("places"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where(F.col("n") > 1)
     )

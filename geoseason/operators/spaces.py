@@ -108,9 +108,9 @@ class Globe(Space):
     threshold = 20.0
     unit = EARTH_RADIUS_M
     point_terms = (
-        ("x", "cos(radians(latitude)) * cos(radians(longitude))"),
-        ("y", "cos(radians(latitude)) * sin(radians(longitude))"),
-        ("z", "sin(radians(latitude))"),
+        ("unit_x", "cos(radians(latitude)) * cos(radians(longitude))"),
+        ("unit_y", "cos(radians(latitude)) * sin(radians(longitude))"),
+        ("unit_z", "sin(radians(latitude))"),
     )
     # A mean of unit vectors this short is zero but for floating-point error.
     BALANCED = 1e-15
@@ -122,10 +122,10 @@ class Globe(Space):
 
     def offsets(self, *centre: str) -> Sequence[str]:
         x, y, z = centre
-        return f"x - {x}", f"y - {y}", f"z - {z}"
+        return f"unit_x - {x}", f"unit_y - {y}", f"unit_z - {z}"
 
     def averaged(self, *centre: str) -> Sequence[str]:
-        return "x", "y", "z"
+        return "unit_x", "unit_y", "unit_z"
 
     def moved(self, position: Position, means: Position) -> Position:
         x, y, z = means

@@ -1,5 +1,6 @@
 """Jobs that keep something between runs: a fit in progress, a model, the archive, a quarantine."""
 
+from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,15 @@ def fit_resumably(
     return model
 
 
+def score_lines(lines: DataFrame, model_folder: str, key: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Each dated photo's line, by its `key` columns, with its hotspot in a saved model."""
+    model = SeasonalModel.load(lines.sparkSession, model_folder)
+    if model is None:
+        raise FileNotFoundError(f"No saved model in {model_folder}.")
+    scored = model.score(cleaning.photos_3d(lines))
+    return scored.select(*key, "photo_id", "cluster_id", "distance", "outside_bounds")
+
+
 class Archive:
     """A stored table with the current version of each photo, and what the last merge did to it."""
 
@@ -92,8 +102,7 @@ def score_new_files_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save seasonal hotspots of the archive, then classify the export lines with them."""
     data, folder = Inputs(spark, data_dir), scratch_path(spark, "model")
     SeasonalModel.train(data.dated_photos(), data.centres_3d()).save(spark, folder)
-    scored = SeasonalModel.load(spark, folder).score(cleaning.photos_3d(data.lines()))
-    return scored.select(*LINE_KEY, "photo_id", "cluster_id", "distance", "outside_bounds")
+    return score_lines(data.lines(), folder)
 
 
 def merge_photo_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ class StoredTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version.
 
-        `matching` holds some of the key columns, and narrows the table before it is shuffled.
+        `matching` holds some of the key columns, and narrows the table before it is shuffled. It
+        goes by their hash, so that long keys cost nothing; very rarely, another row passes too.
         """
         paths = [f"{self._root}/{folder}" for folder in self._folders(before)]
         if not paths:
@@ -79,7 +80,9 @@ class StoredTable:
     def _narrowed(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return rows
-        return lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
+        key = F.xxhash64(*matching.columns).alias("key_hash")
+        kept = lookup_join(rows.select("*", key), matching.select(key), ["key_hash"], "left_semi")
+        return kept.drop("key_hash")
 
     def _merged(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         numbered = (rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(layers))

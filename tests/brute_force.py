@@ -19,13 +19,16 @@ def cost(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | int = 1)
     return float((weights * metres(points, centres).min(axis=1) ** 2).sum())
 
 
-def kmeans(points: np.ndarray, start: dict) -> tuple[dict, dict, int]:
+def kmeans(points: np.ndarray, start: dict, legacy: bool = False) -> tuple[dict, dict, int]:
     """The final centres and sizes by id, and the steps taken."""
     centres = dict(sorted(start.items()))
     for step in range(1, 21):
         ids = np.array(list(centres))[metres(points, list(centres.values())).argmin(axis=1)]
         moved = {key: tuple(points[ids == key].mean(axis=0)) for key in centres if key in ids}
-        settled = all(metres([centres[key]], [moved[key]]) <= 20 for key in moved)
+        pairs = [(centres[key], moved[key]) for key in moved]
+        if legacy:
+            pairs = zip(sorted(centres.values()), sorted(moved.values()), strict=False)
+        settled = all(metres([old], [new]) <= 20 for old, new in pairs)
         centres = moved
         if settled:
             break

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoseason import limits
 from geoseason.plans.inputs import Inputs
-from geoseason.sources.tables import small_table
+from geoseason.sources.tables import read_table, small_table
 from tests import odd_tables
 
 
@@ -51,6 +52,16 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), odd_tables.rows() | emptied)
 
 
+@pytest.fixture(scope="session")
+def exports(spark, small_dir, tmp_path_factory) -> Path:
+    """The export lines of the small data folder, as text files."""
+    folder = tmp_path_factory.mktemp("exports")
+    for file_id, lines in read_table(spark, small_dir, "photo_lines").toPandas().groupby("file_id"):
+        text = "\n".join(lines.sort_values("line_no").line) + "\n"
+        (folder / f"{file_id}.csv").write_text(text, encoding="utf-8")
+    return folder
+
+
 @pytest.fixture(scope="session", params=["medium_dir", "odd_dir"])
 def data(request, spark) -> Inputs:
     """A realistic data folder, and a hand-made awkward one."""

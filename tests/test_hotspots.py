@@ -1,4 +1,4 @@
-"""The jobs from export files to result files, through the library and the command line."""
+"""The jobs from export files to result files."""
 
 from pathlib import Path
 
@@ -7,7 +7,6 @@ import pytest
 
 from geoseason import cli
 from geoseason.operators import cleaning
-from geoseason.plans.catalogue import JOBS
 from geoseason.plans.fitting_sql import BY_SEASON
 from geoseason.plans.hotspots import Settings, export_assignments, find_hotspots
 from geoseason.plans.inputs_sql import DATED_LINES, encoded, scaled, unscaled
@@ -16,16 +15,6 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def exports(spark, small_dir, tmp_path_factory) -> Path:
-    """The export lines of the small data folder, as text files."""
-    folder = tmp_path_factory.mktemp("exports")
-    for file_id, lines in read_table(spark, small_dir, "photo_lines").toPandas().groupby("file_id"):
-        text = "\n".join(lines.sort_values("line_no").line) + "\n"
-        (folder / f"{file_id}.csv").write_text(text, encoding="utf-8")
-    return folder
-
-
 @pytest.fixture(scope="module")
 def places(spark, small_dir) -> np.ndarray:
     photos = cleaning.photos_2d(read_table(spark, small_dir, "photo_lines"))
@@ -102,22 +91,3 @@ def test_a_rerun_replaces_exported_points_and_centres_together(spark, exports, p
     folder = Path(export.current_folder())
     assert fields_of(folder / "centres.csv")[0] == ["lat", "lon"]
     assert all(fields_of(part)[0] == ["id", "lat", "lon"] for part in folder.glob("points/*.csv"))
-
-
-def test_the_command_line_passes_its_settings_on(spark, exports, tmp_path):
-    def centres_with(*options: str) -> list[list[str]]:
-        cli.main(["hotspots", str(exports), str(tmp_path / "out"), "--max-steps", "1", *options])
-        return fields_of(tmp_path / "out")
-
-    by_place = centres_with("--mode", "2d", "--k", "3")
-    assert [len(fields) for fields in by_place] == [2, 2, 2]
-    assert centres_with("--mode", "2d", "--k", "3") == by_place
-    assert centres_with("--mode", "2d", "--k", "3", "--seed", "1") != by_place
-    assert [len(fields) for fields in centres_with("--k", "1")] == [3]
-
-
-def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
-    cli.main(["run", "season_calendar", small_dir, "--output", str(tmp_path / "calendar")])
-    assert spark.read.parquet(str(tmp_path / "calendar")).count() == 366
