@@ -28,8 +28,8 @@ EDGES_PER_TASK = Limit("spark.geoseason.edgesPerTask", 100_000)
 HOT_KEYS = 1_000_000
 # The most shards of one key in a join; more would only copy the other side more often.
 JOIN_SHARDS = 10_000
-# The most file splits whose first line numbers are broadcast; at 128 MB each, over a petabyte.
-BROADCAST_SPLITS = 10_000_000
+# The most file splits whose first line numbers are broadcast; at 128 MB each, 500 TB of text.
+BROADCAST_SPLITS = 4_000_000
 
 # The most centres that are compared one by one in generated code.
 INLINE_CENTRES = 256

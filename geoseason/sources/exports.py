@@ -7,6 +7,8 @@ from geoseason import limits
 from geoseason.sources.scratch import materialise_counted
 
 SPLIT = ["file_id", "split_start"]
+FEWEST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+SPLITS_CHANGED = "The spark.sql.files settings changed after the lines were counted; read again."
 
 
 def read_export_lines(spark: SparkSession, path: str, *, header: bool = True) -> DataFrame:
@@ -20,6 +22,7 @@ def read_export_lines(spark: SparkSession, path: str, *, header: bool = True) ->
     Large files are read in splits by many tasks. A first scan counts the lines of every split,
     which tells each split the number it starts at, so no file is ever sorted or held by one task.
     """
+    _fix_split_size(spark)
     text = spark.read.schema("line string").text(str(path))
     lines = text.select(
         "*",
@@ -30,17 +33,29 @@ def read_export_lines(spark: SparkSession, path: str, *, header: bool = True) ->
         # Straight after a file scan, the same line always gets the same number.
         F.monotonically_increasing_id().alias("serial"),
     )
+    as_counted = F.col("serial").between(F.col("first"), F.col("last"))
+    line_no = F.when(as_counted, F.col("serial") + F.col("offset") + (0 if header else 1))
     return (
-        lines.join(_offsets(lines), SPLIT)
-        .withColumn("line_no", F.col("serial") + F.col("offset") + (0 if header else 1))
-        .drop("split_start", "serial", "offset")
+        lines.join(_counted_splits(lines), SPLIT, "left")
+        .withColumn("line_no", line_no.otherwise(F.raise_error(SPLITS_CHANGED)))
+        .drop("split_start", "serial", "first", "last", "offset")
     )
 
 
-def _offsets(lines: DataFrame) -> DataFrame:
-    """Per split, the `offset` that turns its lines' serial numbers into line numbers."""
-    splits = lines.groupBy(SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    offset = (last_line_no - F.col("last")).alias("offset")
-    offsets, count = materialise_counted(splits.select(*SPLIT, offset))
-    return F.broadcast(offsets) if count <= limits.BROADCAST_SPLITS else offsets
+def _fix_split_size(spark: SparkSession) -> None:
+    """Make every scan cut the files alike.
+
+    Unless the session says otherwise, splits follow the number of cores, which changes whenever an
+    executor comes or goes.
+    """
+    if spark.conf.get(FEWEST_SPLITS_SETTING, None) is None:
+        spark.conf.set(FEWEST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+
+
+def _counted_splits(lines: DataFrame) -> DataFrame:
+    """Per split, its `first` and `last` serial, and the `offset` that makes them line numbers."""
+    splits = lines.groupBy(SPLIT).agg(F.min("serial").alias("first"), F.max("serial").alias("last"))
+    in_file_order = Window.partitionBy("file_id").orderBy("split_start")
+    last_line_no = F.sum(F.col("last") - F.col("first") + 1).over(in_file_order)
+    splits, count = materialise_counted(splits.withColumn("offset", last_line_no - F.col("last")))
+    return F.broadcast(splits) if count <= limits.BROADCAST_SPLITS else splits

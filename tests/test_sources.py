@@ -1,5 +1,6 @@
 """Text files, stored tables, journals and scratch space."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -21,20 +22,34 @@ from geoseason.sources.tables import SCHEMAS, collect_at_most
 PAIRS = "key string, value bigint"
 
 
+@contextmanager
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
     files = {"big.csv": [f"line {number}" for number in range(3000)], "small.csv": ["", "x", ""]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    try:
+    with small_splits(spark):
         rows = read_export_lines(spark, tmp_path).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert sorted((Path(row.path).name, row.line_no, row.line) for row in rows) == expected
     assert len({row.file_id for row in rows}) == 2
 
 
+def test_splits_do_not_follow_the_cores_and_other_changes_are_caught(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("line\n" * 3000)
+    lines = read_export_lines(spark, tmp_path)
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is not None
+    with small_splits(spark), pytest.raises(PySparkException, match="settings changed"):
+        lines.collect()
+
+
 def test_centres_overwrite_one_file_and_lose_no_digit(table, tmp_path):
     path = tmp_path / "centres.csv"
     path.write_text("an older and much longer result\n" * 10)
