@@ -1,5 +1,7 @@
 """Exact nearest-place search for a whole batch of points at once."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from geoseason.kernels.geometry import squared_degrees_apart
@@ -10,6 +12,9 @@ MAX_FRONTIER = 100_000
 # Keeps floating-point error from pruning a box that holds an equally near place.
 SLACK = 1 + 1e-9
 
+Array = np.ndarray
+Pair = tuple[Array, Array]
+
 
 class KdTree:
     """A balanced tree over at least one place, numbered as a heap: node n has 2n and 2n + 1.
@@ -17,7 +22,7 @@ class KdTree:
     The distance breaks the triangle inequality, so nodes are pruned by boxes, not by balls.
     """
 
-    def __init__(self, latitude: np.ndarray, longitude: np.ndarray):
+    def __init__(self, latitude: Array, longitude: Array):
         count = len(latitude)
         self.depth = ((count - 1) // LEAF_SIZE).bit_length()
         self.leaves = 2**self.depth
@@ -38,14 +43,14 @@ class KdTree:
         )
         self._merge_boxes()
 
-    def widen(self, leaves: np.ndarray, boxes: np.ndarray) -> None:
+    def widen(self, leaves: Array, boxes: Array) -> None:
         """Make leaves stand for further places too, which lie in (south, west, north, east)."""
         nodes = self.leaves + leaves
         self.boxes[:2, nodes] = np.minimum(self.boxes[:2, nodes], boxes[:2])
         self.boxes[2:, nodes] = np.maximum(self.boxes[2:, nodes], boxes[2:])
         self._merge_boxes()
 
-    def home_leaf(self, latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    def home_leaf(self, latitude: Array, longitude: Array) -> Array:
         """The leaf whose part of the map holds each point."""
         node = np.ones(len(latitude), dtype=np.int64)
         for _ in range(self.depth):
@@ -53,21 +58,20 @@ class KdTree:
             node = 2 * node + (value >= self.cuts[node])
         return node - self.leaves
 
-    def nearest(self, latitude: np.ndarray, longitude: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, latitude: Array, longitude: Array) -> Pair:
         """Each point's nearest place, the first among equals, and its squared degrees away."""
         home = self.home_leaf(latitude, longitude)
         place, gap = self._best_in_leaf(home, latitude, longitude)
         for points, leaves in self._other_leaves(latitude, longitude, home, gap.copy()):
             rival, rival_gap = self._best_in_leaf(leaves, latitude[points], longitude[points])
+            # A beaten place is forgotten; then the first of the equally near ones is kept.
             place[points[rival_gap < gap[points]]] = np.iinfo(place.dtype).max
             np.minimum.at(gap, points, rival_gap)
             best = rival_gap == gap[points]
             np.minimum.at(place, points[best], rival[best])
         return place, gap
 
-    def leaves_to_visit(
-        self, latitude: np.ndarray, longitude: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_to_visit(self, latitude: Array, longitude: Array) -> Pair:
         """(points, leaves), in order of point, for the leaves that may hold a nearest place."""
         home = self.home_leaf(latitude, longitude)
         _, gap = self.nearest(latitude, longitude)
@@ -76,7 +80,9 @@ class KdTree:
         order = np.argsort(points, kind="stable")
         return points[order], leaves[order]
 
-    def _other_leaves(self, latitude, longitude, home, bound):
+    def _other_leaves(
+        self, latitude: Array, longitude: Array, home: Array, bound: Array
+    ) -> Iterator[Pair]:
         """Yield (points, leaves) for the leaves beside `home` that may hold a nearest place.
 
         `bound` is each point's squared degrees to some place. It is tightened on the way.
@@ -98,7 +104,7 @@ class KdTree:
                 np.minimum.at(bound, points, gap)
                 pending.append((np.repeat(points, 2), (2 * nodes[:, None] + (0, 1)).ravel()))
 
-    def _split(self, level, places, latitude, longitude):
+    def _split(self, level: int, places: Array, latitude: Array, longitude: Array) -> Array:
         """Halve every node of a level across its longer side."""
         nodes = slice(2**level, 2 ** (level + 1))
         lat, lon = latitude[places], longitude[places]
@@ -111,21 +117,25 @@ class KdTree:
         self.cuts[nodes] = (values[:, :half].max(axis=1) + values[:, half]) / 2
         return np.take_along_axis(places, order, axis=1)
 
-    def _merge_boxes(self):
+    def _merge_boxes(self) -> None:
+        """Give every inner node the box around its children's boxes."""
         for level in reversed(range(self.depth)):
             first = 2**level
             children = self.boxes[:, 2 * first : 4 * first].reshape(4, first, 2)
             self.boxes[:2, first : 2 * first] = children[:2].min(axis=2)
             self.boxes[2:, first : 2 * first] = children[2:].max(axis=2)
 
-    def _best_in_leaf(self, leaves, latitude, longitude):
+    def _best_in_leaf(self, leaves: Array, latitude: Array, longitude: Array) -> Pair:
+        """Each point's nearest place in its given leaf, and the squared degrees to it."""
         gaps = squared_degrees_apart(
             latitude[:, None], longitude[:, None], self.latitude[leaves], self.longitude[leaves]
         )
         column = gaps.argmin(axis=1)
         return self.places[leaves, column], gaps[np.arange(len(leaves)), column]
 
-    def _branches_in_reach(self, latitude, longitude, home, bound):
+    def _branches_in_reach(
+        self, latitude: Array, longitude: Array, home: Array, bound: Array
+    ) -> Pair:
         """The branches off each point's way home whose cut is within its bound."""
         north = np.sqrt(bound) * SLACK
         east = north / np.cos(np.radians(np.minimum(np.abs(latitude) + north / 2, 90)))
@@ -144,7 +154,7 @@ class KdTree:
             node = parent
         return np.concatenate(points), np.concatenate(branches)
 
-    def _box_gap(self, nodes, latitude, longitude):
+    def _box_gap(self, nodes: Array, latitude: Array, longitude: Array) -> Array:
         """No place under a node is fewer squared degrees away than this."""
         south, west, north, east = self.boxes[:, nodes]
         up = np.clip(latitude, south, north) - latitude
@@ -152,7 +162,7 @@ class KdTree:
         poleward = np.maximum(np.abs(latitude + south), np.abs(latitude + north))
         return up**2 + (across * np.cos(poleward * (np.pi / 360))) ** 2
 
-    def _member_gap(self, nodes, latitude, longitude):
+    def _member_gap(self, nodes: Array, latitude: Array, longitude: Array) -> Array:
         """The squared degrees to one place under each inner node."""
         levels_below = self.depth - np.frexp(nodes)[1]
         leaves = ((2 * nodes + 1) << levels_below) - self.leaves

@@ -24,7 +24,10 @@ def geometric_median(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarra
     return min((_descend(start, points, weights) for start in promising), key=lambda end: end[1])
 
 
-def _descend(position, points, weights):
+def _descend(
+    position: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Move downhill until no stride lowers the total any further."""
     total = (distance_matrix(position[None], points) @ weights)[0]
     for _ in range(MAX_MOVES):
         move = _weiszfeld_move(position, points, weights)
@@ -36,7 +39,7 @@ def _descend(position, points, weights):
     return position, float(total)
 
 
-def _weiszfeld_move(position, points, weights):
+def _weiszfeld_move(position: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The move to the mean weighted by inverse distance, allowing for meridians converging."""
     north, east = (points - position).T
     mean_latitude = np.radians(position[0] + north / 2)

@@ -28,13 +28,13 @@ def trace(kmeans: KMeans, points: DataFrame, start: Centres) -> DataFrame:
         if not totals:
             break
         previous, fit = fit.centres, kmeans.advance(fit, totals)
-        reassigned = sum(total["weight"] for total in totals if total["was"] != total["cluster_id"])
+        movers = [total for total in totals if total.details["was"] != total.cluster_id]
         log.append(
             (
                 fit.iterations,
                 len(fit.centres),
-                sum(total["cost"] for total in totals),
-                reassigned if fit.iterations > 1 else None,
+                sum(total.cost for total in totals),
+                sum(total.weight for total in movers) if fit.iterations > 1 else None,
                 max(fit.shifts.values()),
                 fit.converged,
             )

@@ -14,7 +14,7 @@ from geoseason.functions.distance import metres_between, without_noise
 from geoseason.kernels.geometry import distance_matrix
 from geoseason.kernels.weighted import silhouettes
 from geoseason.operators.joins import lookup_join
-from geoseason.operators.kmeans import KMeans
+from geoseason.operators.kmeans import KMeans, Total
 from geoseason.operators.nearest import nearest_by_place
 from geoseason.operators.rings import ANCHOR, cluster_middles, ring_cells
 from geoseason.operators.spaces import Centres
@@ -36,12 +36,12 @@ def centre_costs(photos: DataFrame, centres: Centres, dropped: Iterable[int] = (
 
     The ids in `dropped` get a row without a place.
     """
-    totals = {total["cluster_id"]: total for total in KMeans().tally(photos, centres)}
-    photo_count = sum(total["weight"] for total in totals.values())
+    totals = {total.cluster_id: total for total in KMeans().tally(photos, centres)}
+    photo_count = sum(total.weight for total in totals.values())
     rows = []
     for cluster_id, place in sorted((dict.fromkeys(dropped, (None, None)) | centres).items()):
-        total = totals.get(cluster_id, {"weight": 0, "cost": 0.0})
-        rows.append((cluster_id, *place, total["weight"], total["cost"], photo_count))
+        total = totals.get(cluster_id, Total(cluster_id))
+        rows.append((cluster_id, *place, total.weight, total.cost, photo_count))
     return small_table(photos.sparkSession, rows, COST_DDL)
 
 

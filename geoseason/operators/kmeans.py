@@ -10,9 +10,10 @@ from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoseason.operators.nearest import CentreSets, with_point_terms
@@ -35,6 +36,29 @@ class Fit:
     converged: bool = False
 
 
+Starts = Mapping[Hashable, Centres]
+Fits = dict[Hashable, Fit]
+
+
+@dataclass(frozen=True)
+class Total:
+    """What one scan found of a centre's members.
+
+    Attributes:
+        cluster_id: The centre.
+        weight: The photos.
+        cost: Their summed squared distances to the centre.
+        sums: Their sums of the values that the space averages.
+        details: Any further keys and aggregates that the scan was asked for, by name.
+    """
+
+    cluster_id: int
+    weight: int = 0
+    cost: float = 0.0
+    sums: Sequence[float] = ()
+    details: Mapping[str, Any] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class KMeans:
     """The settings of a fit, and the ways to run it.
@@ -71,11 +95,11 @@ class KMeans:
         """Fit the points from one start."""
         return self._fit_together(points, {None: start})[None]
 
-    def fit_groups(self, points: DataFrame, group: str, starts: Mapping) -> dict[Hashable, Fit]:
+    def fit_groups(self, points: DataFrame, group: str, starts: Starts) -> Fits:
         """Fit each group's points from the start under its key, all groups in the same scans."""
         return self._fit_together(points, starts, group)
 
-    def fit_starts(self, points: DataFrame, starts: Mapping) -> dict[Hashable, Fit]:
+    def fit_starts(self, points: DataFrame, starts: Starts) -> Fits:
         """Fit all the points from each of several starts.
 
         Starts of one size share their scans. Different sizes run side by side, so that a small
@@ -86,7 +110,7 @@ class KMeans:
             by_size[len(start)][key] = start
 
         @inheritable_thread_target(points.sparkSession)
-        def fit_one_size(same_size: Mapping) -> dict[Hashable, Fit]:
+        def fit_one_size(same_size: Starts) -> Fits:
             return self._fit_together(points, same_size)
 
         with ThreadPoolExecutor() as pool:
@@ -105,23 +129,22 @@ class KMeans:
 
     def tally(
         self, points: DataFrame, centres: Centres, by: Sequence[str] = (), extra: Sequence[str] = ()
-    ) -> list[dict]:
+    ) -> list[Total]:
         """Total the members of each centre in one scan.
 
-        A total has `cluster_id`, `weight`, `cost` (weighted squared distances) and `sums` (what
-        `advance` needs). `by` splits the totals further and `extra` adds aggregates; both are SQL
-        and may use `squared_gap`.
+        `by` splits the totals further and `extra` adds aggregates. Both are SQL, which may use a
+        member's `squared_gap`, and come back in the `details`.
         """
         return self.tally_sets(points, {None: centres}, by=by, extra=extra)[None]
 
     def tally_sets(
         self,
         points: DataFrame,
-        sets: Mapping,
+        sets: Mapping[Hashable, Centres],
         group: str | None = None,
         by: Sequence[str] = (),
         extra: Sequence[str] = (),
-    ) -> dict[Hashable, list[dict]]:
+    ) -> dict[Hashable, list[Total]]:
         """`tally` several sets of centres in one scan, each with all points or its own group."""
         totals = {key: [] for key in sets}
         keys = [key for key, centres in sets.items() if centres]
@@ -138,21 +161,25 @@ class KMeans:
             *extra,
         ]
         grouped = members.groupBy("centres_no", "slot", *map(F.expr, by))
-        for total in map(Row.asDict, grouped.agg(*map(F.expr, aggregates)).collect()):
-            number, slot = total.pop("centres_no"), total.pop("slot")
-            totals[keys[number]].append({"cluster_id": layout.ids[number][slot], **total})
+        table = grouped.agg(*map(F.expr, aggregates))
+        asked_for = set(table.columns) - {"centres_no", "slot", "weight", "cost", "sums"}
+        for row in table.collect():
+            cluster_id = layout.ids[row.centres_no][row.slot]
+            details = {name: row[name] for name in asked_for}
+            total = Total(cluster_id, row.weight, row.cost, row.sums, details)
+            totals[keys[row.centres_no]].append(total)
         return totals
 
-    def costs(self, points: DataFrame, fits: Mapping) -> dict[Hashable, float]:
+    def costs(self, points: DataFrame, fits: Fits) -> dict[Hashable, float]:
         """Each fit's sum of squared distances from the points to their nearest final centre."""
         totals = self.tally_sets(points, {key: fit.centres for key, fit in fits.items()})
-        return {key: sum(total["cost"] for total in totals[key]) for key in fits}
+        return {key: sum(total.cost for total in totals[key]) for key in fits}
 
-    def advance(self, fit: Fit, totals: Iterable[dict]) -> Fit:
+    def advance(self, fit: Fit, totals: Iterable[Total]) -> Fit:
         """Finish a step: move each centre to the mean of the members in its totals."""
         by_centre = defaultdict(list)
         for total in totals:
-            by_centre[total["cluster_id"]].append((total["weight"], *total["sums"]))
+            by_centre[total.cluster_id].append((total.weight, *total.sums))
         centres, sizes, shifts = {}, {}, {}
         for cluster_id, parts in sorted(by_centre.items()):
             size, *sums = map(sum, zip(*parts, strict=True))
@@ -171,7 +198,7 @@ class KMeans:
         """A row per centre: `cluster_id`, the axes, `n`, `shift`, `iterations` and `converged`."""
         return self.tables(spark, {0: fit}, "fit int").drop("fit")
 
-    def tables(self, spark: SparkSession, fits: Mapping, key: str) -> DataFrame:
+    def tables(self, spark: SparkSession, fits: Fits, key: str) -> DataFrame:
         """The `table` of several fits, after a column for their key, declared as 'month int'."""
         rows = [
             (name, cid, *fit.centres[cid], size, fit.shifts[cid], fit.iterations, fit.converged)
@@ -183,8 +210,8 @@ class KMeans:
         return small_table(spark, rows, f"{key}, cluster_id bigint, {axes}, {step}")
 
     def _fit_together(
-        self, points: DataFrame, starts: Mapping, group: str | None = None
-    ) -> dict[Hashable, Fit]:
+        self, points: DataFrame, starts: Starts, group: str | None = None
+    ) -> Fits:
         """Advance all unfinished fits in one scan per step."""
         fits = {key: Fit(start) for key, start in starts.items()}
         while running := {key: fit.centres for key, fit in fits.items() if not self.finished(fit)}:

@@ -1,5 +1,6 @@
 """Give each point the nearest of a few centres, in generated code and without a shuffle."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import cache
 
@@ -19,6 +20,8 @@ from geoseason.sources.tables import TooManyRows, collect_at_most, small_table
 CENTRE_SCALED = ("centre_lat_s", "centre_lon_s", "centre_season")
 # The JVM interprets a method of over 8000 bytes, 100 times slower. This many slots stay under it.
 SLOTS_PER_METHOD = 20
+# With spare slots, a fit that drops a centre mostly goes on with the code it has warmed up.
+SLOTS_AT_A_TIME = 4
 
 
 def collect_centres(table: DataFrame, space: Space) -> Centres:
@@ -65,7 +68,7 @@ class CentreSets:
             [space.centre_terms(position) for _, position in sorted(centres.items())]
             for centres in sets
         ]
-        slots = max(map(len, sets))
+        slots = math.ceil(max(map(len, sets)) / SLOTS_AT_A_TIME) * SLOTS_AT_A_TIME
         if slots > limits.INLINE_CENTRES or len(sets) > limits.JOINT_FITS:
             raise ValueError(
                 f"Expected at most {limits.JOINT_FITS} sets of {limits.INLINE_CENTRES} centres."
@@ -119,8 +122,7 @@ def _in_one_method(offsets: list[Sequence[str]]) -> list[list[str]]:
         named_offsets += [f"{sql} AS {name}" for sql, name in zip(parts, names, strict=True)]
         gaps.append(" + ".join(f"{name} * {name}" for name in names) + f" AS gap_{slot}")
         slots[f"gap_{slot}"] = slot
-    # `least` takes no fewer than two values, so the first is named twice.
-    least = f"least(gap_0, {', '.join(slots)}) AS squared_gap"
+    least = f"least({', '.join(slots)}) AS squared_gap"
     return [named_offsets, gaps, [least], [f"{_case('squared_gap', slots)} AS slot"]]
 
 

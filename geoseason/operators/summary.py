@@ -91,14 +91,8 @@ def _deal_into_parts(cells: pd.DataFrame, size: int) -> tuple[list[np.ndarray],
     open_parts, single_cells = [], []
 
     def add_part(members: np.ndarray) -> None:
-        part = points[members]
-        middle = part.mean()
-        offsets = part.positions - middle
-        spread = part.weights @ (offsets**2 + variances[members])
-        shrink = (1, np.cos(np.radians(middle[0])) ** 2)
-        along = offsets[:, (part.weights @ offsets**2 * shrink).argmax()]
-        upper = (along > along.min()) & ((along > 0) | (along == along.max()))
-        heapq.heappush(open_parts, (-spread @ shrink, members[0], members, upper))
+        spread, upper = _spread_and_cut(points[members], variances[members])
+        heapq.heappush(open_parts, (-spread, members[0], members, upper))
 
     if len(cells):
         add_part(np.arange(len(cells)))
@@ -114,6 +108,19 @@ def _deal_into_parts(cells: pd.DataFrame, size: int) -> tuple[list[np.ndarray],
     return sorted(parts, key=min), too_coarse
 
 
+def _spread_and_cut(cells: WeightedPoints, variances: np.ndarray) -> tuple[float, np.ndarray]:
+    """A part's summed squared distances to its mean, and which cells lie beyond the mean.
+
+    The cut runs across the longer side, and leaves cells on both sides unless there is only one.
+    """
+    middle = cells.mean()
+    offsets = cells.positions - middle
+    to_ground = (1, np.cos(np.radians(middle[0])) ** 2)
+    along = offsets[:, (cells.weights @ offsets**2 * to_ground).argmax()]
+    beyond = (along > along.min()) & ((along > 0) | (along == along.max()))
+    return cells.weights @ (offsets**2 + variances) @ to_ground, beyond
+
+
 def _summary_of(cells: pd.DataFrame, parts: list[np.ndarray], seed: int) -> Summary:
     points = WeightedPoints(_both_axes(cells), cells.n.to_numpy(float))
     waits = np.random.default_rng(abs(seed)).exponential(size=len(cells)) / points.weights

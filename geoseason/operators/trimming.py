@@ -11,7 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from geoseason.operators.kmeans import Fit, KMeans
+from geoseason.operators.kmeans import Fit, KMeans, Total
 from geoseason.operators.packing import Packing
 from geoseason.operators.spaces import Centres
 
@@ -26,6 +26,7 @@ BAND = """
          WHEN squared_gap = {1} THEN {bands}
          ELSE floor((squared_gap - {0}) / ({1} - {0}) * {bands}) END AS band
 """.format(*WINDOW.records()[0], bands=BANDS)
+BAND_EDGES = ["min(squared_gap) AS nearest", "max(squared_gap) AS farthest"]
 
 
 def fit_trimmed(
@@ -41,29 +42,29 @@ def fit_trimmed(
     while not kmeans.finished(fit):
         window = (cutoff / DRIFT, cutoff * DRIFT)
         while True:
-            totals = kmeans.tally(
-                WINDOW.attach(points, [window]),
-                fit.centres,
-                by=[BAND],
-                extra=["min(squared_gap) AS nearest", "max(squared_gap) AS farthest"],
-            )
+            totals = kmeans.tally(WINDOW.attach(points, [window]), fit.centres, [BAND], BAND_EDGES)
             window = _band_with_cutoff(totals, Fraction(str(keep)))
             if window[0] == window[1]:
                 break
         cutoff = window[0]
-        trimmed = sum(total["weight"] for total in totals if total["farthest"] > cutoff)
-        fit = kmeans.advance(fit, [total for total in totals if total["farthest"] <= cutoff])
+        kept = [total for total in totals if total.details["farthest"] <= cutoff]
+        fit, trimmed = kmeans.advance(fit, kept), _photos_in(totals) - _photos_in(kept)
     return fit, trimmed
 
 
-def _band_with_cutoff(totals: list[dict], keep: Fraction) -> tuple[float, float]:
+def _photos_in(totals: list[Total]) -> int:
+    return sum(total.weight for total in totals)
+
+
+def _band_with_cutoff(totals: list[Total], keep: Fraction) -> tuple[float, float]:
     """The least and greatest squared gap in the band at which the kept share is reached."""
     bands = defaultdict(list)
     for total in totals:
-        bands[total["band"]].append(total)
-    missing = math.ceil(keep * sum(total["weight"] for total in totals))
+        bands[total.details["band"]].append(total)
+    missing = math.ceil(keep * _photos_in(totals))
     for _, band in sorted(bands.items()):
-        missing -= sum(total["weight"] for total in band)
+        missing -= _photos_in(band)
         if missing <= 0:
-            return min(total["nearest"] for total in band), max(total["farthest"] for total in band)
+            gaps = [total.details[edge] for total in band for edge in ("nearest", "farthest")]
+            return min(gaps), max(gaps)
     return 0.0, 0.0

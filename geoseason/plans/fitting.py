@@ -91,7 +91,7 @@ def kmeans_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
         while not kmeans.finished(fit):
             totals = kmeans.tally(places, fit.centres, extra=["sum(n) AS photos"])
             fit = kmeans.advance(fit, totals)
-    photos = [(total["cluster_id"], total["photos"]) for total in totals]
+    photos = [(total.cluster_id, total.details["photos"]) for total in totals]
     return (
         kmeans.table(spark, fit)
         .withColumnRenamed("n", "places")

@@ -80,10 +80,12 @@ def materialise_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for a loop, and scan it with no more tasks than its size calls for."""
+    cached_by_caller = frame.storageLevel.useMemory or frame.storageLevel.useDisk
     frame.persist()
     try:
         rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, rows // FEWEST_ROWS_PER_TASK)
         yield frame.coalesce(max(1, busy_cores, rows // ROWS_PER_TASK))
     finally:
-        frame.unpersist()
+        if not cached_by_caller:
+            frame.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoseason.functions.coordinates import PLACE
 from geoseason.operators import cleaning
-from geoseason.operators.kmeans import KMeans
+from geoseason.operators.kmeans import KMeans, Total
 from geoseason.operators.spaces import Centres
 from geoseason.sources.stored_table import StoredTable
 from geoseason.sources.tables import small_table
@@ -25,12 +25,13 @@ class WeightedCentre:
     longitude: float
     weight: int = 0
 
-    def joined_by(self, photos: int, sums: list[float]) -> "WeightedCentre":
-        """The centre after more photos, given the sums of their latitudes and longitudes."""
-        weight = self.weight + photos
+    def joined_by(self, members: Total) -> "WeightedCentre":
+        """The centre after more photos have joined it."""
+        weight = self.weight + members.weight
+        latitudes, longitudes = members.sums
         return WeightedCentre(
-            (self.weight * self.latitude + sums[0]) / weight,
-            (self.weight * self.longitude + sums[1]) / weight,
+            (self.weight * self.latitude + latitudes) / weight,
+            (self.weight * self.longitude + longitudes) / weight,
             weight,
         )
 
@@ -87,6 +88,5 @@ def _after_photos(history: History, day: date, photos: DataFrame) -> dict[int, W
     places = {key: (centre.latitude, centre.longitude) for key, centre in opening.items()}
     centres = dict(history.get(day, opening))
     for total in KMeans().tally_sets(photos, {day: places}, "day")[day]:
-        key = total["cluster_id"]
-        centres[key] = centres[key].joined_by(total["weight"], total["sums"])
+        centres[total.cluster_id] = centres[total.cluster_id].joined_by(total)
     return centres

@@ -50,7 +50,7 @@ def test_ranking_within_hotspots_is_cut_down_before_the_shuffle(spark, small_dir
 
 
 @pytest.mark.parametrize("space", [FLAT_MAP, SEASONAL])
-@pytest.mark.parametrize("k", [SLOTS_PER_METHOD, 22, 30, 64])
+@pytest.mark.parametrize("k", [SLOTS_PER_METHOD, 24, 28, 64])
 def test_matching_stays_in_methods_that_the_jvm_compiles(spark, small_dir, plan_of, space, k):
     points = scale_features(Inputs(spark, small_dir).dated_photos()).select(*space.axes)
     centres = {number: (float(number),) * len(space.axes) for number in range(k)}

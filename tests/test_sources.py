@@ -15,7 +15,7 @@ from geoseason.sources.exports import read_export_lines
 from geoseason.sources.files import SharedPath
 from geoseason.sources.journal import Journal
 from geoseason.sources.results import write_centres
-from geoseason.sources.scratch import materialise, scratch_scope, shared_folder
+from geoseason.sources.scratch import cached, materialise, scratch_scope, shared_folder
 from geoseason.sources.stored_table import StoredTable
 from geoseason.sources.tables import SCHEMAS, collect_at_most
 
@@ -112,6 +112,14 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert not passing.exists() and lasting.count() == 3
 
 
+def test_a_loop_releases_its_own_cache_but_not_the_caller_s(spark):
+    own, callers = spark.range(7), spark.range(8).persist()
+    with cached(own), cached(callers):
+        assert own.storageLevel.useMemory
+    assert callers.storageLevel.useMemory and not own.storageLevel.useMemory
+    callers.unpersist()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
