@@ -1,6 +1,6 @@
 """Bursts of photos that share one exact geotag."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoseason.functions.columns import floor_div
@@ -11,9 +11,12 @@ from geoseason.sources.scratch import materialise
 from geoseason.sources.stored_table import StoredTable
 from geoseason.streaming.base import BatchwiseJob
 
-RUN_KEY = (*PLACE, "first_taken_at")
+# Time is cut into slots of one gap's length, and this many slots make a period.
+SLOTS_PER_PERIOD = 1000
+PLACE_PERIOD = (*PLACE, "period")
+RUN_KEY = (*PLACE_PERIOD, "first_taken_at")
 RUNS_DDL = (
-    "latitude double, longitude double, first_taken_at timestamp_ntz, "
+    "latitude double, longitude double, period bigint, first_taken_at timestamp_ntz, "
     "last_taken_at timestamp_ntz, n bigint"
 )
 
@@ -22,8 +25,9 @@ class PlaceBursts(BatchwiseJob):
     """Keep every place's runs of photos with gaps of at most `gap_seconds`; report the long ones.
 
     A late photo may extend a run or join two, years after they were taken, so runs are kept in a
-    table and not behind a watermark. A batch is first reduced to one piece per place and slot of
-    the gap's length. The work for a place is thus bounded by the calendar, not by its photos.
+    table and not behind a watermark. A batch is reduced to one piece per place and slot, and pieces
+    are chained within their period, so even a default map pin spreads over many small groups. The
+    few runs that cross from one period into the next are joined when the result is read.
     """
 
     def __init__(
@@ -32,44 +36,68 @@ class PlaceBursts(BatchwiseJob):
         super().__init__(spark, folder)
         self.gap_seconds, self.min_photos = gap_seconds, min_photos
         self.runs = StoredTable(spark, f"{folder}/runs", RUNS_DDL, RUN_KEY)
+        self._gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cleaning.dated(stream)
+        time = F.col("taken_at")
+        return cleaning.dated(stream).withColumns(
+            {"slot": self._slot(time), "period": self._period(time)}
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        slot = floor_div(wall_clock_micros("taken_at"), self.gap_seconds * 1_000_000)
-        slots = batch.groupBy(*PLACE, slot.alias("slot")).agg(
+        slots = batch.groupBy(*PLACE_PERIOD, "slot").agg(
             F.min("taken_at").alias("first_taken_at"),
             F.max("taken_at").alias("last_taken_at"),
             F.count("*").alias("n"),
         )
         fresh = materialise(slots.drop("slot"))
-        known = self.runs.read(number, matching=fresh.select(*PLACE)).where(F.col("n") > 0)
+        known = self.runs.read(number, matching=fresh.select(*PLACE_PERIOD)).where(F.col("n") > 0)
         fresh, known = fresh.selectExpr("*", "true AS fresh"), known.selectExpr("*", "false")
         self.runs.upsert(self._changed_runs(fresh.union(known)), number)
 
     def result(self) -> DataFrame:
-        return self.runs.read().where(F.col("n") >= self.min_photos)
+        first, last, n = F.col("first_taken_at"), F.col("last_taken_at"), F.col("n")
+        may_cross = self._period(first - self._gap) != self._period(last + self._gap)
+        runs = self.runs.read().where((n >= self.min_photos) | (may_cross & (n > 0)))
+        # A run well inside its period is complete, and is chained with nothing but itself.
+        grouped = runs.withColumn("complete", F.when(~may_cross, first))
+        return (
+            self._chained(grouped, "complete")
+            .groupBy(*PLACE, "complete", F.col("run").alias("first_taken_at"))
+            .agg(F.max(last).alias("last_taken_at"), F.sum(n).alias("n"))
+            .where(n >= self.min_photos)
+            .drop("complete")
+        )
+
+    def _slot(self, time: Column) -> Column:
+        return floor_div(wall_clock_micros(time), self.gap_seconds * 1_000_000)
+
+    def _period(self, time: Column) -> Column:
+        return floor_div(wall_clock_micros(time), self.gap_seconds * 1_000_000 * SLOTS_PER_PERIOD)
+
+    def _chained(self, pieces: DataFrame, group: str) -> DataFrame:
+        """Add `run`, the first time of the run that a piece is part of in its place and group."""
+        first = F.col("first_taken_at")
+        in_order = Window.partitionBy(*PLACE, group).orderBy(first)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        latest_before = F.max("last_taken_at").over(earlier)
+        opens_run = latest_before.isNull() | (first > latest_before + self._gap)
+        marked = pieces.withColumn("opening", F.when(opens_run, first))
+        return marked.withColumn("run", F.max("opening").over(in_order))
 
     def _changed_runs(self, pieces: DataFrame) -> DataFrame:
         """Chain pieces into runs. A stored run that another one swallows comes out with n = 0."""
-        first, last, fresh = F.col("first_taken_at"), F.col("last_taken_at"), F.col("fresh")
-        in_order = Window.partitionBy(*PLACE).orderBy(first)
-        latest_before = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        gap = F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
-        opens_run = latest_before.isNull() | (first > latest_before + gap)
-        chained = pieces.withColumn("opening", F.when(opens_run, first)).withColumn(
-            "run", F.max("opening").over(in_order)
-        )
+        first, fresh = F.col("first_taken_at"), F.col("fresh")
         counted = F.struct(F.col("run").alias("first_taken_at"), "n", fresh.alias("changed"))
         emptied = F.struct(first, F.lit(0).cast("long").alias("n"), F.lit(True).alias("changed"))
         swallowed = ~fresh & (first != F.col("run"))
         entries = F.when(swallowed, F.array(counted, emptied)).otherwise(F.array(counted))
         return (
-            chained.select(*PLACE, last, F.inline(entries))
+            self._chained(pieces, "period")
+            .select(*PLACE_PERIOD, "last_taken_at", F.inline(entries))
             .groupBy(*RUN_KEY)
             .agg(
-                F.max(last).alias("last_taken_at"),
+                F.max("last_taken_at").alias("last_taken_at"),
                 F.sum("n").alias("n"),
                 F.bool_or("changed").alias("changed"),
             )

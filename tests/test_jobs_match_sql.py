@@ -15,6 +15,28 @@ def sql_of(job: Job) -> str | None:
 
 
 EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
+# Random, estimated or beyond SQL. Other test modules hold these to brute force and error bounds.
+JOBS_WITHOUT_SQL = {
+    "approx_cluster_radii",
+    "approx_distinct_places",
+    "approx_robust_bounds",
+    "approx_silhouette",
+    "bisecting_hotspots",
+    "choose_k_automatically",
+    "cluster_medians",
+    "gaussian_hotspots",
+    "hotspot_outlines",
+    "kmeans_sampled",
+    "predict_place_season",
+    "predict_point_labels",
+    "sample_per_hotspot",
+    "sample_photos",
+    "seasonal_mixture_3d",
+    "seed_centroids_2d",
+    "seed_centroids_3d",
+    "spread_seeds",
+    "summarise_photos",
+}
 JOBS_THAT_CHANGE_STRATEGY = [
     "nearest_fine_centre",
     "hotspot_peak_window",
@@ -27,6 +49,10 @@ JOBS_THAT_CHANGE_STRATEGY = [
 ]
 
 
+def test_no_other_job_lacks_sql():
+    assert set(JOBS) - set(EXACT_JOBS) == JOBS_WITHOUT_SQL
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_matches_its_sql(request, spark, name, folder):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from geoseason.sources.tables import SCHEMAS
+from geoseason.streaming import bursts
 from geoseason.streaming.base import read_stream
 from geoseason.streaming.bursts import PlaceBursts
 from geoseason.streaming.daily_kmeans import DailyKMeans
@@ -114,7 +115,10 @@ def test_a_day_that_arrives_out_of_order_stops_the_job(deliver):
         deliver(DailyKMeans, "photo_lines", deliveries, CENTRES)
 
 
-def test_late_photos_extend_and_join_bursts(deliver):
+@pytest.mark.parametrize("slots_per_period", [1, 3, bursts.SLOTS_PER_PERIOD])
+def test_late_photos_extend_and_join_bursts_across_periods(deliver, monkeypatch, slots_per_period):
+    monkeypatch.setattr(bursts, "SLOTS_PER_PERIOD", slots_per_period)
+
     def at(*minutes: float) -> list[tuple]:
         return [("id", 1.0, 2.0, later(minutes=minute), NOON) for minute in minutes]
 
