@@ -43,9 +43,8 @@ def seed_centroids_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_centroids_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 random seasonal start centres: distinct places, each with some other photo's season."""
     photos = Inputs(spark, data_dir).dated_photos()
-    with cached(count_places(photos)) as places:
-        bounds, starts = Bounds.of(places), seeding.random_starts(places)
-    starts = bounds.scale(seeding.with_random_seasons(starts, place_and_season(photos)))
+    bounds = Bounds.of(count_places(photos))
+    starts = bounds.scale(seeding.seasonal_starts(place_and_season(photos)))
     return starts.select("cluster_id", *SCALED, F.lit(bounds.n).cast("long").alias("places"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoseason.operators.places import count_places
 from geoseason.operators.sampling import draw_weighted, sample_rows
-from geoseason.operators.seeding import random_starts
+from geoseason.operators.seeding import random_starts, seasonal_starts
 from geoseason.plans import features, sampling
 from geoseason.sources.tables import PHOTO
 
@@ -80,3 +80,12 @@ def test_seasonal_starts_pair_real_places_with_real_seasons(data):
 def test_seeding_ends_when_there_are_fewer_places_than_centres(table):
     starts = random_starts(count_places(table([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0)])))
     assert sorted(row[1:] for row in starts.collect()) == [(1, 2), (3, 4)]
+
+
+@pytest.mark.parametrize("other_places", [2, 20])
+def test_seasonal_starts_find_the_places_that_a_pin_drowns_out(spark, other_places):
+    latitude = F.least("id", F.lit(other_places)) + 1.0
+    photos = spark.range(5000).select(latitude, F.lit(1.0), F.col("id") / 50)
+    starts = seasonal_starts(photos.toDF("latitude", "longitude", "season")).collect()
+    assert len({row.latitude for row in starts}) == len(starts) == min(16, other_places + 1)
+    assert len({row.season for row in starts}) == len(starts)
