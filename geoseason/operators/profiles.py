@@ -6,7 +6,7 @@ Windows without a partition run over one row per hotspot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoseason.functions.columns import weighted_mean
@@ -101,12 +101,19 @@ def distinct_counts(members: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*PLACE), SKETCH_BITS).alias("places"),
         F.hll_sketch_agg(F.xxhash64("photo_id"), SKETCH_BITS).alias("distinct_ids"),
     )
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-        for name in ("places", "distinct_ids")
-    )
+    estimates = (_merged_estimate(name).alias(name) for name in ("places", "distinct_ids"))
     return (
         yearly.withColumn("period", F.explode(F.array_compact(F.array("year", F.lit("all")))))
         .groupBy("cluster_id", "period")
         .agg(F.sum("n").alias("n"), *estimates)
     )
+
+
+def _merged_estimate(sketches: str) -> Column:
+    """The distinct count over a column of sketches, whatever order their rows came in.
+
+    A sketch that was filled in one go estimates from its history. Merged with itself, it has only
+    its registers to go by.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

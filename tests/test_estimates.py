@@ -5,7 +5,7 @@ import pytest
 
 from geoseason.operators.evaluation import silhouette
 from geoseason.operators.medians import cluster_medians
-from geoseason.operators.profiles import outliers
+from geoseason.operators.profiles import distinct_counts, outliers
 from geoseason.plans import features, profiles, tuning
 from tests import brute_force
 from tests.brute_force import places_of
@@ -52,6 +52,13 @@ def test_distinct_counts(data, members):
         assert (row.places, row.distinct_ids) == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_repeating_and_reordering_rows_leaves_distinct_counts_alone(data):
+    members = data.in_hotspots(data.photos())
+    repeated = members.union(members).repartition(5)
+    once, twice = (distinct_counts(rows).drop("n").collect() for rows in (members, repeated))
+    assert sorted(once) == sorted(twice)
+
+
 def test_silhouettes(data, members):
     exact = brute_force.silhouettes(places_of(members), members.cluster_id)
     rows = tuning.approx_silhouette(data.spark, data.data_dir).collect()
