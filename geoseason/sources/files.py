@@ -19,6 +19,14 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system's scheme and authority."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self._fs.exists(self._path):
@@ -51,7 +59,7 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/geoseason-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geoseason.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The cached rows that make a full task, and the fewest that are worth starting one for.
 ROWS_PER_TASK = 2_000_000
 FEWEST_ROWS_PER_TASK = 30_000
@@ -56,11 +57,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         workspace.discard()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it ends.
+
+    They would otherwise fill the executors' disks until the JVM next collects its garbage. Use it
+    around steps that are written to tables, whose shuffles nothing can need again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as a table without lineage."""
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
