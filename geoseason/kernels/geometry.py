@@ -1,9 +1,13 @@
-"""Distances on arrays of degrees."""
+"""Distances on arrays of positions."""
 
 import numpy as np
 from numpy.typing import ArrayLike
 
 from geoseason.functions.distance import METRES_PER_DEGREE
+from geoseason.functions.seasons import FULL_TURN
+
+# A time within the last second of a leap year passes season 100 by less than this.
+SEASON_OVERSHOOT = 1e-5
 
 
 def squared_degrees_apart(
@@ -24,3 +28,72 @@ def metres_apart(
 def distance_matrix(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Metres from each origin (rows) to each target (columns), both of shape (n, 2)."""
     return metres_apart(origins[:, :1], origins[:, 1:], targets[:, 0], targets[:, 1])
+
+
+class Metric:
+    """Plain Euclidean distance, and the bounds that a search needs. Arrays have a row per axis."""
+
+    def coordinates(self, *axes: ArrayLike) -> np.ndarray:
+        """The points that are compared, from the columns of their positions."""
+        return np.array([np.asarray(axis, float) for axis in axes])
+
+    def gaps(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Squared distances."""
+        return ((a - b) ** 2).sum(axis=0)
+
+    def box_gaps(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Nothing in a box has a smaller gap to its point than this."""
+        return self.gaps(points, np.clip(points, low, high))
+
+    def reach(self, points: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """How far off along each axis something may lie that is within a distance of a point."""
+        return np.tile(distances, (len(points), 1))
+
+
+class MapMetric(Metric):
+    """Equirectangular degrees of arc."""
+
+    def gaps(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return squared_degrees_apart(*a, *b)
+
+    def box_gaps(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        up, across = np.clip(points, low, high) - points
+        poleward = np.maximum(np.abs(points[0] + low[0]), np.abs(points[0] + high[0])) / 2
+        return up**2 + (across * np.cos(np.radians(np.minimum(poleward, 90)))) ** 2
+
+    def reach(self, points: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        poleward = np.minimum(np.abs(points[0]) + distances / 2, 90)
+        return np.array([distances, distances / np.cos(np.radians(poleward))])
+
+
+class SeasonalMetric(Metric):
+    """Scaled place and season, where the season wraps at New Year."""
+
+    def gaps(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        north, east, later = np.abs(a - b)
+        return north**2 + east**2 + np.minimum(later, FULL_TURN - later) ** 2
+
+    def box_gaps(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        north, east, later = np.abs(np.clip(points, low, high) - points)
+        across_new_year = FULL_TURN - np.maximum(points[2] - low[2], high[2] - points[2])
+        return north**2 + east**2 + np.clip(across_new_year, 0, later) ** 2
+
+    def reach(self, points: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        wraps = np.minimum(points[2], FULL_TURN - points[2]) <= distances + SEASON_OVERSHOOT
+        return np.array([distances, distances, np.where(wraps, np.inf, distances)])
+
+
+class ChordMetric(Metric):
+    """Straight lines between places on a sphere of radius 1."""
+
+    def coordinates(self, *axes: ArrayLike) -> np.ndarray:
+        latitude, longitude = np.radians(super().coordinates(*axes))
+        ring = np.cos(latitude)
+        return np.array([ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)])
+
+
+class LatitudeMetric(Metric):
+    """Degrees of latitude alone."""
+
+    def coordinates(self, *axes: ArrayLike) -> np.ndarray:
+        return super().coordinates(axes[0])

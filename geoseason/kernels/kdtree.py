@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-from geoseason.kernels.geometry import squared_degrees_apart
+from geoseason.kernels.geometry import MapMetric, Metric
 
 LEAF_SIZE = 8
 # The most (point, node) pairs that are examined at once, which bounds a search's memory.
@@ -19,153 +20,168 @@ Pair = tuple[Array, Array]
 class KdTree:
     """A balanced tree over at least one place, numbered as a heap: node n has 2n and 2n + 1.
 
-    The distance breaks the triangle inequality, so nodes are pruned by boxes, not by balls.
+    Places and points are given as one array per axis, and a gap is a squared distance. Distance on
+    the map breaks the triangle inequality, so nodes are pruned by boxes, not by balls.
     """
 
-    def __init__(self, latitude: Array, longitude: Array):
-        count = len(latitude)
-        self.depth = ((count - 1) // LEAF_SIZE).bit_length()
+    def __init__(self, *axes: ArrayLike, metric: Metric = MapMetric()):
+        self.metric, points = metric, metric.coordinates(*axes)
+        self.dimensions, self.count = points.shape
+        self.depth = ((self.count - 1) // LEAF_SIZE).bit_length()
         self.leaves = 2**self.depth
-        self.boxes = np.zeros((4, 2 * self.leaves))
-        self.cuts = np.zeros(self.leaves)
-        self.cuts_latitude = np.zeros(self.leaves, dtype=bool)
+        self.cuts, self.cut_axes = np.zeros(self.leaves), np.zeros(self.leaves, dtype=np.int8)
         # Some places are listed twice, so that all nodes of a level are equally full.
-        places = np.resize(np.arange(count), -(-count // self.leaves) * self.leaves)
+        places = np.resize(np.arange(self.count), -(-self.count // self.leaves) * self.leaves)
         for level in range(self.depth):
-            places = self._split(level, places.reshape(2**level, -1), latitude, longitude)
+            places = self._split(level, places.reshape(2**level, -1), points)
         self.places = np.sort(places.reshape(self.leaves, -1))
-        self.latitude, self.longitude = latitude[self.places], longitude[self.places]
-        self.boxes[:, self.leaves :] = (
-            self.latitude.min(axis=1),
-            self.longitude.min(axis=1),
-            self.latitude.max(axis=1),
-            self.longitude.max(axis=1),
-        )
+        self.members = points[:, self.places]
+        self.low = np.tile(self.members.min(axis=2), 2)
+        self.high = np.tile(self.members.max(axis=2), 2)
         self._merge_boxes()
 
-    def widen(self, leaves: Array, boxes: Array) -> None:
-        """Make leaves stand for further places too, which lie in (south, west, north, east)."""
+    def widen(self, leaves: Array, low: Array, high: Array) -> None:
+        """Make leaves stand for further places too, which lie between these coordinates."""
         nodes = self.leaves + leaves
-        self.boxes[:2, nodes] = np.minimum(self.boxes[:2, nodes], boxes[:2])
-        self.boxes[2:, nodes] = np.maximum(self.boxes[2:, nodes], boxes[2:])
+        self.low[:, nodes] = np.minimum(self.low[:, nodes], low)
+        self.high[:, nodes] = np.maximum(self.high[:, nodes], high)
         self._merge_boxes()
 
-    def home_leaf(self, latitude: Array, longitude: Array) -> Array:
-        """The leaf whose part of the map holds each point."""
-        node = np.ones(len(latitude), dtype=np.int64)
-        for _ in range(self.depth):
-            value = np.where(self.cuts_latitude[node], latitude, longitude)
-            node = 2 * node + (value >= self.cuts[node])
-        return node - self.leaves
-
-    def nearest(self, latitude: Array, longitude: Array) -> Pair:
-        """Each point's nearest place, the first among equals, and its squared degrees away."""
-        home = self.home_leaf(latitude, longitude)
-        place, gap = self._best_in_leaf(home, latitude, longitude)
-        for points, leaves in self._other_leaves(latitude, longitude, home, gap.copy()):
-            rival, rival_gap = self._best_in_leaf(leaves, latitude[points], longitude[points])
+    def home_leaf(self, *axes: ArrayLike) -> Array:
+        """The leaf whose part of the space holds each point."""
+        return self._locate(axes)[1]
+
+    def nearest(self, *axes: ArrayLike) -> Pair:
+        """Each point's nearest place, the first among equals, and the gap to it."""
+        points, home = self._locate(axes)
+        place, gap = self._best_in_leaf(home, points)
+        for askers, leaves in self._other_leaves(points, home, gap.copy(), tighten=True):
+            rival, rival_gap = self._best_in_leaf(leaves, points[:, askers])
             # A beaten place is forgotten; then the first of the equally near ones is kept.
-            place[points[rival_gap < gap[points]]] = np.iinfo(place.dtype).max
-            np.minimum.at(gap, points, rival_gap)
-            best = rival_gap == gap[points]
-            np.minimum.at(place, points[best], rival[best])
+            place[askers[rival_gap < gap[askers]]] = np.iinfo(place.dtype).max
+            np.minimum.at(gap, askers, rival_gap)
+            best = rival_gap == gap[askers]
+            np.minimum.at(place, askers[best], rival[best])
         return place, gap
 
-    def leaves_to_visit(self, latitude: Array, longitude: Array) -> Pair:
-        """(points, leaves), in order of point, for the leaves that may hold a nearest place."""
-        home = self.home_leaf(latitude, longitude)
-        _, gap = self.nearest(latitude, longitude)
-        visits = [(np.arange(len(home)), home), *self._other_leaves(latitude, longitude, home, gap)]
-        points, leaves = np.hstack(visits)
-        order = np.argsort(points, kind="stable")
-        return points[order], leaves[order]
+    def several_nearest(
+        self, count: int, *axes: ArrayLike, margin: float = 0.0, at_most: ArrayLike = np.inf
+    ) -> tuple[Array, Array, Array]:
+        """(points, places, gaps), by point and gap, that include each point's `count` nearest.
+
+        They also include all places up to `margin` farther off, but none beyond gap `at_most`.
+        """
+        points, home = self._locate(axes)
+        bound = np.minimum((np.sqrt(self._gap_holding(count, points, home)) + margin) ** 2, at_most)
+        found = []
+        for askers, leaves in self._all_leaves(points, home, bound, tighten=False):
+            gaps = self.metric.gaps(points[:, askers, None], self.members[:, leaves])
+            row, column = np.nonzero(gaps <= bound[askers, None] * SLACK)
+            found.append((askers[row], self.places[leaves[row], column], gaps[row, column]))
+        askers, places, gaps = map(np.concatenate, zip(*found, strict=True))
+        once = np.unique(askers * self.count + places, return_index=True)[1]
+        order = once[np.lexsort((gaps[once], askers[once]))]
+        return askers[order], places[order], gaps[order]
+
+    def leaves_to_visit(self, *axes: ArrayLike, within: Array | None = None) -> Pair:
+        """(points, leaves), by point, that may hold a place `within` a gap, or else the nearest."""
+        bound = self.nearest(*axes)[1] if within is None else within
+        visits = self._all_leaves(*self._locate(axes), bound, tighten=within is None)
+        askers, leaves = np.hstack(list(visits))
+        order = np.argsort(askers, kind="stable")
+        return askers[order], leaves[order]
+
+    def _locate(self, axes: tuple[ArrayLike, ...]) -> Pair:
+        """The points' coordinates and home leaves."""
+        points = self.metric.coordinates(*axes)
+        each = np.arange(points.shape[1])
+        node = np.ones_like(each)
+        for _ in range(self.depth):
+            node = 2 * node + (points[self.cut_axes[node], each] >= self.cuts[node])
+        return points, node - self.leaves
+
+    def _all_leaves(
+        self, points: Array, home: Array, bound: Array, tighten: bool
+    ) -> Iterator[Pair]:
+        yield np.arange(len(home)), home
+        yield from self._other_leaves(points, home, bound, tighten)
 
     def _other_leaves(
-        self, latitude: Array, longitude: Array, home: Array, bound: Array
+        self, points: Array, home: Array, bound: Array, tighten: bool
     ) -> Iterator[Pair]:
-        """Yield (points, leaves) for the leaves beside `home` that may hold a nearest place.
+        """Yield (points, leaves) for the leaves beside `home` that reach within gap `bound`.
 
-        `bound` is each point's squared degrees to some place. It is tightened on the way.
+        With `tighten` only a nearest place is sought, and the bound is lowered on the way.
         """
-        pending = [self._branches_in_reach(latitude, longitude, home, bound)]
+        pending = [self._branches_in_reach(points, home, bound)]
         while pending:
-            points, nodes = pending.pop()
-            if len(points) > MAX_FRONTIER:
-                pending += zip(np.array_split(points, 2), np.array_split(nodes, 2), strict=True)
+            askers, nodes = pending.pop()
+            if len(askers) > MAX_FRONTIER:
+                pending += zip(np.array_split(askers, 2), np.array_split(nodes, 2), strict=True)
                 continue
-            least_gap = self._box_gap(nodes, latitude[points], longitude[points])
-            near = least_gap <= bound[points] * SLACK
-            points, nodes = points[near], nodes[near]
+            least = self.metric.box_gaps(points[:, askers], self.low[:, nodes], self.high[:, nodes])
+            near = least <= bound[askers] * SLACK
+            askers, nodes = askers[near], nodes[near]
             is_leaf = nodes >= self.leaves
-            yield points[is_leaf], nodes[is_leaf] - self.leaves
-            points, nodes = points[~is_leaf], nodes[~is_leaf]
-            if len(points):
-                gap = self._member_gap(nodes, latitude[points], longitude[points])
-                np.minimum.at(bound, points, gap)
-                pending.append((np.repeat(points, 2), (2 * nodes[:, None] + (0, 1)).ravel()))
-
-    def _split(self, level: int, places: Array, latitude: Array, longitude: Array) -> Array:
-        """Halve every node of a level across its longer side."""
-        nodes = slice(2**level, 2 ** (level + 1))
-        lat, lon = latitude[places], longitude[places]
-        tall = np.ptp(lat, axis=1) >= np.ptp(lon, axis=1) * np.cos(np.radians(lat[:, 0]))
-        values = np.where(tall[:, None], lat, lon)
+            yield askers[is_leaf], nodes[is_leaf] - self.leaves
+            askers, nodes = askers[~is_leaf], nodes[~is_leaf]
+            if tighten:
+                np.minimum.at(bound, askers, self._member_gap(nodes, points[:, askers]))
+            if len(askers):
+                pending.append((np.repeat(askers, 2), (2 * nodes[:, None] + (0, 1)).ravel()))
+
+    def _split(self, level: int, places: Array, points: Array) -> Array:
+        """Halve every node of a level across its longest side."""
+        nodes, members = slice(2**level, 2 ** (level + 1)), points[:, places]
+        self.cut_axes[nodes] = np.ptp(members, axis=2).argmax(axis=0)
+        values = members[self.cut_axes[nodes], np.arange(len(places))]
         half = places.shape[1] // 2
         order = np.argpartition(values, half, axis=1)
         values = np.take_along_axis(values, order, axis=1)
-        self.cuts_latitude[nodes] = tall
         self.cuts[nodes] = (values[:, :half].max(axis=1) + values[:, half]) / 2
         return np.take_along_axis(places, order, axis=1)
 
     def _merge_boxes(self) -> None:
         """Give every inner node the box around its children's boxes."""
         for level in reversed(range(self.depth)):
-            first = 2**level
-            children = self.boxes[:, 2 * first : 4 * first].reshape(4, first, 2)
-            self.boxes[:2, first : 2 * first] = children[:2].min(axis=2)
-            self.boxes[2:, first : 2 * first] = children[2:].max(axis=2)
-
-    def _best_in_leaf(self, leaves: Array, latitude: Array, longitude: Array) -> Pair:
-        """Each point's nearest place in its given leaf, and the squared degrees to it."""
-        gaps = squared_degrees_apart(
-            latitude[:, None], longitude[:, None], self.latitude[leaves], self.longitude[leaves]
-        )
+            nodes = np.arange(2**level, 2 ** (level + 1))
+            self.low[:, nodes] = np.minimum(self.low[:, 2 * nodes], self.low[:, 2 * nodes + 1])
+            self.high[:, nodes] = np.maximum(self.high[:, 2 * nodes], self.high[:, 2 * nodes + 1])
+
+    def _best_in_leaf(self, leaves: Array, points: Array) -> Pair:
+        """Each point's nearest place in its given leaf, and the gap to it."""
+        gaps = self.metric.gaps(points[:, :, None], self.members[:, leaves])
         column = gaps.argmin(axis=1)
         return self.places[leaves, column], gaps[np.arange(len(leaves)), column]
 
-    def _branches_in_reach(
-        self, latitude: Array, longitude: Array, home: Array, bound: Array
-    ) -> Pair:
+    def _gap_holding(self, count: int, points: Array, home: Array) -> Array:
+        """A gap around each point within which the leaves beside its home have `count` places."""
+        if self.places.size < 2 * count:
+            return np.full(len(home), np.inf)
+        width = min(self.leaves, 2 ** (2 * count // self.places.shape[1]).bit_length())
+        leaves = home[:, None] ^ np.arange(width)
+        gaps = self.metric.gaps(points[:, :, None, None], self.members[:, leaves])
+        gaps, places = gaps.reshape(len(home), -1), self.places[leaves].reshape(len(home), -1)
+        order = np.argsort(places)
+        gaps = np.take_along_axis(gaps, order, axis=1)
+        gaps[:, 1:][np.diff(np.take_along_axis(places, order, axis=1)) == 0] = np.inf
+        return np.partition(gaps, count - 1)[:, count - 1]
+
+    def _branches_in_reach(self, points: Array, home: Array, bound: Array) -> Pair:
         """The branches off each point's way home whose cut is within its bound."""
-        north = np.sqrt(bound) * SLACK
-        east = north / np.cos(np.radians(np.minimum(np.abs(latitude) + north / 2, 90)))
-        node = home + self.leaves
-        points, branches = [home[:0]], [home[:0]]
+        reach = self.metric.reach(points, np.sqrt(bound) * SLACK)
+        node, each = home + self.leaves, np.arange(len(home))
+        askers, branches = [home[:0]], [home[:0]]
         for _ in range(self.depth):
             parent = node // 2
-            cut = self.cuts[parent]
-            in_reach = np.where(
-                self.cuts_latitude[parent],
-                np.abs(latitude - cut) <= north,
-                np.abs(longitude - cut) <= east,
-            )
-            points.append(np.flatnonzero(in_reach))
-            branches.append(node[points[-1]] ^ 1)
+            along = self.cut_axes[parent], each
+            askers.append(np.flatnonzero(np.abs(points[along] - self.cuts[parent]) <= reach[along]))
+            branches.append(node[askers[-1]] ^ 1)
             node = parent
-        return np.concatenate(points), np.concatenate(branches)
-
-    def _box_gap(self, nodes: Array, latitude: Array, longitude: Array) -> Array:
-        """No place under a node is fewer squared degrees away than this."""
-        south, west, north, east = self.boxes[:, nodes]
-        up = np.clip(latitude, south, north) - latitude
-        across = np.clip(longitude, west, east) - longitude
-        poleward = np.maximum(np.abs(latitude + south), np.abs(latitude + north))
-        return up**2 + (across * np.cos(poleward * (np.pi / 360))) ** 2
-
-    def _member_gap(self, nodes: Array, latitude: Array, longitude: Array) -> Array:
-        """The squared degrees to one place under each inner node."""
+        return np.concatenate(askers), np.concatenate(branches)
+
+    def _member_gap(self, nodes: Array, points: Array) -> Array:
+        """The gap to one place under each inner node."""
         levels_below = self.depth - np.frexp(nodes)[1]
         leaves = ((2 * nodes + 1) << levels_below) - self.leaves
-        return squared_degrees_apart(
-            latitude, longitude, self.latitude[leaves, 0], self.longitude[leaves, 0]
-        )
+        return self.metric.gaps(points, self.members[:, leaves, 0])

@@ -1,4 +1,4 @@
-"""Sizes at which an operator changes its strategy or refuses. None of them changes a result."""
+"""Sizes at which an operator changes its strategy. None of them changes a result."""
 
 from dataclasses import dataclass
 
@@ -31,11 +31,13 @@ JOIN_SHARDS = 10_000
 # The most file splits whose first line numbers are broadcast; at 128 MB each, 500 TB of text.
 BROADCAST_SPLITS = 4_000_000
 
-# The most centres that are compared one by one in generated code.
+# The most centres that are compared one by one in generated code; more are searched in a tree.
 INLINE_CENTRES = 256
-# The most fits that advance together.
+# The most fits that share a scan; more take several.
 JOINT_FITS = 1024
-# The most cells that a silhouette is estimated on; enough for some hundreds of clusters.
-SILHOUETTE_CELLS = 1_000_000
-# The most centres that are written to a single file.
-RESULT_LINES = 100_000
+# About how many clusters or cells are broadcast at a time, for all others to be scored against.
+RIVALS_AT_ONCE = 500_000
+# The lines of a result file that are held at a time while it is written.
+LINES_AT_ONCE = 100_000
+# The largest sample that is ranked by one task; larger ones are sorted by many.
+DRAWS_PER_TASK = 1024

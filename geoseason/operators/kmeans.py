@@ -1,4 +1,4 @@
-"""Lloyd's k-means for up to a few hundred centres.
+"""Lloyd's k-means for centres that are few enough to broadcast; `kmeans_many` takes any number.
 
 A step is one scan of the points. Each task sums its points per centre, so the shuffle carries a
 row per centre and task whatever the size of a cluster, and only the totals come back to move the
@@ -13,10 +13,11 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoseason.operators.nearest import CentreSets, with_point_terms
+from geoseason import limits
+from geoseason.operators.nearest import lay_out, with_point_terms
 from geoseason.operators.spaces import FLAT_MAP, Centres, Space
 from geoseason.sources.scratch import cached
 from geoseason.sources.tables import small_table
@@ -86,6 +87,11 @@ class KMeans:
         if self.max_steps < 1:
             raise ValueError("A fit takes at least one step.")
 
+    @property
+    def settled_within(self) -> float:
+        """The threshold that applies."""
+        return self.space.threshold if self.threshold is None else self.threshold
+
     def prepared(self, points: DataFrame, *keep: str) -> AbstractContextManager[DataFrame]:
         """Cache what the steps read of the points, and the columns in `keep`."""
         weight = [self.weight] if self.weight else []
@@ -128,11 +134,15 @@ class KMeans:
         return fit.converged or fit.iterations >= self.max_steps or not fit.centres
 
     def tally(
-        self, points: DataFrame, centres: Centres, by: Sequence[str] = (), extra: Sequence[str] = ()
+        self,
+        points: DataFrame,
+        centres: Centres,
+        by: Sequence[str] = (),
+        extra: Sequence[Column] = (),
     ) -> list[Total]:
         """Total the members of each centre in one scan.
 
-        `by` splits the totals further and `extra` adds aggregates. Both are SQL, which may use a
+        `by` is SQL that splits the totals further, and `extra` adds aggregates. Both may use a
         member's `squared_gap`, and come back in the `details`.
         """
         return self.tally_sets(points, {None: centres}, by=by, extra=extra)[None]
@@ -143,31 +153,29 @@ class KMeans:
         sets: Mapping[Hashable, Centres],
         group: str | None = None,
         by: Sequence[str] = (),
-        extra: Sequence[str] = (),
+        extra: Sequence[Column] = (),
     ) -> dict[Hashable, list[Total]]:
-        """`tally` several sets of centres in one scan, each with all points or its own group."""
+        """`tally` sets of centres in shared scans, each with all points or its own group."""
         totals = {key: [] for key in sets}
-        keys = [key for key, centres in sets.items() if centres]
-        if not keys:
-            return totals
-        layout = CentreSets(self.space, [sets[key] for key in keys])
-        members = layout.match_own(points, group, keys) if group else layout.match_all(points)
-        weight = self.weight or "1L"
-        sums = [f"sum({weight} * ({sql}))" for sql in self.space.averaged(*layout.matched_terms())]
-        aggregates = [
-            f"sum({weight}) AS weight",
-            f"sum({weight} * squared_gap) * {self.space.unit**2}D AS cost",
-            f"array({', '.join(sums)}) AS sums",
-            *extra,
-        ]
-        grouped = members.groupBy("centres_no", "slot", *map(F.expr, by))
-        table = grouped.agg(*map(F.expr, aggregates))
-        asked_for = set(table.columns) - {"centres_no", "slot", "weight", "cost", "sums"}
-        for row in table.collect():
-            cluster_id = layout.ids[row.centres_no][row.slot]
-            details = {name: row[name] for name in asked_for}
-            total = Total(cluster_id, row.weight, row.cost, row.sums, details)
-            totals[keys[row.centres_no]].append(total)
+        filled, weight = [key for key, centres in sets.items() if centres], self.weight or "1L"
+        for first in range(0, len(filled), limits.JOINT_FITS):
+            keys = filled[first : first + limits.JOINT_FITS]
+            layout = lay_out(self.space, [sets[key] for key in keys])
+            members = layout.match_own(points, group, keys) if group else layout.match_all(points)
+            averaged = self.space.averaged(*layout.matched_terms())
+            aggregates = [
+                f"sum({weight}) AS weight",
+                f"sum({weight} * squared_gap) * {self.space.unit**2}D AS cost",
+                f"array({', '.join(f'sum({weight} * ({sql}))' for sql in averaged)}) AS sums",
+            ]
+            grouped = members.groupBy("centres_no", "slot", *map(F.expr, by))
+            table = grouped.agg(*map(F.expr, aggregates), *extra)
+            asked_for = set(table.columns) - {"centres_no", "slot", "weight", "cost", "sums"}
+            for row in table.collect():
+                cluster_id = layout.ids[row.centres_no][row.slot]
+                details = {name: row[name] for name in asked_for}
+                total = Total(cluster_id, row.weight, row.cost, row.sums, details)
+                totals[keys[row.centres_no]].append(total)
         return totals
 
     def costs(self, points: DataFrame, fits: Fits) -> dict[Hashable, float]:
@@ -190,8 +198,7 @@ class KMeans:
         moves = shifts.values()
         if self.pair_by_position:
             moves = map(self.space.shift, sorted(fit.centres.values()), sorted(centres.values()))
-        threshold = self.space.threshold if self.threshold is None else self.threshold
-        converged = all(move <= threshold for move in moves)
+        converged = all(move <= self.settled_within for move in moves)
         return Fit(centres, sizes, shifts, fit.iterations + 1, converged)
 
     def table(self, spark: SparkSession, fit: Fit) -> DataFrame:

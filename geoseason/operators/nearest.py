@@ -1,9 +1,13 @@
-"""Give each point the nearest of a few centres, in generated code and without a shuffle."""
+"""Give each point its nearest centre without a shuffle.
+
+A few centres are compared one by one in generated code, and more are searched in a tree.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,36 +15,43 @@ from geoseason import limits
 from geoseason.functions.columns import double_literals
 from geoseason.functions.coordinates import CENTRE_PLACE, PLACE
 from geoseason.functions.distance import metres_between, seasonal_distance
-from geoseason.operators.nearest_many import nearest_of_many
+from geoseason.operators.nearest_many import nearest_of_many, search_trees
 from geoseason.operators.packing import Packing
 from geoseason.operators.scaling import SCALED
 from geoseason.operators.spaces import FLAT_MAP, SEASONAL, Centres, Space
 from geoseason.sources.tables import TooManyRows, collect_at_most, small_table
 
-CENTRE_SCALED = ("centre_lat_s", "centre_lon_s", "centre_season")
+CENTRE_SCALED = SEASONAL.centre_axes
 # The JVM interprets a method of over 8000 bytes, 100 times slower. This many slots stay under it.
 SLOTS_PER_METHOD = 20
 # With spare slots, a fit that drops a centre mostly goes on with the code it has warmed up.
 SLOTS_AT_A_TIME = 4
 
 
-def collect_centres(table: DataFrame, space: Space) -> Centres:
-    """Fetch a small table of centres as positions by `cluster_id`."""
+def collect_centres(table: DataFrame, space: Space, at_most: int | None = None) -> Centres:
+    """Fetch centres as positions by `cluster_id`, if they are few enough to broadcast.
+
+    More stay a table, for `nearest_in_table` and `kmeans_many.fit_table`.
+    """
     centres = table.select("cluster_id", *space.axes)
-    rows = collect_at_most(centres, limits.INLINE_CENTRES, "centres")
+    rows = collect_at_most(centres, at_most or _most_fetched(table), "centres")
     return {cluster_id: tuple(position) for cluster_id, *position in sorted(rows)}
 
 
 def collect_centre_sets(table: DataFrame, key: str, space: Space) -> dict[int, Centres]:
     """Fetch several small sets of centres, told apart by column `key`."""
     centres = table.select(key, "cluster_id", *space.axes)
-    rows = collect_at_most(centres, limits.JOINT_FITS * limits.INLINE_CENTRES, "centres in all")
+    rows = collect_at_most(centres, _most_fetched(table), "centres in all")
     sets: dict[int, Centres] = {}
     for set_id, cluster_id, *position in sorted(rows):
         sets.setdefault(set_id, {})[cluster_id] = tuple(position)
     return sets
 
 
+def _most_fetched(table: DataFrame) -> int:
+    return max(limits.BROADCAST_ROWS.of(table.sparkSession), limits.BROADCAST_ROWS.default)
+
+
 def with_point_terms(points: DataFrame, space: Space) -> DataFrame:
     """Add the columns that the space compares points by, unless they are there.
 
@@ -55,7 +66,7 @@ def with_point_terms(points: DataFrame, space: Space) -> DataFrame:
 
 
 class CentreSets:
-    """Non-empty sets of centres, laid out for comparing points with them.
+    """Small, non-empty sets of centres, laid out for comparing points with them.
 
     Each set's centres take the slots 0 upward in order of id, and the first of equally near slots
     wins, so ties go to the lowest id.
@@ -69,10 +80,6 @@ class CentreSets:
             for centres in sets
         ]
         slots = math.ceil(max(map(len, sets)) / SLOTS_AT_A_TIME) * SLOTS_AT_A_TIME
-        if slots > limits.INLINE_CENTRES or len(sets) > limits.JOINT_FITS:
-            raise ValueError(
-                f"Expected at most {limits.JOINT_FITS} sets of {limits.INLINE_CENTRES} centres."
-            )
         self._packing = Packing("centres", slots, len(self._terms[0][0]))
 
     def match_all(self, points: DataFrame) -> DataFrame:
@@ -100,6 +107,44 @@ class CentreSets:
         return points
 
 
+class CentreTrees:
+    """`CentreSets` for sets of any size."""
+
+    def __init__(self, space: Space, sets: Sequence[Centres]):
+        self.space = space
+        self.ids = [sorted(centres) for centres in sets]
+        columns = ([list(centres), *zip(*centres.values(), strict=True)] for centres in sets)
+        types = [pa.int64(), *[pa.float64()] * len(space.axes)]
+        schema = pa.schema(zip(space.match_columns, types, strict=True))
+        self._tables = [pa.table(values, schema=schema) for values in columns]
+
+    def match_all(self, points: DataFrame) -> DataFrame:
+        """As in `CentreSets`; the centre itself is added as the struct `match`."""
+        each_set = F.explode(F.sequence(F.lit(0), F.lit(len(self.ids) - 1)))
+        return self._match(points.withColumn("centres_no", each_set))
+
+    def match_own(self, points: DataFrame, group: str, keys: Sequence) -> DataFrame:
+        """As in `CentreSets`."""
+        ddl = f"centres_no int, {group} {points.schema[group].dataType.simpleString()}"
+        numbers = small_table(points.sparkSession, enumerate(keys), ddl)
+        return self._match(points.join(F.broadcast(numbers), group))
+
+    def matched_terms(self) -> list[str]:
+        """SQL for the position of a point's centre, which is all that averaging needs of it."""
+        return [f"match.{axis}" for axis in self.space.centre_axes]
+
+    def _match(self, points: DataFrame) -> DataFrame:
+        match = search_trees(self.space, self._tables, F.col("centres_no"))
+        matched = with_point_terms(points, self.space).withColumn("match", match)
+        return matched.select("*", "match.slot", "match.squared_gap")
+
+
+def lay_out(space: Space, sets: Sequence[Centres]) -> CentreSets | CentreTrees:
+    """Prepare non-empty sets of centres for matching, in the way that suits their size."""
+    few = max(map(len, sets)) <= limits.INLINE_CENTRES
+    return CentreSets(space, sets) if few else CentreTrees(space, sets)
+
+
 @cache
 def _comparison(space: Space, packing: Packing) -> list[list[Column]]:
     """Projections, each building on the last, that end with `squared_gap` and `slot`."""
@@ -142,6 +187,10 @@ def assign(points: DataFrame, centres: Centres, space: Space) -> DataFrame:
     """
     if not centres:
         return assign(points.where(F.lit(False)), {0: (0.0,) * len(space.axes)}, space)
+    if len(centres) > limits.INLINE_CENTRES:
+        own = points.drop(*space.match_columns)
+        matched = CentreTrees(space, [centres]).match_all(own)
+        return matched.select(*own.columns, *(f"match.{name}" for name in space.match_columns))
     ids = sorted(centres)
     by_axis = zip(*(centres[cluster_id] for cluster_id in ids), strict=True)
     lookups = {"cluster_id": ", ".join(f"{cluster_id}L" for cluster_id in ids)}
@@ -156,12 +205,17 @@ def assign(points: DataFrame, centres: Centres, space: Space) -> DataFrame:
     )
 
 
-def nearest_by_place(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add the nearest centre and `distance_m` to it, for a table of centres of any size."""
+def nearest_in_table(points: DataFrame, centres: DataFrame, space: Space) -> DataFrame:
+    """`assign` to a table of centres of any size."""
     try:
-        members = assign(points, collect_centres(centres, FLAT_MAP), FLAT_MAP)
+        return assign(points, collect_centres(centres, space, limits.INLINE_CENTRES), space)
     except TooManyRows:
-        members = nearest_of_many(points, centres)
+        return nearest_of_many(points, centres, space)
+
+
+def nearest_by_place(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the nearest centre and `distance_m` to it, for a table of centres of any size."""
+    members = nearest_in_table(points, centres, FLAT_MAP)
     return members.withColumn("distance_m", metres_between(PLACE, CENTRE_PLACE))
 
 

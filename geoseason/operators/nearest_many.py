@@ -1,118 +1,101 @@
-"""Give each point its exact nearest centre when there are thousands to billions of centres.
+"""Give each point its exact nearest centre when there are hundreds to billions of centres.
 
 Up to the broadcast limit, every task searches a tree of all centres and no point is shuffled.
-Beyond it the map is cut into tiles with about equally many centres, and a point visits the few
+Beyond it the space is cut into tiles with about equally many centres, and a point visits the few
 tiles that can hold its nearest one. There is no search radius, so strays get the true answer too.
 """
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoseason import limits
-from geoseason.functions.coordinates import CENTRE_PLACE, PLACE
-from geoseason.kernels.kdtree import LEAF_SIZE, KdTree
-from geoseason.operators.joins import Shards, lookup_join
+from geoseason.kernels.kdtree import KdTree
+from geoseason.operators.joins import lookup_join
+from geoseason.operators.spaces import FLAT_MAP, Space
+from geoseason.operators.tiles import Tiles
 from geoseason.sources.scratch import materialise
 
-MATCH = ("cluster_id", *CENTRE_PLACE)
-MATCH_DDL = "cluster_id bigint, centre_latitude double, centre_longitude double"
-# A tile's centres are copied to every shard of its points, so tiles are kept this much smaller.
-TILES_PER_SHARD = 16
-
 
 def nearest_of_many(
-    points: DataFrame, centres: DataFrame, *, count: int | None = None, distinct: bool = False
+    points: DataFrame,
+    centres: DataFrame,
+    space: Space = FLAT_MAP,
+    *,
+    count: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add `cluster_id`, `centre_latitude` and `centre_longitude`; ties go to the lowest id.
+    """Add `cluster_id` and the `centre_<axis>` columns; ties go to the lowest id.
 
     Args:
-        points: Rows with a valid place.
-        centres: `cluster_id`, `latitude` and `longitude`.
+        points: Rows with a value on each of the space's axes.
+        centres: `cluster_id` and the axes.
+        space: The geometry.
         count: The number of centres, if it is known.
         distinct: Promise that no row repeats, which saves the tiled search a join.
     """
-    count = centres.count() if count is None else count
+    count, match = centres.count() if count is None else count, space.match_columns
+    centres = centres.select(F.col("cluster_id").cast("long"), *space.axes).toDF(*match)
     if count == 0:
-        no_matches = F.array().cast(f"array<struct<{MATCH_DDL}>>")
+        no_matches = F.array().cast(f"array<{centres.schema.simpleString()}>")
         return points.limit(0).select("*", F.inline(no_matches))
-    centres = centres.select(F.col("cluster_id").cast("long"), *PLACE).toDF(*MATCH)
     if count <= limits.BROADCAST_ROWS.of(points.sparkSession):
-        return _search_whole(points, centres)
-    if distinct:
-        return _search_tiles(points, centres, count)
-    matches = materialise(_search_tiles(points.select(*PLACE).distinct(), centres, count))
-    return lookup_join(points, matches, PLACE).select(*points.columns, *MATCH)
-
-
-def _search_whole(points: DataFrame, centres: DataFrame) -> DataFrame:
-    ids, latitude, longitude = map(np.asarray, centres.toArrow().sort_by("cluster_id").columns)
-    first_at_position = np.sort(np.unique(latitude + 1j * longitude, return_index=True)[1])
-    columns = [column[first_at_position] for column in (ids, latitude, longitude)]
-    tree = KdTree(*columns[1:])
-
-    @F.arrow_udf(MATCH_DDL)
-    def nearest_centre(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        found, _ = tree.nearest(np.asarray(latitude), np.asarray(longitude))
-        return pa.StructArray.from_arrays([column[found] for column in columns], MATCH)
+        found = points.withColumn("match", search_trees(space, [centres.toArrow()], F.lit(0)))
+    elif distinct:
+        found = _search_tiles(points, centres, space, count)
+    else:
+        matches = _search_tiles(points.select(*space.axes).distinct(), centres, space, count)
+        found = lookup_join(points, materialise(matches), space.axes)
+    return found.select(*points.columns, *(f"match.{name}" for name in match))
 
-    return points.withColumn("match", nearest_centre(*PLACE)).select(*points.columns, "match.*")
 
+def search_trees(space: Space, sets: Sequence[pa.Table], set_number: Column) -> Column:
+    """A struct of a row's nearest centre in one of several sets, its `slot` and `squared_gap`.
 
-def _search_tiles(points: DataFrame, centres: DataFrame, count: int) -> DataFrame:
-    tree, tiled = _cut_into_tiles(centres, count)
-
-    @F.arrow_udf("array<bigint>")
-    def tiles_to_visit(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        visitors, tiles = tree.leaves_to_visit(np.asarray(latitude), np.asarray(longitude))
-        return pa.ListArray.from_arrays(np.searchsorted(visitors, range(len(latitude) + 1)), tiles)
+    The sets are not empty and have the space's `match_columns`. A slot is a rank by id.
+    """
+    names, trees, tables = [*space.match_columns, "slot", "squared_gap"], [], []
+    for centres in sets:
+        slotted = centres.sort_by("cluster_id").append_column("slot", [np.arange(len(centres))])
+        firsts = slotted.group_by(space.centre_axes).aggregate([("slot", "min")])["slot_min"]
+        tables.append([np.asarray(column)[np.sort(firsts)] for column in slotted.columns])
+        trees.append(KdTree(*tables[-1][1:-1], metric=space.metric))
+    starts = np.cumsum([0, *(tree.count for tree in trees)])
+    columns = [np.concatenate(parts) for parts in zip(*tables, strict=True)]
+    position_ddl = ", ".join(f"{axis} double" for axis in space.centre_axes)
+
+    @F.arrow_udf(f"cluster_id bigint, {position_ddl}, slot bigint, squared_gap double")
+    def nearest_centre(numbers: pa.Array, *position: pa.Array) -> pa.Array:
+        found, gaps = np.zeros(len(numbers), np.int64), np.zeros(len(numbers))
+        for number in np.unique(numbers):
+            rows = np.asarray(numbers) == number
+            axes = (np.asarray(axis)[rows] for axis in position)
+            place, gaps[rows] = trees[number].nearest(*axes)
+            found[rows] = starts[number] + place
+        return pa.StructArray.from_arrays([*(column[found] for column in columns), gaps], names)
+
+    return nearest_centre(set_number, *space.axes)
+
+
+def _search_tiles(points: DataFrame, centres: DataFrame, space: Space, count: int) -> DataFrame:
+    own, axes, match, metric = points.columns, space.axes, space.match_columns, space.metric
+    firsts = centres.groupBy(*space.centre_axes).agg(F.min("cluster_id").alias("cluster_id"))
+    tiles = Tiles(materialise(firsts), space.centre_axes, count, metric)
 
     def search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        hosts = hosts.select(MATCH).sort_by("cluster_id")
+        hosts = hosts.select(match).sort_by("cluster_id")
         found, gap = np.empty(0, np.int64), np.empty(0)
         if len(hosts):
-            local = KdTree(*(np.asarray(hosts[axis]) for axis in CENTRE_PLACE))
-            found, gap = local.nearest(*(np.asarray(visitors[axis]) for axis in PLACE))
-        columns = [*visitors[: len(found)].columns, gap, *hosts.take(found).columns]
-        return pa.table(columns, [*visitors.column_names, "gap", *MATCH])
-
-    visits = materialise(points.withColumn("tile", F.explode(tiles_to_visit(*PLACE))))
-    shards = Shards(visits, ["tile"])
-    visits = shards.deal(visits)
-    schema = StructType([*visits.schema, *StructType.fromDDL(f"gap double, {MATCH_DDL}")])
-    return (
-        visits.groupBy("tile", "shard")
-        .cogroup(shards.copy(tiled).groupBy("tile", "shard"))
-        .applyInArrow(search_tile, schema)
-        .groupBy(*points.columns)
-        .agg(F.min(F.struct("gap", *MATCH)).alias("match"))
-        .select(*points.columns, *(f"match.{name}" for name in MATCH))
-    )
-
-
-def _cut_into_tiles(centres: DataFrame, count: int) -> tuple[KdTree, DataFrame]:
-    """Tile the map by the leaves of a tree over a bounded sample of the centres.
-
-    Returns the tree, each leaf widened to its tile's centres, and the centres with their `tile`.
-    """
-    spark = centres.sparkSession
-    lowest_id = F.min("cluster_id").alias("cluster_id")
-    centres = materialise(centres.groupBy(*CENTRE_PLACE).agg(lowest_id))
-    tiles = math.ceil(count * TILES_PER_SHARD / limits.ROWS_PER_SHARD.of(spark))
-    sample_size = max(1, min(tiles * LEAF_SIZE, limits.BROADCAST_ROWS.of(spark)))
-    sample = centres.orderBy(F.xxhash64(*CENTRE_PLACE)).limit(sample_size).toArrow()
-    tree = KdTree(*(np.asarray(sample[axis]) for axis in CENTRE_PLACE))
-
-    @F.arrow_udf("bigint")
-    def home_tile(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        return pa.array(tree.home_leaf(np.asarray(latitude), np.asarray(longitude)))
-
-    tiled = materialise(centres.withColumn("tile", home_tile(*CENTRE_PLACE)))
-    boxes = tiled.groupBy("tile").agg(*map(F.min, CENTRE_PLACE), *map(F.max, CENTRE_PLACE))
-    leaves, *edges = map(np.asarray, boxes.toArrow().columns)
-    tree.widen(leaves, np.array(edges))
-    return tree, tiled
+            local = KdTree(*hosts.columns[1:], metric=metric)
+            found, gap = local.nearest(*visitors.select(axes).columns)
+        columns = [*visitors.select(own)[: len(found)].columns, gap, *hosts.take(found).columns]
+        return pa.table(columns, [*own, "gap", *match])
+
+    visits = points.withColumn("tile", F.explode(tiles.to_visit(axes)))
+    schema = StructType([*points.schema, *StructType.fromDDL("gap double"), *centres.schema])
+    nearest = F.min(F.struct("gap", *match)).alias("match")
+    return tiles.meet(visits, search_tile, schema.toNullable()).groupBy(own).agg(nearest)

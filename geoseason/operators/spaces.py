@@ -4,10 +4,20 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from geoseason.functions.columns import as_column, weighted_mean
 from geoseason.functions.coordinates import PLACE
-from geoseason.functions.distance import EARTH_RADIUS_M, METRES_PER_DEGREE
-from geoseason.functions.seasons import FULL_TURN, HALF_TURN
-from geoseason.kernels.geometry import metres_apart
+from geoseason.functions.distance import (
+    EARTH_RADIUS_M,
+    METRES_PER_DEGREE,
+    Point,
+    metres_between,
+    seasonal_distance,
+)
+from geoseason.functions.seasons import FULL_TURN, HALF_TURN, season_offset, wrap_season
+from geoseason.kernels import geometry
 from geoseason.operators.scaling import SCALED
 
 Position = tuple[float, ...]
@@ -26,11 +36,23 @@ class Space(ABC):
     """The columns that hold a position."""
     threshold: float
     """The default for how far a settled centre may still move."""
+    metric: geometry.Metric
+    """The same distance on arrays, for searching among many centres."""
     unit: float = 1.0
     """The length that an offset of 1 stands for."""
     point_terms: tuple[tuple[str, str], ...] = ()
     """Names and SQL of the columns that `offsets` needs besides the axes."""
 
+    @property
+    def centre_axes(self) -> tuple[str, ...]:
+        """The columns that hold the position of a point's centre."""
+        return tuple(f"centre_{axis}" for axis in self.axes)
+
+    @property
+    def match_columns(self) -> tuple[str, ...]:
+        """The columns that a point gets from its centre."""
+        return "cluster_id", *self.centre_axes
+
     def centre_terms(self, position: Position) -> Position:
         """The numbers that `offsets` needs of a centre."""
         return position
@@ -51,12 +73,21 @@ class Space(ABC):
     def shift(self, old: Position, new: Position) -> float:
         """The distance between two positions, in the unit of the threshold."""
 
+    def member_means(self) -> Sequence[Column]:
+        """`moved` for a table of centres: aggregates over members with `n` and `centre_axes`."""
+        return [weighted_mean(axis) for axis in self.axes]
+
+    @abstractmethod
+    def distance(self, old: Point, new: Point) -> Column:
+        """`shift` for a table of centres."""
+
 
 class FlatMap(Space):
     """Degrees on an equirectangular map, with distances in metres. Longitude does not wrap."""
 
     axes = PLACE
     threshold = 20.0
+    metric = geometry.MapMetric()
     unit = METRES_PER_DEGREE
     point_terms = (
         ("half_cos", "cos(radians(latitude) / 2)"),
@@ -73,7 +104,10 @@ class FlatMap(Space):
         return f"latitude - {latitude}", f"(longitude - {longitude}) * {mean_cos}"
 
     def shift(self, old: Position, new: Position) -> float:
-        return float(metres_apart(*old, *new))
+        return float(geometry.metres_apart(*old, *new))
+
+    def distance(self, old: Point, new: Point) -> Column:
+        return metres_between(old, new)
 
 
 class Seasonal(Space):
@@ -81,6 +115,7 @@ class Seasonal(Space):
 
     axes = SCALED
     threshold = 1.0
+    metric = geometry.SeasonalMetric()
 
     def offsets(self, *centre: str) -> Sequence[str]:
         lat_s, lon_s, season = centre
@@ -100,12 +135,20 @@ class Seasonal(Space):
         north, east, later = (abs(b - a) for a, b in zip(old, new, strict=True))
         return math.hypot(north, east, min(later, FULL_TURN - later))
 
+    def member_means(self) -> Sequence[Column]:
+        offset = weighted_mean(season_offset("season", "centre_season"))
+        return *map(weighted_mean, SCALED[:2]), wrap_season(F.col("centre_season") + offset)
+
+    def distance(self, old: Point, new: Point) -> Column:
+        return seasonal_distance(old, new)
+
 
 class Globe(Space):
     """The sphere, with great-circle metres. Chords are compared, as they rank like the arcs."""
 
     axes = PLACE
     threshold = 20.0
+    metric = geometry.ChordMetric()
     unit = EARTH_RADIUS_M
     point_terms = (
         ("unit_x", "cos(radians(latitude)) * cos(radians(longitude))"),
@@ -138,12 +181,29 @@ class Globe(Space):
         chord = math.dist(self.centre_terms(old), self.centre_terms(new))
         return 2 * EARTH_RADIUS_M * math.asin(min(chord / 2, 1.0))
 
+    def member_means(self) -> Sequence[Column]:
+        x, y, z = (weighted_mean(F.expr(sql)) for _, sql in self.point_terms)
+        pointed = F.hypot(F.hypot(x, y), z) > self.BALANCED
+        angles = F.atan2(z, F.hypot(x, y)), F.atan2(y, x)
+        latitude, longitude = (
+            F.when(pointed, F.degrees(angle)).otherwise(F.col(old))
+            for angle, old in zip(angles, self.centre_axes, strict=True)
+        )
+        return latitude, F.when(longitude == -180, 180.0).otherwise(longitude)
+
+    def distance(self, old: Point, new: Point) -> Column:
+        lat_a, lon_a, lat_b, lon_b = map(F.radians, (*old, *new))
+        across = F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
+        half_chord = F.sqrt(F.pow(F.sin((lat_b - lat_a) / 2), 2) + across)
+        return 2 * EARTH_RADIUS_M * F.asin(F.least(half_chord, F.lit(1.0)))
+
 
 class LatitudeBands(Space):
     """The geometry of legacy seasonal results: only latitude counts, and no mean wraps."""
 
     axes = (*PLACE, "season")
     threshold = 0.0
+    metric = geometry.LatitudeMetric()
 
     def offsets(self, *centre: str) -> Sequence[str]:
         return [f"latitude - {centre[0]}"]
@@ -151,6 +211,9 @@ class LatitudeBands(Space):
     def shift(self, old: Position, new: Position) -> float:
         return abs(new[0] - old[0])
 
+    def distance(self, old: Point, new: Point) -> Column:
+        return F.abs(as_column(new[0]) - as_column(old[0]))
+
 
 FLAT_MAP = FlatMap()
 SEASONAL = Seasonal()

@@ -10,6 +10,7 @@ from collections import defaultdict
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geoseason.operators.kmeans import Fit, KMeans, Total
 from geoseason.operators.packing import Packing
@@ -39,10 +40,11 @@ def fit_trimmed(
     if not 0 < keep <= 1:
         raise ValueError("The share to keep must be above 0 and at most 1.")
     fit, cutoff, trimmed = Fit(start), 0.0, 0
+    edges = [F.expr(sql) for sql in BAND_EDGES]
     while not kmeans.finished(fit):
         window = (cutoff / DRIFT, cutoff * DRIFT)
         while True:
-            totals = kmeans.tally(WINDOW.attach(points, [window]), fit.centres, [BAND], BAND_EDGES)
+            totals = kmeans.tally(WINDOW.attach(points, [window]), fit.centres, [BAND], edges)
             window = _band_with_cutoff(totals, Fraction(str(keep)))
             if window[0] == window[1]:
                 break

@@ -89,7 +89,7 @@ def kmeans_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, totals = Fit(data.centres_2d()), []
     with kmeans.prepared(data.places(), "n") as places:
         while not kmeans.finished(fit):
-            totals = kmeans.tally(places, fit.centres, extra=["sum(n) AS photos"])
+            totals = kmeans.tally(places, fit.centres, extra=[F.sum("n").alias("photos")])
             fit = kmeans.advance(fit, totals)
     photos = [(total.cluster_id, total.details["photos"]) for total in totals]
     return (

@@ -6,7 +6,7 @@ and lies in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -49,12 +49,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Results must be written or collected inside the block.
     """
     workspace = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with _writing_to(workspace):
+            yield
+    finally:
+        workspace.discard()
+
+
+@contextmanager
+def _writing_to(workspace: TemporaryFolder) -> Iterator[None]:
     token = _scoped_workspace.set(workspace)
     try:
         yield
     finally:
         _scoped_workspace.reset(token)
-        workspace.discard()
 
 
 @contextmanager
@@ -96,6 +104,26 @@ def materialise_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return table, measures["rows"]
 
 
+class LoopTable:
+    """The table that a loop hands from step to step. Only the latest one takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, scratch_path(spark, "loop")
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[[], DataFrame], **measures: Column) -> tuple[DataFrame, dict]:
+        """`materialise_measured` a step, then remove its own scratch tables and the last step's."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        with scratch_scope(self._spark):
+            frame = step()
+            with _writing_to(folder):
+                result = materialise_measured(frame, **{"rows": F.count("*"), **measures})
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return result
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for a loop, and scan it with no more tasks than its size calls for."""

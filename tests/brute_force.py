@@ -35,6 +35,28 @@ def kmeans(points: np.ndarray, start: dict, legacy: bool = False) -> tuple[dict,
     return centres, {key: int((ids == key).sum()) for key in centres}, step
 
 
+def scaled_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances from every scaled point (rows) to every centre, across New Year too."""
+    apart = np.abs(np.asarray(points)[:, None] - np.asarray(centres)[None])
+    apart[..., 2] = np.minimum(apart[..., 2], 100 - apart[..., 2])
+    return (apart**2).sum(axis=2)
+
+
+def seasonal_kmeans(points: np.ndarray, start: dict) -> tuple[dict, np.ndarray, int]:
+    """The final centres by id, each point's id in the last step, and the steps taken."""
+    centres = dict(sorted(start.items()))
+    for step in range(1, 21):
+        ids = np.array(list(centres))[scaled_gaps(points, list(centres.values())).argmin(axis=1)]
+        old, centres = centres, {}
+        for key in np.unique(ids).tolist():
+            members, season = points[ids == key], old[key][2]
+            offset = np.mean((members[:, 2] - season + 50) % 100 - 50)
+            centres[key] = (*members[:, :2].mean(axis=0), (season + offset) % 100)
+        if all(scaled_gaps([old[key]], [centres[key]]) <= 1 for key in centres):
+            break
+    return centres, ids, step
+
+
 def kmeans_cost(points: np.ndarray, start: dict) -> float:
     return cost(points, list(kmeans(points, start)[0].values()))
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from geoseason.kernels import kdtree
-from geoseason.kernels.geometry import squared_degrees_apart
+from geoseason.kernels.geometry import SeasonalMetric, squared_degrees_apart
 from geoseason.kernels.graph import least_connected
 from geoseason.kernels.hull import convex_hull
 from geoseason.kernels.median import geometric_median
@@ -17,6 +17,7 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 places = st.tuples(st.floats(-90, 90), st.floats(-180, 180)) | st.tuples(
     st.sampled_from([-90, -1, 0, 1, 2, 89, 90]), st.sampled_from([-180, -1, 0, 1, 180])
 )
+scaled_points = st.tuples(*[st.floats(0, 100) | st.sampled_from([0, 1, 50, 99, 100])] * 3)
 lattice_points = st.tuples(st.integers(-4, 4), st.integers(-2, 2))
 
 
@@ -35,6 +36,21 @@ def test_the_tree_finds_the_first_nearest_place(centres, points):
     assert (found == first_nearest(points, centres)).all()
 
 
+@repeatable
+@given(arrays_of(scaled_points), arrays_of(scaled_points))
+def test_the_tree_finds_the_nearest_across_new_year(centres, points):
+    found, _ = kdtree.KdTree(*centres.T, metric=SeasonalMetric()).nearest(*points.T)
+    assert (found == brute_force.scaled_gaps(points, centres).argmin(axis=1)).all()
+
+
+@repeatable
+@given(arrays_of(places), arrays_of(places), st.integers(1, 12))
+def test_the_tree_finds_several_nearest_places(centres, points, count):
+    askers, _, gaps = kdtree.KdTree(*centres.T).several_nearest(count, *points.T)
+    for asker, row in enumerate(squared_degrees_apart(points[:, :1], points[:, 1:], *centres.T)):
+        assert list(gaps[askers == asker][:count]) == sorted(row)[:count]
+
+
 def test_the_tree_stays_exact_when_a_search_is_cut_into_pieces(monkeypatch):
     monkeypatch.setattr(kdtree, "MAX_FRONTIER", 50)
     angles = np.linspace(0, 2 * np.pi, 3000)

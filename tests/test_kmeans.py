@@ -1,5 +1,8 @@
 """The rules of a fit, on cases small enough to follow by hand."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
@@ -10,6 +13,7 @@ from geoseason.operators.nearest import assign
 from geoseason.operators.selection import agreement
 from geoseason.operators.spaces import FLAT_MAP, GLOBE, LATITUDE_BANDS, SEASONAL
 from geoseason.operators.trimming import fit_trimmed
+from geoseason.sources.scratch import scratch_path, scratch_scope
 from geoseason.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -71,9 +75,9 @@ def test_a_centre_on_the_globe_stays_if_its_members_cancel_out(table):
     assert fit.centres == {0: (1, 2)}
 
 
-@pytest.mark.parametrize("k", [1, 40, limits.INLINE_CENTRES])
+@pytest.mark.parametrize("k", [1, 40, limits.INLINE_CENTRES, 300])
 def test_a_fit_matches_brute_force_in_any_layout(table, k):
-    points = np.random.default_rng(k).normal((60, 25), 1, (300, 2))
+    points = np.random.default_rng(k).normal((60, 25), 1, (400, 2))
     start = dict(enumerate(map(tuple, points[:k].tolist())))
     centres, sizes, steps = brute_force.kmeans(points, start)
     fit = KMeans().fit(table(points.tolist()).repartition(5), start)
@@ -92,6 +96,54 @@ def test_a_fit_from_a_table_of_centres_matches_brute_force(table):
     assert_same_rows(fitted.collect(), expected)
 
 
+@pytest.mark.usefixtures("either_strategy")
+def test_a_seasonal_fit_of_hundreds_of_centres_matches_brute_force(table):
+    points = np.random.default_rng(2).normal(0, 8, (600, 3)) % 100
+    start, kmeans = dict(enumerate(map(tuple, points[:300].tolist()))), KMeans(SEASONAL)
+    centres, ids, steps = brute_force.seasonal_kmeans(points, start)
+    expected = [(key, *centres[key], sum(ids == key), steps, True) for key in centres]
+    rows = table(points.tolist(), SCALED)
+    starts = table([(key, *at) for key, at in start.items()], SCHEMAS["centres_3d"])
+    assert_same_rows(fit_many(rows, starts, kmeans).collect(), expected)
+    in_memory = kmeans.table(rows.sparkSession, kmeans.fit(rows, start))
+    assert_same_rows(in_memory.drop("shift").collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "kmeans",
+    [
+        KMeans(GLOBE, max_steps=3),
+        KMeans(LATITUDE_BANDS, max_steps=1),
+        KMeans(pair_by_position=True),
+    ],
+)
+def test_a_table_of_centres_is_fitted_like_a_few_in_every_geometry(table, kmeans):
+    axes, ddl = len(kmeans.space.axes), ", ".join(f"{axis} double" for axis in kmeans.space.axes)
+    points = np.random.default_rng(3).uniform((-80, -180, 0), (80, 180, 100), (30, 3))[:, :axes]
+    rows, start = table(points[8:].tolist(), ddl), dict(enumerate(map(tuple, points[:12].tolist())))
+    starts = table([(key, *at) for key, at in start.items()], f"cluster_id bigint, {ddl}")
+    few = kmeans.table(rows.sparkSession, kmeans.fit(rows, start)).drop("shift")
+    assert_same_rows(fit_many(rows, starts, kmeans).collect(), few.collect())
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_fit_keeps_one_scratch_table_however_many_steps_it_takes(spark, table):
+    points = np.random.default_rng(1).normal((60, 25), 1, (400, 2)).tolist()
+    starts = table([(key, *at) for key, at in enumerate(points[:20])], SCHEMAS["fine_centres"])
+    with scratch_scope(spark):
+        workspace = Path(urlparse(scratch_path(spark, "probe")).path).parent
+        assert fit_many(table(points), starts, KMeans(max_steps=3)).first().iterations == 3
+        assert len(list(workspace.rglob("_SUCCESS"))) == 1
+
+
+def test_more_fits_than_share_a_scan_take_several(table, monkeypatch):
+    monkeypatch.setattr(limits, "JOINT_FITS", 2)
+    rows = [(1.0 + n, 2.0, n) for n in range(5)]
+    points = table(rows, "latitude double, longitude double, g int")
+    fits = KMeans().fit_groups(points, "g", dict.fromkeys(range(5), {0: (9.0, 9.0)}))
+    assert [fit.centres[0] for fit in fits.values()] == [(1 + n, 2) for n in range(5)]
+
+
 @pytest.mark.parametrize(("strays", "trimmed"), [(1, 1), (2, 2), (3, 0)])
 def test_photos_on_the_trimming_cutoff_are_kept(table, strays, trimmed):
     points = table([(60.0, 25.0)] * (200 - strays) + [(10.0, 25.0)] * strays)
