@@ -1,4 +1,4 @@
-"""Clustering trials on the few weighted points of a summary."""
+"""Clustering of the few weighted points that Spark has drawn or summed up."""
 
 from dataclasses import dataclass
 
@@ -57,27 +57,3 @@ class WeightedPoints:
             if shifts.max() <= threshold:
                 break
         return survivors, centres
-
-
-def silhouettes(
-    distances: np.ndarray, own: np.ndarray, groups: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """The silhouette of a photo at each of some points.
-
-    Args:
-        distances: From those points (rows) to all points (columns).
-        own: The group of each row.
-        groups: The group of each column. Groups are numbered 0 upward, and none is empty.
-        weights: The photos at each column's point.
-    """
-    photos = (groups[:, None] == np.arange(groups.max() + 1)) * weights[:, None].astype(float)
-    sizes, totals = photos.sum(axis=0), distances @ photos
-    if len(sizes) == 1:
-        return np.zeros(len(own))
-    rows = np.arange(len(own))
-    within = totals[rows, own] / np.maximum(sizes[own] - 1, 1)
-    totals[rows, own] = np.inf
-    between = (totals / sizes).min(axis=1)
-    larger = np.maximum(within, between)
-    scored = (larger > 0) & (sizes[own] > 1)
-    return np.divide(between - within, larger, out=np.zeros(len(own)), where=scored)

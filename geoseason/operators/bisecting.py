@@ -1,24 +1,29 @@
-"""A tree of hotspots, grown by splitting one leaf in two at a time."""
+"""A tree of hotspots, grown by splitting its costliest leaves in two.
+
+Every split is a 2-means fit on all the places of its leaf. The leaves that are due together, and
+several trials for each, share their scans, and only totals come back.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoseason.functions.chance import DEFAULT_SEED
-from geoseason.functions.columns import double_literals
 from geoseason.functions.coordinates import PLACE
-from geoseason.functions.distance import metres_between
-from geoseason.kernels.geometry import distance_matrix
-from geoseason.kernels.weighted import WeightedPoints
-from geoseason.operators.kmeans import DEFAULT_K, MAX_STEPS
-from geoseason.operators.nearest import with_point_terms
-from geoseason.operators.spaces import FLAT_MAP
-from geoseason.operators.summary import SUMMARY_SIZE, summarise
+from geoseason.operators.kmeans import DEFAULT_K, KMeans, Total
+from geoseason.operators.nearest import CentreSets
+from geoseason.operators.places import count_places, mean_place
+from geoseason.operators.seeding import outlying_member
+from geoseason.operators.spaces import FLAT_MAP, Centres, Position
+from geoseason.sources.scratch import LoopTable, scratch_scope
 from geoseason.sources.tables import small_table
 
-TRIALS_PER_SPLIT = 8
+TRIALS_PER_SPLIT = 3
+TWO_MEANS = KMeans(weight="n", max_steps=3)
+# A leaf is split along with the costliest one if it has this share of that one's cost.
+DUE_SHARE = 0.4
 TREE_DDL = (
     "node_id int, parent_id int, is_leaf boolean, latitude double, longitude double, "
     "n bigint, cost double, total bigint"
@@ -26,81 +31,96 @@ TREE_DDL = (
 
 
 @dataclass(frozen=True)
-class Split:
-    """A way to halve a leaf: the two centres, their points and the cost that it saves."""
+class Node:
+    """A node's parent and centre, and the total of the photos that reach it."""
+
+    parent: int | None
+    centre: Position
+    total: Total
 
-    centres: np.ndarray
-    halves: tuple[WeightedPoints, WeightedPoints]
-    gain: float
+    def ends(self) -> Centres:
+        """The node's first and last place. If they differ, they split it with no half empty."""
+        return dict(enumerate(map(tuple, self.total.details["ends"])))
 
 
 def bisect(photos: DataFrame, leaves: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per node: its parent, centre, photos and cost. Split s makes nodes 2s - 1 and 2s.
 
-    The first 2k - 1 nodes are the tree with k leaves. Splits are chosen on a summary; then every
-    photo walks down the tree, always to the nearer child, so sizes and costs are exact.
+    The first 2k - 1 nodes are the tree with k leaves. A photo always goes to the nearer child.
     """
-    spark = photos.sparkSession
-    sample = summarise(photos, max(leaves, SUMMARY_SIZE), seed).sample
-    if not len(sample):
-        return small_table(spark, [], TREE_DDL)
-    centres, split_nodes = _grow(sample, leaves, np.random.default_rng(abs(seed)))
-    totals = sorted(_walk_down(photos, centres, split_nodes).collect())
-    parents = [None, *(node for node in split_nodes for _ in range(2))]
+    with scratch_scope(photos.sparkSession):
+        nodes = _grow(photos, leaves, seed)
+    inner, total = {node.parent for node in nodes}, sum(node.total.weight for node in nodes[:1])
     rows = [
-        (node, parents[node], node not in split_nodes, *centres[node], n, cost, totals[0].n)
-        for node, n, cost in totals
+        (key, at.parent, key not in inner, *at.centre, at.total.weight, at.total.cost, total)
+        for key, at in enumerate(nodes)
     ]
-    return small_table(spark, rows, TREE_DDL)
-
-
-def _grow(
-    points: WeightedPoints, leaves: int, chance: np.random.Generator
-) -> tuple[list[np.ndarray], list[int]]:
-    """Return every node's centre, and the nodes in the order that they were split."""
-    centres, split_nodes = [points.mean()], []
-    options = {0: _best_split(points, chance)} if len(points) > 1 else {}
-    while options and len(split_nodes) + 1 < leaves:
-        node = max(options, key=lambda leaf: options[leaf].gain)
-        split = options.pop(node)
-        split_nodes.append(node)
-        for centre, half in zip(split.centres, split.halves, strict=True):
-            if len(half) > 1:
-                options[len(centres)] = _best_split(half, chance)
-            centres.append(centre)
-    return centres, split_nodes
-
-
-def _best_split(points: WeightedPoints, chance: np.random.Generator) -> Split:
-    """The best of several 2-means fits, each from a random point and a far one."""
-    fits = []
-    for _ in range(TRIALS_PER_SPLIT):
-        first = chance.choice(len(points), p=points.weights / points.weights.sum())
-        pull = points.weights * distance_matrix(points.positions[[first]], points.positions)[0] ** 2
-        start = points.positions[[first, chance.choice(len(points), p=pull / pull.sum())]]
-        fits += [start, points.settle(start, 0.0, MAX_STEPS)[1]]
-    centres = min((fit for fit in fits if np.ptp(points.nearest(fit))), key=points.cost)
-    side = points.nearest(centres)
-    gain = points.cost(points.mean()[None]) - points.cost(centres)
-    return Split(centres, (points[side == 0], points[side == 1]), gain)
-
-
-def _walk_down(photos: DataFrame, centres: list[np.ndarray], split_nodes: list[int]) -> DataFrame:
-    """Total the photos that reach each node, and their squared distances to its centre."""
-
-    def squared_gap(node: int) -> str:
-        terms = (double_literals([term]) for term in FLAT_MAP.centre_terms(centres[node]))
-        return " + ".join(f"({offset}) * ({offset})" for offset in FLAT_MAP.offsets(*terms))
-
-    def rest_of(*path: int) -> str:
-        """SQL for the whole path of a photo that has come this far."""
-        if path[-1] not in split_nodes:
-            return f"array({', '.join(map(str, path))})"
-        left = 2 * split_nodes.index(path[-1]) + 1
-        goes_left = f"{squared_gap(left)} <= {squared_gap(left + 1)}"
-        return f"if({goes_left}, {rest_of(*path, left)}, {rest_of(*path, left + 1)})"
-
-    visits = with_point_terms(photos, FLAT_MAP).selectExpr(*PLACE, f"explode({rest_of(0)}) AS node")
-    by_axis = map(double_literals, np.transpose(centres))
-    metres = metres_between(PLACE, tuple(F.expr(f"array({axis})[node]") for axis in by_axis))
-    return visits.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.pow(metres, 2)))
+    return small_table(photos.sparkSession, rows, TREE_DDL)
+
+
+def _grow(photos: DataFrame, leaves: int, seed: int) -> list[Node]:
+    loop, place = LoopTable(photos.sparkSession), F.struct(*PLACE)
+    places, _ = loop.advance(lambda: count_places(photos).withColumn("node", F.lit(0)))
+    outliers = (outlying_member(seed + trial) for trial in range(TRIALS_PER_SPLIT))
+    ends = F.array(F.min(place), F.max(place))
+    details = ends.alias("ends"), F.array(*outliers).alias("outliers")
+    root = mean_place(places)
+    nodes = [Node(None, root[0], total) for total in TWO_MEANS.tally(places, root, extra=details)]
+
+    splits: dict[int, Centres] = {}
+    while due := _due_leaves(nodes)[: leaves - 1 - len(nodes) // 2]:
+        if splits:
+            places, _ = loop.advance(partial(_walk_down, places, splits, len(nodes)))
+        splits = {}
+        for leaf, (centres, halves) in _best_splits(places, nodes, due, details).items():
+            splits[leaf] = centres
+            nodes += [Node(leaf, centres[side], halves[side]) for side in (0, 1)]
+    return nodes
+
+
+def _due_leaves(nodes: list[Node]) -> list[int]:
+    """The leaves to split next, costliest first."""
+    inner = {node.parent for node in nodes}
+    costs = {
+        key: node.total.cost
+        for key, node in enumerate(nodes)
+        if key not in inner and len(set(node.ends().values())) > 1
+    }
+    ranked = sorted(costs, key=costs.get, reverse=True)
+    return [key for key in ranked if costs[key] >= DUE_SHARE * costs[ranked[0]]]
+
+
+def _best_splits(
+    places: DataFrame, nodes: list[Node], due: list[int], details: tuple
+) -> dict[int, tuple[Centres, dict[int, Total]]]:
+    """For each due leaf, the cheapest pair of centres that both get photos, and their totals."""
+    width = TRIALS_PER_SPLIT + 1
+    each_trial = F.explode(F.sequence(F.col("node") * width, F.col("node") * width + width - 1))
+    members = places.where(F.col("node").isin(due)).withColumn("trial", each_trial)
+    starts = {
+        leaf * width + trial: {0: nodes[leaf].centre, 1: tuple(outlier)}
+        for leaf in due
+        for trial, outlier in enumerate(nodes[leaf].total.details["outliers"], 1)
+    }
+    fits = TWO_MEANS.fit_groups(members, "trial", starts)
+    pairs = {trial: fit.centres for trial, fit in fits.items()}
+    pairs |= {leaf * width: nodes[leaf].ends() for leaf in due}
+    totals = TWO_MEANS.tally_sets(members, pairs, "trial", extra=details)
+
+    def merit(trial: int) -> tuple[int, float]:
+        # Trials that end alike differ in the last digits of their cost by the order of summing.
+        return len(totals[trial]), -float(f"{sum(half.cost for half in totals[trial]):.9g}")
+
+    best = {leaf: max(range(leaf * width, leaf * width + width), key=merit) for leaf in due}
+    return {
+        leaf: (pairs[trial], {half.cluster_id: half for half in totals[trial]})
+        for leaf, trial in best.items()
+    }
+
+
+def _walk_down(places: DataFrame, splits: dict[int, Centres], node_count: int) -> DataFrame:
+    """Move the places of the leaves that were just split to the nearer of the newest nodes."""
+    matched = CentreSets(FLAT_MAP, list(splits.values())).match_own(places, "node", list(splits))
+    child = node_count - 2 * len(splits) + 2 * F.col("centres_no") + F.col("slot")
+    moved = matched.withColumn("node", child).select(places.columns)
+    return places.where(~F.col("node").isin(*splits)).union(moved)

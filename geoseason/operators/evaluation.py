@@ -1,34 +1,33 @@
 """How good a grouping is. Members are photos with a `cluster_id`."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoseason import limits
 from geoseason.functions.columns import weighted_mean
 from geoseason.functions.coordinates import PLACE
 from geoseason.functions.distance import metres_between, without_noise
-from geoseason.kernels.geometry import distance_matrix
-from geoseason.kernels.weighted import silhouettes
+from geoseason.kernels.rivals import greatest_overlaps, mean_distances
 from geoseason.operators.joins import lookup_join
 from geoseason.operators.kmeans import KMeans, Total
 from geoseason.operators.nearest import nearest_by_place
 from geoseason.operators.rings import ANCHOR, cluster_middles, ring_cells
 from geoseason.operators.spaces import Centres
-from geoseason.sources.scratch import materialise_counted
-from geoseason.sources.tables import SCHEMAS, TooManyRows, collect_at_most, small_table
+from geoseason.sources.scratch import materialise, materialise_counted
+from geoseason.sources.tables import SCHEMAS, small_table
 
 # With these, a cluster has at most 3,000 cells, and a silhouette is off by under 0.01 in practice.
 SILHOUETTE_SECTORS = 28
 SILHOUETTE_GRAIN_M = 0.01
-# The most distances that a task holds at once.
-DISTANCES_AT_ONCE = 2_000_000
 
 COST_DDL = f"{SCHEMAS['centres_2d']}, n bigint, cost double, total bigint"
-SEPARATION_DDL = "cluster_id bigint, n bigint, scatter_m double, rival_id bigint, overlap double"
+OVERLAP_DDL = "rival_id bigint, overlap double"
+DISTANCES_DDL = "own_m double, other_m double"
 
 
 def centre_costs(photos: DataFrame, centres: Centres, dropped: Iterable[int] = ()) -> DataFrame:
@@ -53,18 +52,27 @@ def separation(members: DataFrame) -> DataFrame:
         .groupBy("cluster_id", *ANCHOR)
         .agg(F.count("*").alias("n"), scatter.alias("scatter_m"))
     )
-    clusters = sorted(collect_at_most(clusters, limits.INLINE_CENTRES, "clusters"))
-    middles = np.array([[cluster[axis] for axis in ANCHOR] for cluster in clusters]).reshape(-1, 2)
-    rows = []
-    for cluster, gaps in zip(clusters, distance_matrix(middles, middles).tolist(), strict=True):
-        rivals = [
-            (other.cluster_id, (cluster.scatter_m + other.scatter_m) / gap)
-            for other, gap in zip(clusters, gaps, strict=True)
-            if gap > 0
-        ]
-        rival = max(rivals, key=lambda candidate: candidate[1], default=(None, None))
-        rows.append((cluster.cluster_id, cluster.n, cluster.scatter_m, *rival))
-    table = small_table(members.sparkSession, rows, SEPARATION_DDL)
+
+    def overlap_with(rivals: pa.Table) -> Column:
+        ids, scatters = np.asarray(rivals["cluster_id"], np.int64), np.asarray(rivals["scatter_m"])
+        middles = np.column_stack(rivals.select(ANCHOR).columns)
+
+        @F.arrow_udf(OVERLAP_DDL)
+        def worst(own: pa.Array, *middle: pa.Array) -> pa.Array:
+            asking = np.column_stack(middle), np.asarray(own)
+            found, ratios = greatest_overlaps(*asking, middles, scatters)
+            return pa.StructArray.from_arrays([ids[found], ratios], ["rival_id", "overlap"])
+
+        return worst("scatter_m", *ANCHOR)
+
+    overlap = F.col("overlap")
+    greatest_first = F.when(overlap >= 0, F.struct(-overlap, "rival_id", overlap))
+    table = (
+        _against_all(clusters, overlap_with, OVERLAP_DDL)
+        .groupBy("cluster_id", "n", "scatter_m")
+        .agg(F.min(greatest_first).alias("worst"))
+        .select("cluster_id", "n", "scatter_m", "worst.rival_id", "worst.overlap")
+    )
     return table.withColumn("davies_bouldin", table.select(F.avg("overlap")).scalar())
 
 
@@ -73,36 +81,45 @@ def silhouette(members: DataFrame) -> DataFrame:
 
     Every cluster is summed up in rings around its middle, and cells are scored against cells.
     """
-    cells, count = materialise_counted(
-        ring_cells(members, cluster_middles(members), SILHOUETTE_SECTORS, SILHOUETTE_GRAIN_M)
-    )
-    if count > limits.SILHOUETTE_CELLS:
-        raise TooManyRows("There are too many clusters to score against each other.")
-    order = [(name, "ascending") for name in ("cluster_id", "ring", "sector")]
-    everywhere = cells.toArrow().sort_by(order)
-    ids, groups = np.unique(everywhere["cluster_id"], return_inverse=True)
-    positions = np.column_stack(everywhere.select(PLACE).columns)
-    weights = np.asarray(everywhere["n"])
-
-    @F.arrow_udf("double")
-    def score(cluster_id: pa.Array, latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        own, points = np.searchsorted(ids, cluster_id), np.column_stack([latitude, longitude])
-        pieces = len(own) * len(weights) // DISTANCES_AT_ONCE + 1
-        scores = [
-            silhouettes(distance_matrix(points[piece], positions), own[piece], groups, weights)
-            for piece in np.array_split(np.arange(len(own)), pieces)
-        ]
-        return pa.array(np.concatenate(scores))
-
-    tasks = members.sparkSession.sparkContext.defaultParallelism
+
+    def distances_to(cells: pa.Table) -> Column:
+        positions = np.column_stack(cells.select(PLACE).columns)
+        known = positions, np.asarray(cells["cluster_id"]), np.asarray(cells["n"])
+
+        @F.arrow_udf(DISTANCES_DDL)
+        def distances(own: pa.Array, *place: pa.Array) -> pa.Array:
+            means = mean_distances(np.column_stack(place), np.asarray(own), *known)
+            return pa.StructArray.from_arrays(means, ["own_m", "other_m"])
+
+        return distances("cluster_id", *PLACE)
+
+    cells = ring_cells(members, cluster_middles(members), SILHOUETTE_SECTORS, SILHOUETTE_GRAIN_M)
+    own, other = F.min("own_m"), F.min("other_m")
+    larger = F.greatest(own, other)
+    score = F.when((larger > 0) & (larger < float("inf")), (other - own) / larger).otherwise(0.0)
     return (
-        cells.repartition(tasks, "cluster_id", "ring", "sector")
-        .withColumn("score", score("cluster_id", *PLACE))
+        _against_all(cells.drop(*ANCHOR, "total_distance_m"), distances_to, DISTANCES_DDL)
+        .groupBy("cluster_id", "ring", "sector", "n")
+        .agg(score.alias("score"))
         .groupBy("cluster_id")
         .agg(F.sum("n").alias("n"), weighted_mean("score").alias("silhouette"))
     )
 
 
+def _against_all(rows: DataFrame, score: Callable[[pa.Table], Column], ddl: str) -> DataFrame:
+    """Each row with the fields of its `score` against each sorted piece of whole clusters."""
+    rows, count = materialise_counted(rows)
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    scored = [rows.limit(0).withColumn("score", F.lit(None).cast(f"struct<{ddl}>"))]
+    pieces = count // limits.RIVALS_AT_ONCE + 1
+    for piece in range(pieces):
+        rivals = rows.where(F.pmod(F.xxhash64("cluster_id"), F.lit(pieces)) == piece).toArrow()
+        if len(rivals):
+            in_order = rivals.sort_by([(name, "ascending") for name in rows.columns])
+            scored.append(materialise(spread.withColumn("score", score(in_order))))
+    return reduce(DataFrame.union, scored).select(*rows.columns, "score.*")
+
+
 def misfiled(points: DataFrame, centres: DataFrame) -> DataFrame:
     """The points whose stored `cluster_id` is not their nearest centre's, with both distances."""
     stored = points.select("point_id", F.col("cluster_id").alias("stored_id"), *PLACE)

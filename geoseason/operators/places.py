@@ -10,6 +10,7 @@ from geoseason.functions.coordinates import PLACE
 from geoseason.functions.seasons import season_angle, season_towards
 from geoseason.operators.joins import lookup_join
 from geoseason.operators.scaling import SCALED
+from geoseason.operators.spaces import Centres
 
 # A mean of seasons as unit vectors has no direction if it is shorter than this.
 NO_DIRECTION = 1e-9
@@ -23,6 +24,12 @@ def count_places(photos: DataFrame, *keys: str) -> DataFrame:
     return photos.groupBy(*PLACE, *keys).agg(F.count("*").alias("n"))
 
 
+def mean_place(places: DataFrame) -> Centres:
+    """One centre at the mean position of the places' `n` photos; none without photos."""
+    mean = places.agg(*map(weighted_mean, PLACE)).first()
+    return {} if mean[0] is None else {0: tuple(mean)}
+
+
 def top_places(photos: DataFrame, count: int = 100) -> DataFrame:
     """The places with most photos, ranked, with their distinct ids and days and their share."""
     order = (F.desc("n"), *PLACE)

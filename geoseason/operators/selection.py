@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoseason.functions.chance import DEFAULT_SEED
-from geoseason.kernels.geometry import distance_matrix
-from geoseason.kernels.weighted import silhouettes
 from geoseason.operators.kmeans import MAX_STEPS, KMeans
 from geoseason.operators.nearest import assign
 from geoseason.operators.spaces import FLAT_MAP, Centres
@@ -91,31 +89,6 @@ def _adjusted_rand() -> Column:
     return F.coalesce(F.try_divide(in_both - expected, (in_a + in_b) / 2 - expected), F.lit(1.0))
 
 
-def choose_start(
-    photos: DataFrame, max_k: int = 32, seed: int = DEFAULT_SEED
-) -> tuple[Centres, float]:
-    """Find the number of hotspots that separates the photos best.
-
-    Every k up to `max_k` is fitted on a summary. Returns the centres with the highest mean
-    silhouette, ready to be refined on all photos, and that silhouette.
-    """
-    points = summarise(photos, seed=seed).means
-    if not len(points):
-        return {}, 0.0
-    distances = distance_matrix(points.positions, points.positions)
-
-    def mean_silhouette(centres: np.ndarray) -> float:
-        _, groups = np.unique(points.nearest(centres), return_inverse=True)
-        scores = silhouettes(distances, groups, groups, points.weights)
-        return float(np.average(scores, weights=points.weights))
-
-    seeds = points.spread_out(max_k)
-    starts = (seeds[:k] for k in range(1, len(seeds) + 1))
-    fits = (points.settle(start, FLAT_MAP.threshold, MAX_STEPS)[1] for start in starts)
-    best = max(fits, key=mean_silhouette)
-    return dict(enumerate(map(tuple, best.tolist()))), mean_silhouette(best)
-
-
 def fit_on_sample(photos: DataFrame, start: Centres, seed: int = DEFAULT_SEED) -> Centres:
     """Fit by place on a weighted, stratified sample of 1000 photos, in a few scans in all.
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoseason.functions.columns import weighted_mean
 from geoseason.functions.coordinates import PLACE
 from geoseason.operators import evaluation, selection
 from geoseason.operators.bisecting import bisect
+from geoseason.operators.growth import grow_centres
 from geoseason.operators.kmeans import DEFAULT_K
-from geoseason.operators.nearest import collect_centre_sets
+from geoseason.operators.nearest import assign, collect_centre_sets
 from geoseason.operators.scaling import Bounds
 from geoseason.operators.seasonal_model import SEASONAL_KMEANS
 from geoseason.operators.spaces import FLAT_MAP, SEASONAL, Centres, Space
@@ -42,12 +44,13 @@ def restart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_k_automatically(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hotspots by place, as many as give the best mean silhouette, with that `k` and score."""
+    """Hotspots by place, as many as the photos call for, with that `k` and their silhouette."""
     data = Inputs(spark, data_dir)
-    start, silhouette = selection.choose_start(data.photos())
     with BY_PLACE.prepared(data.places()) as places:
-        fit = BY_PLACE.fit(places, start)
-    chosen = {"k": F.lit(len(fit.centres)), "silhouette": F.lit(silhouette)}
+        fit = BY_PLACE.fit(places, grow_centres(places))
+    scores = evaluation.silhouette(assign(data.photos(), fit.centres, FLAT_MAP))
+    (silhouette,) = scores.agg(weighted_mean("silhouette")).first()
+    chosen = {"k": F.lit(len(fit.centres)), "silhouette": F.lit(silhouette).cast("double")}
     return BY_PLACE.table(spark, fit).drop("shift").withColumns(chosen)
 
 

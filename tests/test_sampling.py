@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from geoseason import limits
 from geoseason.operators.places import count_places
 from geoseason.operators.sampling import draw_weighted, sample_rows
 from geoseason.operators.seeding import random_starts, seasonal_starts
@@ -55,6 +56,21 @@ def test_each_hotspot_gives_a_hundred_weighted_draws(data, members):
         assert set(draws.n) == {size} and draws.weight.sum() == pytest.approx(size)
 
 
+def test_a_large_sample_is_exact_fair_and_repeatable(spark):
+    rows = spark.range(30_000).select(F.greatest("id", F.lit(9999)).alias("value"))
+    sample = sorted(sample_rows(rows, 6000).collect())
+    drawn = Counter(row.value for row in sample)
+    assert [row.draw for row in sample] == list(range(6000)) and sample[0].total == 30_000
+    assert drawn.pop(9999) == pytest.approx(2000, rel=0.06) and set(drawn.values()) == {1}
+    assert sorted(sample_rows(rows.repartition(3), 6000).collect()) == sample
+
+
+def test_many_starts_are_drawn_as_a_few_are(data, monkeypatch):
+    few = sorted(random_starts(data.places(), 40).collect())
+    monkeypatch.setattr(limits, "DRAWS_PER_TASK", 10)
+    assert sorted(random_starts(data.places(), 40).collect()) == few
+
+
 def test_heavier_rows_are_drawn_more_often(spark):
     rows = spark.range(100_000).withColumn("n", F.col("id") % 2 * 2 + 1)
     assert draw_weighted(rows, 2000).where("n = 3").count() == pytest.approx(1500, rel=0.05)

@@ -1,13 +1,15 @@
-"""The summary, and the jobs that plan on it, against costs over all photos."""
+"""The summary, spread starts, the tree and the choice of k, against costs over all photos."""
 
 import numpy as np
 import pytest
 
 from geoseason.operators.bisecting import bisect
+from geoseason.operators.growth import grow_centres
+from geoseason.operators.places import count_places
 from geoseason.operators.seeding import spread_starts
-from geoseason.operators.selection import choose_start
 from geoseason.operators.summary import summarise
 from geoseason.plans import sampling, tuning
+from geoseason.sources.scratch import cached
 from tests import brute_force
 from tests.brute_force import places_of
 
@@ -82,13 +84,22 @@ def test_a_tree_has_a_leaf_per_place_when_there_are_few(table, places):
     assert [(node.n, node.cost) for node in nodes if node.is_leaf] == [(2, 0)] * places
 
 
-@pytest.mark.parametrize("towns", [3, 11])
+@pytest.mark.parametrize("towns", [3, 11, 49])
 def test_the_number_of_well_separated_towns_is_recovered(table, towns):
     chance = np.random.default_rng(towns)
-    middles = [(10.0 * (number % 4), 12.0 * (number // 4)) for number in range(towns)]
+    middles = [(10.0 * (number % 7), 12.0 * (number // 7)) for number in range(towns)]
     photos = [chance.normal(middle, 0.4, (chance.integers(80, 400), 2)) for middle in middles]
-    start, silhouette = choose_start(table(np.vstack(photos).tolist()))
-    assert len(start) == towns and silhouette > 0.8
+    with cached(count_places(table(np.vstack(photos).tolist()))) as places:
+        centres = list(grow_centres(places).values())
+    assert len(centres) == towns
+    labels = [set(brute_force.metres(town, centres).argmin(axis=1)) for town in photos]
+    assert sorted(map(tuple, labels)) == [(label,) for label in range(towns)]
+
+
+@pytest.mark.parametrize("shape", ["normal", "uniform"])
+def test_photos_without_clumps_are_one_hotspot(table, shape):
+    photos = getattr(np.random.default_rng(0), shape)(size=(3000, 2))
+    assert len(grow_centres(count_places(table(photos.tolist())))) == 1
 
 
 def test_the_chosen_fit_reports_its_true_silhouette(data, members):
