@@ -1,5 +1,6 @@
 """Each cluster's geometric median: the position with the least total distance to its photos."""
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -16,7 +17,6 @@ from geoseason.sources.scratch import cached, materialise_measured
 SECTORS = 128
 GRAIN_M = 0.001
 TOLERANCE = 0.0005
-MAX_SCANS = 12
 
 PROPOSAL_DDL = (
     "cluster_id bigint, n bigint, latitude double, longitude double, total_distance_m double, "
@@ -29,7 +29,8 @@ def cluster_medians(members: DataFrame) -> DataFrame:
 
     A scan sums a cluster up in rings around the present estimate, and a task finds the best
     position for those rings. The estimate stands once its exact total is close to what the rings
-    can reach; otherwise that position is the next estimate.
+    can reach; otherwise that position is the next estimate. No unsettled estimate is returned: a
+    scan that neither settles a cluster nor lowers the others' totals is an error.
     """
 
     def propose(cells: pa.Table) -> pa.Table:
@@ -48,19 +49,20 @@ def cluster_medians(members: DataFrame) -> DataFrame:
 
     allowance = F.col("reachable_m") * (1 + TOLERANCE) + F.col("n") * 2 * GRAIN_M
     unsettled = F.col("total_distance_m") > allowance
-    results = []
+    results, before = [], (math.inf, math.inf)
     with cached(members.select("cluster_id", *PLACE)) as photos:
         anchors = cluster_middles(photos)
-        for _ in range(MAX_SCANS):
+        while True:
             cells = ring_cells(photos, anchors, SECTORS, GRAIN_M)
             estimates, scan = materialise_measured(
                 cells.groupBy("cluster_id").applyInArrow(propose, PROPOSAL_DDL),
                 unsettled=F.count_if(unsettled),
+                metres=F.sum(F.when(unsettled, F.col("total_distance_m"))),
             )
             results.append(estimates.where(~unsettled))
             if not scan["unsettled"]:
                 break
-            anchors = estimates.where(unsettled).select("cluster_id", *ANCHOR)
-        else:
-            results.append(estimates.where(unsettled))
+            if (left := (scan["unsettled"], scan["metres"])) >= before:
+                raise RuntimeError(f"The medians of {scan['unsettled']} clusters do not settle.")
+            anchors, before = estimates.where(unsettled).select("cluster_id", *ANCHOR), left
     return reduce(DataFrame.union, results).select("cluster_id", "n", *PLACE, "total_distance_m")

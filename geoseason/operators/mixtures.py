@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoseason.functions.chance import DEFAULT_SEED
+from geoseason.functions.coordinates import PLACE
 from geoseason.functions.seasons import DAYS_IN_CIRCLE, season_angle, season_of, season_towards
 from geoseason.kernels.mixture import Mixture, expectation, features
-from geoseason.operators.kmeans import DEFAULT_K, MAX_STEPS
+from geoseason.operators.kmeans import DEFAULT_K
+from geoseason.operators.nearest import CentreTrees
 from geoseason.operators.places import count_places
-from geoseason.operators.sampling import draw_weighted
+from geoseason.operators.seeding import oversampled
+from geoseason.operators.spaces import FLAT_MAP
 from geoseason.sources.scratch import cached
 from geoseason.sources.tables import small_table
 
-# The start is the best of several short fits on a sample, which spares most full scans.
-TRIAL_POINTS = 2000
-TRIALS = 8
-TRIAL_STEPS = 40
+# Restarts share their scans of all photos, and after this many the worse half is given up.
+STEPS_PER_HEAT = 5
 # One component starts as wide as all photos with this share, so that strays stretch no other.
 BACKGROUND_SHARE = 0.01
 
@@ -31,6 +32,16 @@ MIXTURE_DDL = (
 )
 
 
+@dataclass(frozen=True)
+class Trial:
+    """A mixture, and what a scan found of it: sums of features, sizes and mean log density."""
+
+    mixture: Mixture
+    sums: np.ndarray
+    sizes: np.ndarray
+    log_density: float
+
+
 @dataclass(frozen=True)
 class SoftHotspots:
     """The settings of a mixture fit.
@@ -40,14 +51,16 @@ class SoftHotspots:
         min_variance: The least variance in any direction, in square degrees. It keeps a component
             from collapsing onto one much-photographed place.
         tolerance: The gain in mean log density under which the fit stops.
-        max_steps: The most scans of the photos.
-        seed: Fixes the start.
+        max_steps: The step limit.
+        restarts: The number of starts that compete.
+        seed: Fixes the starts.
     """
 
     components: int = DEFAULT_K
     min_variance: float = 1e-4
     tolerance: float = 1e-3
-    max_steps: int = MAX_STEPS
+    max_steps: int = 40
+    restarts: int = 8
     seed: int = DEFAULT_SEED
 
     def by_place(self, photos: DataFrame) -> DataFrame:
@@ -76,32 +89,33 @@ class SoftHotspots:
     def _fit(self, counted: DataFrame) -> DataFrame:
         """Fit rows of coordinates followed by their weight."""
         with cached(counted) as points:
-            sample = draw_weighted(points, TRIAL_POINTS + 1, self.seed).collect()
-            if not sample:
+            if not (running := self._starts(points)):
                 return small_table(points.sparkSession, [], MIXTURE_DDL)
-            sums, log_density = self._start(np.array(sample)), -np.inf
-            for _ in range(self.max_steps):
-                mixture, before = Mixture.from_sums(sums, self.min_variance), log_density
-                sums, sizes, log_density = _scan(points, mixture)
-                if log_density - before < self.tolerance:
+            before = -np.inf
+            for step in range(1, self.max_steps + 1):
+                mixtures = [Mixture.from_sums(sums, self.min_variance) for sums in running]
+                trials = _scan(points, mixtures)
+                trials.sort(key=lambda trial: -round(trial.log_density, 9))
+                if len(trials) == 1 and trials[0].log_density - before < self.tolerance:
                     break
-        return _table(points.sparkSession, mixture, sizes, log_density)
-
-    def _start(self, sample: np.ndarray) -> np.ndarray:
-        """The sums of features of the best trial on rows of coordinates, weight and wait."""
-        points, weights = sample[:TRIAL_POINTS, :-2], sample[:TRIAL_POINTS, -2]
-        if len(sample) > TRIAL_POINTS:
-            # Divide by each row's chance to be quicker than the first row that was left out.
-            weights = weights / -np.expm1(-weights * sample[-1, -1])
-        rows, chance = features(points), np.random.default_rng(abs(self.seed))
-        trials = []
-        for _ in range(TRIALS):
-            sums = self._random_shares(points[:, :2], weights, chance) * weights @ rows
-            for _ in range(TRIAL_STEPS):
-                mixture = Mixture.from_sums(sums, self.min_variance)
-                sums, _, log_densities = expectation(mixture.coefficients(), rows, weights)
-            trials.append((log_densities.sum(), sums))
-        return max(trials, key=lambda trial: trial[0])[1]
+                if step % STEPS_PER_HEAT == 0:
+                    del trials[(len(trials) + 1) // 2 :]
+                running, before = [trial.sums for trial in trials], trials[0].log_density
+        return _table(points.sparkSession, trials[0])
+
+    def _starts(self, points: DataFrame) -> list[np.ndarray]:
+        """Each restart's sums of features, from a random grouping of well-spread candidates."""
+        with cached(points.groupBy(*PLACE).agg(F.sum("n").alias("n"))) as places:
+            if not (candidates := oversampled(places, self.components, self.seed)):
+                return []
+        x, y, *angles, n = map(F.col, points.columns)
+        turning = [function(angle) for angle in angles for function in (F.cos, F.sin)]
+        sums = (F.sum(n * term) for term in (F.lit(1.0), x, y, x * x, x * y, y * y, *turning))
+        members = CentreTrees(FLAT_MAP, [candidates]).match_all(points)
+        parts = np.array(sorted(members.groupBy("slot").agg(*sums).collect()))[:, 1:]
+        weights, chance = parts[:, 0], np.random.default_rng(abs(self.seed))
+        middles = parts[:, 1:3] / weights[:, None]
+        return [self._random_shares(middles, weights, chance) @ parts for _ in range(self.restarts)]
 
     def _random_shares(
         self, places: np.ndarray, weights: np.ndarray, chance: np.random.Generator
@@ -116,33 +130,39 @@ class SoftHotspots:
             owner[to_seed < gaps] = component
             gaps = np.minimum(gaps, to_seed)
         shares = (owner == np.arange(self.components)[:, None]).astype(float)
-        shares[0] += BACKGROUND_SHARE
+        # Uneven shares keep component 0 from being a copy of another, which no step would undo.
+        shares[0] += BACKGROUND_SHARE * chance.exponential(size=len(places))
         return shares
 
 
-def _scan(points: DataFrame, mixture: Mixture) -> tuple[np.ndarray, np.ndarray, float]:
-    """One expectation step: sums of features, best-explained photos, and the mean log density."""
-    coefficients = mixture.coefficients()
-    names = ["n", "log_density", *(f"sum_{index}" for index in range(coefficients.shape[1]))]
+def _scan(points: DataFrame, mixtures: list[Mixture]) -> list[Trial]:
+    """One expectation step of every mixture, in a single scan."""
+    models = np.array([mixture.coefficients() for mixture in mixtures])
+    count, components, width = models.shape
+    names = ["n", "log_density", *(f"sum_{index}" for index in range(width))]
 
     def total_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(names), len(coefficients)))
+        totals = np.zeros((count, components, len(names)))
         for batch in batches:
             *coordinates, weights = map(np.asarray, batch.columns)
             rows = features(np.column_stack(coordinates))
-            sums, sizes, log_density = expectation(coefficients, rows, weights)
-            totals += np.vstack([sizes, log_density, sums.T])
-        yield pa.record_batch([np.arange(len(coefficients)), *totals], ["component", *names])
+            for total, coefficients in zip(totals, models, strict=True):
+                sums, sizes, log_density = expectation(coefficients, rows, weights)
+                total += np.column_stack([sizes, log_density, sums])
+        columns = totals.reshape(-1, len(names)).T
+        yield pa.record_batch([np.arange(count * components), *columns], ["component", *names])
 
     ddl = ", ".join(["component bigint", *(f"{name} double" for name in names)])
-    totals = points.mapInArrow(total_per_task, ddl).groupBy("component").sum(*names)
-    _, sizes, log_density, *sums = np.array(sorted(totals.collect())).T
-    return np.transpose(sums), sizes.astype(int), log_density.sum() / sizes.sum()
+    summed = points.mapInArrow(total_per_task, ddl).groupBy("component").sum(*names)
+    totals = np.array(sorted(summed.collect())).reshape(count, components, -1)
+    return [
+        Trial(mixture, total[:, 3:], total[:, 1].astype(int), total[:, 2].sum() / total[:, 1].sum())
+        for mixture, total in zip(mixtures, totals, strict=True)
+    ]
 
 
-def _table(
-    spark: SparkSession, mixture: Mixture, sizes: np.ndarray, log_density: float
-) -> DataFrame:
+def _table(spark: SparkSession, trial: Trial) -> DataFrame:
+    mixture, sizes, log_density = trial.mixture, trial.sizes, trial.log_density
     columns = (
         range(len(sizes)),
         mixture.weight,

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from geoseason.operators.evaluation import silhouette
+from geoseason import limits
+from geoseason.operators import medians
+from geoseason.operators.evaluation import separation, silhouette
 from geoseason.operators.medians import cluster_medians
 from geoseason.operators.profiles import distinct_counts, outliers
 from geoseason.plans import features, profiles, tuning
@@ -77,6 +79,30 @@ def test_a_lone_photo_or_lone_cluster_has_no_silhouette(table, photos, expected)
     assert dict(silhouette(table(photos, MEMBERS)).drop("n").collect()) == expected
 
 
+def test_hundreds_of_clusters_are_scored_against_each_other_in_pieces(table, monkeypatch):
+    monkeypatch.setattr(limits, "RIVALS_AT_ONCE", 250)
+    chance = np.random.default_rng(0)
+    groups = chance.uniform(1, 60, (300, 1, 2)) + chance.normal(0, 0.3, (300, 3, 2))
+    points, labels = groups.reshape(-1, 2), np.repeat(range(300), 3)
+    members = table([(int(key), *at) for key, at in zip(labels, points.tolist())], MEMBERS)
+    scores = dict(silhouette(members).drop("n").collect())
+    assert scores == pytest.approx(brute_force.silhouettes(points, labels), abs=0.06)
+
+    middles = groups.mean(axis=1)
+    scatter = np.array([brute_force.metres(group, [group.mean(axis=0)]).mean() for group in groups])
+    apart = brute_force.metres(middles, middles) + np.diag([np.inf] * 300)
+    ratios = (scatter[:, None] + scatter) / apart
+    rows = sorted(separation(members).collect())
+    assert [row.rival_id for row in rows] == list(ratios.argmax(axis=1))
+    assert rows[0].davies_bouldin == pytest.approx(ratios.max(axis=1).mean())
+
+
+def test_a_median_that_does_not_settle_is_never_returned(table, monkeypatch):
+    monkeypatch.setattr(medians, "TOLERANCE", -0.5)
+    with pytest.raises(RuntimeError, match="do not settle"):
+        cluster_medians(table([(1, 1.0, 1.0), (1, 2.0, 1.0), (1, 1.0, 3.0)], MEMBERS))
+
+
 def test_medians(data, members):
     rows = profiles.cluster_medians(data.spark, data.data_dir).collect()
     assert {row.cluster_id: row.n for row in rows} == dict(members.cluster_id.value_counts())
