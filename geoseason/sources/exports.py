@@ -1,17 +1,23 @@
 """Export files: unquoted text lines of `id, latitude, longitude, capture time`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoseason import limits
-from geoseason.sources.scratch import materialise_counted
+from geoseason.sources.scratch import materialise, materialise_counted
 
 SPLIT = ["file_id", "split_start"]
-FEWEST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-SPLITS_CHANGED = "The spark.sql.files settings changed after the lines were counted; read again."
 
 
-def read_export_lines(spark: SparkSession, path: str, *, header: bool = True) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession,
+    path: str,
+    *,
+    header: bool = True,
+    condense: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """Read a text file, a glob or a folder of text files as one row per line.
 
     Columns: `line`, any `name=value` folders, `path`, `file_id` (a hash of the path),
@@ -19,10 +25,10 @@ def read_export_lines(spark: SparkSession, path: str, *, header: bool = True) ->
     order mark that opens a file is dropped. Line 1 is taken for a header when lines are cleaned,
     so files without a `header` are numbered from 2.
 
-    Large files are read in splits by many tasks. A first scan counts the lines of every split,
-    which tells each split the number it starts at, so no file is ever sorted or held by one task.
+    The text is scanned once, in splits, into a scratch table. The sizes of the splits then tell
+    each the number it starts at, so no file is ever sorted or held by one task. `condense` may
+    replace `line` by what is needed of it before it is stored; it must keep every row.
     """
-    _fix_split_size(spark)
     text = spark.read.schema("line string").text(str(path))
     lines = text.select(
         "*",
@@ -30,32 +36,21 @@ def read_export_lines(spark: SparkSession, path: str, *, header: bool = True) ->
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        # Straight after a file scan, the same line always gets the same number.
+        # Straight after a file scan, this rises by one from each line of a split to the next.
         F.monotonically_increasing_id().alias("serial"),
     )
-    as_counted = F.col("serial").between(F.col("first"), F.col("last"))
-    line_no = F.when(as_counted, F.col("serial") + F.col("offset") + (0 if header else 1))
+    stored = materialise(condense(lines).select(lines.columns))
     return (
-        lines.join(_counted_splits(lines), SPLIT, "left")
-        .withColumn("line_no", line_no.otherwise(F.raise_error(SPLITS_CHANGED)))
-        .drop("split_start", "serial", "first", "last", "offset")
+        stored.join(_offsets(stored), SPLIT)
+        .withColumn("line_no", F.col("serial") + F.col("offset") + (0 if header else 1))
+        .drop("split_start", "serial", "offset")
     )
 
 
-def _fix_split_size(spark: SparkSession) -> None:
-    """Make every scan cut the files alike.
-
-    Unless the session says otherwise, splits follow the number of cores, which changes whenever an
-    executor comes or goes.
-    """
-    if spark.conf.get(FEWEST_SPLITS_SETTING, None) is None:
-        spark.conf.set(FEWEST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-
-
-def _counted_splits(lines: DataFrame) -> DataFrame:
-    """Per split, its `first` and `last` serial, and the `offset` that makes them line numbers."""
-    splits = lines.groupBy(SPLIT).agg(F.min("serial").alias("first"), F.max("serial").alias("last"))
-    in_file_order = Window.partitionBy("file_id").orderBy("split_start")
-    last_line_no = F.sum(F.col("last") - F.col("first") + 1).over(in_file_order)
-    splits, count = materialise_counted(splits.withColumn("offset", last_line_no - F.col("last")))
-    return F.broadcast(splits) if count <= limits.BROADCAST_SPLITS else splits
+def _offsets(lines: DataFrame) -> DataFrame:
+    """Per split, the `offset` that turns its serials into line numbers."""
+    splits = lines.groupBy(SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+    offset = (last_line_no - F.col("last")).alias("offset")
+    offsets, count = materialise_counted(splits.select(*SPLIT, offset))
+    return F.broadcast(offsets) if count <= limits.BROADCAST_SPLITS else offsets

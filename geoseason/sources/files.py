@@ -1,6 +1,7 @@
 """Small files on any file system that the session can reach, through its Hadoop settings."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -44,12 +45,25 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create or overwrite this file. A folder of that name is an error and stays intact."""
+        self.write_pieces([text])
+
+    def write_pieces(self, pieces: Iterable[str]) -> None:
+        """`write_text` for a text that comes in pieces."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            for piece in pieces:
+                stream.write(bytearray(piece.encode()))
         finally:
             stream.close()
 
+    def move_onto(self, target: "SharedPath") -> None:
+        """Give this file another name on its file system, in place of any file of that name."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(self._path, target._path, options)
+
 
 class TemporaryFolder(SharedPath):
     """A new, uniquely named folder that is removed by `discard` or when the application ends.

@@ -5,11 +5,19 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from geoseason import cli
+from geoseason import cli, limits
 from geoseason.operators import cleaning
+from geoseason.operators.scaling import place_and_season
 from geoseason.plans.fitting_sql import BY_SEASON
-from geoseason.plans.hotspots import Settings, export_assignments, find_hotspots
+from geoseason.plans.hotspots import (
+    Settings,
+    compare_with_legacy,
+    export_assignments,
+    find_hotspots,
+)
 from geoseason.plans.inputs_sql import DATED_LINES, encoded, scaled, unscaled
+from geoseason.sources import exports as export_reader
+from geoseason.sources.scratch import materialise
 from geoseason.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
@@ -21,15 +29,27 @@ def places(spark, small_dir) -> np.ndarray:
     return np.array(photos.select("latitude", "longitude").collect())
 
 
+@pytest.fixture(scope="module")
+def dated(spark, small_dir) -> np.ndarray:
+    photos = cleaning.photos_3d(read_table(spark, small_dir, "photo_lines"))
+    return np.array(place_and_season(photos).collect())
+
+
+def on_scale_of(photos: np.ndarray, rows) -> np.ndarray:
+    low, high = np.r_[photos.min(axis=0)[:2], 0], np.r_[photos.max(axis=0)[:2], 100]
+    return 100 * (np.array(rows) - low) / (high - low)
+
+
 def fields_of(path: Path) -> list[list[str]]:
     return [line.split(",") for line in path.read_text().splitlines()]
 
 
-def test_hotspots_by_place_follow_from_their_starts(spark, exports, places, tmp_path):
-    report = sorted(find_hotspots(spark, exports, tmp_path / "out", Settings(mode="2d")).collect())
+@pytest.mark.parametrize("k", [16, 300])
+def test_hotspots_by_place_follow_from_their_starts(spark, exports, places, tmp_path, k):
+    report = sorted(find_hotspots(spark, exports, tmp_path / "out", Settings("2d", k)).collect())
     start = {row.cluster_id: (row.start_latitude, row.start_longitude) for row in report}
-    assert list(start) == list(range(16))
-    assert len(set(start.values()) & set(map(tuple, places))) == 16
+    assert list(start) == list(range(k))
+    assert len(set(start.values()) & set(map(tuple, places))) == k
     centres, sizes, steps = brute_force.kmeans(places, start)
     expected = [
         (key, *start[key], *centres.get(key, (None, None)), sizes.get(key, 0), steps, len(places))
@@ -54,6 +74,72 @@ def test_seasonal_hotspots_follow_from_their_starts(spark, small_dir, exports, t
     assert fields_of(tmp_path / "out") == lines
 
 
+def test_many_seasonal_hotspots_match_brute_force(spark, exports, dated, tmp_path, monkeypatch):
+    monkeypatch.setattr(limits, "LINES_AT_ONCE", 100)
+    settings = Settings(k=300, photos_per_centre=8)
+    report = sorted(find_hotspots(spark, exports, tmp_path / "out", settings).collect())
+    assert len({row[1:3] for row in report}) == len(report) == -(-len(dated) // 8) > 300
+    start = dict(enumerate(on_scale_of(dated, [row[1:4] for row in report])))
+    centres, ids, steps = brute_force.seasonal_kmeans(on_scale_of(dated, dated), start)
+    survivors = [row for row in report if row.n]
+    assert [row.n for row in report] == list(np.bincount(ids, minlength=len(report)))
+    assert np.allclose(on_scale_of(dated, [row[4:7] for row in survivors]), list(centres.values()))
+    assert {row.iterations for row in report} == {steps}
+    lines = [[str(row.latitude), str(row.longitude), row.season_label] for row in survivors]
+    assert fields_of(tmp_path / "out") == lines
+
+
+def test_the_legacy_and_corrected_fits_are_compared_from_the_same_starts(spark, exports, dated):
+    report = sorted(compare_with_legacy(spark, exports).collect())
+    starts, points = np.array([row[2:5] for row in report[:16]]), on_scale_of(dated, dated)
+    assert [row[1:5] for row in report[:16]] == [row[1:5] for row in report[16:]]
+    start = dict(enumerate(on_scale_of(dated, starts)))
+    centres, ids, steps = brute_force.seasonal_kmeans(points, start)
+    bands = np.abs(dated[:, :1] - starts[:, 0]).argmin(axis=1)
+    for row in report:
+        own = (bands if row.fit == "legacy" else ids) == row.cluster_id
+        shared = own & (bands == ids)
+        assert (row.n, row.n_shared, row.total) == (own.sum(), shared.sum(), len(dated))
+        assert row.iterations == (1 if row.fit == "legacy" else steps)
+        if row.n:
+            end = points[own].mean(axis=0) if row.fit == "legacy" else centres[row.cluster_id]
+            assert np.allclose(on_scale_of(dated, row[5:8]), end)
+            assert row.cost == pytest.approx(brute_force.scaled_gaps(points[own], [end]).sum())
+
+
+def test_a_legacy_run_reports_the_seasons_of_its_random_starts(spark, exports, dated, tmp_path):
+    report = find_hotspots(spark, exports, tmp_path / "out", Settings(compat=True)).collect()
+    assert len(report) == 16 and {row.start_season for row in report} <= set(dated[:, 2])
+
+
+def test_compatibility_by_place_keeps_strays_and_pairs_centres_in_order(spark, table, tmp_path):
+    # Made-up lines. Dropping the southern centre shifts the pairing, which costs a second step.
+    (tmp_path / "in.csv").write_text("header\na,60,25\nb,999,25\n")
+    starts = table([(0, 10.0, 10.0), (1, 60.0, 25.0), (2, 999.0, 25.0)], SCHEMAS["centres_2d"])
+    job = (spark, tmp_path / "in.csv", tmp_path / "out")
+    assert find_hotspots(*job, Settings("2d"), starts).first()[-2:] == (1, 1)
+    assert find_hotspots(*job, Settings("2d", compat=True), starts).first()[-2:] == (2, 2)
+    assert fields_of(tmp_path / "out") == [["60.0", "25.0"], ["999.0", "25.0"]]
+
+
+@pytest.mark.parametrize("job", [find_hotspots, export_assignments])
+@pytest.mark.parametrize("settings", [Settings(), Settings("2d"), Settings(compat=True)])
+def test_the_text_is_scanned_once_and_a_blank_first_line_is_its_header(
+    spark, tmp_path, monkeypatch, job, settings
+):
+    def store_and_wipe(lines):
+        stored = materialise(lines)
+        source.write_text("")
+        return stored
+
+    source, before = tmp_path / "in.csv", dict(spark.conf.getAll)
+    source.write_text("\nid,1,2,2017:03:07 04:05:09\n")
+    monkeypatch.setattr(export_reader, "materialise", store_and_wipe)
+    result = job(spark, source, tmp_path / "out", settings)
+    assert (result if job is find_hotspots else result.points()).count() == 1
+    assert spark.conf.getAll == before
+
+
 def test_compatibility_mode_takes_one_step_by_latitude_alone(spark, table, tmp_path):
     # Made-up lines: two photos around New Year on different continents, and one off the map.
     lines = [
@@ -82,12 +168,18 @@ def test_a_file_without_a_header_can_keep_its_first_line(spark, tmp_path):
     assert fields_of(tmp_path / "out") == [["1.0", "2.0", "7 March 04:05:09"]]
 
 
-def test_a_rerun_replaces_exported_points_and_centres_together(spark, exports, places, tmp_path):
-    for k in (5, 2):
-        export = export_assignments(spark, exports, tmp_path, Settings(mode="2d", k=k))
-    points, centres = np.array(export.points().collect()), np.array(export.centres().collect())
+def test_a_rerun_replaces_the_exported_files_and_no_others(spark, exports, places, tmp_path):
+    export_assignments(spark, exports, tmp_path, Settings(mode="2d", k=5))
+    (tmp_path / "notes.txt").write_text("kept")
+    # Made up: the last part of an earlier, larger export.
+    (tmp_path / "points/part-00999.csv").write_text("id,lat,lon\n4,1.0,2.0\n")
+    export_assignments(spark, exports, tmp_path, Settings(mode="2d", k=2))
+
+    parts = [fields_of(part) for part in tmp_path.glob("points/[!.]*")]
+    header, *centres = fields_of(tmp_path / "centres.csv")
+    assert header == ["lat", "lon"] and all(part[0] == ["id", "lat", "lon"] for part in parts)
+    points = np.array([row for part in parts for row in part[1:]], float)
+    centres = np.array(centres, float)
     assert sorted(points[:, 1:].tolist()) == sorted(places.tolist()) and len(centres) == 2
     assert (points[:, 0] == brute_force.metres(points[:, 1:], centres).argmin(axis=1)).all()
-    folder = Path(export.current_folder())
-    assert fields_of(folder / "centres.csv")[0] == ["lat", "lon"]
-    assert all(fields_of(part)[0] == ["id", "lat", "lon"] for part in folder.glob("points/*.csv"))
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {"points", "centres.csv", "notes.txt"}
