@@ -6,7 +6,6 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoseason import limits
 from geoseason.operators.nearest import collect_centres
 from geoseason.operators.spaces import FLAT_MAP, SEASONAL
 from geoseason.plans import hotspots, maintenance
@@ -20,6 +19,8 @@ from geoseason.streaming.ingest import CleanAndAssign, DistinctPhotos
 from geoseason.streaming.totals import CurrentCentres, DailyCounts
 
 EXPORTS = "export files: a text file, a glob or a folder"
+ARCHIVE = "the folder of the archive"
+SHOWN_CENTRES = 256
 CENTRES_FILE = "the file of centres to overwrite"
 # Each stream's job, the table whose rows it follows, and whether it needs centres.
 STREAMS = {
@@ -67,9 +68,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command("intake", _intake, exports=EXPORTS, folder="the folder of the two stored tables")
 
-    merge = add_command("merge", _merge, exports=EXPORTS, folder="the folder of the archive")
+    merge = add_command("merge", _merge, exports=EXPORTS, folder=ARCHIVE)
     merge.add_argument("--photos", help="a Parquet table of photos to start a new archive from")
 
+    refresh = add_command(
+        "refresh", _refresh, exports=EXPORTS, folder=ARCHIVE, output="the folder to publish in"
+    )
+    refresh.add_argument("--model", required=True, help="the saved model to bring up to date")
+
     stream = add_command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing", help="the folder that Parquet files land in")
@@ -88,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_fit_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--k", type=int, default=Settings.k, help="the number of start centres")
+    parser.add_argument("--photos-per-centre", type=int, help="draw more starts from more photos")
     parser.add_argument("--threshold", type=float, help="metres in 2d, scaled units in 3d")
     parser.add_argument("--max-steps", type=int, default=Settings.max_steps, help="the step limit")
     parser.add_argument("--seed", type=int, default=Settings.seed, help="fixes the random starts")
@@ -112,12 +119,12 @@ def _fit_arguments(
 def _find_hotspots(options: argparse.Namespace) -> None:
     """Cluster export files and write the centres."""
     report = hotspots.find_hotspots(*_fit_arguments(options))
-    report.orderBy("cluster_id").show(limits.INLINE_CENTRES, truncate=False)
+    report.orderBy("cluster_id").show(SHOWN_CENTRES, truncate=False)
 
 
 def _export(options: argparse.Namespace) -> None:
     """Cluster export files by place, and export every photo with its cluster."""
-    print(hotspots.export_assignments(*_fit_arguments(options)).current_folder())
+    hotspots.export_assignments(*_fit_arguments(options))
 
 
 def _resume(options: argparse.Namespace) -> None:
@@ -126,7 +133,7 @@ def _resume(options: argparse.Namespace) -> None:
     lines = read_export_lines(spark, options.exports)
     start = collect_centres(spark.read.parquet(options.centres), SEASONAL)
     model = maintenance.fit_resumably(lines, start, options.state, options.output)
-    model.centres(spark).show(limits.INLINE_CENTRES, truncate=False)
+    model.centres(spark).show(SHOWN_CENTRES, truncate=False)
 
 
 def _score(options: argparse.Namespace) -> None:
@@ -150,7 +157,17 @@ def _merge(options: argparse.Namespace) -> None:
     if options.photos:
         archive.create(spark.read.parquet(options.photos))
     archive.merge(read_export_lines(spark, options.exports))
-    archive.table.read().groupBy("action").count().show()
+    archive.read().groupBy("action").count().show()
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Merge export files into an archive, refit a saved model on it and publish the hotspots."""
+    spark = _session()
+    archive = maintenance.Archive(spark, options.folder)
+    lines = read_export_lines(spark, options.exports)
+    output = maintenance.Publication(spark, options.output)
+    report = maintenance.refresh(archive, lines, options.model, output)
+    report.orderBy("cluster_id").show(SHOWN_CENTRES, truncate=False)
 
 
 def _stream(options: argparse.Namespace) -> None:

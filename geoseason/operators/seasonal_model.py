@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from geoseason.operators.kmeans import Fit, KMeans
-from geoseason.operators.nearest import nearest_by_season
+from geoseason.operators.nearest import collect_centres, nearest_by_season
 from geoseason.operators.scaling import Bounds
 from geoseason.operators.spaces import SEASONAL, Centres
 from geoseason.sources.files import SharedPath
@@ -43,6 +43,13 @@ class SeasonalModel:
         }
         return cls(Bounds(**record["bounds"]), Fit(**fit | by_id))
 
+    def refit(self, photos: DataFrame, kmeans: KMeans = SEASONAL_KMEANS) -> "SeasonalModel":
+        """Fit dated photos on their own scale, from these centres carried over through degrees."""
+        bounds = Bounds.of(photos)
+        start = collect_centres(bounds.scale(self.centres(photos.sparkSession)), SEASONAL)
+        with kmeans.prepared(bounds.encode(photos)) as points:
+            return SeasonalModel(bounds, kmeans.fit(points, start))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's latest model."""
         Journal(SharedPath(spark, folder)).write(asdict(self))

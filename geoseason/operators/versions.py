@@ -23,16 +23,9 @@ def current_versions(photos: DataFrame, order: Sequence[str]) -> DataFrame:
     return newest.select("photo_id", *(f"version.{name}" for name in VALUES))
 
 
-def merge(archive: DataFrame, updates: DataFrame) -> DataFrame:
-    """Lay updates over an archive, both with one row per id, and add the `action` taken."""
-    old, new = F.col("old"), F.col("new")
-    both = archive.select("photo_id", F.struct(*VALUES).alias("old")).join(
-        updates.select("photo_id", F.struct(*VALUES).alias("new")), "photo_id", "full"
-    )
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull() | old.eqNullSafe(new), "unchanged")
-        .otherwise("updated")
-    )
-    merged = both.withColumns({"current": F.coalesce(new, old), "action": action})
-    return merged.select("photo_id", "current.*", "action")
+def changes(archive: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that change an archive, with their `action`. Both have one row per id."""
+    known, old = archive.select("photo_id", F.struct(*VALUES).alias("old")), F.col("old")
+    changed = updates.join(known, "photo_id", "left").where(~old.eqNullSafe(F.struct(*VALUES)))
+    action = F.when(old.isNull(), "inserted").otherwise("updated")
+    return changed.select("photo_id", *VALUES, action.alias("action"))

@@ -14,9 +14,9 @@ from geoseason.operators.seasonal_model import SEASONAL_KMEANS, SeasonalModel
 from geoseason.operators.spaces import Centres
 from geoseason.plans.inputs import Inputs
 from geoseason.sources.results import write_centres
-from geoseason.sources.scratch import cached, scratch_path
+from geoseason.sources.scratch import cached, materialise, scratch_path, scratch_scope
 from geoseason.sources.stored_table import StoredTable
-from geoseason.sources.tables import LINE_KEY, LINE_KEY_DDL, PHOTO_DDL
+from geoseason.sources.tables import LINE_KEY, LINE_KEY_DDL, PHOTO, PHOTO_DDL
 
 
 def fit_resumably(
@@ -47,29 +47,95 @@ def fit_resumably(
 
 def score_lines(lines: DataFrame, model_folder: str, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """Each dated photo's line, by its `key` columns, with its hotspot in a saved model."""
-    model = SeasonalModel.load(lines.sparkSession, model_folder)
-    if model is None:
-        raise FileNotFoundError(f"No saved model in {model_folder}.")
-    scored = model.score(cleaning.photos_3d(lines))
+    scored = _saved_model(lines.sparkSession, model_folder).score(cleaning.photos_3d(lines))
     return scored.select(*key, "photo_id", "cluster_id", "distance", "outside_bounds")
 
 
+def _saved_model(spark: SparkSession, folder: str) -> SeasonalModel:
+    if (model := SeasonalModel.load(spark, folder)) is None:
+        raise FileNotFoundError(f"No saved model in {folder}.")
+    return model
+
+
 class Archive:
-    """A stored table with the current version of each photo, and what the last merge did to it."""
+    """A stored table with the current version of each photo.
+
+    A merge reads only the buckets of the ids that it brings, and writes only the rows it changes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, f"{PHOTO_DDL}, action string", ["photo_id"])
+        ddl = f"{PHOTO_DDL}, action string, version bigint"
+        self.table = StoredTable(spark, folder, ddl, ["photo_id"], bucket_by="photo_id")
 
     def create(self, photos: DataFrame) -> None:
         """Fill the archive from typed photos of any quality, unless it exists."""
-        if not self.table.exists():
+        if self.table.version() is None:
             current = versions.current_versions(cleaning.located(photos), versions.ARCHIVE_ORDER)
-            self.table.replace(current.withColumn("action", F.lit("inserted")))
+            self._store(current.withColumn("action", F.lit("inserted")))
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the valid photos of some export lines. A merge that was stopped can be rerun."""
         updates = versions.current_versions(cleaning.placed_photos(lines), versions.DELIVERY_ORDER)
-        self.table.replace(versions.merge(self.table.read(), updates))
+        with scratch_scope(lines.sparkSession):
+            updates = materialise(updates)
+            known = self.table.read(matching=updates.select("photo_id"))
+            self._store(versions.changes(known, updates))
+
+    def read(self) -> DataFrame:
+        """Every current photo, with the `action` that the last merge took on it."""
+        just_changed = F.col("version") == F.lit(self.table.version())
+        action = F.when(just_changed, F.col("action")).otherwise("unchanged")
+        return self.table.read().select(*PHOTO, action.alias("action"))
+
+    def _store(self, changes: DataFrame) -> None:
+        version = (self.table.version() or 0) + 1
+        self.table.upsert(changes.withColumn("version", F.lit(version).cast("long")), version)
+
+
+class Publication:
+    """What a refresh publishes: a file of centres, and each photo's hotspot before and after."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        ddl = f"{PHOTO_DDL}, old_cluster_id bigint, cluster_id bigint"
+        self.members = StoredTable(spark, f"{folder}/members", ddl)
+        self.centres_path = f"{folder}/hotspots.csv"
+
+    def turnover(self) -> DataFrame:
+        """Per hotspot, the photos that it had (`n_before`), has (`n`) and kept (`n_stayed`)."""
+        moves = self.members.read().groupBy("old_cluster_id", "cluster_id").count()
+        stayed = "if(old_cluster_id = cluster_id, count, 0L)"
+        left, joined = "old_cluster_id, count, 0L, 0L", f"cluster_id, 0L, count, {stayed}"
+        counts = ("n_before", "n", "n_stayed")
+        ends = moves.selectExpr(f"stack(2, {left}, {joined})").toDF("cluster_id", *counts)
+        return ends.groupBy("cluster_id").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def refresh(
+    archive: Archive, lines: DataFrame, model_folder: str, output: Publication
+) -> DataFrame:
+    """Merge export lines into the archive, refit the saved seasonal model on it, and publish.
+
+    The new model is saved last, so a refresh that is stopped leaves the old one in use and can be
+    rerun. Without dated photos the old one stays too. Returns a row per old centre: where it is
+    now (null if it was dropped), its `turnover`, and the `iterations` and `converged` of the fit.
+    """
+    spark = lines.sparkSession
+    old = _saved_model(spark, model_folder)
+    archive.merge(lines)
+    with scratch_scope(spark):
+        photos = materialise(cleaning.dated(archive.read()).select(*PHOTO))
+        new = old.refit(photos)
+        before = old.score(photos).select(*PHOTO, F.col("cluster_id").alias("old_cluster_id"))
+        output.members.replace(new.score(before))
+    write_centres(new.centres(spark), output.centres_path)
+    if new.fit.centres:
+        new.save(spark, model_folder)
+
+    positions = new.centres(spark).select("cluster_id", *PLACE, "season", "season_label")
+    ids = old.centres(spark).select("cluster_id").where(F.lit(bool(new.fit.centres)))
+    report = ids.join(positions, "cluster_id", "left").join(output.turnover(), "cluster_id", "left")
+    outcome = {"iterations": F.lit(new.fit.iterations), "converged": F.lit(new.fit.converged)}
+    return report.fillna(0, ["n_before", "n", "n_stayed"]).withColumns(outcome)
 
 
 class Intake:
@@ -110,7 +176,16 @@ def merge_photo_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data, archive = Inputs(spark, data_dir), Archive(spark, scratch_path(spark, "archive"))
     archive.create(data.table("photos"))
     archive.merge(data.lines())
-    return archive.table.read()
+    return archive.read()
+
+
+def refresh_hotspots_3d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the archive's saved seasonal hotspots after a merge, and count who changed hotspot."""
+    data, folder = Inputs(spark, data_dir), scratch_path(spark, "refresh")
+    SeasonalModel.train(data.dated_photos(), data.centres_3d()).save(spark, f"{folder}/model")
+    archive = Archive(spark, f"{folder}/archive")
+    archive.create(data.table("photos"))
+    return refresh(archive, data.lines(), f"{folder}/model", Publication(spark, f"{folder}/output"))
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:

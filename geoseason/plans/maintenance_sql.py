@@ -52,6 +52,30 @@ MERGE_PHOTO_UPDATES = f"""
     FROM archive ANTI JOIN updates USING (photo_id)
 """
 
+_CARRIED = scaled(
+    f"SELECT cluster_id, latitude, longitude, season FROM ({unscaled('FROM old', DATED_PHOTOS)})",
+    "FROM merged",
+)
+_ON_OLD_SCALE = f"SELECT *, {SEASON} AS season FROM ({scaled('FROM merged', DATED_PHOTOS)})"
+
+REFRESH_HOTSPOTS_3D = f"""
+    WITH merged AS MATERIALIZED (FROM ({MERGE_PHOTO_UPDATES}) WHERE taken_at IS NOT NULL),
+    old AS MATERIALIZED ({KMEANS_3D}),
+    new AS MATERIALIZED ({BY_SEASON.fit(encoded("FROM merged"), _CARRIED)}),
+    moves AS MATERIALIZED (
+        SELECT a.cluster_id AS was, b.cluster_id AS now
+        FROM ({nearest(_ON_OLD_SCALE, "FROM old", scaled_units("p", "c"))}) a
+        JOIN ({nearest(encoded("FROM merged"), "FROM new", scaled_units("p", "c"))}) b
+            USING (photo_id)
+    )
+    SELECT cluster_id, latitude, longitude, c.season, {label("c.season")} AS season_label,
+        (SELECT count(*) FROM moves WHERE was = old.cluster_id) AS n_before,
+        (SELECT count(*) FROM moves WHERE now = old.cluster_id) AS n,
+        (SELECT count(*) FROM moves WHERE was = now AND now = old.cluster_id) AS n_stayed, outcome.*
+    FROM old LEFT JOIN ({unscaled("FROM new", "FROM merged")}) c USING (cluster_id),
+        (SELECT DISTINCT iterations, converged FROM new) outcome
+"""
+
 QUARANTINE_LINES = f"""
     SELECT file_id, line_no, line,
         CASE WHEN line_no = 1 THEN 'header'

@@ -22,9 +22,11 @@ class Journal:
 
     def write(self, record: dict, number: int | None = None) -> None:
         """Store a record under the next number, or replace an earlier attempt at a given one."""
-        if number is None:
-            number = max(self._numbers(), default=-1) + 1
-        self._file(number).write_text(json.dumps(record))
+        self._file(self.next_number() if number is None else number).write_text(json.dumps(record))
+
+    def next_number(self) -> int:
+        """A number above those of all records, complete or not."""
+        return max(self._numbers(), default=-1) + 1
 
     def latest(self, before: int | None = None) -> dict | None:
         """The complete record with the highest number, or the highest under `before`."""

@@ -1,10 +1,11 @@
 """A Parquet table that changes all at once or not at all."""
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +14,12 @@ from geoseason.sources.files import SharedPath
 from geoseason.sources.journal import Journal
 from geoseason.sources.tables import small_table
 
-# An upsert that would make more folders than this merges them into one.
+# An upsert merges the buckets that would lie in more folders than this.
 MAX_LAYERS = 16
 
+# The folders of a version, oldest first, each with the buckets of it that are in use.
+Layers = dict[str, list[int]]
+
 
 class StoredTable:
     """Folders of Parquet files, and a journal that lists the folders of each version.
@@ -24,18 +28,29 @@ class StoredTable:
     is stopped leaves the earlier version intact. A change can be given a `version`, such as a
     stream's batch number: repeating it then replaces it instead of applying it twice.
 
+    With `bucket_by`, one of the key columns, rows are partitioned by its hash, and a lookup or an
+    upsert touches only the buckets of its own rows. Like a stream's state, a table keeps as many
+    buckets as there were shuffle partitions when it was first written.
+
     There is one writer at a time. Old folders are never removed here; see `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str] = ()):
-        self.spark, self.ddl, self.keys = spark, ddl, list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        keys: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ):
+        self.spark, self.ddl, self.keys, self.bucket_by = spark, ddl, list(keys), bucket_by
         self.columns = StructType.fromDDL(ddl).names
         self._root = SharedPath(spark, path)
         self._journal = Journal(self._root / "_versions")
 
-    def exists(self) -> bool:
-        """Whether any version was completed."""
-        return self._journal.latest() is not None
+    def version(self) -> int | None:
+        """The number of the latest complete version, if there is one."""
+        return (self._journal.latest() or {}).get("version")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version.
@@ -43,55 +58,90 @@ class StoredTable:
         `matching` holds some of the key columns, and narrows the table before it is shuffled. It
         goes by their hash, so that long keys cost nothing; very rarely, another row passes too.
         """
-        paths = [f"{self._root}/{folder}" for folder in self._folders(before)]
-        if not paths:
-            return small_table(self.spark, [], self.ddl)
-        if self.keys and len(paths) > 1:
-            return self._merged([self._scan(path) for path in paths], matching)
-        return self._narrowed(self._scan(*paths), matching)
+        layers = self._layers(before)
+        if matching is None or not layers:
+            return self._newest(self._scan(layers), layers)
+        touched = dict(matching.groupBy(self._bucket()).count().collect())
+        layers, key = _only(layers, touched), F.xxhash64(*matching.columns).alias("key_hash")
+        rows, wanted = self._scan(layers).select("*", key), matching.select(key)
+        narrowed = lookup_join(rows, wanted, ["key_hash"], "left_semi", sum(touched.values()))
+        return self._newest(narrowed, layers)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these the table's only rows."""
-        self._commit([], rows, version)
+        self._commit(self._write(rows), version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows to a table without keys."""
-        self._commit(self._folders(version), rows, version)
+        self._commit(self._layers(version) | self._write(rows), version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert rows with distinct keys, each replacing any stored row with its key."""
-        folders = self._folders(version)
-        if len(folders) < MAX_LAYERS:
-            self._commit(folders, rows, version)
-        else:
-            self.replace(self._merged([self.read(version), rows.select(self.columns)]), version)
+        layers = self._layers(version) | self._write(rows)
+        depths = _depths(layers)
+        if crowded := {bucket for bucket, depth in depths.items() if depth > MAX_LAYERS}:
+            merged = self._newest(self._scan(_only(layers, crowded)), layers)
+            layers = _only(layers, depths.keys() - crowded) | self._write(merged)
+        self._commit(layers, version)
 
     def unused_folders(self) -> list[str]:
         """The paths that the current version does not need, for a retention job to clear."""
-        used = self._folders()
-        return [f"{self._root}/{name}" for name in self._root.names() if name not in used]
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        return (self._journal.latest(before) or {"folders": []})["folders"]
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(*paths)
-
-    def _narrowed(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-        if matching is None:
-            return rows
-        key = F.xxhash64(*matching.columns).alias("key_hash")
-        kept = lookup_join(rows.select("*", key), matching.select(key), ["key_hash"], "left_semi")
-        return kept.drop("key_hash")
-
-    def _merged(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
-        numbered = (rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(layers))
-        rows = self._narrowed(reduce(DataFrame.union, numbered), matching)
-        values = (name for name in self.columns if name not in self.keys)
-        newest = (F.max_by(name, "layer").alias(name) for name in values)
-        return rows.groupBy(self.keys).agg(*newest).select(self.columns)
-
-    def _commit(self, kept: list[str], rows: DataFrame, version: int | None) -> None:
+        used = self._layers()
+        names = [name for name in self._root.names() if name not in used]
+        for name, buckets in used.items():
+            names += [f"{name}/bucket={n}" for n in set(self._buckets_in(name)).difference(buckets)]
+        return [f"{self._root}/{name}" for name in names]
+
+    def _layers(self, before: int | None = None) -> Layers:
+        return (self._journal.latest(before) or {"layers": {}})["layers"]
+
+    def _bucket_count(self) -> int:
+        if record := self._journal.latest():
+            return record["buckets"]
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.bucket_by else 1
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by or F.lit(0)), F.lit(self._bucket_count()))
+
+    def _buckets_in(self, folder: str) -> list[int]:
+        return [int(name.removeprefix("bucket=")) for name in (self._root / folder).names()]
+
+    def _scan(self, layers: Layers) -> DataFrame:
+        """The stored rows with the number of their `layer`; without keys, all are one layer."""
+        root = str(self._root)
+        groups = [[f"{root}/{name}/bucket={n}" for n in used] for name, used in layers.items()]
+        if groups and not self.keys:
+            groups = [[path for paths in groups for path in paths]]
+        scans = [self.spark.read.schema(self.ddl).parquet(*paths) for paths in groups]
+        scans = scans or [small_table(self.spark, [], self.ddl)]
+        numbered = (rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(scans))
+        return reduce(DataFrame.union, numbered)
+
+    def _newest(self, rows: DataFrame, layers: Layers) -> DataFrame:
+        if self.keys and max(_depths(layers).values(), default=0) > 1:
+            values = (name for name in self.columns if name not in self.keys)
+            rows = rows.groupBy(self.keys).agg(*(F.max_by(c, "layer").alias(c) for c in values))
+        return rows.select(self.columns)
+
+    def _write(self, rows: DataFrame) -> Layers:
         folder = f"rows-{uuid.uuid4().hex}"
-        rows.select(self.columns).write.parquet(f"{self._root}/{folder}")
-        self._journal.write({"folders": [*kept, folder]}, version)
+        bucketed = rows.select(*self.columns, self._bucket().alias("bucket"))
+        if self.bucket_by:
+            bucketed = bucketed.hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self._root}/{folder}")
+        return {folder: buckets} if (buckets := self._buckets_in(folder)) else {}
+
+    def _commit(self, layers: Layers, version: int | None) -> None:
+        version = self._journal.next_number() if version is None else version
+        record = {"version": version, "buckets": self._bucket_count(), "layers": layers}
+        self._journal.write(record, version)
+
+
+def _depths(layers: Layers) -> Counter:
+    """In how many folders each bucket lies."""
+    return Counter(bucket for buckets in layers.values() for bucket in buckets)
+
+
+def _only(layers: Layers, wanted: Collection[int]) -> Layers:
+    kept = {name: [n for n in buckets if n in wanted] for name, buckets in layers.items()}
+    return {name: buckets for name, buckets in kept.items() if buckets}

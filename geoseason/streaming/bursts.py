@@ -35,7 +35,7 @@ class PlaceBursts(BatchwiseJob):
     ):
         super().__init__(spark, folder)
         self.gap_seconds, self.min_photos = gap_seconds, min_photos
-        self.runs = StoredTable(spark, f"{folder}/runs", RUNS_DDL, RUN_KEY)
+        self.runs = StoredTable(spark, f"{folder}/runs", RUNS_DDL, RUN_KEY, bucket_by="period")
         self._gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -51,14 +51,16 @@ class DailyCounts(BatchwiseJob):
 class CurrentCentres(BatchwiseJob):
     """Keep each hotspot's size and mean position, counting only each photo's newest version.
 
-    A batch looks up the stored versions of its own ids. Where it brings a newer one, the old
-    version is subtracted from its hotspot's totals and the new one is added.
+    A batch looks up the stored versions of its own ids, in their buckets alone. Where it brings a
+    newer one, the old version is subtracted from its hotspot's totals and the new one is added.
     """
 
     def __init__(self, spark: SparkSession, folder: str, centres: Centres):
         super().__init__(spark, folder)
         self.centres = centres
-        self.photos = StoredTable(spark, f"{folder}/photos", SCHEMAS["photos"], ["photo_id"])
+        self.photos = StoredTable(
+            spark, f"{folder}/photos", SCHEMAS["photos"], ["photo_id"], bucket_by="photo_id"
+        )
         self.totals = StoredTable(spark, f"{folder}/totals", TOTALS_DDL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

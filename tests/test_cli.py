@@ -44,6 +44,8 @@ def test_a_finished_fit_serves_as_a_model_for_scoring(spark, small_dir, exports,
     run(*score)
     inside = spark.read.parquet(str(tmp_path / "scores")).where("NOT outside_bounds")
     assert inside.count() == cleaning.photos_3d(Inputs(spark, small_dir).lines()).count()
+    run("refresh", exports, tmp_path / "archive", tmp_path / "new", "--model", tmp_path / "state")
+    assert (tmp_path / "new/hotspots.csv").read_text()
 
 
 def test_export_files_are_taken_in_and_merged(spark, small_dir, exports, tmp_path):
@@ -53,7 +55,7 @@ def test_export_files_are_taken_in_and_merged(spark, small_dir, exports, tmp_pat
     accepted, archive = Intake(spark, tmp_path / "intake"), Archive(spark, tmp_path / "archive")
     assert accepted.photos.read().count() == cleaning.photos_3d(lines).count()
     ids = cleaning.photos_2d(lines).select("photo_id").distinct()
-    assert archive.table.read().count() == ids.count()
+    assert archive.read().count() == ids.count()
 
 
 def test_a_stream_catches_up_and_leaves_the_session_as_it_was(spark, small_dir, tmp_path):

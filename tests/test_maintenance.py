@@ -5,8 +5,10 @@ import pytest
 
 from geoseason.operators import cleaning
 from geoseason.operators.seasonal_model import SeasonalModel
+from geoseason.plans import maintenance
 from geoseason.plans.inputs import Inputs
-from geoseason.plans.maintenance import Archive, Intake, fit_resumably
+from geoseason.plans.maintenance import Archive, Intake, Publication, fit_resumably, refresh
+from geoseason.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows
 
 
@@ -46,11 +48,43 @@ def test_merging_the_same_lines_again_changes_nothing(spark, small, tmp_path):
         archive = Archive(spark, tmp_path)
         archive.create(small.table("photos"))
         archive.merge(small.lines())
-        runs.append(archive.table.read().collect())
+        runs.append(archive.read().collect())
     assert {row.action for row in runs[0]} == {"inserted", "updated", "unchanged"}
     assert_same_rows(runs[1], [(*row[:-1], "unchanged") for row in runs[0]])
 
 
+def test_a_merge_of_one_line_writes_one_row(spark, small, table, tmp_path):
+    archive = Archive(spark, tmp_path)
+    archive.create(small.table("photos"))
+    before = set(tmp_path.rglob("*.parquet"))
+    archive.merge(table([(1, 2, None, "made-up id,1,2")], SCHEMAS["photo_lines"]))
+    (written,) = set(tmp_path.rglob("*.parquet")) - before
+    assert spark.read.parquet(str(written)).count() == 1
+    assert archive.read().where("action <> 'unchanged'").collect() == [
+        ("made-up id", 1, 2, None, "inserted")
+    ]
+
+
+def test_a_stopped_refresh_keeps_the_old_model_for_a_rerun(spark, small, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    old = SeasonalModel.train(small.dated_photos(), small.centres_3d())
+    old.save(spark, tmp_path / "model")
+    archive, output = Archive(spark, tmp_path / "archive"), Publication(spark, tmp_path / "out")
+    archive.create(small.table("photos"))
+    job = (archive, small.lines(), tmp_path / "model", output)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(maintenance, "write_centres", stop)
+        refresh(*job)
+    assert SeasonalModel.load(spark, tmp_path / "model") == old
+
+    report, new = refresh(*job).collect(), SeasonalModel.load(spark, tmp_path / "model")
+    assert_same_rows(report, maintenance.refresh_hotspots_3d(spark, small.data_dir).collect())
+    assert output.members.read().count() == new.bounds.n == sum(row.n for row in report)
+    assert len((tmp_path / "out/hotspots.csv").read_text().splitlines()) == len(new.fit.centres)
+
+
 def test_every_line_is_either_a_photo_or_in_quarantine(spark, small, tmp_path):
     intake = Intake(spark, tmp_path)
     intake.sort(small.lines())

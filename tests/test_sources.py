@@ -15,7 +15,13 @@ from geoseason.sources.exports import read_export_lines
 from geoseason.sources.files import SharedPath
 from geoseason.sources.journal import Journal
 from geoseason.sources.results import write_centres
-from geoseason.sources.scratch import cached, materialise, scratch_scope, shared_folder
+from geoseason.sources.scratch import (
+    cached,
+    materialise,
+    scratch_scope,
+    shared_folder,
+    shuffles_released,
+)
 from geoseason.sources.stored_table import StoredTable
 from geoseason.sources.tables import SCHEMAS, collect_at_most
 
@@ -42,12 +48,13 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
     assert len({row.file_id for row in rows}) == 2
 
 
-def test_splits_do_not_follow_the_cores_and_other_changes_are_caught(spark, tmp_path):
-    (tmp_path / "big.csv").write_text("line\n" * 3000)
+def test_line_numbers_hold_when_the_splits_change_and_the_session_is_left_alone(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    settings = dict(spark.conf.getAll)
     lines = read_export_lines(spark, tmp_path)
-    assert spark.conf.get("spark.sql.files.minPartitionNum") is not None
-    with small_splits(spark), pytest.raises(PySparkException, match="settings changed"):
-        lines.collect()
+    assert spark.conf.getAll == settings
+    with small_splits(spark):
+        assert lines.where(F.col("line") == F.col("line_no")).count() == 3000
 
 
 def test_centres_overwrite_one_file_and_lose_no_digit(table, tmp_path):
@@ -83,10 +90,32 @@ def test_upserts_replace_by_key_and_are_merged_in_time(spark, table, tmp_path, m
         stored.upsert(table(change.items(), PAIRS))
         expected |= change
         assert dict(stored.read().collect()) == expected
-    assert len(stored.unused_folders()) == 2
+    assert len(list(tmp_path.glob("rows-*"))) - len(stored.unused_folders()) == 1
     assert stored.read(matching=table([("c",), ("z",)], "key string")).collect() == [("c", 3)]
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", 2)
+    stored = StoredTable(spark, tmp_path, PAIRS, ["key"], bucket_by="key")
+    rows = {str(number): number for number in range(2000)}
+    stored.upsert(table(rows.items(), PAIRS))
+    original = set(tmp_path.glob("rows-*/bucket=*"))
+    lookup = stored.read(matching=table([("7",)], "key string"))
+    (read,) = {Path(file).parent.name for file in lookup.inputFiles()}
+    for value in (-1, -2):
+        stored.upsert(table([("7", value)], PAIRS))
+    assert len(original) == 8 and lookup.collect() == [("7", 7)]
+    assert {path.name for path in set(tmp_path.glob("rows-*/bucket=*")) - original} == {read}
+    assert dict(stored.read().collect()) == rows | {"7": -2} and len(stored.unused_folders()) == 3
+
+
+def test_releasing_shuffles_leaves_the_session_as_it_was(spark):
+    settings = dict(spark.conf.getAll)
+    with shuffles_released(spark):
+        counts = materialise(spark.range(100).groupBy(F.col("id") % 3).count().select("count"))
+    assert sorted(counts.collect()) == [(33,), (33,), (34,)] and spark.conf.getAll == settings
+
+
 def test_repeating_a_version_does_not_apply_it_twice(spark, table, tmp_path):
     stored = StoredTable(spark, tmp_path, PAIRS)
     for version in (0, 1, 1):
