@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from geoseason.functions.coordinates import PLACE
 from geoseason.operators import cleaning
 from geoseason.operators.kmeans import KMeans, Total
+from geoseason.operators.places import count_places
 from geoseason.operators.spaces import Centres
+from geoseason.sources.scratch import cached
 from geoseason.sources.stored_table import StoredTable
 from geoseason.sources.tables import small_table
 from geoseason.streaming.base import BatchwiseJob
 
 HISTORY_DDL = "day date, cluster_id bigint, latitude double, longitude double, weight bigint"
+PLACES_DDL = "day date, latitude double, longitude double, n bigint"
 
 
 @dataclass(frozen=True)
@@ -36,57 +39,69 @@ class WeightedCentre:
         )
 
 
-History = dict[date, dict[int, WeightedCentre]]
+WeightedCentres = dict[int, WeightedCentre]
 
 
 class DailyKMeans(BatchwiseJob):
     """Move the centres with each day's export lines, and keep their state after every day.
 
-    A day's photos join the centres as they stood before that day, so it does not matter how the
-    day is cut into batches. Days must arrive in order of `received_at`.
+    A day's photos join the centres as they stood before that day. Their counts by day and place
+    are stored too, so that when a batch adds to an earlier day, the days after it can be worked
+    out again. The history thus depends neither on the size of batches nor on their order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Centres):
         super().__init__(spark, folder)
         self.initial = {cluster_id: WeightedCentre(*place) for cluster_id, place in start.items()}
         self.history = StoredTable(spark, f"{folder}/history", HISTORY_DDL, ["day", "cluster_id"])
+        self.places = StoredTable(spark, f"{folder}/places", PLACES_DDL, bucket_by="day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = F.col("received_at").cast("date").alias("day")
         return cleaning.photos_2d(stream).select(day, *PLACE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        history = self._last_days(number)
-        with KMeans().prepared(batch, "day") as photos:
-            days = sorted(row.day for row in photos.select("day").distinct().collect())
-            for day in days:
-                history[day] = _after_photos(history, day, photos)
+        with cached(count_places(batch, "day").sortWithinPartitions("day")) as fresh:
+            self.places.append(fresh, number)
+            days = {row.day for row in fresh.select("day").distinct().collect()}
+            history = self._replayed(fresh, days, number) if days else {}
         rows = [
             (day, key, centre.latitude, centre.longitude, centre.weight)
-            for day in days
-            for key, centre in history[day].items()
+            for day, centres in history.items()
+            for key, centre in centres.items()
         ]
         self.history.upsert(small_table(self.spark, rows, HISTORY_DDL).coalesce(1), number)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _last_days(self, before: int) -> History:
-        """The start, and the last two stored days: the later one may still be open."""
-        history = {date.min: self.initial}
-        recent = self.history.read(before).orderBy(F.desc("day")).limit(2 * len(self.initial))
-        for day, cluster_id, *centre in recent.collect():
-            history.setdefault(day, {})[cluster_id] = WeightedCentre(*centre)
+    def _replayed(
+        self, fresh: DataFrame, days: set[date], number: int
+    ) -> dict[date, WeightedCentres]:
+        """The centres after the first of a batch's days, and after every day that follows it."""
+        first, stored = min(days), self.history.read(number)
+        known = {row.day for row in stored.select("day").distinct().collect()}
+        eve = max((day for day in known if day < first), default=None)
+        states: dict[date, WeightedCentres] = {}
+        for day, cluster_id, *centre in stored.where(F.col("day").isin(eve, first)).collect():
+            states.setdefault(day, {})[cluster_id] = WeightedCentre(*centre)
+
+        # The first day opens as it did before, so only its fresh photos have to be added.
+        opening = states.get(eve, self.initial)
+        centres = _after_day(opening, states.get(first, opening), fresh, first)
+        history = {first: centres}
+        for day in sorted(day for day in days | known if day > first):
+            only_that_day = small_table(self.spark, [(day,)], "day date")
+            places = self.places.read(matching=only_that_day) if day in known else fresh
+            history[day] = centres = _after_day(centres, centres, places, day)
         return history
 
 
-def _after_photos(history: History, day: date, photos: DataFrame) -> dict[int, WeightedCentre]:
-    """A day's centres once its photos in a batch have joined them."""
-    if day < max(history):
-        raise ValueError(f"Lines received on {day} arrived after those of {max(history)}.")
-    opening = history[max(earlier for earlier in history if earlier < day)]
-    places = {key: (centre.latitude, centre.longitude) for key, centre in opening.items()}
-    centres = dict(history.get(day, opening))
-    for total in KMeans().tally_sets(photos, {day: places}, "day")[day]:
-        centres[total.cluster_id] = centres[total.cluster_id].joined_by(total)
-    return centres
+def _after_day(
+    opening: WeightedCentres, so_far: WeightedCentres, places: DataFrame, day: date
+) -> WeightedCentres:
+    """The centres once a day's `places` have joined those nearest to them at its `opening`."""
+    positions = {key: (centre.latitude, centre.longitude) for key, centre in opening.items()}
+    totals = KMeans(weight="n").tally(places.where(F.col("day") == day), positions)
+    moved = {total.cluster_id: so_far[total.cluster_id].joined_by(total) for total in totals}
+    return so_far | moved

@@ -1,9 +1,9 @@
 """Streams across restarts, replayed batches and late rows. All deliveries are made up."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from geoseason.sources.tables import SCHEMAS
 from geoseason.streaming import bursts
@@ -109,10 +109,31 @@ def test_a_day_s_photos_join_the_centres_as_they_stood_before_it(deliver):
     assert_same_rows(deliver(DailyKMeans, "photo_lines", deliveries, CENTRES), expected)
 
 
-def test_a_day_that_arrives_out_of_order_stops_the_job(deliver):
+def test_a_day_that_arrives_late_takes_its_place_in_the_history(deliver):
     deliveries = [[(1, 2, NOON, "a,29,10")], [(2, 2, later(days=-1), "b,31,10")]]
-    with pytest.raises(StreamingQueryException, match="arrived after"):
-        deliver(DailyKMeans, "photo_lines", deliveries, CENTRES)
+    expected = [
+        (date(2021, 3, 9), 1, 10.0, 10.0, 0),
+        (date(2021, 3, 9), 2, 31.0, 10.0, 1),
+        (date(2021, 3, 10), 1, 10.0, 10.0, 0),
+        (date(2021, 3, 10), 2, 30.0, 10.0, 2),
+    ]
+    assert_same_rows(deliver(DailyKMeans, "photo_lines", deliveries, CENTRES), expected)
+
+
+def test_the_history_does_not_depend_on_the_size_of_batches(spark, table, tmp_path):
+    def history(name, **options):
+        job = DailyKMeans(spark, tmp_path / name, CENTRES)
+        job.catch_up(read_stream(spark, tmp_path / "landing", "photo_lines", **options))
+        return job.result().collect()
+
+    chance = random.Random(0)
+    for delivery in "ab":
+        lines = [(n, 2, later(days=n % 3), f"x,{chance.uniform(5, 55)},10") for n in range(20)]
+        files = table(lines, SCHEMAS["photo_lines"]).repartition(2)
+        files.write.parquet(str(tmp_path / "landing" / delivery))
+        file_by_file = history("small", batch_bytes=10)
+    assert len(list(tmp_path.glob("small/progress/commits/[0-9]"))) == 4
+    assert_same_rows(file_by_file, history("whole"))
 
 
 @pytest.mark.parametrize("slots_per_period", [1, 3, bursts.SLOTS_PER_PERIOD])
