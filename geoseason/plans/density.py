@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoseason.operators import density, neighbours, places
+from geoseason.operators.nearest_places import nearest_places
+from geoseason.operators.significance import significant_cells
 from geoseason.plans.inputs import Inputs
 
 
@@ -36,3 +38,13 @@ def density_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-off gatherings: groups of photos close in both place and actual time."""
     return density.photo_events(Inputs(spark, data_dir).dated_photos())
+
+
+def significant_cells_3d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where, and in which months, places are more concentrated than chance would have them."""
+    return significant_cells(Inputs(spark, data_dir).dated_photos())
+
+
+def neighbouring_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every photographed place with its ten nearest others, however far off they are."""
+    return nearest_places(Inputs(spark, data_dir).places())

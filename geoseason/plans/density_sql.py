@@ -101,3 +101,38 @@ PHOTO_EVENTS = f"""
         count(*) AS n, avg(latitude) AS latitude, avg(longitude) AS longitude
     FROM points JOIN components USING (node) GROUP BY component HAVING count(*) >= 10
 """
+
+SIGNIFICANT_CELLS_3D = f"""
+    WITH visits AS (
+        SELECT DISTINCT latitude, longitude, month(taken_at) AS visited,
+            floor(latitude * 64)::BIGINT AS lat_cell, floor(longitude * 64)::BIGINT AS lon_cell
+        FROM ({DATED_PHOTOS})
+    ), cells AS (
+        SELECT lat_cell, lon_cell, month, count(*) FILTER (visited = month) AS places
+        FROM visits, range(1, 13) months(month) GROUP BY ALL
+    ), near AS (
+        SELECT a.*, count(*) AS w, sum(b.places) AS t
+        FROM cells a JOIN cells b
+            ON b.lat_cell BETWEEN a.lat_cell - 1 AND a.lat_cell + 1
+            AND abs(a.lon_cell - b.lon_cell) <= 1 AND abs(a.month - b.month) IN (0, 1, 11)
+        GROUP BY ALL
+    )
+    SELECT lat_cell, lon_cell, month, places, w AS near_cells, t AS near_places,
+        (t - m * w) / (nullif(s, 0) * sqrt(w * (n - w) / (n - 1))) AS z,
+        coalesce(z > 1.96, false) AS hot
+    FROM near, (SELECT count(*) AS n, avg(places) AS m, stddev_pop(places) AS s FROM cells)
+"""
+
+NEIGHBOURING_PLACES = f"""
+    WITH lists AS (
+        SELECT a.latitude, a.longitude, min({{
+            millimetres: round({metres("a", "b")} * 1000), latitude: b.latitude,
+            longitude: b.longitude, metres: {metres("a", "b")}, n: b.n
+        }}, 10) AS nearest
+        FROM ({PLACES}) a JOIN ({PLACES}) b ON a <> b
+        GROUP BY ALL
+    )
+    SELECT latitude, longitude, rank, link.latitude AS neighbour_latitude,
+        link.longitude AS neighbour_longitude, link.metres AS distance_m, link.n AS neighbour_n
+    FROM (SELECT *, generate_subscripts(nearest, 1) AS rank, unnest(nearest) AS link FROM lists)
+"""

@@ -44,6 +44,7 @@ JOBS_THAT_CHANGE_STRATEGY = [
     "density_peaks",
     "density_hotspots",
     "photo_events",
+    "neighbouring_places",
     "top_places",
     "repeated_photo_ids",
 ]
