@@ -13,10 +13,10 @@ from geoseason.sources.tables import PHOTO
 
 
 def geo_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metres from each hand-filed point to the supplied centre that it was filed under."""
+    """Metres from each hand-filed point to the centre it was filed under; null if there is none."""
     data = Inputs(spark, data_dir)
     centres = data.table("centres_2d").toDF("cluster_id", *CENTRE_PLACE)
-    filed = lookup_join(data.filed_points(), centres, ["cluster_id"])
+    filed = lookup_join(data.filed_points(), centres, ["cluster_id"], "left")
     metres = distance.metres_between(PLACE, CENTRE_PLACE)
     return filed.select("point_id", "cluster_id", metres.alias("distance_m"))
 
@@ -25,7 +25,8 @@ def seasonal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled distance from each dated, hand-filed point to its group's mean place and season."""
     points = scale_features(cleaning.dated(Inputs(spark, data_dir).filed_points()))
     means = places.seasonal_group_means(points)
-    centres = means.select("cluster_id", "lat_s", "lon_s", "circular_season").dropna()
+    # A group whose seasons cancel out has no mean season, and its points get a null distance.
+    centres = means.select("cluster_id", "lat_s", "lon_s", "circular_season")
     filed = lookup_derived(points, centres.toDF("cluster_id", *CENTRE_SCALED), ["cluster_id"])
     apart = distance.seasonal_distance(SCALED, CENTRE_SCALED)
     return filed.select("point_id", "cluster_id", apart.alias("distance"))

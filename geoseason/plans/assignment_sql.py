@@ -16,7 +16,7 @@ _STORED = f"SELECT * RENAME (cluster_id AS stored_id) FROM ({FILED_POINTS})"
 
 GEO_DISTANCE = f"""
     SELECT point_id, cluster_id, {metres("p", "c")} AS distance_m
-    FROM ({FILED_POINTS}) p JOIN centres_2d c USING (cluster_id)
+    FROM ({FILED_POINTS}) p LEFT JOIN centres_2d c USING (cluster_id)
 """
 
 NEAREST_CENTROID_2D = f"""
@@ -54,7 +54,6 @@ SEASONAL_DISTANCE = f"""
     SELECT point_id, cluster_id, {scaled_units("p", "c")} AS distance
     FROM ({_SCALED_POINTS}) p
     JOIN (SELECT * REPLACE (circular_season AS season) FROM ({GROUP_MEANS_3D})) c USING (cluster_id)
-    WHERE c.season IS NOT NULL
 """
 
 AUDIT_ASSIGNMENTS = f"""
