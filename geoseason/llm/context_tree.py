@@ -42,7 +42,8 @@ def context_tree_scores(docs: DataFrame, learn_from: Column, depth: int = 4) ->
         coded = materialise(_code_frequent_grams(texts, model.where(in_head), depth))
 
     distinct = coded.dropDuplicates(["doc"])
-    rare = distinct.select("doc", F.explode("rare").alias("gram")).join(model.where(~in_head), "gram")
+    rare = distinct.withColumn("gram", F.explode("rare")).select("doc", "gram")
+    rare = rare.join(model.where(~in_head), "gram")
     parts = distinct.select("doc", "length", "bytes").union(rare.select("doc", "length", F.lit(0)))
     bits = F.sum("length") * BIT_FRACTION
     return parts.groupBy("doc").agg(
@@ -62,7 +63,8 @@ def _count_grams(texts: DataFrame, depth: int) -> DataFrame:
                     yield grams << 1 | np.repeat(np.asarray(batch["learned"][piece]), sizes)
 
         for keys, counts in tally(flagged_grams()):
-            yield pa.record_batch({"gram": keys >> 1, "all": counts, "learned": counts * (keys & 1)})
+            columns = [keys >> 1, counts, counts * (keys & 1)]
+            yield pa.record_batch(columns, ["gram", "all", "learned"])
 
     partial = texts.select("text", "learned").mapInArrow(count, "gram long, all long, learned long")
     totals = F.sum("all").alias("occurrences"), F.sum("learned").alias("learned")
@@ -77,7 +79,8 @@ def _weigh(counts: DataFrame, depth: int) -> DataFrame:
             columns = [level.nodes >> 8, level.zeros, level.ones, level.log_probability]
             yield pa.record_batch(columns, ["parent", "zeros", "ones", "log"])
 
-    roots = _map_subtrees(counts, depth, roots_of, "parent long, zeros double, ones double, log double")
+    ddl = "parent long, zeros double, ones double, log double"
+    roots = _map_subtrees(counts, depth, roots_of, ddl)
     summed = roots.groupBy("parent").sum("zeros", "ones", "log").toArrow()
     crown, _ = ctw.Level.of(*(column.to_numpy() for column in summed.columns))
 
@@ -119,9 +122,10 @@ def _code_frequent_grams(texts: DataFrame, head: DataFrame, depth: int) -> DataF
                         "doc": batch["doc"][piece],
                         "bytes": sizes,
                         "length": np.add.reduceat(lengths[found], bounds[:-1]),
-                        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), grams[rare]),
+                        "rare": pa.ListArray.from_arrays(rare.searchsorted(bounds), grams[rare]),
                     }
                 )
 
-    ddl = f"doc {texts.schema['doc'].dataType.simpleString()}, bytes long, length long, rare array<long>"
+    key = texts.schema["doc"].dataType.simpleString()
+    ddl = f"doc {key}, bytes long, length long, rare array<long>"
     return texts.select("doc", "text").mapInArrow(code, ddl)

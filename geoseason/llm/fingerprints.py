@@ -64,7 +64,9 @@ class Fingerprinter:
                 folded = folded.bitwiseOR(F.shiftright(difference, shift))
             return F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        differences = F.transform(self._groups(), lambda i: group(one, i).bitwiseXOR(group(other, i)))
+        differences = F.transform(
+            self._groups(), lambda index: group(one, index).bitwiseXOR(group(other, index))
+        )
         differing = F.aggregate(differences, F.lit(0), lambda n, bits: n + differing_bins(bits))
         expected_if_unrelated = self.bins * (1 - 2.0**-self.bits)
         estimate = 1 - differing / expected_if_unrelated

@@ -92,5 +92,6 @@ def _edges(tiles: DataFrame, link: TileLinker) -> DataFrame:
             roots = link(nodes, np.append(tile_starts(batch), len(batch)), batch["payload"])
             yield pa.record_batch([roots, nodes], ["a", "b"]).filter(roots != nodes)
 
-    ordered = tiles.select("tile", "node", "payload").repartition("tile").sortWithinPartitions("tile")
+    rows = tiles.select("tile", "node", "payload")
+    ordered = rows.repartition("tile").sortWithinPartitions("tile")
     return ordered.mapInArrow(span, "a bigint, b bigint").distinct()

@@ -46,7 +46,8 @@ class ChainCrf:
             errors[:, 1] = _sigmoid(emissions + forward + backward) - labels
             errors[follows - 1, 0], errors[follows, 2] = errors[follows, 1], errors[follows - 1, 1]
             agree = _sigmoid(coupling + np.logaddexp(0, left + right) - np.logaddexp(left, right))
-            gradient = np.r_[errors[:, 1].sum(), agree.sum() - agreements, (features.T @ errors).flat]
+            by_weights = (features.T @ errors).flat
+            gradient = np.r_[errors[:, 1].sum(), agree.sum() - agreements, by_weights]
             return loss + ridge * vector @ vector / 2, gradient + ridge * vector
 
         return unpacked(_minimise(loss_and_gradient, np.zeros(2 + 3 * features.shape[1])))

@@ -50,7 +50,7 @@ class Level:
     def of(
         cls, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray | None
     ) -> tuple["Level", np.ndarray]:
-        """Sum rows into their nodes, leaves if they have no children; also gives each row's node."""
+        """Sum rows into their nodes, which are leaves without children; also each row's node."""
         nodes, index = np.unique(nodes, return_inverse=True)
         zeros, ones = np.bincount(index, zeros), np.bincount(index, ones)
         log_own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
@@ -67,7 +67,8 @@ class Level:
     def mix(self, index: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float) -> np.ndarray:
         """The probability of the bits at these nodes, given that of their children."""
         zeros, ones, weight = self.zeros[index], self.ones[index], self.own_weight[index]
-        return weight * (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - weight) * deeper
+        own = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
+        return weight * own + (1 - weight) * deeper
 
 
 def subtree_roots(grams: np.ndarray, counts: np.ndarray, depth: int) -> list[Level]:
@@ -76,7 +77,7 @@ def subtree_roots(grams: np.ndarray, counts: np.ndarray, depth: int) -> list[Lev
 
 
 def code_lengths(grams: np.ndarray, counts: np.ndarray, depth: int, crown: Level) -> np.ndarray:
-    """The bits that each gram of some whole subtrees costs; `crown` is the level above all roots."""
+    """The bits that each gram of some whole subtrees costs; `crown` is the level above them."""
     top, top_index = crown.parents()
     lengths = np.zeros(len(grams))
     for bit in range(8):
@@ -91,7 +92,8 @@ def _climb(
 ) -> tuple[Level, np.ndarray, np.ndarray, np.ndarray]:
     """Weigh one bit from leaf to root: the roots, and each gram's root, bit and probability."""
     bits, tree = grams >> bit & 1, (grams & 255 | 256) >> bit + 1
-    level, index = Level.of(tree << 8 * depth | grams >> 8, counts * (1 - bits), counts * bits, None)
+    leaves = tree << 8 * depth | grams >> 8
+    level, index = Level.of(leaves, counts * (1 - bits), counts * bits, None)
     chance = level.mix(index, bits, 0.0)
     for _ in range(depth - ROOT_DEPTH):
         level, parent = level.parents()

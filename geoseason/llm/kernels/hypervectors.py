@@ -37,7 +37,8 @@ class Encoder:
         Letters are lower-cased, and each run of other characters is one gap, as are both ends of
         a text. A text without letters has no n-grams.
         """
-        letters, sizes = classify_characters(pc.binary_join_element_wise(" ", texts, " ", ""), _letter)
+        padded = pc.binary_join_element_wise(" ", texts, " ", "")
+        letters, sizes = classify_characters(padded, _letter)
         starts, is_letter = offsets_of(sizes)[:-1], letters != GAP
         kept = is_letter | np.roll(is_letter, 1)
         kept[starts] = np.logical_or.reduceat(is_letter, starts)

@@ -82,7 +82,7 @@ class MinHash:
     def sketch(self, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row of packed signature words and a row of band keys for each set."""
         minima = self._minima(hashes, sizes)
-        low_bits = (minima & np.uint64((1 << self.bits) - 1)).reshape(len(sizes), -1, 64 // self.bits)
+        low_bits = minima.reshape(len(sizes), -1, 64 // self.bits) % np.uint64(1 << self.bits)
         signatures = (low_bits << np.arange(0, 64, self.bits, dtype=np.uint64)).sum(axis=2)
         width = self.band_width()
         banded = minima[:, : self.permutations // width * width].reshape(len(sizes), -1, width)
@@ -101,7 +101,8 @@ class MinHash:
 
     def _minima(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The least member of each set under each permutation, scrambled to even out its bits."""
-        draws = np.random.default_rng(self.seed).integers(0, 2**32, (self.permutations, 2), np.uint32)
+        chance = np.random.default_rng(self.seed)
+        draws = chance.integers(0, 2**32, (self.permutations, 2), np.uint32)
         members, filled = hashes.astype(np.uint32), np.flatnonzero(sizes)
         starts, permuted = offsets_of(sizes)[filled], np.empty_like(members)
         minima = np.zeros((len(sizes), self.permutations), np.uint64)

@@ -30,7 +30,7 @@ class Page:
 
 
 class MTree:
-    """A bulk-loaded tree over integer vectors. `computed` counts the distances that searches took."""
+    """A bulk-loaded tree over integer vectors. `computed` counts the distances searches took."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_size: int = 64):
         self.ids, self.vectors, self.page_size, self.computed = ids, vectors, page_size, 0
@@ -88,7 +88,8 @@ class MTree:
             bounds = to_entry - page.radii[entries]
             for column, within in enumerate((bounds <= reach(asking)).T):
                 if within.any():
-                    visit = page.children[entries[column]], asking[within], to_entry[within, column, None]
+                    child = page.children[entries[column]]
+                    visit = child, asking[within], to_entry[within, column, None]
                     heapq.heappush(queue, (bounds[within, column].min(), next(serial), *visit))
         return best_ids, best
 

@@ -54,7 +54,8 @@ def parse_record(content: bytes) -> Record:
         http_head, payload, *_ = [*re.split(rb"\r?\n\r?\n", block, maxsplit=1), b""]
         http_headers = _parse_fields(http_head.partition(b"\n")[2], strict=False)
     stated = headers.get("warc-payload-digest")
-    in_part = headers["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*headers}
+    is_cut = "warc-truncated" in headers or "warc-segment-number" in headers
+    in_part = is_cut or headers["warc-type"] == "revisit"
     if not in_part:
         _verify(stated, payload, "payload")
     return Record(headers, http_headers, payload, _parse_digest(stated)[1])

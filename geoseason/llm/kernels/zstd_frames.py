@@ -1,4 +1,4 @@
-"""The container of `.warc.zst` files: a dictionary in a skippable frame, then a frame per record."""
+"""The layout of `.warc.zst` files: a dictionary in a skippable frame, then a frame per record."""
 
 import itertools
 import struct

@@ -73,17 +73,18 @@ class LanguageIdentifier:
         Texts of any length are read whole, and ties go to the language that sorts first. A null
         text, one without letters, or any text if nothing was learned, is `und` with score 0.
         """
+        encoder, languages, prototypes = self.encoder, self.languages, self.prototypes
 
         @F.arrow_udf("lang string, score double")
         def language(texts: pa.Array) -> pa.Array:
-            best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-            for piece in pieces(texts, TEXTS_PER_PIECE) if self.languages else []:
-                ngrams, counts = self.encoder.ngrams(texts[piece])
-                cosines = unit_rows(self.encoder.bundle(ngrams, counts)) @ self.prototypes.T
+            best, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
+            for piece in pieces(texts, TEXTS_PER_PIECE) if languages else []:
+                ngrams, counts = encoder.ngrams(texts[piece])
+                cosines = unit_rows(encoder.bundle(ngrams, counts)) @ prototypes.T
                 cosines = cosines.round(12)
                 best[piece] = np.where(counts.any(axis=1), cosines.argmax(axis=1), best[piece])
                 scores[piece] = cosines.max(axis=1).clip(0, 1)
-            names = pa.array([*self.languages, UNDETERMINED]).take(best)
+            names = pa.array([*languages, UNDETERMINED]).take(best)
             return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
         return language(readable_text(text))

@@ -22,9 +22,8 @@ def drop_common_lines(
     is; a text that loses all its lines becomes empty. Rows with the same `doc_id`, null included,
     and the same text count as one document. An empty table stays empty.
     """
-    exploded = docs.select(document_key().alias("doc"), _lines(F.col("text")).alias("lines")).select(
-        "doc", F.posexplode("lines").alias("position", "line")
-    )
+    split = docs.select(document_key().alias("doc"), _lines(F.col("text")).alias("lines"))
+    exploded = split.select("doc", F.posexplode("lines").alias("position", "line"))
     hashes = materialise(
         exploded.withColumn("line", F.btrim("line", F.lit(WHITESPACE)))
         .where(F.length("line") >= min_length)

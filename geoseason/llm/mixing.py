@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoseason.llm.text import text_or_empty, words
-from geoseason.operators.joins import lookup_derived, lookup_join
+from geoseason.operators.joins import lookup_join
+from geoseason.operators.numbering import numbered
 from geoseason.sources.scratch import materialise, materialise_counted, materialise_measured
 
 
@@ -83,14 +84,9 @@ def plan_mixture(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources the weights of `cycle` in turn, in order of code point and null last."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    ranges = materialise(ordered.withColumn("range", F.spark_partition_id()))
-    earlier = (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("earlier")
-    firsts = ranges.groupBy("range").count().select("range", earlier)
-    within = F.row_number().over(Window.partitionBy("range").orderBy(F.asc_nulls_last("source")))
-    turn = ((F.col("earlier") + within - 1) % len(cycle)).cast("int")
-    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
-    return lookup_derived(ranges, firsts, ["range"]).select("source", weight.alias("weight"))
+    sources = numbered(docs.select("source").distinct(), "turn", F.asc_nulls_last("source"))
+    weights = F.lit([float(weight) for weight in cycle])
+    return sources.select("source", weights[F.col("turn") % len(cycle)].alias("weight"))
 
 
 def _source_key() -> Column:

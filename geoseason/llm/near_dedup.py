@@ -12,6 +12,7 @@ import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from geoseason.operators.components import connected_components
 from geoseason.operators.joins import lookup_derived, lookup_join
 from geoseason.sources.scratch import materialise
 
-SKETCH_DDL = "doc_id bigint, n_shingles bigint, digest binary, signature binary, bands array<bigint>"
+SKETCH_DDL = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
 # About how many bytes of text make a block when links are confirmed.
 BLOCK_BYTES = 2_000_000
 
@@ -47,7 +48,7 @@ class NearDuplicates:
     minhash: MinHash = MinHash(threshold=0.8)
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `n_shingles`, the least id it reaches as `component_id`, and `kept`."""
+        """Per row: `doc_id`, `n_shingles`, the least id it reaches as `component_id`, `kept`."""
         sketches = self._sketches(docs)
         labels = self._components(docs, sketches).toDF("doc_id", "component")
         labelled = lookup_join(sketches.select("doc_id", "n_shingles"), labels, ["doc_id"], "left")
@@ -68,11 +69,13 @@ class NearDuplicates:
         return kept.select("row.*")
 
     def _sketches(self, docs: DataFrame) -> DataFrame:
+        width, minhash = self.shingle_words, self.minhash
+
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in pieces(batch["text"]):
-                    hashes, sizes = shingle_sets(batch["text"][piece], self.shingle_words)
-                    signatures, bands = self.minhash.sketch(hashes, sizes)
+                    hashes, sizes = shingle_sets(batch["text"][piece], width)
+                    signatures, bands = minhash.sketch(hashes, sizes)
                     yield pa.record_batch(
                         {
                             "doc_id": batch["doc_id"][piece],
@@ -87,7 +90,8 @@ class NearDuplicates:
 
     def _components(self, docs: DataFrame, sketches: DataFrame) -> DataFrame:
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z"))
+        ends = F.min("doc_id").alias("a"), F.max("doc_id").alias("z")
+        sets = linkable.groupBy("digest").agg(*ends)
         marked = lookup_derived(linkable, sets.where("a < z").drop("z"), ["digest"], "left")
         copies = marked.where("a < doc_id").select("a", F.col("doc_id").alias("b"))
 
@@ -97,36 +101,46 @@ class NearDuplicates:
             F.col("signature").alias("payload"),
             F.lit(0.0).alias("load"),
         )
-        clusters = link_within_groups(buckets, self._link_by_estimate).toDF("node", "group")
+        by_estimate = partial(_link_by_estimate, self.minhash)
+        clusters = link_within_groups(buckets, by_estimate).toDF("node", "group")
         clustered = lookup_join(_texts(docs).toDF("node", "payload"), clusters, ["node"])
-        suspects = materialise(clustered.withColumn("load", F.octet_length("payload") / BLOCK_BYTES))
-        confirmed = link_within_groups(suspects, self._link_by_full_sets)
+        load = F.octet_length("payload") / BLOCK_BYTES
+        suspects = materialise(clustered.withColumn("load", load))
+        threshold = Fraction(self.minhash.threshold).limit_denominator()
+        by_full_sets = partial(_link_by_full_sets, self.shingle_words, threshold)
+        confirmed = link_within_groups(suspects, by_full_sets)
         return connected_components(copies.union(confirmed.select("component", "node")))
 
-    def _link_by_estimate(self, nodes: np.ndarray, bounds: np.ndarray, packed: pa.Array) -> np.ndarray:
-        signatures = np.frombuffer(b"".join(packed.to_pylist()), np.uint64).reshape(len(nodes), -1)
-        least = self.minhash.least_estimate()
 
-        def probable(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-            return self.minhash.estimate(signatures[ones], signatures[others]) >= least
+def _link_by_estimate(
+    minhash: MinHash, nodes: np.ndarray, bounds: np.ndarray, packed: pa.Array
+) -> np.ndarray:
+    signatures = np.frombuffer(b"".join(packed.to_pylist()), np.uint64).reshape(len(nodes), -1)
+    least = minhash.least_estimate()
 
-        return connect(nodes, bounds, probable)
+    def probable(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return minhash.estimate(signatures[ones], signatures[others]) >= least
 
-    def _link_by_full_sets(self, nodes: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> np.ndarray:
-        tiles = itertools.starmap(slice, itertools.pairwise(bounds.tolist()))
-        return np.concatenate([self._confirm(nodes[tile], texts[tile]) for tile in tiles])
+    return connect(nodes, bounds, probable)
 
-    def _confirm(self, nodes: np.ndarray, texts: pa.Array) -> np.ndarray:
-        hashes, sizes = shingle_sets(texts, self.shingle_words)
-        overlaps = Overlaps(hashes, sizes)
-        threshold = Fraction(self.minhash.threshold).limit_denominator()
 
-        def similar(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-            shared = overlaps.between(ones, others)
-            union = sizes[ones] + sizes[others] - shared
-            return shared * threshold.denominator >= union * threshold.numerator
+def _link_by_full_sets(
+    width: int, threshold: Fraction, nodes: np.ndarray, bounds: np.ndarray, texts: pa.Array
+) -> np.ndarray:
+    tiles = itertools.starmap(slice, itertools.pairwise(bounds.tolist()))
+    return np.concatenate([_confirm(width, threshold, nodes[tile], texts[tile]) for tile in tiles])
+
+
+def _confirm(width: int, threshold: Fraction, nodes: np.ndarray, texts: pa.Array) -> np.ndarray:
+    hashes, sizes = shingle_sets(texts, width)
+    overlaps = Overlaps(hashes, sizes)
+
+    def similar(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        shared = overlaps.between(ones, others)
+        union = sizes[ones] + sizes[others] - shared
+        return (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
 
-        return connect(nodes, np.array([0, len(nodes)]), similar)
+    return connect(nodes, np.array([0, len(nodes)]), similar)
 
 
 def _texts(docs: DataFrame) -> DataFrame:

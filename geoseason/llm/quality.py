@@ -60,23 +60,26 @@ class QualityClassifier:
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1: the mean of the lines' marginals, weighted by length with the line break."""
+        field = self.field
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             scores = []
-            for marginals, lengths, counts in self._marginals(texts):
+            for marginals, lengths, counts in _marginals(field, texts):
                 weights, text_of = lengths + 1.0, owners(counts)
-                scores.append(np.bincount(text_of, marginals * weights) / np.bincount(text_of, weights))
+                good = np.bincount(text_of, marginals * weights)
+                scores.append(good / np.bincount(text_of, weights))
             return pa.array(np.concatenate(scores))
 
         return quality(readable_text(text))
 
     def line_scores(self, text: Column | str = "text") -> Column:
         """For each line of the text in turn, the probability that it is good."""
+        field = self.field
 
         @F.arrow_udf("array<double>")
         def line_quality(texts: pa.Array) -> pa.Array:
-            parts = self._marginals(texts)
+            parts = _marginals(field, texts)
             return pa.concat_arrays(pa.ListArray.from_arrays(offsets_of(n), p) for p, _, n in parts)
 
         return line_quality(readable_text(text))
@@ -85,11 +88,15 @@ class QualityClassifier:
         """The rows whose `text` reaches the pass mark, with all their columns."""
         return docs.where(self.score() >= PASS_MARK)
 
-    def _marginals(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for piece in pieces(texts):
-            features, lengths, counts = line_features(texts[piece])
-            undecided = np.full(len(lengths), PASS_MARK)
-            yield self.field.marginals(features, counts) if self.field else undecided, lengths, counts
+
+def _marginals(
+    field: ChainCrf | None, texts: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Piece by piece: each line's probability of being good, its length, and the lines per text."""
+    for piece in pieces(texts):
+        features, lengths, counts = line_features(texts[piece])
+        marginals = field.marginals(features, counts) if field else np.full(len(lengths), PASS_MARK)
+        yield marginals, lengths, counts
 
 
 def _training_lines(
@@ -99,16 +106,20 @@ def _training_lines(
     draw = F.xxhash64(F.lit(seed), "doc_id")
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     verdicts = votes.agg((F.avg("quality") >= 0.5).alias("good"))
-    chosen = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(max_documents)
+    present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(draw).limit(max_documents)
     texts = docs.select("doc_id", readable_text().alias("text"))
-    sample = materialise(lookup_join(texts, chosen, ["doc_id"], table_rows=max_documents).distinct())
+    sample = lookup_join(texts, chosen, ["doc_id"], table_rows=max_documents)
+    sample = materialise(sample.distinct())
 
     # The line budget is spent on the sample's ids alone, so no text passes through one task.
     in_turn = Window.orderBy(draw, "doc_id")
     lines = F.sum(F.regexp_count("text", F.lit("\n")) + 1).alias("lines")
     sizes = sample.groupBy("doc_id").agg(lines).where(F.col("lines") <= max_lines)
     turns = sizes.select(
-        "doc_id", F.row_number().over(in_turn).alias("turn"), F.sum("lines").over(in_turn).alias("spent")
+        "doc_id",
+        F.row_number().over(in_turn).alias("turn"),
+        F.sum("lines").over(in_turn).alias("spent"),
     ).where(F.col("spent") <= max_lines)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

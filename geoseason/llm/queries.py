@@ -40,7 +40,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from two thirds of the labels."""
     docs, unseen = read_corpus_table(spark, data_dir), held_out(folds=3, fold=1)
     labels = read_corpus_table(spark, data_dir, "labels").where(~unseen)
-    scores = docs.select("doc_id", unseen, QualityClassifier.fit(docs, labels).score().alias("score"))
+    classifier = QualityClassifier.fit(docs, labels)
+    scores = docs.select("doc_id", unseen, classifier.score().alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 
 
@@ -69,7 +70,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, unseen = read_corpus_table(spark, data_dir), held_out(folds=4, fold=2)
     guess = LanguageIdentifier.fit(docs.where(~unseen)).predict().alias("guess")
     guesses = docs.select("doc_id", unseen, guess)
-    return guesses.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guesses.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def unigram_scores(docs: DataFrame, learn_from: Column, smoothing: float = 0.1)
         known = (F.col("seen") > 0).cast("long").alias("known")
         log = F.log10((F.col("seen") + smoothing) / mass).alias("log")
         in_head = is_head_word(vocabulary)
-        head, tail = (vocabulary.where(side).select("word", known, log) for side in (in_head, ~in_head))
+        head = vocabulary.where(in_head).select("word", known, log)
+        tail = vocabulary.where(~in_head).select("word", known, log)
 
         # Frequent words are summed where they stand, and only the others keep a row of their own.
         sums = F.count("*").alias("n"), F.sum("known").alias("known"), F.sum("log").alias("log")

@@ -99,9 +99,10 @@ def page_index(records: DataFrame) -> DataFrame:
     headers = F.col("headers")
     is_revisit = headers["warc-type"] == "revisit"
     stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
+    stored_bytes = F.octet_length("payload")
     return records.select(
         headers["page-id"].try_cast("long").alias("page_id"),
-        F.when(is_revisit, stated_bytes).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.coalesce(F.when(is_revisit, stated_bytes), stored_bytes).alias("payload_bytes"),
         "payload_digest",
         headers["warc-type"].alias("record_type"),
         headers["refers-to-page-id"].try_cast("long").alias("refers_to"),
@@ -114,12 +115,18 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = text_or_empty("html").cast("binary").alias("payload")
     hashed = pages.select("page_id", "url", payload).withColumn("digest", F.sha1("payload"))
     large = hashed.where(F.octet_length("payload") >= min_revisit_bytes)
-    groups = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    totals = F.max("page_id").alias("original"), F.count("*").alias("n")
+    groups = large.groupBy("digest").agg(*totals)
     return lookup_derived(hashed, groups.where("n > 1").drop("n"), ["digest"], "left")
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
 ) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page}:{digest}').urn}>"

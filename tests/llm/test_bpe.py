@@ -20,7 +20,7 @@ def library():
 
 
 def awkward_text(seed):
-    """A made-up jumble of all that splitting treats specially, and of recent and unassigned signs."""
+    """A made-up jumble of what splitting treats specially, and of recent and unassigned signs."""
     parts = [" ", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\x85", "\x1c", "᠎", "'s", "'ll"]
     parts += ["'", "the", "É", "ß", "漢", "7", "½", ".", "!?", "🙂", "́", "<|endoftext|>", "<|", "|>"]
     parts += ["\U0001fae0", "\U00010570", "\U00016ac0", "͸"]
@@ -30,7 +30,7 @@ def awkward_text(seed):
 def assert_round_trip(codec, library, docs, rows):
     encoded = codec.encode(docs)
     decoded = codec.decode(encoded.withColumn("kept", encoded.ids)).collect()
-    expected = [(n, library.encode(text or "", add_special_tokens=False).ids, text) for n, text in rows]
+    expected = [(doc_id, library.encode(text or "").ids, text) for doc_id, text in rows]
     assert Counter((row.doc_id, tuple(row.kept), row.text) for row in decoded) == Counter(
         (doc_id, tuple(ids), text or "") for doc_id, ids, text in expected
     )
@@ -52,7 +52,8 @@ def test_any_ids_decode_as_in_the_library(table, codec, library):
     chance = random.Random(0)
     lists = [chance.choices(range(400), k=30) for _ in range(50)] + [list(range(50_300)), []]
     ddl = "row int, ids array<int>, text int"
-    decoded = codec.decode(table([(n, ids, 0) for n, ids in enumerate([*lists, None, [None]])], ddl))
+    rows = [(n, ids, 0) for n, ids in enumerate([*lists, None, [None]])]
+    decoded = codec.decode(table(rows, ddl))
     texts = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert dict(decoded.collect()) == dict(enumerate([*texts, "", ""]))
 

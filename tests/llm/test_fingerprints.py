@@ -8,7 +8,8 @@ from tests.llm.corpora import DOCS, ODD_ROWS, edited, jaccard, prose, shingles
 
 
 def likenesses(table, pairs, printer=Fingerprinter()):
-    prints = table(pairs, "a string, b string").select(*map(printer.fingerprint, "ab")).toDF("a", "b")
+    texts = table(pairs, "a string, b string")
+    prints = texts.select(*map(printer.fingerprint, texts.columns)).toDF("a", "b")
     return [row[0] for row in prints.select(printer.likeness("a", "b"), "a", "b").collect()]
 
 

@@ -46,7 +46,8 @@ def test_cosines_of_hypervectors_follow_those_of_trigram_profiles():
         letters = re.sub("[^a-z]+", " ", f" {text.lower()} ")
         return Counter(letters[i : i + 3] for i in range(len(letters) - 2))
 
-    texts, encoder = [prose(1, 300), prose(2, 30), prose(3, 99, LANGUAGES["backward"])], Encoder(8192)
+    texts = [prose(1, 300), prose(2, 30), prose(3, 99, LANGUAGES["backward"])]
+    encoder = Encoder(dimensions=8192)
     vectors, first = unit_rows(encoder.bundle(*encoder.ngrams(pa.array(texts)))), profile(texts[0])
     for vector, other in zip(vectors, map(profile, texts)):
         shared = sum(math.sqrt(count * other[gram]) for gram, count in first.items())
@@ -56,7 +57,8 @@ def test_cosines_of_hypervectors_follow_those_of_trigram_profiles():
 
 def test_only_texts_without_letters_are_undetermined(table, identifier):
     rows = [*ODD_ROWS, (1, "12 + 3 = 15 🙂"), (2, "a")]
-    for (_, text), (lang, score) in zip(rows, predictions(identifier, table(rows, DOCS)), strict=True):
+    guesses = predictions(identifier, table(rows, DOCS))
+    for (_, text), (lang, score) in zip(rows, guesses, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
         assert lang in LANGUAGES and 0 <= score <= 1 if has_letter else (lang, score) == ("und", 0)
 

@@ -41,7 +41,8 @@ def test_short_keys_can_be_spared(table):
 def test_other_columns_pass_through_whatever_their_names(table):
     ddl = f"{DOCS}, row int, doc int, lines int, dropped int, `a.b` int, n_lines int"
     docs = table([(n, f"shared\n{n}", 1, 2, 3, 4, 5, 6) for n in range(2)], ddl)
-    assert sorted(drop_common_lines(docs, 2).collect()) == [(n, str(n), 1, 2, 3, 4, 5, 6) for n in (0, 1)]
+    expected = [(n, str(n), 1, 2, 3, 4, 5, 6) for n in range(2)]
+    assert sorted(drop_common_lines(docs, 2).collect()) == expected
     assert drop_common_lines(docs, 2, with_counts=True).first()[-2:] == (2, 1)
 
 

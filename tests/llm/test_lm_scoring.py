@@ -18,7 +18,8 @@ class SequentialTree:
     """Context-tree weighting as first described: one bit at a time, updating a path of nodes."""
 
     def __init__(self, depth):
-        self.depth, self.counts, self.log_ratio = depth, defaultdict(lambda: [0, 0]), defaultdict(float)
+        self.depth = depth
+        self.counts, self.log_ratio = defaultdict(lambda: [0, 0]), defaultdict(float)
 
     def log10_probability(self, text, learn=False):
         data, total = b"\xff" * self.depth + fold(text).encode() + b"\xff", 0.0
@@ -57,7 +58,8 @@ def test_code_lengths_match_the_sequential_algorithm(table, any_size, depth):
     for text, row in scored:
         expected = tree.log10_probability(text)
         assert row.log10_probability == pytest.approx(expected, rel=1e-6)
-        assert row.bits_per_byte == pytest.approx(-expected * math.log2(10) / (len(fold(text).encode()) + 1))
+        n_bytes = len(fold(text).encode()) + 1
+        assert row.bits_per_byte == pytest.approx(-expected * math.log2(10) / n_bytes)
 
 
 def test_word_scores_match_plain_counting(table, any_size):
@@ -69,7 +71,8 @@ def test_word_scores_match_plain_counting(table, any_size):
     for text, row in scored:
         seen = [counts[token] for token in [*words(text), None]]
         assert row[1:4] == (len(seen), np.count_nonzero(seen), counts.total())
-        assert row.log10_probability == pytest.approx(sum(math.log10((c + 0.1) / mass) for c in seen))
+        expected = sum(math.log10((count + 0.1) / mass) for count in seen)
+        assert row.log10_probability == pytest.approx(expected)
 
 
 def test_unseen_prose_costs_less_than_its_reverse_after_one_very_long_text(table):

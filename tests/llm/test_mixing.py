@@ -32,7 +32,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(table, any_size)
     docs = table(rows, DOCS)
     report = plan_mixture(docs, cyclic_weights(docs, (5, 2, 1)), volume=0.7).report().toPandas()
     assert (report.taken == report["size"] * report.copies).all() and report.copies.max() == 2
-    assert report.groupby("source").target.first().sum() == pytest.approx(0.7 * report["size"].sum())
+    budget = 0.7 * report["size"].sum()
+    assert report.groupby("source").target.first().sum() == pytest.approx(budget)
     for _, source in report.groupby("source"):
         assert abs(source.taken.sum() - source.target.iloc[0]) <= source["size"].max() / 2
         assert source.copies.max() - source.copies.min() <= 1
@@ -42,7 +43,7 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_layout(table):
     docs, weights = table(corpus(a=200), DOCS), table([("a", 1)], WEIGHTS)
 
     def drawn(frame, seed):
-        return {row.doc_id for row in plan_mixture(frame, weights, 0.5, seed=seed).documents().collect()}
+        return set(plan_mixture(frame, weights, 0.5, seed=seed).documents().collect())
 
     assert drawn(docs, 1) == drawn(docs.repartition(7), 1) != drawn(docs, 2)
 

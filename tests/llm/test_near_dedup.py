@@ -20,7 +20,7 @@ def brute_force(rows):
         if None not in (a, b) and one and 100 * len(one & other) >= 85 * len(one | other):
             low, high = sorted([least[a], least[b]])
             least = {node: low if label == high else label for node, label in least.items()}
-    return Counter((doc_id, len(own), least[doc_id], least[doc_id] == doc_id) for doc_id, own in sets)
+    return Counter((node, len(own), least[node], least[node] == node) for node, own in sets)
 
 
 def test_matches_brute_force_on_crowds_chains_and_borderline_copies(table, any_size):
@@ -49,7 +49,7 @@ def test_very_long_texts_are_compared_whole(table):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(table):
     text = prose(1, 200)
-    rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (7, ""), (8, ""), (None, text)]
+    rows = [(5, text), *[(3, edited(text, 1, 1))] * 2, (7, ""), (8, ""), (None, text)]
     docs = table([(*row, 1, 2) for row in rows], f"{DOCS}, row int, kept int")
     kept = NearDuplicates().drop(docs)
     assert kept.columns == docs.columns

@@ -14,7 +14,8 @@ LABELS = "doc_id bigint, quality int"
 def junk(seed):
     """Prose that is deliberately spoiled for the test, in one of three ways."""
     text = prose(seed, 40 + seed % 90)
-    spoiled = [text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{text.split()[0]} " * 70]
+    first = text.split()[0]
+    spoiled = [text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{first} " * 70]
     return spoiled[seed % 3]
 
 
@@ -32,9 +33,11 @@ def classifier(spark):
 def labelling_scores(field, features):
     """The score of every labelling of one chain, by the field's definition."""
     padded = np.pad(features, [(1, 1), (0, 0)])
-    emissions = field.bias + sum(padded[i : i + len(features)] @ field.weights[:, i] for i in range(3))
+    windows = (padded[i : i + len(features)] @ field.weights[:, i] for i in range(3))
+    emissions = field.bias + sum(windows)
     labellings = np.array(list(itertools.product([0, 1], repeat=len(features))))
-    return labellings, labellings @ emissions + field.coupling * (np.diff(labellings) == 0).sum(axis=1)
+    agreements = (np.diff(labellings) == 0).sum(axis=1)
+    return labellings, labellings @ emissions + field.coupling * agreements
 
 
 def test_marginals_match_a_sum_over_all_labellings():
@@ -61,7 +64,8 @@ def test_fitting_reaches_the_greatest_penalised_likelihood():
 
     field = ChainCrf.fit(features, labels, np.full(20, 6), ridge=1.0)
     best = np.r_[field.bias, field.coupling, field.weights.flat]
-    assert all(objective(best + step) < objective(best) for step in np.r_[np.eye(8), -np.eye(8)] / 20)
+    steps = np.r_[np.eye(8), -np.eye(8)] / 20
+    assert all(objective(best + step) < objective(best) for step in steps)
 
 
 def test_held_out_documents_are_told_apart(table, classifier):
@@ -88,7 +92,8 @@ def test_odd_and_very_long_texts_get_scores(table, classifier):
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(table):
     docs, labels = table(examples(range(80)), DOCS), table([(n, n % 2) for n in range(80)], LABELS)
-    one, other = (QualityClassifier.fit(d, labels, 40, 60).field for d in (docs, docs.repartition(5)))
+    layouts = docs, docs.repartition(5)
+    one, other = (QualityClassifier.fit(layout, labels, 40, 60).field for layout in layouts)
     assert (one.weights == other.weights).all()
     assert QualityClassifier.fit(docs, labels, max_lines=0).field is None
 

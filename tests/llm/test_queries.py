@@ -27,17 +27,21 @@ def test_query_matches_its_sql(spark, medium_dir, query):
 
 
 def held_out_accuracy(results, truth, right):
-    return results.where("held_out").join(truth, "doc_id").agg(F.avg(F.expr(right).cast("int"))).first()[0]
+    judged = results.where("held_out").join(truth, "doc_id")
+    return judged.agg(F.avg(F.expr(right).cast("int"))).first()[0]
 
 
 def test_quality_is_predicted_for_held_out_documents(spark, medium_dir):
-    scores, labels = queries.quality_scores(spark, medium_dir), read_corpus_table(spark, medium_dir, "labels")
+    scores = queries.quality_scores(spark, medium_dir)
+    labels = read_corpus_table(spark, medium_dir, "labels")
     assert held_out_accuracy(scores, labels, "predicted = quality") > 0.95
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scores.collect())
+    for row in scores.collect():
+        assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1)
 
 
 def test_languages_are_predicted_for_held_out_documents(spark, medium_dir):
-    guesses, docs = queries.predicted_languages(spark, medium_dir), read_corpus_table(spark, medium_dir)
+    guesses = queries.predicted_languages(spark, medium_dir)
+    docs = read_corpus_table(spark, medium_dir)
     assert held_out_accuracy(guesses, docs, "lang_pred = lang") > 0.97
 
 

@@ -39,12 +39,13 @@ def test_the_tree_skips_most_of_clustered_data_and_stays_exact(scale):
     vectors = centres[chance.integers(0, 40, 5000)] + chance.integers(-20, 20, (5000, 8))
     tree, rows = MTree(np.arange(5000), vectors, page_size=16), list(enumerate(vectors.tolist()))
     found = tree.search(np.arange(30), vectors[:30], k=3, group_size=4)
-    assert list(zip(*found)) == [(q, n, score) for q, _, n, score in brute_force(rows[:30], rows, 3)]
+    expected = [(query, n, score) for query, _, n, score in brute_force(rows[:30], rows, 3)]
+    assert list(zip(*found)) == expected
     assert tree.computed < 0.3 * 30 * 5000
 
 
 def test_quantising_floors_and_refuses_unfit_vectors(table):
     unfit = [None, [0.5, None], [math.nan], [math.inf], [-math.inf], [1e30]]
-    embeddings = table([(v,) for v in [[0.5, -0.001, 0.0039], [], *unfit]], "embedding array<float>")
+    embeddings = table(zip([[0.5, -0.001, 0.0039], [], *unfit]), "embedding array<float>")
     quantised = [row[0] for row in embeddings.select(quantise("embedding")).collect()]
     assert quantised == [[128, -1, 0], []] + [None] * len(unfit)

@@ -55,7 +55,8 @@ def test_an_empty_table_writes_nothing_and_a_used_folder_is_refused(spark, table
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress])
 def test_the_dictionary_may_be_plain_or_compressed_and_other_skippable_frames_are_skipped(pack):
     dictionary = pack(RECORD)
-    frame = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(RECORD)).compress(RECORD)
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(RECORD))
+    frame = compressor.compress(RECORD)
     leading = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary
     archive = leading + frame + struct.pack("<II", 0x184D2A50, 2) + b"ab" + frame
     frames = list(read_frames(io.BytesIO(archive), 1000))
@@ -95,6 +96,7 @@ def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path, monkeypatch, s
     (tmp_path / "a.warc.zst").write_bytes(b"".join(pack(RECORD) + frame for frame in damaged))
     (tmp_path / "empty.warc.zst").touch()
     records = read_archives(spark, str(tmp_path), strict=False, max_record_bytes=10_000).collect()
-    assert [(row.payload, bool(row.error)) for row in records] == [(b"hello", False), (None, True)] * 4
+    outcomes = [(row.payload, bool(row.error)) for row in records]
+    assert outcomes == [(b"hello", False), (None, True)] * 4
     with pytest.raises(PythonException, match="a.warc.zst, byte"):
         read_archives(spark, str(tmp_path)).collect()
