@@ -4,6 +4,8 @@ Each stage works on all that the stage before it kept. Its result is written as
 shared checkpoint folder and read back, so a lost executor never costs more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +57,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, in a session that `spark-submit` sets up."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of the documents and labels tables")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
