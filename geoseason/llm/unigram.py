@@ -22,10 +22,9 @@ def unigram_scores(docs: DataFrame, learn_from: Column, smoothing: float = 0.1)
     """
     tokens = docs.select(
         document_key().alias("doc"),
-        F.monotonically_increasing_id().alias("row"),
         learn_from.alias("learned"),
         F.regexp_extract_all(fold_case(text_or_empty()), F.lit(TOKEN), 0).alias("words"),
-    ).select("doc.*", "row", "learned", F.explode_outer("words").alias("word"))
+    ).select("doc.*", "learned", F.explode_outer("words").alias("word"))
 
     with shuffles_released(docs.sparkSession):
         counts = F.count("*").alias("occurrences"), F.count_if("learned").alias("seen")
@@ -42,22 +41,26 @@ def unigram_scores(docs: DataFrame, learn_from: Column, smoothing: float = 0.1)
         tail = vocabulary.where(~in_head).select("word", known, log)
 
         # Frequent words are summed where they stand, and only the others keep a row of their own.
-        sums = F.count("*").alias("n"), F.sum("known").alias("known"), F.sum("log").alias("log")
         rare_word = F.when(F.isnull("log"), F.col("word")).alias("word")
-        joined = tokens.join(F.broadcast(head), "word", "left")
-        partial = materialise(joined.groupBy("doc_id", "text_hash", "row", rare_word).agg(*sums))
+        partial = materialise(
+            tokens.join(F.broadcast(head), "word", "left")
+            .groupBy("doc_id", "text_hash", rare_word)
+            .agg(
+                F.count("*").alias("n"),
+                F.count_if(F.col("word") == "").alias("ends"),
+                F.sum("known").alias("known"),
+                F.sum("log").alias("log"),
+            )
+        )
 
     rare = partial.drop("known", "log").join(tail, "word")
     rare = rare.withColumns({name: F.col(name) * F.col("n") for name in ("known", "log")})
-    scores = (
-        partial.where("word IS NULL")
-        .unionByName(rare)
-        .groupBy(F.struct("doc_id", "text_hash").alias("doc"), "row")
-        .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
-            F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-            F.sum("log").alias("log10_probability"),
-        )
+    parts = partial.where("word IS NULL").unionByName(rare)
+    # Every row has one end, so the ends tell how many repeated rows a document's sums cover.
+    copies = F.sum("ends")
+    return parts.groupBy(F.struct("doc_id", "text_hash").alias("doc")).agg(
+        (F.sum("n") / copies).cast("long").alias("n_tokens"),
+        (F.sum("known") / copies).cast("long").alias("n_known"),
+        F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
+        (F.sum("log") / copies).alias("log10_probability"),
     )
-    return scores.drop("row").dropDuplicates(["doc"])

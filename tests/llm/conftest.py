@@ -13,7 +13,8 @@ from geoseason.llm.search import SHARD_COMPONENTS
 class WithoutThePackage(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         assert not module.startswith("geoseason"), f"A task would have to import {module}.{name}."
-        return super().find_class(module, name)
+        # Only a worker can look a broadcast variable up, so its number stands in for it.
+        return int if module == "pyspark.core.broadcast" else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)
