@@ -3,6 +3,10 @@
 Spark splits the texts into words and counts them, and the tokenizer sees each distinct word once.
 The ids of frequent words come back by a broadcast join, and those of the rest by a shuffle join,
 which then has no hot key. No text is shuffled: documents travel as packed, compressed ids.
+Decoding joins the ids with a broadcast table of their pieces.
+
+The two broadcast joins are hash joins on Arrow lists inside the tasks. That keeps every word and
+id in its position, and costs a fraction of exploding them into rows and gathering them again.
 """
 
 import itertools
@@ -15,18 +19,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from geoseason.llm.frequent import is_head_word
-from geoseason.llm.kernels.batches import offsets_of, pieces, whole_groups
+from geoseason.llm.kernels.batches import offsets_of, pieces, slices_of
 from geoseason.llm.text import document_key, text_or_empty
 from geoseason.sources.scratch import materialise, shuffles_released
-from geoseason.sources.tables import small_table
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# Stands between a text's words on their way to a task; UTF-8 never uses this byte.
+SEPARATOR = b"\xff"
+# About how many bytes of words, and how many ids, a task joins at a time.
+JOINED_BYTES = 1 << 22
+JOINED_IDS = 1 << 18
 
 
 class BytePairCodec:
@@ -38,7 +46,7 @@ class BytePairCodec:
 
     def __init__(self, path: str | None = None):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        self._definition = json.loads(file.read_text("utf-8")) | {"truncation": None, "padding": None}
+        self._definition = json.loads(file.read_bytes()) | {"truncation": None, "padding": None}
         self._word_pattern = _word_pattern(self._definition)
         added = {token["content"]: token["id"] for token in self._definition["added_tokens"]}
         self._ids = self._definition["model"]["vocab"] | added
@@ -51,18 +59,15 @@ class BytePairCodec:
         in a text becomes that token. Other columns are ignored; an empty table gives no rows.
         """
         split = F.regexp_extract_all(text_or_empty(), F.lit(self._word_pattern), 0)
-        words = docs.select(document_key().alias("doc"), split.alias("words")).select(
-            "doc", F.posexplode_outer("words").alias("position", "word")
-        )
+        lists = docs.select(document_key().alias("doc"), split.alias("words"))
+        words = lists.select("doc", F.posexplode_outer("words").alias("position", "word"))
         with shuffles_released(docs.sparkSession):
             table = materialise(self._word_table(words))
             in_head = is_head_word(table)
             head, tail = (table.where(side).select("word", "ids") for side in (in_head, ~in_head))
             rare = words.join(F.broadcast(head), "word", "left_anti").join(tail, "word")
             fillers = materialise(_in_order_of_position(rare))
-
-        known = words.join(F.broadcast(head), "word", "left").select(_on_first_row("doc"), "ids")
-        return self._filled(_with_gaps(known).join(fillers, "doc", "left"))
+        return self._filled(_with_gaps(lists, head).join(fillers, "doc", "left"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Replace each row's `ids` by the `text` that they spell, special tokens included.
@@ -70,22 +75,27 @@ class BytePairCodec:
         Null or empty ids give an empty text. Unknown and null ids are skipped, and bytes that are
         not UTF-8 become U+FFFD. Other columns pass through, except one that is named `text`.
         """
-        alphabet = _byte_alphabet()
-        spelled = [(number, _token_bytes(token, alphabet)) for token, number in self._ids.items()]
-        spellings = small_table(encoded.sparkSession, spelled, "id int, piece binary")
-        row = F.struct("*").withField("text", F.lit("")).dropFields("ids").alias("row")
-        tokens = encoded.select(row, "ids").select(
-            "row", F.posexplode_outer("ids").alias("position", "id")
-        )
-        parts = tokens.join(F.broadcast(spellings), "id", "left").select(_on_first_row("row"), "piece")
+        pieces_by_id = encoded.sparkSession.sparkContext.broadcast(self._piece_table())
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, contents, _ in _concatenated(batches):
-                texts = [content.decode(errors="replace") for content in contents]
-                yield pa.record_batch({"row": rows, "text": texts})
-
-        decoded = parts.mapInArrow(spell, StructType([parts.schema["row"]]).add("text", "string"))
-        return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+            for batch in batches:
+                for part in slices_of(pc.list_value_length(batch["ids"]).to_numpy(), JOINED_IDS):
+                    contents, _ = _join_in_place(batch["ids"][part], pieces_by_id.value)
+                    texts = [content.decode(errors="replace") for content in contents]
+                    yield pa.record_batch({"row": batch["row"][part], "text": texts})
+
+        row = F.struct("*").withField("text", F.lit("")).dropFields("ids")
+        ids = F.coalesce("ids", F.array()).cast("array<int>")
+        rows = encoded.select(row.alias("row"), ids.alias("ids"))
+        decoded = rows.mapInArrow(spell, StructType([rows.schema["row"]]).add("text", "string"))
+        with_text = F.col("row").withField("text", F.col("text"))
+        return decoded.select(with_text.alias("row")).select("row.*")
+
+    def _piece_table(self) -> pa.Table:
+        """Each token's `id` and the bytes of its `piece`."""
+        alphabet = _byte_alphabet()
+        spellings = [_token_bytes(token, alphabet) for token in self._ids]
+        return pa.table({"id": pa.array(self._ids.values(), pa.int32()), "piece": spellings})
 
     def _word_table(self, words: DataFrame) -> DataFrame:
         """Each distinct `word` with its `occurrences` and its packed `ids`."""
@@ -97,7 +107,8 @@ class BytePairCodec:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = Tokenizer.from_str(definition.value)
             for batch in batches:
-                coded = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
+                spellings = batch["word"].to_pylist()
+                coded = tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
                 packed = [np.array(word.ids, packed_as).tobytes() for word in coded]
                 yield batch.append_column("ids", pa.array(packed, pa.binary()))
 
@@ -141,7 +152,8 @@ def _word_pattern(definition: dict) -> str:
         for token in specials
     )
     standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not standard or splitter["add_prefix_space"] or definition["normalizer"] or not plain_specials:
+    verbatim = not (splitter.get("add_prefix_space") or definition["normalizer"])
+    if not (standard and verbatim and plain_specials):
         raise ValueError("Expected byte-level BPE with the standard splitting and no normaliser.")
     non_letter = "|".join([*(rf"\Q{token['content']}\E" for token in specials), r"[^\p{L}\s]"])
     return rf"(?U)\s*+(?:{non_letter})*+\p{{L}}*+(?:\p{{Cn}}\S*+)?"
@@ -154,44 +166,40 @@ def _in_order_of_position(words: DataFrame) -> DataFrame:
     return placed.groupBy("doc").agg(ordered["ids"].alias("fillers"))
 
 
-def _with_gaps(words: DataFrame) -> DataFrame:
-    """Per row of the corpus, the compressed ids that are `known`, and the `gaps` between them."""
+def _with_gaps(lists: DataFrame, head: DataFrame) -> DataFrame:
+    """Per row, the compressed ids of its `words` in `head` as `known`, and the others' `gaps`."""
+    table = head.select(F.col("word").cast("binary"), "ids").toArrow().combine_chunks()
+    ids_by_word = lists.sparkSession.sparkContext.broadcast(table)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor()
-        for docs, contents, gaps in _concatenated(batches):
-            known = [compressor.compress(content) for content in contents]
-            yield pa.record_batch({"doc": docs, "known": known, "gaps": gaps})
-
-    key = words.schema["doc"].dataType.simpleString()
-    return words.mapInArrow(pack, f"doc {key}, known binary, gaps array<int>")
+        for batch in batches:
+            for part in slices_of(pc.binary_length(batch["words"]).to_numpy(), JOINED_BYTES):
+                words = pc.split_pattern(batch["words"][part], SEPARATOR)
+                contents, gaps = _join_in_place(words, ids_by_word.value)
+                known = [compressor.compress(content) for content in contents]
+                yield pa.record_batch({"doc": batch["doc"][part], "known": known, "gaps": gaps})
 
+    separated = F.call_function("concat_ws", F.lit(SEPARATOR).cast("string"), F.col("words"))
+    ddl = f"doc {lists.schema['doc'].dataType.simpleString()}, known binary, gaps array<int>"
+    return lists.select("doc", separated.cast("binary").alias("words")).mapInArrow(pack, ddl)
 
-def _on_first_row(name: str) -> Column:
-    """The column on the first of the rows exploded from one row, and null on the others."""
-    return F.when(F.coalesce("position", F.lit(0)) == 0, F.col(name)).alias(name)
 
+def _join_in_place(keys: pa.ListArray, table: pa.Table) -> tuple[list[bytes], pa.ListArray]:
+    """Left-join lists of keys with a table of keys and bytes, keeping every key in its position.
 
-def _concatenated(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.Array, list[bytes], pa.ListArray]]:
-    """Undo an explode: each original row's mark, its parts joined, and the offsets of null parts.
-
-    A broadcast join leaves exploded rows together and in order, so this needs no shuffle.
+    Gives each list's bytes in order, and the offsets in them at which a key had no match.
     """
-
-    def first_rows(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(batch[0].is_valid())
-
-    for batch in whole_groups(batches, first_rows):
-        marks, parts = batch.columns
-        bounds = np.append(first_rows(batch), len(batch))
-        missing, parts = np.flatnonzero(parts.is_null()), parts.fill_null(b"")
-        offsets = offsets_of(pc.binary_length(parts).to_numpy())
-        gap_bounds = np.searchsorted(missing, bounds)
-        gaps = offsets[missing] - np.repeat(offsets[bounds[:-1]], np.diff(gap_bounds))
-        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"").to_pylist()
-        yield marks.take(bounds[:-1]), contents, pa.ListArray.from_arrays(gap_bounds, gaps.astype("i4"))
+    matches = pc.index_in(keys.flatten(), value_set=table[0].combine_chunks())
+    parts = table[1].take(matches).combine_chunks().fill_null(b"")
+    bounds = offsets_of(pc.list_value_length(keys).to_numpy())
+    contents = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+
+    offsets = offsets_of(pc.binary_length(parts).to_numpy())
+    missing = np.flatnonzero(matches.is_null())
+    gap_bounds = np.searchsorted(missing, bounds)
+    gaps = offsets[missing] - np.repeat(offsets[bounds[:-1]], np.diff(gap_bounds))
+    return contents.to_pylist(), pa.ListArray.from_arrays(gap_bounds, gaps.astype(np.int32))
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -12,10 +12,14 @@ PIECE_BYTES = 1 << 19
 
 def pieces(texts: pa.Array, most_rows: int = 4096) -> Iterator[slice]:
     """Slices of about `PIECE_BYTES` that cover the texts; a longer text is a piece by itself."""
-    ends = offsets_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(ends, ends[start] + PIECE_BYTES, "right")) - 1
+    return slices_of(pc.binary_length(texts).to_numpy(), PIECE_BYTES, most_rows)
+
+
+def slices_of(sizes: np.ndarray, budget: int, most_rows: int = 4096) -> Iterator[slice]:
+    """Slices that cover rows of these sizes, each of a single row or within the budget."""
+    ends, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(ends, ends[start] + budget, "right")) - 1
         stop = min(max(fitting, start + 1), start + most_rows)
         yield slice(start, stop)
         start = stop
