@@ -2,7 +2,8 @@
 
 A group that fits a block is linked by one task. A larger one is dealt into blocks twice, at
 random, which connects a crowd of copies in linear time. Whatever then lies outside the group's
-main component still meets every other member, block against block, so no link is lost.
+main component still meets every other member, block against block, so no link is lost. Where that
+would be much work, a linear test first sets aside the members that cannot have such a link.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,21 +16,28 @@ from pyspark.sql import functions as F
 from geoseason.limits import Limit
 from geoseason.llm.kernels.batches import run_starts, whole_groups
 from geoseason.operators.components import connected_components
-from geoseason.operators.joins import lookup_join
-from geoseason.sources.scratch import materialise_counted
+from geoseason.operators.joins import lookup_derived, lookup_join
+from geoseason.sources.scratch import materialise_counted, materialise_measured
 
 # About the most members of a block. A task compares at most two blocks at a time.
 BLOCK_MEMBERS = Limit("spark.geoseason.llm.blockMembers", 1000)
+# Pairing up to this many outer blocks with the others is cheaper than testing their members.
+FEW_BLOCKS = 4
 
 # Takes the nodes, the bounds of their tiles and their payloads; gives each the least node reached.
 TileLinker = Callable[[np.ndarray, np.ndarray, pa.Array], np.ndarray]
 
 
-def link_within_groups(members: DataFrame, link: TileLinker) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, link: TileLinker, reaching_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Label each linked `node` with its `component`, the least node that it is connected to.
 
     The members have a `group`, a `node`, the `payload` that `link` compares, and the `load` that
     it puts on a block, where 1 fills the block. A node may be a member of many groups.
+
+    `reaching_out` takes rows of `node` and `component`, and gives at least every `node` that has a
+    link to another of those components.
     """
     least_load = 1 / BLOCK_MEMBERS.of(members.sparkSession)
     members = members.withColumn("load", F.greatest("load", F.lit(least_load)))
@@ -46,10 +54,15 @@ def link_within_groups(members: DataFrame, link: TileLinker) -> DataFrame:
     crowded = lookup_join(members, large, ["group"], "inner", n_large)
     labelled = lookup_join(crowded, components, ["node"], "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    divided, n_divided = materialise_counted(_divided_groups(labelled))
-    if not n_divided:
+    divided, worst = materialise_measured(_divided_groups(labelled), outer=F.max("outer"))
+    if worst["outer"] is None:
         return components
-    rest = _remaining_tiles(lookup_join(labelled, divided, ["group"], "inner", n_divided))
+    if worst["outer"] > FEW_BLOCKS:
+        labelled = lookup_join(labelled, divided, ["group"], "left_semi")
+        hopeful = reaching_out(labelled.select("node", "component").distinct())
+        labelled = lookup_derived(labelled, hopeful, ["node"], "left_semi")
+        divided = _divided_groups(labelled)
+    rest = _remaining_tiles(lookup_derived(labelled, divided, ["group"]))
     return connected_components(_edges(rest, link).union(components.select("component", "node")))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoseason.llm.group_linking import link_within_groups
-from geoseason.llm.kernels.batches import pieces
+from geoseason.llm.kernels.batches import owners, pieces
 from geoseason.llm.kernels.minhash import MinHash, Overlaps, set_digests, shingle_sets
 from geoseason.llm.kernels.spanning import connect
 from geoseason.llm.text import text_or_empty
@@ -101,14 +101,15 @@ class NearDuplicates:
             F.col("signature").alias("payload"),
             F.lit(0.0).alias("load"),
         )
-        by_estimate = partial(_link_by_estimate, self.minhash)
-        clusters = link_within_groups(buckets, by_estimate).toDF("node", "group")
-        clustered = lookup_join(_texts(docs).toDF("node", "payload"), clusters, ["node"])
+        texts = _texts(docs).toDF("node", "payload")
+        rule = self.shingle_words, Fraction(self.minhash.threshold).limit_denominator()
+        sharing = partial(_sharing_enough, *rule, texts)
+        clusters = link_within_groups(buckets, partial(_link_by_estimate, self.minhash), sharing)
+
+        clustered = lookup_join(texts, clusters.toDF("node", "group"), ["node"])
         load = F.octet_length("payload") / BLOCK_BYTES
         suspects = materialise(clustered.withColumn("load", load))
-        threshold = Fraction(self.minhash.threshold).limit_denominator()
-        by_full_sets = partial(_link_by_full_sets, self.shingle_words, threshold)
-        confirmed = link_within_groups(suspects, by_full_sets)
+        confirmed = link_within_groups(suspects, partial(_link_by_full_sets, *rule), sharing)
         return connected_components(copies.union(confirmed.select("component", "node")))
 
 
@@ -143,5 +144,30 @@ def _confirm(width: int, threshold: Fraction, nodes: np.ndarray, texts: pa.Array
     return connect(nodes, np.array([0, len(nodes)]), similar)
 
 
+def _sharing_enough(
+    width: int, threshold: Fraction, texts: DataFrame, members: DataFrame
+) -> DataFrame:
+    """The nodes that find the threshold's share of their shingles in the other components.
+
+    No other node can be linked across. This rules out, in linear time, the many documents that
+    have nothing in common but a widespread passage.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["payload"]):
+                hashes, sizes = shingle_sets(batch["payload"][piece], width)
+                sets = batch[piece].select(["node", "component"]).append_column("size", sizes)
+                yield sets.take(owners(sizes)).append_column("shingle", hashes.view(np.int64))
+
+    ddl = "node long, component long, size long, shingle long"
+    shingles = materialise(lookup_derived(texts, members, ["node"]).mapInArrow(list_shingles, ddl))
+    spans = (F.min("component") < F.max("component")).alias("spans")
+    widespread = shingles.groupBy("shingle").agg(spans).where("spans")
+    shared = lookup_derived(shingles, widespread, ["shingle"])
+    enough = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
+    return shared.groupBy("node", "size").count().where(enough).select("node")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

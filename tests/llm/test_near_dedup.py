@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from geoseason.llm import group_linking
 from geoseason.llm.kernels.minhash import MinHash, shingle_sets
 from geoseason.llm.kernels.spanning import connect
 from geoseason.llm.near_dedup import NearDuplicates
@@ -33,6 +34,23 @@ def test_matches_brute_force_on_crowds_chains_and_borderline_copies(table, any_s
     assert Counter(FINDER.classes(table(rows, DOCS).repartition(4)).collect()) == brute_force(rows)
 
 
+@pytest.mark.parametrize("own_words", [14, 30])
+def test_documents_that_only_share_a_passage_are_never_all_paired(
+    table, as_if_huge, monkeypatch, own_words
+):
+    pair_up, paired = group_linking._remaining_tiles, []
+
+    def counted(members):
+        paired.append(members.select("node").distinct().count())
+        return pair_up(members)
+
+    monkeypatch.setattr(group_linking, "_remaining_tiles", counted)
+    texts = [f"{prose(0, 60)} {prose(n, own_words)}" for n in range(1, 300)]
+    rows = list(enumerate(texts + [f"{text} end" for text in texts[:8]]))
+    assert Counter(FINDER.classes(table(rows, DOCS)).collect()) == brute_force(rows)
+    assert paired and max(paired) <= 16
+
+
 def test_the_threshold_is_inclusive_and_exact(table):
     tokens = [f"w{n}" for n in range(22)]
     others = [f"v{n}" for n in range(22)]
