@@ -13,12 +13,13 @@ from geoseason.llm.bpe import BytePairCodec
 from geoseason.llm.line_dedup import drop_common_lines
 from geoseason.llm.near_dedup import NearDuplicates
 from geoseason.llm.quality import QualityClassifier
-from geoseason.llm.queries import read_corpus_table, training_mixture
+from geoseason.llm.queries import read_corpus_table, training_mixture, use_small_batches
 from geoseason.sources.scratch import materialise
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's `labels` rejects."""
+    use_small_batches(spark)
     return QualityClassifier.fit(docs, read_corpus_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -29,6 +30,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80% of their five-word shingles."""
+    use_small_batches(spark)
     return NearDuplicates().drop(docs)
 
 
@@ -39,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row of the mixture into its `doc_id`, token `ids` and `n_tokens`."""
+    use_small_batches(spark)
     return BytePairCodec().encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from geoseason.llm.frequent import is_head_word
-from geoseason.llm.kernels.batches import offsets_of, pieces, slices_of
+from geoseason.llm.kernels.batches import offsets_of, pieces, releasing_memory, slices_of
 from geoseason.llm.text import document_key, text_or_empty
 from geoseason.sources.scratch import materialise, shuffles_released
 
@@ -77,6 +77,7 @@ class BytePairCodec:
         """
         pieces_by_id = encoded.sparkSession.sparkContext.broadcast(self._piece_table())
 
+        @releasing_memory
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices_of(pc.list_value_length(batch["ids"]).to_numpy(), JOINED_IDS):
@@ -102,6 +103,7 @@ class BytePairCodec:
         definition = words.sparkSession.sparkContext.broadcast(json.dumps(self._definition))
         packed_as = self._packed_as
 
+        @releasing_memory
         def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Spark already runs one task per core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -119,6 +121,7 @@ class BytePairCodec:
         """Put the rare words' ids into the gaps that they left."""
         packed_as = self._packed_as
 
+        @releasing_memory
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             decompressor = zstandard.ZstdDecompressor()
 
@@ -171,6 +174,7 @@ def _with_gaps(lists: DataFrame, head: DataFrame) -> DataFrame:
     table = head.select(F.col("word").cast("binary"), "ids").toArrow().combine_chunks()
     ids_by_word = lists.sparkSession.sparkContext.broadcast(table)
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor()
         for batch in batches:

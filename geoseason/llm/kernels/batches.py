@@ -40,6 +40,17 @@ def whole_groups(
         yield pa.concat_batches(held)
 
 
+def releasing_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task return its freed memory to the system, as its worker may then stand idle."""
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return work_and_release
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     changes = np.ones(len(values), bool)

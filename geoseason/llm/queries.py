@@ -15,6 +15,18 @@ from geoseason.llm.search import quantise, top_inner_products
 from geoseason.llm.text import document_key, text_or_empty
 from geoseason.llm.unigram import unigram_scores
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python 8 MB at a time for the rest of the session, unless it has a size set.
+
+    Spark's default of 64 MB is buffered several times over, outside the heap, by every task. Jobs
+    call this; the operators leave the session as they find it.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "8m")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder."""
@@ -84,6 +96,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and digest both results."""
+    use_small_batches(spark)
     codec = BytePairCodec()
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     encoded = codec.encode(read_corpus_table(spark, data_dir)).withColumns(
