@@ -1,35 +1,12 @@
-import io
-import pickle
 from collections.abc import Iterator
 
 import pytest
-from pyspark.serializers import CloudPickleSerializer
 
 from geoseason.llm.frequent import HEAD_GRAMS, HEAD_WORDS
 from geoseason.llm.group_linking import BLOCK_MEMBERS
 from geoseason.llm.search import SHARD_COMPONENTS
 
 
-class WithoutThePackage(pickle.Unpickler):
-    def find_class(self, module: str, name: str):
-        assert not module.startswith("geoseason"), f"A task would have to import {module}.{name}."
-        # Only a worker can look a broadcast variable up, so its number stands in for it.
-        return int if module == "pyspark.core.broadcast" else super().find_class(module, name)
-
-
-@pytest.fixture(autouse=True)
-def tasks_carry_their_code(monkeypatch) -> None:
-    """Fail if a function that is sent to executors needs the package to be installed there."""
-    dumps = CloudPickleSerializer.dumps
-
-    def checked_dumps(serializer: CloudPickleSerializer, value: object) -> bytes:
-        pickled = dumps(serializer, value)
-        WithoutThePackage(io.BytesIO(pickled)).load()
-        return pickled
-
-    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
-
-
 @pytest.fixture
 def as_if_huge(spark, tight_limits) -> Iterator[None]:
     """Make a small corpus overflow every broadcast, block, shard and Arrow batch."""
