@@ -2,7 +2,7 @@
 
 Each round splits the costlier clusters that still hold clumps, refits, and scores the fit, always
 on all places. Growth ends when no cluster holds clumps, or when a clear-cut fit is not bettered by
-several times as many centres. No constant bounds the number.
+twice as many centres. No constant bounds the number.
 """
 
 import math
