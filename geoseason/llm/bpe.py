@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from geoseason.llm.frequent import is_head_word
-from geoseason.llm.kernels.batches import offsets_of, pieces, releasing_memory, slices_of
+from geoseason.llm.kernels.batches import pieces, releasing_memory, slices_of
+from geoseason.llm.kernels.list_join import ListJoin
 from geoseason.llm.text import document_key, text_or_empty
 from geoseason.sources.scratch import materialise, shuffles_released
 
@@ -33,7 +34,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Stands between a text's words on their way to a task; UTF-8 never uses this byte.
 SEPARATOR = b"\xff"
 # About how many bytes of words, and how many ids, a task joins at a time.
-JOINED_BYTES = 1 << 22
+JOINED_BYTES = 1 << 21
 JOINED_IDS = 1 << 18
 
 
@@ -79,9 +80,10 @@ class BytePairCodec:
 
         @releasing_memory
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            join = ListJoin(pieces_by_id.value)
             for batch in batches:
                 for part in slices_of(pc.list_value_length(batch["ids"]).to_numpy(), JOINED_IDS):
-                    contents, _ = _join_in_place(batch["ids"][part], pieces_by_id.value)
+                    contents, _ = join(batch["ids"][part])
                     texts = [content.decode(errors="replace") for content in contents]
                     yield pa.record_batch({"row": batch["row"][part], "text": texts})
 
@@ -159,7 +161,9 @@ def _word_pattern(definition: dict) -> str:
     if not (standard and verbatim and plain_specials):
         raise ValueError("Expected byte-level BPE with the standard splitting and no normaliser.")
     non_letter = "|".join([*(rf"\Q{token['content']}\E" for token in specials), r"[^\p{L}\s]"])
-    return rf"(?U)\s*+(?:{non_letter})*+\p{{L}}*+(?:\p{{Cn}}\S*+)?"
+    # The commonest kind of word is tried first, as it needs no Unicode tables.
+    plain_word = r"\x20[a-z]+(?=[\x00-\x40])"
+    return rf"(?U){plain_word}|\s*+(?:{non_letter})*+\p{{L}}*+(?:\p{{Cn}}\S*+)?"
 
 
 def _in_order_of_position(words: DataFrame) -> DataFrame:
@@ -176,11 +180,10 @@ def _with_gaps(lists: DataFrame, head: DataFrame) -> DataFrame:
 
     @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor()
+        join, compressor = ListJoin(ids_by_word.value), zstandard.ZstdCompressor()
         for batch in batches:
             for part in slices_of(pc.binary_length(batch["words"]).to_numpy(), JOINED_BYTES):
-                words = pc.split_pattern(batch["words"][part], SEPARATOR)
-                contents, gaps = _join_in_place(words, ids_by_word.value)
+                contents, gaps = join(pc.split_pattern(batch["words"][part], SEPARATOR))
                 known = [compressor.compress(content) for content in contents]
                 yield pa.record_batch({"doc": batch["doc"][part], "known": known, "gaps": gaps})
 
@@ -189,23 +192,6 @@ def _with_gaps(lists: DataFrame, head: DataFrame) -> DataFrame:
     return lists.select("doc", separated.cast("binary").alias("words")).mapInArrow(pack, ddl)
 
 
-def _join_in_place(keys: pa.ListArray, table: pa.Table) -> tuple[list[bytes], pa.ListArray]:
-    """Left-join lists of keys with a table of keys and bytes, keeping every key in its position.
-
-    Gives each list's bytes in order, and the offsets in them at which a key had no match.
-    """
-    matches = pc.index_in(keys.flatten(), value_set=table[0].combine_chunks())
-    parts = table[1].take(matches).combine_chunks().fill_null(b"")
-    bounds = offsets_of(pc.list_value_length(keys).to_numpy())
-    contents = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
-
-    offsets = offsets_of(pc.binary_length(parts).to_numpy())
-    missing = np.flatnonzero(matches.is_null())
-    gap_bounds = np.searchsorted(missing, bounds)
-    gaps = offsets[missing] - np.repeat(offsets[bounds[:-1]], np.diff(gap_bounds))
-    return contents.to_pylist(), pa.ListArray.from_arrays(gap_bounds, gaps.astype(np.int32))
-
-
 def _byte_alphabet() -> dict[str, int]:
     """The byte behind each character of a token: visible ones as they are, the rest from U+0100."""
     visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
