@@ -29,67 +29,67 @@ TileLinker = Callable[[np.ndarray, np.ndarray, pa.Array], np.ndarray]
 
 
 def link_within_groups(
-    members: DataFrame, link: TileLinker, reaching_out: Callable[[DataFrame], DataFrame]
+    members: DataFrame, group: str, link: TileLinker, reaching_out: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Label each linked `node` with its `component`, the least node that it is connected to.
 
-    The members have a `group`, a `node`, the `payload` that `link` compares, and the `load` that
-    it puts on a block, where 1 fills the block. A node may be a member of many groups.
+    Beside the column named by `group`, members have a `node`, the `payload` that `link` compares,
+    and the `load` that it puts on a block, which 1 fills. A node may be in many groups.
 
     `reaching_out` takes rows of `node` and `component`, and gives at least every `node` that has a
     link to another of those components.
     """
     least_load = 1 / BLOCK_MEMBERS.of(members.sparkSession)
     members = members.withColumn("load", F.greatest("load", F.lit(least_load)))
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+    sizes = members.groupBy(group).agg(F.ceil(F.sum("load")).alias("blocks"))
     large, n_large = materialise_counted(sizes.where("blocks > 1"))
 
     deals = F.explode(F.when(F.isnull("blocks"), F.lit([0])).otherwise(F.lit([0, 1])))
-    tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("node", "group", "deal"), "blocks"))
-    dealt = lookup_join(members, large, ["group"], "left", n_large).withColumn("deal", deals)
+    tile = F.xxhash64(group, "deal", F.pmod(F.xxhash64("node", group, "deal"), "blocks"))
+    dealt = lookup_join(members, large, [group], "left", n_large).withColumn("deal", deals)
     components = connected_components(_edges(dealt.withColumn("tile", tile), link))
     if not n_large:
         return components
 
-    crowded = lookup_join(members, large, ["group"], "inner", n_large)
+    crowded = lookup_join(members, large, [group], "inner", n_large)
     labelled = lookup_join(crowded, components, ["node"], "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    divided, worst = materialise_measured(_divided_groups(labelled), outer=F.max("outer"))
+    labelled = materialise(labelled.withColumn("component", F.coalesce("component", "node")))
+    divided, worst = materialise_measured(_divided_groups(labelled, group), outer=F.max("outer"))
     if worst["outer"] is None:
         return components
     if worst["outer"] > FEW_BLOCKS:
-        labelled = lookup_join(labelled, divided, ["group"], "left_semi")
+        labelled = lookup_join(labelled, divided, [group], "left_semi")
         hopeful = reaching_out(labelled.select("node", "component").distinct())
         labelled = lookup_derived(labelled, hopeful, ["node"], "left_semi")
-        divided = _divided_groups(labelled)
-    rest = _remaining_tiles(lookup_derived(labelled, divided, ["group"]))
+        divided = _divided_groups(labelled, group)
+    rest = _remaining_tiles(lookup_derived(labelled, divided, [group]), group)
     return connected_components(_edges(rest, link).union(components.select("component", "node")))
 
 
-def _divided_groups(members: DataFrame) -> DataFrame:
+def _divided_groups(members: DataFrame, group: str) -> DataFrame:
     """Groups of several components: the `main` one, its `inner` blocks and the `outer` ones."""
-    parts = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    groups = parts.groupBy("group").agg(
+    parts = members.groupBy(group, "component").agg(F.sum("load").alias("load"))
+    groups = parts.groupBy(group).agg(
         F.max(F.struct("load", "component")).alias("main"),
         F.sum("load").alias("load"),
         F.count("*").alias("parts"),
     )
     return groups.where("parts > 1").select(
-        "group",
+        group,
         F.col("main.component").alias("main"),
         F.ceil("main.load").alias("inner"),
         F.ceil(F.col("load") - F.col("main.load")).alias("outer"),
     )
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
+def _remaining_tiles(members: DataFrame, group: str) -> DataFrame:
     """Pair each outer block with every other block. Two inner blocks have nothing to add."""
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
     is_inner = F.col("component") == F.col("main")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     paired = members.withColumn("block", block).withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
+    tile = F.xxhash64(group, F.least("block", "partner"), F.greatest("block", "partner"))
     return paired.where("block <> partner").withColumns({"tile": tile, "node": F.col("component")})
 
 

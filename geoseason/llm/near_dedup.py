@@ -96,7 +96,7 @@ class NearDuplicates:
         copies = marked.where("a < doc_id").select("a", F.col("doc_id").alias("b"))
 
         buckets = marked.where("a IS NULL OR a = doc_id").select(
-            F.explode("bands").alias("group"),
+            F.explode("bands").alias("bucket"),
             F.col("doc_id").alias("node"),
             F.col("signature").alias("payload"),
             F.lit(0.0).alias("load"),
@@ -104,12 +104,14 @@ class NearDuplicates:
         texts = _texts(docs).toDF("node", "payload")
         rule = self.shingle_words, Fraction(self.minhash.threshold).limit_denominator()
         sharing = partial(_sharing_enough, *rule, texts)
-        clusters = link_within_groups(buckets, partial(_link_by_estimate, self.minhash), sharing)
+        by_estimate = partial(_link_by_estimate, self.minhash)
+        clusters = link_within_groups(buckets, "bucket", by_estimate, sharing)
 
-        clustered = lookup_join(texts, clusters.toDF("node", "group"), ["node"])
+        clustered = lookup_join(texts, clusters.toDF("node", "cluster"), ["node"])
         load = F.octet_length("payload") / BLOCK_BYTES
         suspects = materialise(clustered.withColumn("load", load))
-        confirmed = link_within_groups(suspects, partial(_link_by_full_sets, *rule), sharing)
+        by_full_sets = partial(_link_by_full_sets, *rule)
+        confirmed = link_within_groups(suspects, "cluster", by_full_sets, sharing)
         return connected_components(copies.union(confirmed.select("component", "node")))
 
 

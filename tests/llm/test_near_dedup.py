@@ -40,9 +40,9 @@ def test_documents_that_only_share_a_passage_are_never_all_paired(
 ):
     pair_up, paired = group_linking._remaining_tiles, []
 
-    def counted(members):
+    def counted(members, group):
         paired.append(members.select("node").distinct().count())
-        return pair_up(members)
+        return pair_up(members, group)
 
     monkeypatch.setattr(group_linking, "_remaining_tiles", counted)
     texts = [f"{prose(0, 60)} {prose(n, own_words)}" for n in range(1, 300)]
