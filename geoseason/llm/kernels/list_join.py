@@ -1,5 +1,7 @@
 """The task's side of a broadcast hash join whose keys stay in their lists, in position."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,11 +21,14 @@ class ListJoin:
         keys = lists.flatten().dictionary_encode()
         rows = self._keys.get_indexer(keys.dictionary.to_numpy(zero_copy_only=False))
         parts = self._values.take(pa.array(rows, mask=rows < 0)).take(keys.indices)
-        missing, parts = np.flatnonzero(parts.is_null()), parts.fill_null(b"")
+        # The parts lie end to end in one buffer, so every list's bytes are a slice of it.
+        _, offsets, content = parts.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(parts) + 1)
         bounds = offsets_of(pc.list_value_length(lists).to_numpy())
-        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"")
+        slices = itertools.pairwise(offsets[bounds].tolist())
+        contents = [content[start:end].to_pybytes() for start, end in slices]
 
-        offsets = offsets_of(pc.binary_length(parts).to_numpy())
+        missing = np.flatnonzero(parts.is_null())
         gap_bounds = np.searchsorted(missing, bounds)
         gaps = offsets[missing] - np.repeat(offsets[bounds[:-1]], np.diff(gap_bounds))
-        return contents.to_pylist(), pa.ListArray.from_arrays(gap_bounds, gaps.astype(np.int32))
+        return contents, pa.ListArray.from_arrays(gap_bounds, gaps)

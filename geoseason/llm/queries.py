@@ -98,7 +98,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and digest both results."""
     use_small_batches(spark)
     codec = BytePairCodec()
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    listed = F.btrim(F.to_json("ids"), F.lit("[]"))
     encoded = codec.encode(read_corpus_table(spark, data_dir)).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)}
     )

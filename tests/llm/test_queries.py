@@ -1,10 +1,14 @@
+import hashlib
+import os
 import zlib
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from geoseason.llm import queries, queries_sql
+from geoseason.llm.bpe import DEFAULT_VOCABULARY
 from geoseason.llm.queries import read_corpus_table
 from tests.comparison import assert_same_rows
 
@@ -60,7 +64,13 @@ def test_the_mixture_takes_one_and_a_half_corpora(spark, medium_dir):
     assert (report.taken <= 2 * report["size"]).all()
 
 
-def test_decoded_digests_are_those_of_the_texts(spark, small_dir):
-    digests = queries.token_round_trip(spark, small_dir).select("doc_id", "decoded_sha256")
-    texts = read_corpus_table(spark, small_dir).select("doc_id", F.sha2("text", 256))
-    assert_same_rows(digests.collect(), texts.collect())
+def test_token_digests_are_those_of_the_library(spark, small_dir):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    expected = []
+    for row in read_corpus_table(spark, small_dir).collect():
+        ids = library.encode(row.text, add_special_tokens=False).ids
+        expected.append((row.doc_id, len(ids), digest(",".join(map(str, ids))), digest(row.text)))
+    assert_same_rows(queries.token_round_trip(spark, small_dir).collect(), expected)
