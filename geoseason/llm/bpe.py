@@ -7,6 +7,8 @@ Decoding joins the ids with a broadcast table of their pieces.
 
 The two broadcast joins are hash joins on Arrow lists inside the tasks. That keeps every word and
 id in its position, and costs a fraction of exploding them into rows and gathering them again.
+The last step of encoding and all of decoding are column functions, which Spark runs in one Python
+worker per core when they follow each other.
 """
 
 import itertools
@@ -21,11 +23,10 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from geoseason.llm.frequent import is_head_word
-from geoseason.llm.kernels.batches import pieces, releasing_memory, slices_of
+from geoseason.llm.kernels.batches import offsets_of, releasing_memory, slices_of
 from geoseason.llm.kernels.list_join import ListJoin
 from geoseason.llm.text import document_key, text_or_empty
 from geoseason.sources.scratch import materialise, shuffles_released
@@ -76,23 +77,15 @@ class BytePairCodec:
         Null or empty ids give an empty text. Unknown and null ids are skipped, and bytes that are
         not UTF-8 become U+FFFD. Other columns pass through, except one that is named `text`.
         """
-        pieces_by_id = encoded.sparkSession.sparkContext.broadcast(self._piece_table())
+        join = ListJoin(self._piece_table())
 
-        @releasing_memory
-        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            join = ListJoin(pieces_by_id.value)
-            for batch in batches:
-                for part in slices_of(pc.list_value_length(batch["ids"]).to_numpy(), JOINED_IDS):
-                    contents, _ = join(batch["ids"][part])
-                    texts = [content.decode(errors="replace") for content in contents]
-                    yield pa.record_batch({"row": batch["row"][part], "text": texts})
-
-        row = F.struct("*").withField("text", F.lit("")).dropFields("ids")
-        ids = F.coalesce("ids", F.array()).cast("array<int>")
-        rows = encoded.select(row.alias("row"), ids.alias("ids"))
-        decoded = rows.mapInArrow(spell, StructType([rows.schema["row"]]).add("text", "string"))
-        with_text = F.col("row").withField("text", F.col("text"))
-        return decoded.select(with_text.alias("row")).select("row.*")
+        @F.arrow_udf("string")
+        def spelling(ids: pa.Array) -> pa.Array:
+            parts = slices_of(pc.list_value_length(ids).fill_null(0).to_numpy(), JOINED_IDS)
+            contents = (content for part in parts for content in join(ids[part])[0])
+            return pa.array((content.decode(errors="replace") for content in contents), pa.string())
+
+        return encoded.withColumn("text", spelling("ids")).drop("ids")
 
     def _piece_table(self) -> pa.Table:
         """Each token's `id` and the bytes of its `piece`."""
@@ -123,25 +116,23 @@ class BytePairCodec:
         """Put the rare words' ids into the gaps that they left."""
         packed_as = self._packed_as
 
-        @releasing_memory
-        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            decompressor = zstandard.ZstdDecompressor()
+        @F.arrow_udf("array<int>")
+        def filled(known: pa.Array, gaps: pa.Array, fillers: pa.Array) -> pa.Array:
+            decompressor, packed = zstandard.ZstdDecompressor(), []
+            for row in zip(known, gaps, fillers, strict=True):
+                compressed, cuts, rare = (value.as_py() for value in row)
+                packed.append(_spliced(decompressor.decompress(compressed), cuts, rare or []))
+            bounds = offsets_of([len(ids) // packed_as.itemsize for ids in packed])
+            ids = np.frombuffer(b"".join(packed), packed_as).astype(np.int32)
+            return pa.ListArray.from_arrays(bounds, ids)
 
-            def ids_of(known: bytes, gaps: list[int], fillers: list[bytes] | None) -> np.ndarray:
-                known = decompressor.decompress(known)
-                runs = (known[start:end] for start, end in itertools.pairwise([0, *gaps, None]))
-                parts = zip(runs, [*(fillers or []), b""], strict=True)
-                return np.frombuffer(b"".join(itertools.chain(*parts)), packed_as).astype(np.int32)
+        doc_id = F.col("doc.doc_id").cast("long").alias("doc_id")
+        return gapped.select(doc_id, filled("known", "gaps", "fillers").alias("ids"))
 
-            for batch in batches:
-                for piece in pieces(batch["known"]):
-                    rows = batch[piece].drop_columns("doc_id").to_pylist()
-                    ids = pa.array([ids_of(**row) for row in rows], pa.list_(pa.int32()))
-                    yield pa.record_batch({"doc_id": batch["doc_id"][piece], "ids": ids})
 
-        doc_id = F.col("doc.doc_id").cast("long").alias("doc_id")
-        needed = gapped.select(doc_id, "known", "gaps", "fillers")
-        return needed.mapInArrow(fill, "doc_id bigint, ids array<int>")
+def _spliced(known: bytes, gaps: list[int], fillers: list[bytes]) -> bytes:
+    runs = (known[start:end] for start, end in itertools.pairwise([0, *gaps, None]))
+    return b"".join(itertools.chain.from_iterable(zip(runs, [*fillers, b""], strict=True)))
 
 
 def _word_pattern(definition: dict) -> str:

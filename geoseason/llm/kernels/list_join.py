@@ -11,7 +11,10 @@ from geoseason.llm.kernels.batches import offsets_of
 
 
 class ListJoin:
-    """Left-joins lists of keys with a table of two columns: distinct keys, and bytes."""
+    """Left-joins lists of keys with a table of two columns: distinct keys, and bytes.
+
+    A null list counts as empty, and a null key has no match.
+    """
 
     def __init__(self, table: pa.Table):
         self._keys, self._values = pd.Index(table[0].to_numpy()), table[1].combine_chunks()
@@ -24,7 +27,7 @@ class ListJoin:
         # The parts lie end to end in one buffer, so every list's bytes are a slice of it.
         _, offsets, content = parts.buffers()
         offsets = np.frombuffer(offsets, np.int32, len(parts) + 1)
-        bounds = offsets_of(pc.list_value_length(lists).to_numpy())
+        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         slices = itertools.pairwise(offsets[bounds].tolist())
         contents = [content[start:end].to_pybytes() for start, end in slices]
 

@@ -19,13 +19,13 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand text to Python 8 MB at a time for the rest of the session, unless it has a size set.
+    """Hand text to Python 2 MB at a time for the rest of the session, unless it has a size set.
 
     Spark's default of 64 MB is buffered several times over, outside the heap, by every task. Jobs
     call this; the operators leave the session as they find it.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "8m")
+        spark.conf.set(ARROW_BATCH_SETTING, "2m")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geoseason.llm.bpe import DEFAULT_VOCABULARY, BytePairCodec
@@ -58,6 +59,14 @@ def test_any_ids_decode_as_in_the_library(table, codec, library):
     assert dict(decoded.collect()) == dict(enumerate([*texts, "", ""]))
 
 
+def test_a_round_trip_ends_in_one_python_worker(table, codec):
+    encoded = codec.encode(table([(1, prose(1, 50))], DOCS))
+    decoded = codec.decode(encoded.withColumn("n_tokens", F.size("ids")))
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    after_join = plan.partition("Join")[0]
+    assert after_join.count("ArrowEvalPython") == 1 and "MapInArrow" not in after_join
+
+
 def test_an_empty_table_gives_no_rows(table, codec):
     assert codec.decode(codec.encode(table([], DOCS))).count() == 0
 
