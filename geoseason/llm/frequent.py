@@ -5,22 +5,26 @@ from pyspark.sql import functions as F
 
 from geoseason.limits import Limit
 
-# The most words that are broadcast, and the most bytes in one of them.
+# The most words that are broadcast. A word counts once for each `HEAD_WORD_BYTES` that it begins.
 HEAD_WORDS = Limit("spark.geoseason.llm.headWords", 500_000)
 HEAD_WORD_BYTES = 64
+# A longer word is always shuffled, so that a few giants cannot crowd all others out of the head.
+LONGEST_HEAD_WORD = 1 << 16
 # The most byte sequences whose code lengths are broadcast, at 16 bytes each.
 HEAD_GRAMS = Limit("spark.geoseason.llm.headGrams", 1_000_000)
 
 
-def is_frequent(vocabulary: DataFrame, limit: Limit) -> Column:
+def is_frequent(vocabulary: DataFrame, limit: Limit, counts_as: Column | int = 1) -> Column:
     """A condition on `occurrences` that holds for the commonest entries, at most `limit` of them.
 
     More than `limit` entries are about as common as any that fails it, so none of those is a hot
-    key. The cut is read from a histogram of a few hundred rows, which saves a sort.
+    key. A large entry `counts_as` several. The cut is read from a histogram of a few hundred rows,
+    which saves a sort.
     """
     level = F.floor(F.log2("occurrences") * 4)
     room = limit.of(vocabulary.sparkSession)
-    for value, entries in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
+    histogram = vocabulary.groupBy(level).agg(F.sum(F.lit(counts_as)))
+    for value, entries in sorted(histogram.collect(), reverse=True):
         room -= entries
         if room < 0:
             return level > value
@@ -28,6 +32,11 @@ def is_frequent(vocabulary: DataFrame, limit: Limit) -> Column:
 
 
 def is_head_word(vocabulary: DataFrame) -> Column:
-    """`is_frequent` for a table of `word`s, of which only short ones are fit to broadcast."""
-    short = F.octet_length("word") <= HEAD_WORD_BYTES
-    return short & is_frequent(vocabulary.where(short), HEAD_WORDS)
+    """`is_frequent` for a table of `word`s, which bounds the bytes of the head as well.
+
+    A long word that recurs everywhere, such as a rule of dashes or a link, is thus no hot key.
+    """
+    size = F.octet_length("word")
+    fits = size <= LONGEST_HEAD_WORD
+    counts_as = F.greatest(F.ceil(size / HEAD_WORD_BYTES), F.lit(1))
+    return fits & is_frequent(vocabulary.where(fits), HEAD_WORDS, counts_as)
