@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding through a table of the corpus's distinct words.
 
 Spark splits the texts into words and counts them, and the tokenizer sees each distinct word once.
-The ids of frequent words come back by a broadcast join, and those of the rest by a shuffle join,
-which then has no hot key. No text is shuffled: documents travel as packed, compressed ids.
+A second scan stores each text as the numbers of its frequent words, with its rare words beside
+them. The ids of the frequent words come back by a broadcast join, and those of the rare ones by a
+shuffle join. No whole text is shuffled: documents travel as their compressed numbers.
 Decoding joins the ids with a broadcast table of their pieces.
 
 The two broadcast joins are hash joins on Arrow lists inside the tasks. That keeps every word and
@@ -18,17 +19,24 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geoseason.llm.frequent import is_head_word
-from geoseason.llm.kernels.batches import offsets_of, releasing_memory, slices_of
-from geoseason.llm.kernels.list_join import ListJoin
-from geoseason.llm.text import document_key, text_or_empty
+from geoseason.llm.kernels.batches import releasing_memory, slices_of
+from geoseason.llm.kernels.list_join import (
+    NO_MATCH,
+    gathered,
+    list_bounds,
+    matching_rows,
+    packed,
+    unpacked,
+)
+from geoseason.llm.text import text_or_empty
 from geoseason.sources.scratch import materialise, shuffles_released
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -61,15 +69,17 @@ class BytePairCodec:
         in a text becomes that token. Other columns are ignored; an empty table gives no rows.
         """
         split = F.regexp_extract_all(text_or_empty(), F.lit(self._word_pattern), 0)
-        lists = docs.select(document_key().alias("doc"), split.alias("words"))
-        words = lists.select("doc", F.posexplode_outer("words").alias("position", "word"))
+        lists = docs.select(F.col("doc_id").cast("long"), split.alias("words"))
         with shuffles_released(docs.sparkSession):
+            words = lists.select(F.explode_outer("words").alias("word"))
             table = materialise(self._word_table(words))
             in_head = is_head_word(table)
-            head, tail = (table.where(side).select("word", "ids") for side in (in_head, ~in_head))
-            rare = words.join(F.broadcast(head), "word", "left_anti").join(tail, "word")
-            fillers = materialise(_in_order_of_position(rare))
-        return self._filled(_with_gaps(lists, head).join(fillers, "doc", "left"))
+            # The commonest words get the smallest numbers, which compress best.
+            head = table.where(in_head).toArrow().sort_by([("occurrences", "descending")])
+            outlines = materialise(_outlines(lists, head["word"]))
+            rare = outlines.select("row", F.posexplode("rare").alias("position", "word"))
+            fillers = materialise(_in_order_of_position(rare.join(table.where(~in_head), "word")))
+        return self._filled(outlines.join(fillers, "row", "left"), head["ids"])
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Replace each row's `ids` by the `text` that they spell, special tokens included.
@@ -77,13 +87,19 @@ class BytePairCodec:
         Null or empty ids give an empty text. Unknown and null ids are skipped, and bytes that are
         not UTF-8 become U+FFFD. Other columns pass through, except one that is named `text`.
         """
-        join = ListJoin(self._piece_table())
+        table = self._piece_table()
+        index, pieces = pd.Index(table["id"].to_numpy()), table["piece"].combine_chunks()
+
+        def texts(ids: pa.ListArray) -> Iterator[str]:
+            for part in slices_of(np.diff(list_bounds(ids)), JOINED_IDS):
+                rows = matching_rows(index, ids[part].flatten())
+                content, offsets = gathered(pieces, rows, list_bounds(ids[part]))
+                for start, end in itertools.pairwise(offsets.tolist()):
+                    yield str(content[start:end], errors="replace")
 
         @F.arrow_udf("string")
         def spelling(ids: pa.Array) -> pa.Array:
-            parts = slices_of(pc.list_value_length(ids).fill_null(0).to_numpy(), JOINED_IDS)
-            contents = (content for part in parts for content in join(ids[part])[0])
-            return pa.array((content.decode(errors="replace") for content in contents), pa.string())
+            return pa.array(texts(ids), pa.string())
 
         return encoded.withColumn("text", spelling("ids")).drop("ids")
 
@@ -106,33 +122,30 @@ class BytePairCodec:
             for batch in batches:
                 spellings = batch["word"].to_pylist()
                 coded = tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
-                packed = [np.array(word.ids, packed_as).tobytes() for word in coded]
-                yield batch.append_column("ids", pa.array(packed, pa.binary()))
+                ids = [np.array(word.ids, packed_as).tobytes() for word in coded]
+                yield batch.append_column("ids", pa.array(ids, pa.binary()))
 
         counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
         return counts.mapInArrow(encode_words, "word string, occurrences bigint, ids binary")
 
-    def _filled(self, gapped: DataFrame) -> DataFrame:
-        """Put the rare words' ids into the gaps that they left."""
+    def _filled(self, outlines: DataFrame, head_ids: pa.ChunkedArray) -> DataFrame:
+        """Put the ids of the frequent words, and the `fillers` of the rare ones, in position."""
+        head = outlines.sparkSession.sparkContext.broadcast(head_ids.combine_chunks())
         packed_as = self._packed_as
 
         @F.arrow_udf("array<int>")
-        def filled(known: pa.Array, gaps: pa.Array, fillers: pa.Array) -> pa.Array:
-            decompressor, packed = zstandard.ZstdDecompressor(), []
-            for row in zip(known, gaps, fillers, strict=True):
-                compressed, cuts, rare = (value.as_py() for value in row)
-                packed.append(_spliced(decompressor.decompress(compressed), cuts, rare or []))
-            bounds = offsets_of([len(ids) // packed_as.itemsize for ids in packed])
-            ids = np.frombuffer(b"".join(packed), packed_as).astype(np.int32)
-            return pa.ListArray.from_arrays(bounds, ids)
-
-        doc_id = F.col("doc.doc_id").cast("long").alias("doc_id")
-        return gapped.select(doc_id, filled("known", "gaps", "fillers").alias("ids"))
-
+        def filled(numbers: pa.Array, fillers: pa.Array, ballast: pa.Array) -> pa.Array:
+            rows, bounds = unpacked(numbers)
+            values = pa.concat_arrays([head.value, fillers.flatten()])
+            rows[rows == NO_MATCH] = np.arange(len(head.value), len(values))
+            content, offsets = gathered(values, rows, bounds)
+            ids = np.frombuffer(content, packed_as).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets // packed_as.itemsize, ids)
 
-def _spliced(known: bytes, gaps: list[int], fillers: list[bytes]) -> bytes:
-    runs = (known[start:end] for start, end in itertools.pairwise([0, *gaps, None]))
-    return b"".join(itertools.chain.from_iterable(zip(runs, [*fillers, b""], strict=True)))
+        # Spark cuts batches by the bytes that go in, and a few numbers can stand for much text.
+        # Blanks in proportion to the text make it bound the ids that come out.
+        ballast = F.repeat(F.lit(" "), F.shiftright("size", 1))
+        return outlines.select("doc_id", filled("numbers", "fillers", ballast).alias("ids"))
 
 
 def _word_pattern(definition: dict) -> str:
@@ -156,29 +169,42 @@ def _word_pattern(definition: dict) -> str:
 
 
 def _in_order_of_position(words: DataFrame) -> DataFrame:
-    """Per `doc`, its words' ids as `fillers`; repeated rows of a document count once."""
-    placed = words.select("doc", "position", "ids").repartition("doc").distinct()
+    """Per `row`, its words' ids as `fillers`."""
+    placed = words.select("row", "position", "ids").repartition("row")
     ordered = F.sort_array(F.collect_list(F.struct("position", "ids")))
-    return placed.groupBy("doc").agg(ordered["ids"].alias("fillers"))
+    return placed.groupBy("row").agg(ordered["ids"].alias("fillers"))
 
 
-def _with_gaps(lists: DataFrame, head: DataFrame) -> DataFrame:
-    """Per row, the compressed ids of its `words` in `head` as `known`, and the others' `gaps`."""
-    table = head.select(F.col("word").cast("binary"), "ids").toArrow().combine_chunks()
-    ids_by_word = lists.sparkSession.sparkContext.broadcast(table)
+def _outlines(lists: DataFrame, head_words: pa.ChunkedArray) -> DataFrame:
+    """Per row, the packed `numbers` of its words in the head, the `rare` others, and their `size`.
+
+    `row` is a key of its own, so repeated rows spread like any others. It holds once it is stored.
+    """
+    head = lists.sparkSession.sparkContext.broadcast(head_words.cast(pa.binary()))
 
     @releasing_memory
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        join, compressor = ListJoin(ids_by_word.value), zstandard.ZstdCompressor()
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(head.value.to_numpy())
         for batch in batches:
-            for part in slices_of(pc.binary_length(batch["words"]).to_numpy(), JOINED_BYTES):
-                contents, gaps = join(pc.split_pattern(batch["words"][part], SEPARATOR))
-                known = [compressor.compress(content) for content in contents]
-                yield pa.record_batch({"doc": batch["doc"][part], "known": known, "gaps": gaps})
+            sizes = pc.binary_length(batch["words"]).to_numpy()
+            for part in slices_of(sizes, JOINED_BYTES):
+                words = pc.split_pattern(batch["words"][part], SEPARATOR)
+                rows, bounds = matching_rows(index, words.flatten()), list_bounds(words)
+                missing = np.flatnonzero(rows == NO_MATCH)
+                rare = words.flatten().take(missing).cast(pa.string())
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][part],
+                        "size": sizes[part],
+                        "numbers": packed(rows, bounds),
+                        "rare": pa.ListArray.from_arrays(np.searchsorted(missing, bounds), rare),
+                    }
+                )
 
     separated = F.call_function("concat_ws", F.lit(SEPARATOR).cast("string"), F.col("words"))
-    ddl = f"doc {lists.schema['doc'].dataType.simpleString()}, known binary, gaps array<int>"
-    return lists.select("doc", separated.cast("binary").alias("words")).mapInArrow(pack, ddl)
+    texts = lists.select("doc_id", separated.cast("binary").alias("words"))
+    ddl = "doc_id bigint, size int, numbers binary, rare array<string>"
+    return texts.mapInArrow(outline, ddl).withColumn("row", F.monotonically_increasing_id())
 
 
 def _byte_alphabet() -> dict[str, int]:

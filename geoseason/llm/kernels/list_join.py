@@ -1,4 +1,8 @@
-"""The task's side of a broadcast hash join whose keys stay in their lists, in position."""
+"""The task's side of a broadcast hash join whose keys stay in their lists, in position.
+
+The join has two halves: `matching_rows` turns keys into row numbers of the broadcast table, and
+`gathered` turns those into its values. In between, lists can be stored `packed`.
+"""
 
 import itertools
 
@@ -6,32 +10,46 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from geoseason.llm.kernels.batches import offsets_of
 
+NO_MATCH = -1
+ROW_NUMBER = np.dtype("<i4")
+
+
+def list_bounds(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins among the flattened items, and where the last ends. Null is empty."""
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def matching_rows(index: pd.Index, keys: pa.Array) -> np.ndarray:
+    """The row of each key in an index of distinct keys. A null or unknown key has `NO_MATCH`."""
+    coded = keys.dictionary_encode()
+    rows = index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+    return np.append(rows, NO_MATCH).astype(ROW_NUMBER)[coded.indices.fill_null(-1).to_numpy()]
+
 
-class ListJoin:
-    """Left-joins lists of keys with a table of two columns: distinct keys, and bytes.
+def gathered(
+    values: pa.BinaryArray, rows: np.ndarray, bounds: np.ndarray
+) -> tuple[memoryview, np.ndarray]:
+    """The values in these rows, end to end, and the lists' `bounds` as offsets in those bytes."""
+    parts = values.take(pa.array(rows, mask=rows == NO_MATCH))
+    _, offsets, content = parts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(parts) + 1)
+    return memoryview(content)[: offsets[-1]], offsets[bounds]
 
-    A null list counts as empty, and a null key has no match.
-    """
 
-    def __init__(self, table: pa.Table):
-        self._keys, self._values = pd.Index(table[0].to_numpy()), table[1].combine_chunks()
+def packed(rows: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each list's row numbers, compressed byte plane by byte plane, which suits small numbers."""
+    planes = (rows - NO_MATCH).view(np.uint8).reshape(-1, ROW_NUMBER.itemsize).T
+    compressor, lists = zstandard.ZstdCompressor(level=1), itertools.pairwise(bounds.tolist())
+    return [compressor.compress(planes[:, start:end].tobytes()) for start, end in lists]
 
-    def __call__(self, lists: pa.ListArray) -> tuple[list[bytes], pa.ListArray]:
-        """Each list's bytes in order, and the offsets in them at which a key had no match."""
-        keys = lists.flatten().dictionary_encode()
-        rows = self._keys.get_indexer(keys.dictionary.to_numpy(zero_copy_only=False))
-        parts = self._values.take(pa.array(rows, mask=rows < 0)).take(keys.indices)
-        # The parts lie end to end in one buffer, so every list's bytes are a slice of it.
-        _, offsets, content = parts.buffers()
-        offsets = np.frombuffer(offsets, np.int32, len(parts) + 1)
-        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        slices = itertools.pairwise(offsets[bounds].tolist())
-        contents = [content[start:end].to_pybytes() for start, end in slices]
 
-        missing = np.flatnonzero(parts.is_null())
-        gap_bounds = np.searchsorted(missing, bounds)
-        gaps = offsets[missing] - np.repeat(offsets[bounds[:-1]], np.diff(gap_bounds))
-        return contents, pa.ListArray.from_arrays(gap_bounds, gaps)
+def unpacked(lists: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers and bounds of some `packed` lists."""
+    contents = map(zstandard.ZstdDecompressor().decompress, lists.to_pylist())
+    planes = [np.frombuffer(part, np.uint8).reshape(ROW_NUMBER.itemsize, -1) for part in contents]
+    rows = np.column_stack(tuple(np.hstack(planes))).view(ROW_NUMBER).ravel() + NO_MATCH
+    return rows, offsets_of([part.shape[1] for part in planes])
