@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoseason import limits
@@ -21,13 +21,20 @@ from geoseason.sources.scratch import cached, materialise, materialise_counted
 class Shards:
     """Splits the hot keys of some rows into shards of about `limits.ROWS_PER_SHARD` rows.
 
-    With `most`, no key gets more shards than that, and its shards are larger instead.
+    With `most`, no key gets more shards than that, and its shards are larger instead. A row that
+    is wide, or that sums up many, `counts_as` several.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], most: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        most: int | None = None,
+        counts_as: Column | int = 1,
+    ):
         self.keys = list(keys)
         rows_per_shard = limits.ROWS_PER_SHARD.of(rows.sparkSession)
-        needed = F.least(F.ceil(F.count("*") / rows_per_shard), F.lit(most))
+        needed = F.least(F.ceil(F.sum(F.lit(counts_as)) / rows_per_shard), F.lit(most))
         hot = rows.groupBy(*keys).agg(needed.alias("shards")).where(F.col("shards") > 1)
         # Only the hottest keys are listed, which bounds the broadcast. Others keep one shard.
         hottest = hot.orderBy(F.desc("shards")).limit(limits.HOT_KEYS)
