@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geoseason.llm.frequent import is_head_word
+from geoseason.llm.frequent import is_head_word, join_tail
 from geoseason.llm.kernels.batches import releasing_memory, slices_of
 from geoseason.llm.kernels.list_join import (
     NO_MATCH,
@@ -78,7 +78,7 @@ class BytePairCodec:
             head = table.where(in_head).toArrow().sort_by([("occurrences", "descending")])
             outlines = materialise(_outlines(lists, head["word"]))
             rare = outlines.select("row", F.posexplode("rare").alias("position", "word"))
-            fillers = materialise(_in_order_of_position(rare.join(table.where(~in_head), "word")))
+            fillers = materialise(_in_order_of_position(join_tail(rare, table.where(~in_head))))
         return self._filled(outlines.join(fillers, "row", "left"), head["ids"])
 
     def decode(self, encoded: DataFrame) -> DataFrame:

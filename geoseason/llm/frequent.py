@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoseason.limits import Limit
+from geoseason.limits import JOIN_SHARDS, Limit
+from geoseason.operators.joins import Shards
 
 # The most words that are broadcast. A word counts once for each `HEAD_WORD_BYTES` that it begins.
 HEAD_WORDS = Limit("spark.geoseason.llm.headWords", 500_000)
@@ -40,3 +41,21 @@ def is_head_word(vocabulary: DataFrame) -> Column:
     fits = size <= LONGEST_HEAD_WORD
     counts_as = F.greatest(F.ceil(size / HEAD_WORD_BYTES), F.lit(1))
     return fits & is_frequent(vocabulary.where(fits), HEAD_WORDS, counts_as)
+
+
+def join_tail(words: DataFrame, tail: DataFrame) -> DataFrame:
+    """Shuffle-join rows by their `word` with the part of a vocabulary that is not in the head.
+
+    Such words are rare, except those that are too long for the head. One of these may recur
+    everywhere, so its rows are dealt over shards by their bytes.
+    """
+    size = F.octet_length("word")
+    is_giant = size > LONGEST_HEAD_WORD
+    if tail.where(is_giant & (F.col("occurrences") > 1)).isEmpty():
+        return words.join(tail, "word")
+    # The shards are listed by hash, so no giant word is broadcast.
+    words, tail = (side.withColumn("word_hash", F.xxhash64("word")) for side in (words, tail))
+    counts_as = F.col("occurrences") * (size / HEAD_WORD_BYTES)
+    shards = Shards(tail.where(is_giant), ["word_hash"], JOIN_SHARDS, counts_as)
+    joined = shards.deal(words).join(shards.copy(tail), ["word", "shard"])
+    return joined.drop("word_hash", "shard")

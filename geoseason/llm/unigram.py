@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoseason.llm.frequent import is_head_word
+from geoseason.llm.frequent import is_head_word, join_tail
 from geoseason.llm.text import WORD, document_key, fold_case, text_or_empty
 from geoseason.sources.scratch import materialise, materialise_measured, shuffles_released
 
@@ -38,7 +38,7 @@ def unigram_scores(docs: DataFrame, learn_from: Column, smoothing: float = 0.1)
         log = F.log10((F.col("seen") + smoothing) / mass).alias("log")
         in_head = is_head_word(vocabulary)
         head = vocabulary.where(in_head).select("word", known, log)
-        tail = vocabulary.where(~in_head).select("word", known, log)
+        tail = vocabulary.where(~in_head).select("word", "occurrences", known, log)
 
         # Frequent words are summed where they stand, and only the others keep a row of their own.
         rare_word = F.when(F.isnull("log"), F.col("word")).alias("word")
@@ -53,7 +53,7 @@ def unigram_scores(docs: DataFrame, learn_from: Column, smoothing: float = 0.1)
             )
         )
 
-    rare = partial.drop("known", "log").join(tail, "word")
+    rare = join_tail(partial.drop("known", "log"), tail).drop("occurrences")
     rare = rare.withColumns({name: F.col(name) * F.col("n") for name in ("known", "log")})
     parts = partial.where("word IS NULL").unionByName(rare)
     # Every row has one end, so the ends tell how many repeated rows a document's sums cover.

@@ -49,6 +49,11 @@ def test_very_long_texts_and_words(table, codec, library):
     assert_round_trip(codec, library, table(rows, DOCS), rows)
 
 
+def test_a_crowd_of_repeated_rows_with_a_giant_word(table, codec, library, as_if_huge):
+    rows = [(1, f"Before {'ab' * 40_000} after")] * 12 + [(n, prose(n, 30)) for n in range(2, 20)]
+    assert_round_trip(codec, library, table(rows, DOCS).repartition(3), rows)
+
+
 def test_any_ids_decode_as_in_the_library(table, codec, library):
     chance = random.Random(0)
     lists = [chance.choices(range(400), k=30) for _ in range(50)] + [list(range(50_300)), []]

@@ -1,6 +1,15 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from geoseason.llm.frequent import HEAD_WORD_BYTES, HEAD_WORDS, LONGEST_HEAD_WORD, is_head_word
+from geoseason.llm.frequent import (
+    HEAD_WORD_BYTES,
+    HEAD_WORDS,
+    LONGEST_HEAD_WORD,
+    is_head_word,
+    join_tail,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -16,6 +25,14 @@ def head_of(table):
     return head
 
 
+@pytest.fixture
+def separate_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
+
+
 def test_a_long_word_that_recurs_everywhere_is_broadcast(head_of):
     common = {"-" * 200: 10**9, "the": 10**6, "": 10**3}
     assert head_of(common | RARE_WORDS) == set(common)
@@ -34,3 +51,15 @@ def test_a_giant_word_leaves_the_head_to_the_others(head_of):
 
 def test_an_empty_vocabulary_has_no_head(head_of):
     assert head_of({}) == set()
+
+
+def test_a_giant_word_that_recurs_everywhere_is_spread(spark, table, separate_partitions):
+    giant = "x" * (LONGEST_HEAD_WORD + 1)
+    tail = table([(giant, 200), *RARE_WORDS.items()], "word string, occurrences bigint")
+    word = F.when(F.col("id") < 101, F.concat(F.lit("rare"), "id")).otherwise(giant)
+    joined = join_tail(spark.range(301).withColumn("word", word), tail)
+    assert joined.columns == ["word", "id", "occurrences"]
+    rows = joined.select("id", "occurrences", F.spark_partition_id().alias("task")).collect()
+    expected = [(n, 1 if n < 100 else 200) for n in range(301) if n != 100]
+    assert sorted(row[:2] for row in rows) == expected
+    assert max(Counter(row.task for row in rows if row.id > 100).values()) < 60
