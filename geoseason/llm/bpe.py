@@ -3,7 +3,7 @@
 Spark splits the texts into words and counts them, and the tokenizer sees each distinct word once.
 A second scan stores each text as the numbers of its frequent words, with its rare words beside
 them. The ids of the frequent words come back by a broadcast join, and those of the rare ones by a
-shuffle join. No whole text is shuffled: documents travel as their compressed numbers.
+shuffle join. No whole text is shuffled: documents travel as their packed numbers.
 Decoding joins the ids with a broadcast table of their pieces.
 
 The two broadcast joins are hash joins on Arrow lists inside the tasks. That keeps every word and
@@ -37,7 +37,7 @@ from geoseason.llm.kernels.list_join import (
     unpacked,
 )
 from geoseason.llm.text import text_or_empty
-from geoseason.sources.scratch import materialise, shuffles_released
+from geoseason.sources.scratch import LoopTable, materialise, shuffles_released
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Stands between a text's words on their way to a task; UTF-8 never uses this byte.
@@ -70,15 +70,18 @@ class BytePairCodec:
         """
         split = F.regexp_extract_all(text_or_empty(), F.lit(self._word_pattern), 0)
         lists = docs.select(F.col("doc_id").cast("long"), split.alias("words"))
+        # The word table gives way to the fillers, which are all that the last step needs of it.
+        latest = LoopTable(docs.sparkSession)
         with shuffles_released(docs.sparkSession):
             words = lists.select(F.explode_outer("words").alias("word"))
-            table = materialise(self._word_table(words))
+            table, _ = latest.advance(lambda: self._word_table(words))
             in_head = is_head_word(table)
-            # The commonest words get the smallest numbers, which compress best.
+            # The commonest words get the smallest numbers, which take the fewest bytes.
             head = table.where(in_head).toArrow().sort_by([("occurrences", "descending")])
             outlines = materialise(_outlines(lists, head["word"]))
             rare = outlines.select("row", F.posexplode("rare").alias("position", "word"))
-            fillers = materialise(_in_order_of_position(join_tail(rare, table.where(~in_head))))
+            tail = table.where(~in_head)
+            fillers, _ = latest.advance(lambda: _in_order_of_position(join_tail(rare, tail)))
         return self._filled(outlines.join(fillers, "row", "left"), head["ids"])
 
     def decode(self, encoded: DataFrame) -> DataFrame:

@@ -4,18 +4,17 @@ The join has two halves: `matching_rows` turns keys into row numbers of the broa
 `gathered` turns those into its values. In between, lists can be stored `packed`.
 """
 
-import itertools
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 from geoseason.llm.kernels.batches import offsets_of
 
 NO_MATCH = -1
-ROW_NUMBER = np.dtype("<i4")
+# A packed byte holds this many bits of a number; its top bit says that more bytes follow.
+DIGIT_BITS = 7
+MORE = 1 << DIGIT_BITS
 
 
 def list_bounds(lists: pa.ListArray) -> np.ndarray:
@@ -27,7 +26,7 @@ def matching_rows(index: pd.Index, keys: pa.Array) -> np.ndarray:
     """The row of each key in an index of distinct keys. A null or unknown key has `NO_MATCH`."""
     coded = keys.dictionary_encode()
     rows = index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
-    return np.append(rows, NO_MATCH).astype(ROW_NUMBER)[coded.indices.fill_null(-1).to_numpy()]
+    return np.append(rows, NO_MATCH).astype(np.int32)[coded.indices.fill_null(-1).to_numpy()]
 
 
 def gathered(
@@ -40,16 +39,28 @@ def gathered(
     return memoryview(content)[: offsets[-1]], offsets[bounds]
 
 
-def packed(rows: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """Each list's row numbers, compressed byte plane by byte plane, which suits small numbers."""
-    planes = (rows - NO_MATCH).view(np.uint8).reshape(-1, ROW_NUMBER.itemsize).T
-    compressor, lists = zstandard.ZstdCompressor(level=1), itertools.pairwise(bounds.tolist())
-    return [compressor.compress(planes[:, start:end].tobytes()) for start, end in lists]
+def packed(rows: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each list's row numbers as variable-length integers, so that small ones take one byte."""
+    numbers = rows - NO_MATCH
+    bits = int(numbers.max(initial=1)).bit_length()
+    rests = numbers[:, None] >> np.arange(0, bits, DIGIT_BITS, dtype=np.int32)
+    used = rests > 0
+    used[:, 0] = True
+    digits = rests[used]
+    content = digits.astype(np.uint8) | ((digits >= MORE) * np.uint8(MORE))
+    offsets = _number_bounds(content)[bounds].astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def unpacked(lists: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers and bounds of some `packed` lists."""
-    contents = map(zstandard.ZstdDecompressor().decompress, lists.to_pylist())
-    planes = [np.frombuffer(part, np.uint8).reshape(ROW_NUMBER.itemsize, -1) for part in contents]
-    rows = np.column_stack(tuple(np.hstack(planes))).view(ROW_NUMBER).ravel() + NO_MATCH
-    return rows, offsets_of([part.shape[1] for part in planes])
+    content = np.frombuffer(b"".join(lists.to_pylist()), np.uint8)
+    edges = _number_bounds(content)
+    places = np.arange(len(content)) - np.repeat(edges[:-1], np.diff(edges))
+    rows = np.add.reduceat((content % MORE) << (places * DIGIT_BITS), edges[:-1]) + NO_MATCH
+    return rows, np.searchsorted(edges, offsets_of(pc.binary_length(lists).to_numpy()))
+
+
+def _number_bounds(content: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(content < MORE) + 1)
