@@ -75,6 +75,15 @@ def test_word_scores_match_plain_counting(table, any_size):
         assert row.log10_probability == pytest.approx(expected)
 
 
+def test_a_giant_word_in_every_document_is_counted_once_in_each(table, as_if_huge):
+    docs = table([(n, f"{'x' * 70_000} word{n}") for n in range(10)], DOCS)
+    scores = unigram_scores(docs, F.lit(True)).collect()
+    mass = 30 + 0.1 * 13
+    expected = 2 * math.log10(10.1 / mass) + math.log10(1.1 / mass)
+    assert [(row.n_tokens, row.n_known, row.train_tokens) for row in scores] == [(3, 3, 30)] * 10
+    assert [row.log10_probability for row in scores] == pytest.approx([expected] * 10)
+
+
 def test_unseen_prose_costs_less_than_its_reverse_after_one_very_long_text(table):
     docs = table([(0, prose(0, 150_000)), (1, prose(1, 50)), (2, prose(1, 50)[::-1])], DOCS)
     scores = context_tree_scores(docs, F.col("doc_id") == 0)

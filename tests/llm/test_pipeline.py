@@ -1,11 +1,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from geoseason.llm.bpe import BytePairCodec
 from geoseason.sources.scratch import materialise
 from tests.llm.corpora import ODD_ROWS, edited, prose
+from tests.test_recovery import lose_executor
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -21,7 +23,20 @@ def folder(table, tmp_path):
     return write
 
 
-def test_each_stages_decisions_take_effect(spark, folder):
+@pytest.fixture(params=["undisturbed", "losing executors"])
+def any_cluster(request, spark, monkeypatch):
+    """Run as is, and with all shuffle output and cached blocks lost after every written table."""
+    write = DataFrameWriter.parquet
+
+    def write_then_lose(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        lose_executor(spark)
+
+    if request.param != "undisturbed":
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
+
+
+def test_each_stages_decisions_take_effect(spark, folder, any_cluster):
     clean = {n: prose(n, 150).replace("\n", " ") for n in range(1, 61)}
     # Junk and near copies that are made up for the test.
     junk = {n: prose(n, 80).upper().replace(" ", "$$ ") for n in range(101, 121)}
