neighbouring_places: rank neighbours inside their tile

Symptom: Every place's eleven links were stored, read back twice and shuffled for ranking, although few places have a neighbour in another tile.
Evidence: On 1.5 million photos, the two scans of the stored links were 18.2 of 23.9 million rows read, and ranking them was 248 of 330 MB shuffled.
Fix: Only places near a tile's edge visit other tiles, and each brings back at most ten candidates. The tile then ranks all its links in one step, so they are neither stored nor shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1421 -> 839 s, shuffle 3.71 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.09 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 738 -> 161 MB; at 6 GB of input CPU 4843 -> 3353 s, shuffle 22.34 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 6.57 GB, longest task 122 -> 101 s, peak JVM execution memory of a task 805 -> 357 MB; with hot keys, at 1 GB of input CPU 1192 -> 802 s, shuffle 3.71 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.09 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 738 -> 161 MB.

@@ -115,6 +115,14 @@ class KdTree:
         order = once[np.lexsort((gaps[once], askers[once]))]
         return askers[order], places[order], gaps[order]
 
+    def near_edge(self, count: int, *axes: ArrayLike, margin: float = 0.0) -> Array:
+        """Whether a point's `several_nearest` might include a place outside the tree's box."""
+        points, home = self._locate(axes)
+        distances = np.sqrt(self._gap_holding(count, points, home)) + margin
+        reach = self.metric.reach(points, distances * SLACK)
+        beyond = (points - reach < self.low[:, [1]]) | (points + reach > self.high[:, [1]])
+        return beyond.any(axis=0)
+
     def leaves_to_visit(self, *axes: ArrayLike, within: Array | None = None) -> Pair:
         """(points, leaves), by point, that may hold a place `within` a gap, or else the nearest."""
         bound = self.nearest(*axes)[1] if within is None else within

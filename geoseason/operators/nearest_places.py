@@ -10,7 +10,7 @@ from geoseason.functions.distance import METRES_PER_DEGREE
 from geoseason.kernels.geometry import MapMetric
 from geoseason.kernels.kdtree import KdTree
 from geoseason.operators.tiles import Tiles
-from geoseason.sources.scratch import materialise, materialise_counted
+from geoseason.sources.scratch import materialise_counted
 from geoseason.sources.tables import small_table
 
 NEIGHBOUR = ("neighbour_latitude", "neighbour_longitude")
@@ -26,16 +26,29 @@ def nearest_places(places: DataFrame, count: int = 10) -> DataFrame:
     """For each of some distinct places with `n` photos, its `count` nearest others by `rank`.
 
     Distances are compared in whole millimetres, and ties go to the lower latitude, then longitude.
-    A place first searches its own tile of the map, which bounds how far its neighbours can be, and
-    then only the other tiles within that bound. Most places have none.
+    Only a place near the edge of its tile of the map visits other tiles, those within reach, and
+    brings back its nearest from there. Each tile then ranks the neighbours of all its places, so
+    the finished links, `count` times as many as the places, are neither stored nor shuffled.
     """
     places, total = materialise_counted(places)
     place_ddl = "latitude double, longitude double"
+    ranked_ddl = f"{place_ddl}, rank int, {LINK_DDL}"
     if not total:
-        return small_table(places.sparkSession, [], f"{place_ddl}, rank int, {LINK_DDL}")
+        return small_table(places.sparkSession, [], ranked_ddl)
+
+    def edge_places(tile: pa.Table) -> pa.Table:
+        """The places whose neighbours may lie in other tiles, with a `bound` on the gap to them."""
+        position = tile.select(PLACE).columns
+        tree = KdTree(*position)
+        edge = tile.filter(tree.near_edge(count + 1, *position, margin=TIE_MARGIN))
+        farthest = np.full(len(edge), np.inf)
+        if len(tile) > count:
+            asker, _, gaps = tree.several_nearest(count + 1, *edge.select(PLACE).columns)
+            farthest = np.sqrt(gaps[np.searchsorted(asker, np.arange(len(edge))) + count])
+        return edge.append_column("bound", [(farthest + TIE_MARGIN) ** 2])
 
     def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        """The first `count` + 1 links of each visitor. That to itself has an `order` below all."""
+        """The first `count` + 1 links of each visitor, by `rank` from 0. One to itself is first."""
         asker = found = np.empty(0, np.int64)
         gaps = np.empty(0)
         if len(visitors) and len(hosts):
@@ -45,27 +58,35 @@ def nearest_places(places: DataFrame, count: int = 10) -> DataFrame:
                 margin=TIE_MARGIN,
                 at_most=visitors["bound"],
             )
-        own = [np.asarray(visitors[name])[asker] for name in (*PLACE, "tile")]
+        own = [np.asarray(visitors[name])[asker] for name in (*PLACE, "home")]
         latitude, longitude, photos = (np.asarray(hosts[name])[found] for name in (*PLACE, "n"))
         metres = np.sqrt(gaps) * METRES_PER_DEGREE
         itself = (latitude == own[0]) & (longitude == own[1])
         order = np.where(itself, -1, np.floor(metres * 1000 + 0.5))
         ranked = np.lexsort((longitude, latitude, order, asker))
-        kept = ranked[np.arange(len(asker)) - np.searchsorted(asker, asker) <= count]
+        rank = (np.arange(len(asker)) - np.searchsorted(asker, asker)).astype(np.int32)
         links = [*own, order, latitude, longitude, metres, photos]
-        return pa.table(links, [*PLACE, "tile", "order", *LINK]).take(kept)
+        kept = pa.table(links, [*PLACE, "home", "order", *LINK]).take(ranked[rank <= count])
+        return kept.append_column("rank", [rank[rank <= count]])
 
-    tiles = Tiles(places, PLACE, total, MapMetric())
-    ddl, unbounded = f"{place_ddl}, tile long, order double, {LINK_DDL}", F.lit(float("inf"))
-    own_tiles = tiles.hosts.withColumn("bound", unbounded).groupBy("tile")
-    at_home = materialise(own_tiles.applyInArrow(lambda tile: search(tile, tile), ddl))
+    def rank_neighbours(tile: pa.Table) -> pa.Table:
+        """The links of a tile's `own` places, among these and those that were brought back."""
+        own = tile.filter(tile["own"])
+        candidates = tile.group_by([*PLACE, "n"], use_threads=False).aggregate([])
+        links = search(own.append_column("bound", [np.full(len(own), np.inf)]), candidates)
+        return links.select([*PLACE, "rank", *LINK]).filter(np.asarray(links["rank"]) > 0)
 
-    farthest = F.pow(F.max("distance_m") / METRES_PER_DEGREE + TIE_MARGIN, 2)
-    bound = F.when(F.count("*") > count, farthest).otherwise(unbounded).alias("bound")
-    bounds = at_home.groupBy(*PLACE, F.col("tile").alias("home")).agg(bound)
-    visits = bounds.withColumn("tile", F.explode(tiles.to_visit(PLACE, F.col("bound"))))
-    abroad = tiles.meet(visits.where("tile <> home"), search, ddl)
+    tiles = Tiles(places, PLACE, total, MapMetric())
+    at_home = tiles.hosts.select(*PLACE, "n", F.col("tile").alias("home"))
+    bounded_ddl = f"{place_ddl}, home long, bound double"
+    edges = at_home.drop("n").groupBy("home").applyInArrow(edge_places, bounded_ddl)
+    visits = edges.withColumn("tile", F.explode(tiles.to_visit(PLACE, F.col("bound"))))
+    found_ddl = f"{place_ddl}, home long, order double, {LINK_DDL}, rank int"
+    abroad = tiles.meet(visits.where("tile <> home"), search, found_ddl)
 
+    # An isolated place may visit very many tiles, but brings back no more than `count` places.
     rank = F.row_number().over(Window.partitionBy(*PLACE).orderBy("order", *NEIGHBOUR))
-    links = at_home.union(abroad).where(F.col("order") >= 0).withColumn("rank", rank)
-    return links.where(F.col("rank") <= count).select(*PLACE, "rank", *LINK)
+    nearest = abroad.withColumn("rank", rank).where(F.col("rank") <= count)
+    brought_back = nearest.select(*NEIGHBOUR, "neighbour_n", "home", F.lit(False))
+    gathered = at_home.withColumn("own", F.lit(True)).union(brought_back)
+    return gathered.groupBy("home").applyInArrow(rank_neighbours, ranked_ddl)
