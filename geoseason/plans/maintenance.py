@@ -77,8 +77,8 @@ class Archive:
         """Upsert the valid photos of some export lines. A merge that was stopped can be rerun."""
         updates = versions.current_versions(cleaning.placed_photos(lines), versions.DELIVERY_ORDER)
         with scratch_scope(lines.sparkSession):
-            updates = materialise(updates)
-            known = self.table.read(matching=updates.select("photo_id"))
+            updates, footprint = self.table.stage(updates)
+            known = self.table.read(matching=updates.select("photo_id"), footprint=footprint)
             self._store(versions.changes(known, updates))
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from geoseason.operators.joins import lookup_join
 from geoseason.sources.files import SharedPath
 from geoseason.sources.journal import Journal
+from geoseason.sources.scratch import materialise_measured
 from geoseason.sources.tables import small_table
 
 # An upsert merges the buckets that would lie in more folders than this.
@@ -21,6 +23,13 @@ MAX_LAYERS = 16
 Layers = dict[str, list[int]]
 
 
+class Footprint(NamedTuple):
+    """How many rows a batch has, and which buckets of a table they fall in."""
+
+    rows: int
+    buckets: Collection[int]
+
+
 class StoredTable:
     """Folders of Parquet files, and a journal that lists the folders of each version.
 
@@ -52,19 +61,33 @@ class StoredTable:
         """The number of the latest complete version, if there is one."""
         return (self._journal.latest() or {}).get("version")
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def stage(self, batch: DataFrame) -> tuple[DataFrame, Footprint]:
+        """Write a batch to scratch space, and take its footprint in this table on the way."""
+        buckets = F.collect_set(self._bucket())
+        staged, measures = materialise_measured(batch, rows=F.count("*"), buckets=buckets)
+        return staged, Footprint(measures["rows"], set(measures["buckets"]))
+
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        footprint: Footprint | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they stood before a version.
 
         `matching` holds some of the key columns, and narrows the table before it is shuffled. It
         goes by their hash, so that long keys cost nothing; very rarely, another row passes too.
+        Its `footprint`, from `stage`, saves a scan of it.
         """
         layers = self._layers(before)
         if matching is None or not layers:
             return self._newest(self._scan(layers), layers)
-        touched = dict(matching.groupBy(self._bucket()).count().collect())
+        count, touched = footprint or self._footprint(matching)
         layers, key = _only(layers, touched), F.xxhash64(*matching.columns).alias("key_hash")
         rows, wanted = self._scan(layers).select("*", key), matching.select(key)
-        narrowed = lookup_join(rows, wanted, ["key_hash"], "left_semi", sum(touched.values()))
+        # A whole key has at most one row in each layer, so only a part of one can be hot.
+        skewed = set(matching.columns) != set(self.keys)
+        narrowed = lookup_join(rows, wanted, ["key_hash"], "left_semi", count, skewed=skewed)
         return self._newest(narrowed, layers)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -103,6 +126,10 @@ class StoredTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.bucket_by or F.lit(0)), F.lit(self._bucket_count()))
 
+    def _footprint(self, batch: DataFrame) -> Footprint:
+        sizes = dict(batch.groupBy(self._bucket()).count().collect())
+        return Footprint(sum(sizes.values()), set(sizes))
+
     def _buckets_in(self, folder: str) -> list[int]:
         return [int(name.removeprefix("bucket=")) for name in (self._root / folder).names()]
 

@@ -1,13 +1,14 @@
 import io
 import os
 import pickle
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.serializers import CloudPickleSerializer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from geoseason import limits
 from geoseason.plans.inputs import Inputs
@@ -109,6 +110,26 @@ def table(spark) -> Callable[..., DataFrame]:
     return lambda rows, ddl="latitude double, longitude double": small_table(spark, rows, ddl)
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """A growing list of the file scans in the plans that are collected or written."""
+    found: list[str] = []
+
+    def watch(owner: type, name: str, frame_of: Callable) -> None:
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            plan = frame_of(self)._jdf.queryExecution().sparkPlan().toString()
+            found.extend(re.findall("FileScan .*", plan))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(type(spark.range(0)), "collect", lambda frame: frame)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return found
+
+
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
     """Make small data take the paths that are meant for huge data."""

@@ -1,5 +1,7 @@
 """Jobs that keep state between runs can be stopped and run again."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -65,6 +67,38 @@ def test_a_merge_of_one_line_writes_one_row(spark, small, table, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("either_strategy")
+def test_a_merge_scans_nothing_just_to_count_it(spark, small, scans, tmp_path):
+    archive = Archive(spark, tmp_path)
+    archive.create(small.table("photos"))
+    scans.clear()
+    archive.merge(small.lines())
+    # The lines, the updates' ids, the archive and the updates.
+    assert len(scans) == 4
+
+
+@pytest.mark.usefixtures("either_strategy")
+def test_a_merge_copes_with_nulls_repeats_and_empty_deliveries(spark, table, tmp_path):
+    # Made-up photos and lines. The crowd takes the merge beyond a tight broadcast limit.
+    day, crowd = datetime(2021, 3, 10), [str(number) for number in range(20)]
+    photos = [(name, 1.0, 2.0, None, day) for name in (None, None, "", "same", "moved", "moved")]
+    texts = [None, "", ",3,4", "same,1,2", "moved,5,6", "moved,7,8", *(f"{n},1,2" for n in crowd)]
+    lines = [(1, number, day, text) for number, text in enumerate(texts, 2)]
+    expected = [
+        (None, 1.0, 2.0, None, "unchanged"),
+        ("", 3.0, 4.0, None, "updated"),
+        ("same", 1.0, 2.0, None, "unchanged"),
+        ("moved", 7.0, 8.0, None, "updated"),
+        *((name, 1.0, 2.0, None, "inserted") for name in crowd),
+    ]
+    archive = Archive(spark, tmp_path)
+    archive.create(table(photos, SCHEMAS["photos"]))
+    archive.merge(table(lines * 2, SCHEMAS["photo_lines"]))
+    assert_same_rows(archive.read().collect(), expected)
+    archive.merge(table([], SCHEMAS["photo_lines"]))
+    assert_same_rows(archive.read().collect(), [(*row[:-1], "unchanged") for row in expected])
+
+
 def test_a_stopped_refresh_keeps_the_old_model_for_a_rerun(spark, small, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

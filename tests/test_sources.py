@@ -109,6 +109,15 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, table, tmp_
     assert dict(stored.read().collect()) == rows | {"7": -2} and len(stored.unused_folders()) == 3
 
 
+def test_a_staged_batch_is_looked_up_in_its_own_bucket_alone(spark, table, tmp_path):
+    stored = StoredTable(spark, tmp_path, PAIRS, ["key"], bucket_by="key")
+    stored.upsert(table([(str(number), number) for number in range(200)], PAIRS))
+    batch, footprint = stored.stage(table([("7",)], "key string"))
+    lookup = stored.read(matching=batch, footprint=footprint)
+    assert footprint.rows == 1 and lookup.collect() == [("7", 7)]
+    assert sum("bucket=" in file for file in lookup.inputFiles()) == 1
+
+
 def test_releasing_shuffles_leaves_the_session_as_it_was(spark):
     settings = dict(spark.conf.getAll)
     with shuffles_released(spark):
