@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -145,9 +145,13 @@ class StoredTable:
         return reduce(DataFrame.union, numbered)
 
     def _newest(self, rows: DataFrame, layers: Layers) -> DataFrame:
+        """Each key's row from the last layer that has one.
+
+        A key has at most one row per layer, so an aggregate would save nothing before the shuffle.
+        """
         if self.keys and max(_depths(layers).values(), default=0) > 1:
-            values = (name for name in self.columns if name not in self.keys)
-            rows = rows.groupBy(self.keys).agg(*(F.max_by(c, "layer").alias(c) for c in values))
+            later = F.lead("layer").over(Window.partitionBy(self.keys).orderBy("layer"))
+            rows = rows.withColumn("later_layer", later).where(F.isnull("later_layer"))
         return rows.select(self.columns)
 
     def _write(self, rows: DataFrame) -> Layers:

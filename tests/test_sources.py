@@ -1,5 +1,6 @@
 """Text files, stored tables, journals and scratch space."""
 
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -94,6 +95,18 @@ def test_upserts_replace_by_key_and_are_merged_in_time(spark, table, tmp_path, m
     assert stored.read(matching=table([("c",), ("z",)], "key string")).collect() == [("c", 3)]
 
 
+def test_layers_are_reconciled_in_one_pass_whatever_is_null(spark, table, tmp_path, capsys):
+    ddl = "key string, value string"
+    stored, expected = StoredTable(spark, tmp_path, ddl, ["key"]), {}
+    for change in ({None: "a", "": "b", "kept": "c"}, {None: "d", "": "e"}, {"": None}):
+        stored.upsert(table(change.items(), ddl))
+        expected |= change
+    assert Counter(map(tuple, stored.read().collect())) == Counter(expected.items())
+    stored.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
 def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_LAYERS", 2)
     stored = StoredTable(spark, tmp_path, PAIRS, ["key"], bucket_by="key")
