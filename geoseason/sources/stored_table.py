@@ -98,14 +98,23 @@ class StoredTable:
         """Add rows to a table without keys."""
         self._commit(self._layers(version) | self._write(rows), version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert rows with distinct keys, each replacing any stored row with its key."""
-        layers = self._layers(version) | self._write(rows)
+    def upsert(self, rows: DataFrame, version: int | None = None) -> Layers:
+        """Insert rows with distinct keys, each replacing any stored row with its key.
+
+        Returns where they were written, for `read_back`.
+        """
+        written = self._write(rows)
+        layers = self._layers(version) | written
         depths = _depths(layers)
         if crowded := {bucket for bucket, depth in depths.items() if depth > MAX_LAYERS}:
             merged = self._newest(self._scan(_only(layers, crowded)), layers)
             layers = _only(layers, depths.keys() - crowded) | self._write(merged)
         self._commit(layers, version)
+        return written
+
+    def read_back(self, written: Layers) -> DataFrame:
+        """The rows that an `upsert` was given, without computing them again."""
+        return self._scan(written).select(self.columns)
 
     def unused_folders(self) -> list[str]:
         """The paths that the current version does not need, for a retention job to clear."""

@@ -8,7 +8,6 @@ from geoseason.operators import cleaning
 from geoseason.operators.nearest import assign
 from geoseason.operators.spaces import FLAT_MAP, Centres
 from geoseason.operators.versions import ARCHIVE_ORDER
-from geoseason.sources.scratch import materialise
 from geoseason.sources.stored_table import StoredTable
 from geoseason.sources.tables import SCHEMAS
 from geoseason.streaming.base import BatchwiseJob
@@ -18,6 +17,8 @@ COUNTS_DDL = "cluster_id bigint, day date, n bigint, n_late bigint"
 # Degrees are summed as decimals, so that taking a superseded version out leaves no trace.
 EXACT_DEGREES = "decimal(38, 15)"
 TOTALS_DDL = f"cluster_id bigint, n bigint, latitude {EXACT_DEGREES}, longitude {EXACT_DEGREES}"
+# A photo's current version, with the place of the version that it replaced, if any.
+CURRENT_DDL = f"{SCHEMAS['photos']}, previous struct<latitude: double, longitude: double>"
 
 
 class DailyCounts(BatchwiseJob):
@@ -59,7 +60,7 @@ class CurrentCentres(BatchwiseJob):
         super().__init__(spark, folder)
         self.centres = centres
         self.photos = StoredTable(
-            spark, f"{folder}/photos", SCHEMAS["photos"], ["photo_id"], bucket_by="photo_id"
+            spark, f"{folder}/photos", CURRENT_DDL, ["photo_id"], bucket_by="photo_id"
         )
         self.totals = StoredTable(spark, f"{folder}/totals", TOTALS_DDL)
 
@@ -68,12 +69,16 @@ class CurrentCentres(BatchwiseJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         version, old, new = F.struct(*ARCHIVE_ORDER), F.col("old"), F.col("new")
-        arrivals = materialise(batch.groupBy("photo_id").agg(F.max(version).alias("new")))
-        known = self.photos.read(number, matching=arrivals.select("photo_id"))
+        arrivals = batch.groupBy("photo_id").agg(F.max(version).alias("new"))
+        # The first batch has nothing to look up, so it is used only once.
+        arrivals, footprint = self.photos.stage(arrivals) if number > 0 else (arrivals, None)
+        known = self.photos.read(number, matching=arrivals.select("photo_id"), footprint=footprint)
         paired = arrivals.join(known.select("photo_id", version.alias("old")), "photo_id", "left")
-        changes = materialise(paired.where(old.isNull() | (new > old)))
-        self.photos.upsert(changes.select("photo_id", "new.*"), number)
+        previous = F.when(old.isNotNull(), F.struct("old.latitude", "old.longitude"))
+        newer = paired.where(old.isNull() | (new > old)).withColumn("previous", previous)
+        written = self.photos.upsert(newer.select("photo_id", "new.*", "previous"), number)
 
+        changes = self.photos.read_back(written)
         entries = self.totals.read(number).unionByName(self._signed_members(changes))
         totals = entries.groupBy("cluster_id").agg(*(F.sum(c).alias(c) for c in ("n", *PLACE)))
         self.totals.replace(totals.where(F.col("n") > 0), number)
@@ -84,7 +89,8 @@ class CurrentCentres(BatchwiseJob):
 
     def _signed_members(self, changes: DataFrame) -> DataFrame:
         """What the changes add to the totals: +1 of each new version and -1 of each old one."""
-        signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (n, version)")
+        places = changes.select(F.struct(*PLACE).alias("new"), "previous")
+        signed = places.selectExpr("stack(2, 1, new, -1, previous) AS (n, version)")
         versions = signed.where(F.isnotnull("version")).select("n", "version.*")
         return assign(versions, self.centres, FLAT_MAP).select(
             "cluster_id",

@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from geoseason.sources import stored_table
+from geoseason.sources.stored_table import StoredTable
 from geoseason.sources.tables import SCHEMAS
 from geoseason.streaming import bursts
 from geoseason.streaming.base import read_stream
@@ -89,6 +91,44 @@ def test_a_superseded_version_leaves_no_trace(deliver):
     assert deliver(CurrentCentres, "photos", deliveries, CENTRES) == [(1, 22, 12.0, 10.0)]
 
 
+@pytest.mark.usefixtures("either_strategy")
+def test_current_centres_scan_a_batch_no_more_than_needed(spark, table, scans, tmp_path):
+    job = CurrentCentres(spark, tmp_path, CENTRES)
+    batch = table([(str(n), 12.0, 10.0, NOON, NOON) for n in range(20)], SCHEMAS["photos"])
+    job.apply(batch, 0)
+    assert len(scans) == 1
+    scans.clear()
+    job.apply(batch.replace(12.0, 49.0), 1)
+    # The batch's ids, the stored photos, the batch, its changes and the totals.
+    assert len(scans) == 5
+    assert job.result().collect() == [(2, 20, 49.0, 10.0)]
+
+
+def test_current_centres_cope_with_odd_rows_while_layers_are_merged(deliver, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", 1)
+    crowd = [(str(number), 12.0, 10.0, None, NOON) for number in range(20)]
+    nameless = (None, 12.0, 10.0, None, None)
+    deliveries = [
+        [("", 11.0, 10.0, None, None), nameless, nameless, *crowd],
+        [("no place", None, 10.0, NOON, NOON)],
+        [*crowd, *crowd],
+        [("", 49.0, 10.0, None, NOON), nameless],
+    ]
+    # A null id equals no stored one, so it counts once in every batch that has it.
+    expected = [(1, 22, 12.0, 10.0), (2, 1, 49.0, 10.0)]
+    assert_same_rows(deliver(CurrentCentres, "photos", deliveries, CENTRES), expected)
+
+
+def test_current_centres_go_on_from_photos_stored_without_previous(spark, table, tmp_path):
+    batch = table([("a", 12.0, 10.0, NOON, NOON), ("b", 11.0, 10.0, NOON, NOON)], SCHEMAS["photos"])
+    job = CurrentCentres(spark, tmp_path, CENTRES)
+    job.apply(batch, 0)
+    narrow = StoredTable(spark, tmp_path / "photos", SCHEMAS["photos"], bucket_by="photo_id")
+    narrow.replace(batch, 0)
+    job.apply(batch.replace(12.0, 49.0), 1)
+    assert_same_rows(job.result().collect(), [(1, 1, 11.0, 10.0), (2, 1, 49.0, 10.0)])
+
+
 def test_a_day_s_photos_join_the_centres_as_they_stood_before_it(deliver):
     deliveries = [
         [(1, 2, NOON, "a,29,10")],
